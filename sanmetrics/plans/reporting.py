@@ -1,0 +1,14 @@
+"""Short reports that jobs leave in the log."""
+
+import logging
+
+from pyspark.sql import DataFrame
+
+logger = logging.getLogger("sanmetrics")
+
+
+def log_report(title: str, summary: DataFrame) -> None:
+    """Log a ``summary`` of few rows, such as one per day or reason, if INFO logging is on."""
+    if logger.isEnabledFor(logging.INFO):
+        for row in summary.orderBy(*summary.columns).collect():
+            logger.info("%s: %s", title, row.asDict())
