@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanmetrics.functions.metrics import highest, severity
-from sanmetrics.functions.numbers import exact_mean
+from sanmetrics.functions.numbers import rounded_mean
 from sanmetrics.functions.text import look_up
-from sanmetrics.functions.times import floor_time, interval
+from sanmetrics.functions.times import day_of, floor_time, interval, shifted
 from sanmetrics.model import (
     DEVICE,
     IOPS,
@@ -44,7 +44,7 @@ def episodes(
     breach = beyond_limit(F.col("value"), F.col("alert_limit"))
     judged = samples.join(alert_limits(settings), "metric").withColumn("breach", breach)
     in_day = Window.partitionBy(*SERIES, "day").orderBy("ts")
-    soon_after = F.col("ts") <= F.lag("ts").over(in_day) + interval(max_pause)
+    soon_after = F.col("ts") <= shifted(F.lag("ts").over(in_day), max_pause)
     continues = F.coalesce(F.lag("breach").over(in_day) & soon_after, F.lit(False))
     linked = with_lead_in(judged, max_pause).withColumn("opens", F.when(~continues, F.col("ts")))
     breaches = linked.where(F.col("breach") & ~F.col("lead_in"))
@@ -56,7 +56,7 @@ def episodes(
         F.count("*").alias("n"),
         highest(severity(F.col("value"))).alias("worst"),
     )
-    ends_early = F.to_date(F.col("end_ts") + interval(max_pause)) == F.col("day")
+    ends_early = day_of(shifted("end_ts", max_pause)) == F.col("day")
     apart_if_whole = F.when(ends_early, F.col("start_ts"))
     across_midnight = Window.partitionBy(*SERIES, apart_if_whole).orderBy("end_ts")
     joined = parts.withColumn("start_ts", F.max("start_ts").over(across_midnight))
@@ -94,24 +94,23 @@ def slow_responses(
 def pressure_scores(samples: DataFrame, usual: DataFrame, settings: DataFrame) -> DataFrame:
     """Per five-minute ``slot``, how far each processor, cache and port rose above its usual level.
 
-    ``usual`` has ``expected`` per series and ``hour_of_day``; without it, the series' own mean
-    stands in. The ``score`` is the rise as a share of what there is to use up: the alert limit
-    of a processor or cache, or all operations that the array served in that slot.
+    ``usual`` has ``expected`` per series and ``hour_of_day``; without it, the series' median of
+    that day stands in. The ``score`` is the rise as a share of what there is to use up: the
+    alert limit of a processor or cache, or all operations that the array served in that slot.
     """
     watched = samples.where(F.col("metric").isin(*SUSPECT_KINDS))
     slots = watched.groupBy(*SERIES, floor_time("ts", POLL_INTERVAL).alias("slot")).agg(
-        F.avg("value").alias("level")
+        rounded_mean("value").alias("level")
     )
-    own_means = slots.groupBy(*SERIES).agg(exact_mean("level").alias("own_mean"))
     totals = slots.groupBy(*DEVICE, "metric", "slot").agg(F.sum("level").alias("total"))
+    own_median = F.median("level").over(Window.partitionBy(*SERIES, day_of("slot")))
     known = (
-        slots.withColumn("hour_of_day", F.hour("slot"))
-        .join(own_means, list(SERIES))
+        slots.withColumns({"own_median": own_median, "hour_of_day": F.hour("slot")})
         .join(usual, [*SERIES, "hour_of_day"], "left")
         .join(totals, [*DEVICE, "metric", "slot"])
         .join(alert_limits(settings), "metric", "left")
     )
-    level, usual_level = F.col("level").cast("double"), F.coalesce("expected", "own_mean")
+    level, usual_level = F.col("level").cast("double"), F.coalesce("expected", "own_median")
     limit = F.coalesce("alert_limit", F.lit(100))
     budget = F.when(F.col("metric") == IOPS, F.col("total").cast("double")).otherwise(limit)
     return known.select(
@@ -137,7 +136,7 @@ def likely_causes(spells: DataFrame, scores: DataFrame, top: int = 5) -> DataFra
     leaders = risen.where(F.col("place") <= top + 1)
 
     spell = [*PORT, "start_ts"]
-    first_slot = floor_time("start_ts", POLL_INTERVAL) - interval(POLL_INTERVAL)
+    first_slot = shifted(floor_time("start_ts", POLL_INTERVAL), -POLL_INTERVAL)
     slots = F.explode(F.sequence(first_slot, "end_ts", interval(POLL_INTERVAL))).alias("slot")
     met = spells.select(*spell, slots).join(leaders, [*DEVICE, "slot"])
     is_own_load = (F.col("suspect_metric") == IOPS) & (F.col("suspect") == F.col("component"))

@@ -106,7 +106,9 @@ def _spanning_forest(
     return pd.DataFrame({"node": names, "root": names[roots]})[roots != tile.index]
 
 
-def _links(left: pd.DataFrame, right: pd.DataFrame, threshold: float, min_shared: int) -> np.ndarray:
+def _links(
+    left: pd.DataFrame, right: pd.DataFrame, threshold: float, min_shared: int
+) -> np.ndarray:
     """For each port on the left and each on the right, whether they are linked."""
     buckets = np.unique(np.concatenate([*left.buckets, *right.buckets]))
     (x, has_x), (y, has_y) = _dense(left, buckets), _dense(right, buckets)

@@ -1,5 +1,6 @@
 """Series in another shape: on a common grid, smoothed, or as flat stretches."""
 
+import math
 from datetime import timedelta
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanmetrics.functions.numbers import READING
-from sanmetrics.functions.times import MICROSECOND, floor_time, interval, micros, sample_day
+from sanmetrics.functions.times import MICROSECOND, floor_time, micros, sample_day, shifted
 from sanmetrics.model import SERIES
 from sanmetrics.tasks import ship_with_tasks
 
@@ -24,13 +25,14 @@ def on_grid(
     max_age: timedelta = timedelta(minutes=15),
 ) -> DataFrame:
     """At each multiple of ``step``, each series' latest sample that is younger than ``max_age``."""
-    first_point = floor_time(F.col("ts") + interval(step - MICROSECOND), step)
-    latest = (F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
-    cells = samples.groupBy(*SERIES, first_point.alias("grid_ts")).agg(*latest)
-    reach = F.sequence("grid_ts", F.col("grid_ts") + interval(max_age), interval(step))
-    carried = cells.withColumn("grid_ts", F.explode(reach))
-    fresh = carried.where(F.col("ts") > F.col("grid_ts") - interval(max_age))
-    return fresh.groupBy(*SERIES, "grid_ts").agg(*latest).withColumnRenamed("ts", "sample_ts")
+    first_point = floor_time(shifted("ts", step - MICROSECOND), step)
+    points = (shifted("first_point", index * step) for index in range(math.ceil(max_age / step)))
+    placed = samples.withColumn("first_point", first_point)
+    carried = placed.withColumn("grid_ts", F.explode(F.array(*points)))
+    fresh = carried.where(F.col("ts") > shifted("grid_ts", -max_age))
+    return fresh.groupBy(*SERIES, "grid_ts").agg(
+        F.max("ts").alias("sample_ts"), F.max_by("value", "ts").alias("value")
+    )
 
 
 def smoothed(samples: DataFrame, half_life: timedelta = timedelta(minutes=10)) -> DataFrame:

@@ -17,6 +17,7 @@ from sanmetrics.session import checkpoint
 FULL_SCALE = {"iops": 1e4, "kbps": 1e6, "response": 1e4}
 RIDGE = 1e-9
 
+_UNITS = 1e15
 _FEATURES = ("base", "iops", "kbps")
 _PAIRS = tuple(combinations_with_replacement((*_FEATURES, "response"), 2))
 _MOMENTS = tuple(f"{first}_{second}" for first, second in _PAIRS)
@@ -28,7 +29,7 @@ def fit(points: DataFrame) -> DataFrame:
     scaled["base"] = F.lit(1.0)
     weight = 1 / sum(reading * reading for reading in scaled.values())
     products = (
-        F.sum(weight * scaled[first] * scaled[second]).alias(name)
+        F.sum(_in_whole_units(weight * scaled[first] * scaled[second])).alias(name)
         for name, (first, second) in zip(_MOMENTS, _PAIRS)
     )
     ports = checkpoint(points.groupBy(*PORT).agg(*products))
@@ -64,14 +65,19 @@ def prediction_errors(scored: DataFrame) -> DataFrame:
     )
 
 
+def _in_whole_units(product: Column) -> Column:
+    """Whole numbers add up the same in any order, so a rerun gives the very same model."""
+    return F.rint(product * _UNITS).cast("bigint").cast("decimal(18,0)")
+
+
 def _prior() -> Column:
     """The moments of one average point."""
-    moments = ((F.col(name) / F.col("base_base")).alias(name) for name in _MOMENTS)
+    moments = ((F.col(name).cast("double") / F.col("base_base")).alias(name) for name in _MOMENTS)
     return F.struct(*moments).alias("prior")
 
 
 def _borrowing(moments: DataFrame, prior: Column) -> DataFrame:
-    added = {name: F.col(name) + F.col(f"prior.{name}") for name in _MOMENTS}
+    added = {name: F.col(name) + _UNITS * F.col(f"prior.{name}") for name in _MOMENTS}
     return moments.withColumn("prior", prior).withColumns(added).drop("prior")
 
 

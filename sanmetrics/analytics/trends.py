@@ -4,11 +4,11 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanmetrics.functions.metrics import severity
-from sanmetrics.functions.times import instant, interval, micros
+from sanmetrics.functions.times import day_of, instant, micros, shifted
 from sanmetrics.model import DAY, SERIES
 from sanmetrics.operators.settings import alert_limits
 from sanmetrics.tasks import ship_with_tasks
@@ -28,9 +28,9 @@ def weekly_comparison(history: DataFrame) -> DataFrame:
     same_hour = Window.partitionBy(*SERIES, F.weekday("bucket_start"), F.hour("bucket_start"))
     before = F.lag(F.struct("bucket_start", "value")).over(same_hour.orderBy("bucket_start"))
     matched = history.withColumn("before", before).where(
-        F.col("before.bucket_start") + interval(WEEK) == F.col("bucket_start")
+        shifted("before.bucket_start", WEEK) == F.col("bucket_start")
     )
-    days = matched.groupBy(*SERIES, F.to_date("bucket_start").alias("day")).agg(
+    days = matched.groupBy(*SERIES, day_of("bucket_start").alias("day")).agg(
         F.count("*").alias("n_hours"),
         F.avg("value").alias("avg_value"),
         F.avg("before.value").alias("previous_avg"),
@@ -70,7 +70,7 @@ def level_segments(history: DataFrame, min_hours: int = 20) -> DataFrame:
     def segment_starts(series: pd.Series) -> pd.Series:
         return series.map(_segment_starts)
 
-    days = history.groupBy(*SERIES, F.to_date("bucket_start").alias("day")).agg(
+    days = history.groupBy(*SERIES, day_of("bucket_start").alias("day")).agg(
         F.count("*").alias("n_hours"), F.avg("value").alias("level")
     )
     full_days = days.where(F.col("n_hours") >= min_hours).groupBy(*SERIES)

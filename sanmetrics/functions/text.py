@@ -1,6 +1,6 @@
 """Trimming, padding and splitting of text."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,8 +46,10 @@ def look_up(text: Column | str, table: Mapping[str, str]) -> Column:
     return F.try_element_at(entries, text)
 
 
-def fields_text(fields: Column | str) -> Column:
+def fields_text(
+    fields: Column | str, show_key: Callable[[Column], Column] = lambda key: key
+) -> Column:
     """Show a map as ``key=value;...`` in key order. A null value shows as its key alone."""
     entries = F.sort_array(F.map_entries(fields))
-    shown = F.transform(entries, lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
+    shown = F.transform(entries, lambda it: F.concat_ws("=", show_key(it["key"]), it["value"]))
     return F.array_join(shown, ";")

@@ -1,4 +1,8 @@
-"""Time buckets, and times as text labels."""
+"""Time buckets, and times as text labels.
+
+Buckets and shifts are plain arithmetic on microseconds. That is exact in UTC, and several times
+cheaper per row than Spark's zone-aware date functions.
+"""
 
 import re
 from dataclasses import dataclass
@@ -7,7 +11,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sanmetrics.model import HOUR, HOUR_GRACE
+from sanmetrics.model import DAY, HOUR, HOUR_GRACE
 
 MICROSECOND = timedelta(microseconds=1)
 
@@ -60,12 +64,23 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
 
 
+def shifted(time: Column | str, span: timedelta) -> Column:
+    """``time`` plus ``span``."""
+    return F.timestamp_micros(F.unix_micros(time) + micros(span))
+
+
 def floor_time(time: Column | str, step: timedelta) -> Column:
     """The start of the bucket of length ``step`` that holds ``time``."""
     since_epoch = F.unix_micros(time)
     return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(step))))
 
 
+def day_of(time: Column | str) -> Column:
+    """The date of ``time``."""
+    midnight = F.unix_micros(floor_time(time, DAY))
+    return F.date_from_unix_date((midnight / micros(DAY)).cast("int"))
+
+
 def hour_start() -> Column:
     """The column ``bucket_start``: the clock hour of ``ts``."""
     return floor_time("ts", HOUR).alias("bucket_start")
@@ -73,12 +88,12 @@ def hour_start() -> Column:
 
 def sample_day() -> Column:
     """The column ``day``: the date of ``ts``."""
-    return F.to_date("ts").alias("day")
+    return day_of("ts").alias("day")
 
 
 def hour_close(time: Column | str) -> Column:
     """The last moment at which the hour that holds ``time`` takes samples."""
-    return floor_time(time, HOUR) + interval(HOUR + HOUR_GRACE)
+    return shifted(floor_time(time, HOUR), HOUR + HOUR_GRACE)
 
 
 def is_late() -> Column:

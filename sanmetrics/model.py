@@ -45,6 +45,7 @@ HOUR_GRACE = timedelta(minutes=5)
 # How long a buffered series outlives its last write.
 SERIES_TTL = timedelta(hours=48)
 
+ENTRIES_TYPE = "array<struct<field: string, value_raw: string>>"
 SERIES_SCHEMA = "device_type string, serial string, metric string, component string"
 WRITE_SCHEMA = f"seq bigint, {SERIES_SCHEMA}, ts timestamp, value_raw string, written_at timestamp"
 RAW_KEY_SCHEMA = "check_date string, ctrl_unum string, flag_nm string, cols_nm string"

@@ -1,4 +1,4 @@
-"""Checks on what is stored: rollup records, the time index, and the buffer against the raw table."""
+"""Checks on stored rollup records, on the time index, and on the buffer against the raw table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

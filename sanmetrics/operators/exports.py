@@ -21,7 +21,7 @@ from sanmetrics.functions.times import parse_export_time
 from sanmetrics.model import ARRAY
 from sanmetrics.operators.rejects import as_rejects
 from sanmetrics.operators.settings import monitored_metrics, with_monitored
-from sanmetrics.operators.timeline import ROWS_PER_BLOCK, block_bounds, block_of, with_previous
+from sanmetrics.operators.timeline import ROWS_PER_BLOCK, with_blocks, with_previous
 from sanmetrics.session import checkpoint
 
 EXTENSION = ".csv"
@@ -230,7 +230,7 @@ def file_rejects(files: DataFrame) -> DataFrame:
 
 
 def component_changes(files: DataFrame, files_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Components ``added`` or ``removed`` since the collector's last file of a device and metric."""
+    """Components added or removed since the collector's last file of a device and metric."""
     source = ("collector", "serial", "metric")
     headers = F.filter(_lines(F.col("file_text")), _is_header)
     names = F.transform(headers, lambda header: _after_time(_pieces(header)))
@@ -244,10 +244,8 @@ def component_changes(files: DataFrame, files_per_block: int = ROWS_PER_BLOCK) -
             F.transform(F.flatten(names), trim).alias("components"),
         )
     )
-    bounds = listed.groupBy(*source).agg(*block_bounds("file_id"))
-    blocked = listed.join(bounds, list(source))
-    blocked = blocked.withColumn("block", block_of("file_id", files_per_block))
-    pairs = with_previous(blocked, source, "block", "file_id", "components")
+    blocked = with_blocks(listed, source, "file_id", files_per_block)
+    pairs = with_previous(blocked, source, "file_id", "components")
     changes = F.create_map(
         F.lit("added"),
         F.array_except("components", "previous.components"),

@@ -2,23 +2,21 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanmetrics.functions.numbers import reading, rounded_ratio
 from sanmetrics.functions.text import trim
-from sanmetrics.functions.times import instant, is_late, micros, sample_day
+from sanmetrics.functions.times import day_of, hour_start, instant, is_late, micros, sample_day
 from sanmetrics.model import DEVICE, HOUR, IDLE_MARKER, MINUTE, PORT, SAMPLE_KEY, SERIES
 from sanmetrics.operators.samples import last_values
 from sanmetrics.operators.settings import sampling_steps
 from sanmetrics.operators.timeline import (
     ROWS_PER_BLOCK,
-    block_bounds,
-    block_of,
     trailing_sum,
+    with_blocks,
     with_lead_in,
     with_previous,
-    with_previous_sample,
 )
 
 # Hardware metrics come in two ranges, whose names differ only in this prefix.
@@ -46,10 +44,10 @@ def cell_profile(writes: DataFrame, copies_per_block: int = ROWS_PER_BLOCK) -> D
 
 def resent_writes(writes: DataFrame, copies_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """The writes after a sample's first. ``revised`` says that the text differs from before."""
-    bounds = writes.groupBy(*SAMPLE_KEY).agg(*block_bounds("seq")).where(F.col("n_rows") > 1)
-    copies = writes.select(*SAMPLE_KEY, "seq", "value_raw").join(bounds, list(SAMPLE_KEY))
-    blocked = copies.withColumn("block", block_of("seq", copies_per_block))
-    ordered = with_previous(blocked, SAMPLE_KEY, "block", "seq", "value_raw")
+    # Counting by hour finds the samples with too many copies, and shuffles next to nothing.
+    hours = writes.select(*SAMPLE_KEY, "seq", "value_raw", hour_start())
+    blocked = with_blocks(hours, [*SERIES, "bucket_start"], "seq", copies_per_block)
+    ordered = with_previous(blocked, SAMPLE_KEY, "seq", "value_raw")
     revised = ~F.col("value_raw").eqNullSafe(F.col("previous.value_raw"))
     later = ordered.where(F.col("previous").isNotNull())
     return later.select(*SERIES, "ts", "seq", "value_raw", revised.alias("revised"))
@@ -62,19 +60,36 @@ def gaps(
 
     A series that has been silent for longer than ``silent_after`` has a gap without an end.
     """
-    steps = sampling_steps(settings)
     step = F.col("step_minutes").cast("bigint") * micros(MINUTE)
-    distance = F.unix_micros("ts") - F.unix_micros("previous.ts")
-    apart = with_previous_sample(samples).join(steps, "metric").where(2 * distance > 3 * step)
-    closed = apart.select(
+
+    def pause(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    def is_gap(it: Column) -> Column:
+        return 2 * (it["end"] - it["start"]) > 3 * step
+
+    # A day's times travel as one list, and only its gaps and its ends go on to the series.
+    times = F.sort_array(F.collect_list(F.unix_micros("ts"))).alias("times")
+    lists = samples.groupBy(*reversed(SERIES), sample_day()).agg(times)
+    pauses = F.zip_with("times", F.slice("times", 2, F.size("times")), pause)
+    days = lists.join(sampling_steps(settings), "metric").select(
+        *SERIES,
+        "step_minutes",
+        F.array_min("times").alias("first"),
+        F.array_max("times").alias("last"),
+        F.filter(pauses, is_gap).alias("gaps"),
+    )
+    next_time = F.lead("first").over(Window.partitionBy(*SERIES).orderBy("first"))
+    linked = days.withColumn("overnight", pause(F.col("last"), next_time))
+    found = linked.withColumn("gap", F.explode(F.array_append("gaps", F.col("overnight"))))
+    start, end = F.col("gap.start"), F.col("gap.end")
+    silent = end.isNull() & (start < F.unix_micros(instant(as_of - silent_after)))
+    return found.where(is_gap(F.col("gap")) | silent).select(
         *SERIES,
-        F.col("previous.ts").alias("gap_start"),
-        F.col("ts").alias("gap_end"),
-        (F.call_function("div", 2 * distance + step, 2 * step) - 1).alias("missed"),
+        F.timestamp_micros(start).alias("gap_start"),
+        F.timestamp_micros(end).alias("gap_end"),
+        (F.call_function("div", 2 * (end - start) + step, 2 * step) - 1).alias("missed"),
     )
-    last_seen = samples.groupBy(*SERIES).agg(F.max("ts").alias("gap_start")).join(steps, "metric")
-    silent = last_seen.where(F.col("gap_start") < instant(as_of - silent_after))
-    return closed.unionByName(silent.drop("step_minutes"), allowMissingColumns=True)
 
 
 def arrival_lags(writes: DataFrame, behind_after: timedelta = timedelta(minutes=30)) -> DataFrame:
@@ -85,7 +100,7 @@ def arrival_lags(writes: DataFrame, behind_after: timedelta = timedelta(minutes=
     first = last_values(writes, F.col("written_at"), order=F.bitwise_not("seq"))
     first = first.withColumnRenamed("value", "written_at")
     lag = F.floor((F.unix_micros("written_at") - F.unix_micros("ts")) / 1_000_000)
-    lags = first.groupBy(*DEVICE, F.to_date("written_at").alias("day"), lag.alias("lag")).agg(
+    lags = first.groupBy(*DEVICE, day_of("written_at").alias("day"), lag.alias("lag")).agg(
         F.count("*").alias("n"), F.count_if(is_late()).alias("n_late")
     )
     by_lag = Window.partitionBy(*DEVICE, "day").orderBy("lag")

@@ -52,6 +52,11 @@ def grain_by_width() -> Column:
     return F.coalesce(*grains, F.lit("unknown"))
 
 
+def filing_day() -> Column:
+    """The date in ``ins_date``, or null if that is no day label."""
+    return DAY_LABEL.parse(F.col("ins_date")).cast("date")
+
+
 def to_records(rollups: DataFrame) -> DataFrame:
     """Typed rollups of any grain as records."""
     labels = (
@@ -121,7 +126,8 @@ def day_records(records: DataFrame) -> DataFrame:
 
 def publishable_records(records: DataFrame) -> DataFrame:
     """The distinct hour and day records with valid labels. Non-finite figures become null."""
-    valid = records.where(grain_by_width().isin(HOUR_GRAIN, DAY_GRAIN) & _bucket_start().isNotNull())
+    coarse = records.where(grain_by_width().isin(HOUR_GRAIN, DAY_GRAIN))
+    valid = coarse.where(_bucket_start().isNotNull())
     figures = {name: finite(F.col(name)) for name in ("cols_value_max", "cols_value_avg")}
     return valid.withColumns(figures).select(*RECORD_COLUMNS).distinct()
 

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sanmetrics.functions.metrics import highest, severity
+from sanmetrics.functions.metrics import highest, peak_is_minimum
 from sanmetrics.functions.numbers import exact_mean, rounded_ratio
 from sanmetrics.functions.times import floor_time, hour_start
 from sanmetrics.model import DAY, HOUR, SERIES
@@ -26,7 +26,7 @@ FIGURES = ("peak_value", "peak_ts", "avg_value")
 
 def ten_minute_rollups(samples: DataFrame) -> DataFrame:
     """One row per series and ten minutes with a sample."""
-    return _present(_summarize(samples, TEN_MINUTE_GRAIN), peak_ts="maximum.ts")
+    return _present(_summarize(samples, TEN_MINUTE_GRAIN), time_of_maximum=True)
 
 
 def hour_rollups(samples: DataFrame) -> DataFrame:
@@ -39,36 +39,34 @@ def day_rollups(hours: DataFrame) -> DataFrame:
 
     It has their greatest peak, the last hour's peak time and the unweighted mean of their means.
     """
-    days = hours.groupBy(*_bucket("bucket_start", DAY_GRAIN), *SERIES)
-    return days.agg(
+    figures = (
         F.count("*").alias("n_hours"),
         F.sum("n").alias("n"),
         F.max("peak_value").alias("peak_value"),
         F.max("peak_ts").alias("peak_ts"),
         exact_mean("avg_value").alias("avg_value"),
     )
+    return _per_bucket(hours, "bucket_start", DAY_GRAIN, *figures)
 
 
 def intraday_rollups(samples: DataFrame) -> DataFrame:
     """10-minute and hour rollups, from one pass over ``samples``."""
-    summaries = _combine(_summarize(samples, TEN_MINUTE_GRAIN), TEN_MINUTE_GRAIN, HOUR_GRAIN)
-    is_hour = F.col("grain") == HOUR_GRAIN
-    peak_ts = F.when(is_hour, F.col("worst.ts")).otherwise(F.col("maximum.ts"))
-    return _present(summaries.withColumn("peak_ts", peak_ts), peak_ts="peak_ts")
+    tens = _summarize(samples, TEN_MINUTE_GRAIN)
+    return _present(tens, time_of_maximum=True).unionByName(_present(_combine(tens, HOUR_GRAIN)))
 
 
 def standard_rollups(samples: DataFrame) -> DataFrame:
-    """Rollups at all three grains."""
-    tens = _summarize(samples, TEN_MINUTE_GRAIN)
-    hours = _present(_combine(tens, HOUR_GRAIN))
-    intraday = _present(tens, peak_ts="maximum.ts").unionByName(hours).drop("sum_value")
-    return intraday.unionByName(day_rollups(hours).drop("n_hours"))
+    """Rollups at all three grains, from one pass over ``samples``."""
+    intraday = intraday_rollups(samples).drop("sum_value")
+    days = day_rollups(intraday.where(F.col("grain") == HOUR_GRAIN))
+    return intraday.unionByName(days.drop("n_hours"))
 
 
 def corrected_rollups(samples: DataFrame) -> DataFrame:
     """Rollups at all three grains, each defined on the samples, with idle markers left out."""
     tens = _summarize(without_idle(samples), TEN_MINUTE_GRAIN)
-    return _present(_combine(tens, *GRAIN_LENGTHS))
+    hours = _combine(tens, HOUR_GRAIN)
+    return _present(tens.unionByName(hours).unionByName(_combine(hours, DAY_GRAIN)))
 
 
 def hourly_extremes(samples: DataFrame) -> DataFrame:
@@ -93,40 +91,44 @@ def hourly_points(samples: DataFrame) -> DataFrame:
     return samples.groupBy(hour_start(), *SERIES).agg(points.alias("points"))
 
 
-def _bucket(time: str, grain: str) -> tuple[Column, Column]:
-    start = floor_time(time, GRAIN_LENGTHS[grain])
-    return start.alias("bucket_start"), F.lit(grain).alias("grain")
+def _per_bucket(rows: DataFrame, time: str, grain: str, *figures: Column) -> DataFrame:
+    start = floor_time(time, GRAIN_LENGTHS[grain]).alias("bucket_start")
+    return rows.groupBy(start, *SERIES).agg(*figures).withColumn("grain", F.lit(grain))
 
 
 def _summarize(samples: DataFrame, grain: str) -> DataFrame:
-    """Unrounded figures per bucket, in a form that adds up to coarser buckets."""
+    """Unrounded figures per bucket, in a form that adds up to coarser buckets.
+
+    Every grain uses every figure, so the grains of one plan share their shuffles.
+    """
     value = F.col("value")
-    return samples.groupBy(*_bucket("ts", grain), *SERIES).agg(
+    figures = (
         F.count("*").alias("n"),
         F.sum(value).alias("sum_value"),
-        highest(severity(value)).alias("worst"),
-        highest(value).alias("maximum"),
+        highest(value).alias("top"),
+        F.max(F.when(peak_is_minimum(), F.struct((-value).alias("value"), "ts"))).alias("bottom"),
     )
+    return _per_bucket(samples, "ts", grain, *figures)
 
 
-def _combine(summaries: DataFrame, *grains: str) -> DataFrame:
-    """Add up ``summaries`` into the buckets of each of ``grains``, with a single shuffle."""
-    buckets = F.array(*(F.struct(*_bucket("bucket_start", grain)) for grain in grains))
-    spread = summaries.select(F.inline(buckets), *SERIES, "n", "sum_value", "worst", "maximum")
-    return spread.groupBy("bucket_start", "grain", *SERIES).agg(
+def _combine(summaries: DataFrame, grain: str) -> DataFrame:
+    figures = (
         F.sum("n").alias("n"),
         F.sum("sum_value").cast(summaries.schema["sum_value"].dataType).alias("sum_value"),
-        F.max("worst").alias("worst"),
-        F.max("maximum").alias("maximum"),
+        F.max("top").alias("top"),
+        F.max("bottom").alias("bottom"),
     )
+    return _per_bucket(summaries, "bucket_start", grain, *figures)
 
 
-def _present(summaries: DataFrame, peak_ts: str = "worst.ts") -> DataFrame:
+def _present(summaries: DataFrame, time_of_maximum: bool = False) -> DataFrame:
+    peak = F.coalesce(-F.col("bottom.value"), "top.value")
+    peak_ts = F.col("top.ts") if time_of_maximum else F.coalesce("bottom.ts", "top.ts")
     return summaries.select(
         *ROLLUP_KEY,
         "n",
         "sum_value",
-        F.round(severity(F.col("worst.value")), 2).alias("peak_value"),
-        F.col(peak_ts).alias("peak_ts"),
+        F.round(peak, 2).alias("peak_value"),
+        peak_ts.alias("peak_ts"),
         rounded_ratio(F.col("sum_value"), F.col("n")).alias("avg_value"),
     )

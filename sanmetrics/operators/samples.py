@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sanmetrics.functions.metrics import is_idle
 from sanmetrics.functions.numbers import reading
-from sanmetrics.functions.times import floor_time, interval, micros
+from sanmetrics.functions.times import micros
 from sanmetrics.model import MINUTE, POLL_INTERVAL, SAMPLE_KEY, SERIES
 
 
@@ -37,20 +37,19 @@ def last_values(
     share one row in the shuffle, or in the state of a stream, and are parted again afterwards.
     """
     rank = F.col(order) if isinstance(order, str) else order
-    into_poll = F.unix_micros("ts") - F.unix_micros(floor_time("ts", POLL_INTERVAL))
-    slotted = writes.withColumns({"value": value, "minute": F.floor(into_poll / micros(MINUTE))})
+    minute = F.pmod(F.unix_micros("ts"), F.lit(micros(POLL_INTERVAL))) / micros(MINUTE)
+    slotted = writes.withColumns({"value": value, "minute": minute.cast("int")})
     winners = [
-        F.max_by("value", F.when(F.col("minute") == minute, rank))
-        for minute in range(POLL_INTERVAL // MINUTE)
+        F.max_by("value", F.when(F.col("minute") == slot, rank))
+        for slot in range(POLL_INTERVAL // MINUTE)
     ]
-    offset = F.col("minute") * interval(MINUTE)
-    polls = slotted.groupBy((F.col("ts") - offset).alias("first_ts"), *keys).agg(
-        F.array(*winners).alias("winners")
-    )
-    names = [name for name in polls.columns if name not in ("first_ts", "winners")]
-    parted = polls.select(*names, "first_ts", F.posexplode("winners").alias("minute", "value"))
+    offset = F.col("minute") * micros(MINUTE)
+    polls = slotted.groupBy((F.unix_micros("ts") - offset).alias("poll"), *keys)
+    packed = polls.agg(F.array(*winners).alias("winners"))
+    names = packed.drop("poll", "winners").columns
+    parted = packed.select(*names, "poll", F.posexplode("winners").alias("minute", "value"))
     found = parted.where(F.col("value").isNotNull())
-    return found.select(*names, (F.col("first_ts") + offset).alias("ts"), "value")
+    return found.select(*names, F.timestamp_micros(F.col("poll") + offset).alias("ts"), "value")
 
 
 def clean_samples(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from sanmetrics.functions.keys import is_series_key, series_key, series_key_parts
 from sanmetrics.functions.numbers import reading, rounded_mean
-from sanmetrics.functions.times import HOUR_LABEL, SECOND_LABEL, hour_start, interval
-from sanmetrics.model import RAW_SERIES, SERIES, SERIES_TTL
+from sanmetrics.functions.times import HOUR_LABEL, SECOND_LABEL, hour_start, shifted
+from sanmetrics.model import ENTRIES_TYPE, RAW_SERIES, SERIES, SERIES_TTL
 from sanmetrics.operators.exports import write_order
 from sanmetrics.operators.rejects import as_rejects
 from sanmetrics.operators.samples import last_values, last_writes
@@ -47,20 +47,11 @@ def encode_series(samples: DataFrame) -> DataFrame:
 
     Pass the samples of a limited time range, since that is what bounds the maps.
     """
-    points = F.sort_array(F.collect_list(F.struct("ts", "value_raw")))
-    labelled = F.transform(
-        "points", lambda point: F.struct(SECOND_LABEL.format(point["ts"]), point["value_raw"])
-    )
+    fields = F.map_from_entries(F.sort_array(F.collect_list(F.struct("ts", "value_raw"))))
     packed = samples.groupBy(*reversed(SERIES)).agg(
-        points.alias("points"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
-    return packed.select(
-        *SERIES,
-        series_key("metric").alias("hash_key"),
-        F.map_from_entries(labelled).alias("fields"),
-        "first_ts",
-        "last_ts",
+        fields.alias("fields"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
+    return packed.withColumn("hash_key", series_key("metric"))
 
 
 def series_rejects(dump: DataFrame) -> DataFrame:
@@ -118,11 +109,11 @@ def apply_cells(
         F.max_by("value_raw", order).alias("value_raw")
     )
     fields = F.map_from_entries(F.sort_array(F.collect_list(F.struct("field", "value_raw"))))
-    last_write = (F.col("expires_at") - interval(ttl)).alias("written_at")
+    last_write = shifted("expires_at", -ttl).alias("written_at")
     return current.groupBy("hash_key", last_write).agg(fields.alias("fields"))
 
 
 def as_dump(buffer: DataFrame) -> DataFrame:
     """A stored buffer of maps in the form of a dump."""
-    listed = F.map_entries("fields").cast("array<struct<field: string, value_raw: string>>")
+    listed = F.map_entries("fields").cast(ENTRIES_TYPE)
     return buffer.select("hash_key", "written_at", listed.alias("entries"))

@@ -9,46 +9,53 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sanmetrics.functions.times import floor_time, instant, interval, micros
+from sanmetrics.functions.times import day_of, floor_time, instant, micros, shifted
 from sanmetrics.model import DAY, SERIES, SERIES_TTL
+from sanmetrics.session import broadcast_if_small, checkpoint
 
 ROWS_PER_BLOCK = 100_000
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], block: str, order: str, *carried: str
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: str, *carried: str) -> DataFrame:
     """Add ``previous``: ``order`` and the ``carried`` columns of the key's row before, or null.
 
-    ``order`` must be unique within a key, and ``block`` must never decrease along it.
+    ``order`` must be unique within a key. The column ``block`` must never decrease along it, or
+    else be null for the whole key.
     """
     row = F.struct(order, *carried)
-    block_ends = rows.groupBy(*keys, block).agg(
-        F.max(order).alias(order), *(F.max_by(name, order).alias(name) for name in carried)
-    )
-    across_blocks = Window.partitionBy(*keys).orderBy(block)
-    handed_over = block_ends.select(*keys, block, F.lag(row).over(across_blocks).alias("previous"))
-    within_block = Window.partitionBy(*keys, block).orderBy(order)
+    blocks = rows.where(F.col("block").isNotNull()).groupBy(*keys, "block")
+    ends = blocks.agg(F.max(order).alias(order), *(F.max_by(it, order).alias(it) for it in carried))
+    across_blocks = Window.partitionBy(*keys).orderBy("block")
+    handed_over = ends.select(*keys, "block", F.lag(row).over(across_blocks).alias("previous"))
+    within_block = Window.partitionBy(*keys, "block").orderBy(order)
     previous = F.coalesce(F.lag(row).over(within_block), "previous")
-    return rows.join(handed_over, [*keys, block]).withColumn("previous", previous)
+    joined = rows.join(handed_over, [*keys, "block"], "left")
+    return joined.withColumn("previous", previous).drop("block")
 
 
 def with_previous_sample(samples: DataFrame) -> DataFrame:
     """Add ``previous``: ``ts`` and ``value`` of the series' sample before, however long ago."""
-    by_day = samples.withColumn("day", F.to_date("ts"))
-    return with_previous(by_day, SERIES, "day", "ts", "value").drop("day")
-
+    return with_previous(samples.withColumn("block", day_of("ts")), SERIES, "ts", "value")
 
-def block_bounds(order: str) -> list[Column]:
-    """Aggregates that describe a key's range of the numeric ``order``, for :func:`block_of`."""
-    return [F.count("*").alias("n_rows"), F.min(order).alias("low"), F.max(order).alias("high")]
 
+def with_blocks(
+    rows: DataFrame, keys: Sequence[str], order: str, rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """Add a ``block`` that cuts each oversized key's range of the numeric ``order`` evenly.
 
-def block_of(order: str, rows_per_block: int = ROWS_PER_BLOCK) -> Column:
-    """Cut a key's range of ``order`` into equal parts, more of them the more rows it has."""
-    low, high = F.col("low").cast("double"), F.col("high").cast("double")
-    n_blocks = F.ceil(F.col("n_rows") / rows_per_block)
-    return F.floor((F.col(order) - low) / (high - low + 1) * n_blocks)
+    It is null for keys of ordinary size.
+    """
+    sizes = rows.groupBy(*keys).agg(
+        F.ceil(F.count("*") / rows_per_block).alias("n_blocks"),
+        F.min(order).cast("double").alias("low"),
+        F.max(order).cast("double").alias("high"),
+    )
+    oversized = checkpoint(sizes.where(F.col("n_blocks") > 1))
+    if oversized.isEmpty():
+        return rows.withColumn("block", F.lit(None).cast("bigint"))
+    share = (F.col(order) - F.col("low")) / (F.col("high") - F.col("low") + 1)
+    joined = rows.join(broadcast_if_small(oversized), list(keys), "left")
+    return joined.select(*rows.columns, F.floor(share * F.col("n_blocks")).alias("block"))
 
 
 def with_lead_in(rows: DataFrame, span: timedelta) -> DataFrame:
@@ -58,9 +65,10 @@ def with_lead_in(rows: DataFrame, span: timedelta) -> DataFrame:
     """
     if span > DAY:
         raise ValueError(f"a lead-in is at most one day, not {span}")
-    own_day = F.to_date("ts")
-    days = F.array_distinct(F.array(own_day, F.to_date(F.col("ts") + interval(span))))
-    return rows.withColumn("day", F.explode(days)).withColumn("lead_in", F.col("day") != own_day)
+    own_day, reached = day_of("ts"), day_of(shifted("ts", span))
+    days = F.when(reached > own_day, F.array(own_day, reached)).otherwise(F.array(own_day))
+    filed = rows.select("*", F.posexplode(days).alias("lead_in", "day"))
+    return filed.withColumn("lead_in", F.col("lead_in") > 0)
 
 
 def trailing_window(keys: Sequence[str], span: timedelta) -> WindowSpec:
@@ -96,7 +104,7 @@ def unexpired(
     )
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("block"))
     next_write = F.coalesce(F.lag("first_write").over(newest_first), instant(as_of))
-    expiry = F.col("last_write") + interval(ttl)
+    expiry = shifted("last_write", ttl)
     judged = blocks.withColumn("lapsed", next_write > expiry).select(
         *keys,
         "block",

@@ -53,7 +53,7 @@ def flush_series_buffer(
     days = tuple(sorted(day for (day,) in found))
     if require_single_day and len(days) != 1:
         return FlushReport(days, flushed=False)
-    warehouse.quarantine(series_buffer.series_rejects(dump))
+    warehouse.quarantine("flush_series_buffer", series_buffer.series_rejects(dump))
     folder = f"{warehouse.root}/bulk_files"
     lines = series_buffer.decode_series(dump).select(
         compact_day("ts").alias("day_label"), bulk.bulk_line(*RAW_COLUMNS).alias("line")
@@ -67,7 +67,7 @@ def flush_series_buffer(
 
 def migrate(warehouse: Warehouse, raw: DataFrame, dump: DataFrame, hashes: DataFrame) -> None:
     """Merge the raw table, the series buffer and the snapshot buffer into one samples table."""
-    warehouse.quarantine(migration.migration_rejects(raw, dump, hashes))
+    warehouse.quarantine("migrate", migration.migration_rejects(raw, dump, hashes))
     merged = migration.merged_samples(migration.all_readings(raw, dump, hashes))
     warehouse.migrated_samples.upsert(merged, SAMPLE_KEY)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sanmetrics.functions.numbers import decimals_to_doubles, reading
 from sanmetrics.functions.text import fields_text
-from sanmetrics.functions.times import compact_day
+from sanmetrics.functions.times import SECOND_LABEL, compact_day
 from sanmetrics.model import DEVICE, SERIES
 from sanmetrics.operators import audits, series_buffer, snapshots
 from sanmetrics.operators.raw_table import RAW_COLUMNS, series_from_codes
@@ -23,7 +23,7 @@ from sanmetrics.sources.warehouse import Warehouse
 def snapshot_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buffered snapshots as samples, keeping the last write. Malformed keys are quarantined."""
     hashes = Dataset(spark, data_dir).read("snapshot_hashes")
-    Warehouse.scratch(spark).quarantine(snapshots.snapshot_rejects(hashes))
+    Warehouse.scratch(spark).quarantine("snapshot_decode", snapshots.snapshot_rejects(hashes))
     return decimals_to_doubles(snapshots.decode_snapshots(hashes))
 
 
@@ -39,8 +39,8 @@ def snapshot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one component-to-value snapshot per time, device and metric."""
     warehouse = Warehouse.scratch(spark)
     buffers.store_snapshots(warehouse, Dataset(spark, data_dir).read("counter_samples"))
-    stored = warehouse.snapshots.read()
-    return stored.select(*DEVICE, "metric", "ts", "hash_key", _n_fields(), _fields_text())
+    stored, shown = warehouse.snapshots.read(), fields_text("fields").alias("fields_text")
+    return stored.select(*DEVICE, "metric", "ts", "hash_key", _n_fields(), shown)
 
 
 def time_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,8 @@ def series_encode(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     warehouse = Warehouse.scratch(spark)
     buffers.store_series_hashes(warehouse, Dataset(spark, data_dir).read("counter_samples"), as_of)
     stored = warehouse.series_hashes.read()
-    return stored.select(*SERIES, "hash_key", _n_fields(), "first_ts", "last_ts", _fields_text())
+    shown = fields_text("fields", SECOND_LABEL.format).alias("fields_text")
+    return stored.select(*SERIES, "hash_key", _n_fields(), "first_ts", "last_ts", shown)
 
 
 def series_expiry(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -101,7 +102,3 @@ def migrate_generations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _n_fields() -> Column:
     return F.size("fields").cast("bigint").alias("n_fields")
-
-
-def _fields_text() -> Column:
-    return fields_text("fields").alias("fields_text")

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,13 +21,17 @@ from sanmetrics.queries import (
 MODULES = (exports, buffers, samples, rollups, raw_table, feed, performance, history, streams)
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the query modules, by name."""
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that ``module`` defines for others to use, by name."""
     return {
         name: member
-        for module in MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """All queries, by name."""
+    return {name: it for module in MODULES for name, it in public_functions(module).items()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sanmetrics.functions.numbers import decimals_to_doubles
 from sanmetrics.functions.text import parent_name
-from sanmetrics.functions.times import interval
+from sanmetrics.functions.times import shifted
 from sanmetrics.model import SERIES, SERIES_TTL
 from sanmetrics.operators import exports
 from sanmetrics.operators.exports import ExportRequest
@@ -65,8 +65,8 @@ def export_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every file or line that would stop or mislead a loader, with its reason."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.quarantine(exports.file_rejects(_csv_files(spark, data_dir)))
-    rejects = warehouse.rejects.read()
+    warehouse.quarantine("export_rejects", exports.file_rejects(_csv_files(spark, data_dir)))
+    rejects = warehouse.rejects("export_rejects").read()
     log_report("rejects per reason", reject_counts(rejects))
     named = rejects.withColumnsRenamed({"origin_id": "file_id", "content": "line_text"})
     return named.select("file_id", "line_no", "reason", "line_text")
@@ -120,7 +120,7 @@ def load_series_buffer(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return warehouse.series_buffer.read().select(
         "hash_key",
         F.explode("fields").alias("field", "value_raw"),
-        (F.col("written_at") + interval(SERIES_TTL)).alias("expires_at"),
+        shifted("written_at", SERIES_TTL).alias("expires_at"),
     )
 
 

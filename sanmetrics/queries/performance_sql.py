@@ -1,6 +1,15 @@
 """The performance reports in DuckDB SQL."""
 
-from sanmetrics.queries.common_sql import CLEAN, HOUR, NOT_IDLE, OPTICAL, PORT, SERIES, TRAFFIC, mean
+from sanmetrics.queries.common_sql import (
+    CLEAN,
+    HOUR,
+    NOT_IDLE,
+    OPTICAL,
+    PORT,
+    SERIES,
+    TRAFFIC,
+    mean,
+)
 
 PORT_PERFORMANCE_HOURLY = f"""
 WITH {CLEAN}, points AS (

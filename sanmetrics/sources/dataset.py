@@ -4,11 +4,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sanmetrics.model import RAW_SCHEMA, RECORD_SCHEMA, SUMMARY_SCHEMA, WRITE_SCHEMA
+from sanmetrics.model import ENTRIES_TYPE, RAW_SCHEMA, RECORD_SCHEMA, SUMMARY_SCHEMA, WRITE_SCHEMA
 from sanmetrics.session import configure
 from sanmetrics.sources.landing import file_stream
 
-_ENTRIES = "entries array<struct<field: string, value_raw: string>>"
+_ENTRIES = f"entries {ENTRIES_TYPE}"
 
 SCHEMAS = {
     "counter_samples": WRITE_SCHEMA,
@@ -30,17 +30,18 @@ SCHEMAS = {
 class Dataset:
     """The tables ``<folder>/<name>.parquet``, each a single file or a folder of files."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None):
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
+        self.files_per_batch = files_per_batch
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files, those present and those added later."""
         # A file stream takes a single file only through a pattern, hence the braces.
         folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.folder)
-        reader = file_stream(self.spark, SCHEMAS[name], files_per_batch)
+        reader = file_stream(self.spark, SCHEMAS[name], self.files_per_batch)
         return reader.parquet(f"{folder}/{{{name}.parquet}}")

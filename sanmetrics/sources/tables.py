@@ -32,6 +32,8 @@ class Table:
 
     ``partitions`` maps each partition column to the expression that gives its value for rows
     that do not bring it along. Rows may also leave out the ``optional`` columns.
+
+    Appends that come ``in_time_order`` touch few partitions per task, and skip the shuffle.
     """
 
     def __init__(
@@ -41,12 +43,14 @@ class Table:
         schema: str,
         partitions: Mapping[str, Column],
         optional: Sequence[str] = (),
+        in_time_order: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.fieldNames()
         self.partitions = partitions
+        self._in_time_order = in_time_order
         self._folder = Folder(spark, path)
         self._defaults = {name: F.lit(None) for name in optional}
         self._defaults |= {**partitions, LOAD_ID: F.lit(UNNAMED_LOAD)}
@@ -94,7 +98,7 @@ class Table:
             rows = rows.exceptAll(self._conform(self.read().where(F.col(LOAD_ID) == load)))
         else:
             self._folder.mark(started)
-        self._write(rows, "append")
+        self._write(rows if self._in_time_order else self._rebalance(rows), "append")
         self._folder.rename(started, done)
 
     def insert_if_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -110,16 +114,20 @@ class Table:
         """Put ``rows`` in place of all stored rows with their keys: the last write wins."""
         self.merge(rows, lambda stored, new: upsert(stored, new, keys))
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions of ``rows`` with ``combine(stored, rows)``.
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Replace the partitions of ``rows`` with ``combine(stored, rows)``, and return them.
 
         A table that does not exist yet takes ``rows`` as they are.
         """
         if not self._folder.has():
             self.overwrite(rows)
-            return
+            return self.read()
         with cached(self._conform(rows)) as new:
-            self._stage_and_publish(combine(self.read_around(new), new))
+            touched = self._within(self._keys_of(new))
+            self._stage_and_publish(combine(self.read_for_update().where(touched), new))
+        return self.read().where(touched)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions of ``rows``, which must not be computed from those partitions."""

@@ -5,9 +5,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanmetrics.functions.times import day_of_label
+from sanmetrics.functions.times import day_of, day_of_label
 from sanmetrics.model import RAW_SCHEMA, RECORD_SCHEMA, SERIES_SCHEMA, SUMMARY_SCHEMA, WRITE_SCHEMA
-from sanmetrics.operators.records import grain_by_width
+from sanmetrics.operators.records import filing_day, grain_by_width
 from sanmetrics.operators.rejects import REJECT_SCHEMA
 from sanmetrics.session import configure, scratch_folder
 from sanmetrics.sources.dataset import SCHEMAS
@@ -23,7 +23,7 @@ _LAST_CELL = "struct<write_id: bigint, entry_no: int, value: decimal(18,4)>"
 
 
 def _by_day(time: str) -> dict[str, Column]:
-    return {"day": F.to_date(time)}
+    return {"day": day_of(time)}
 
 
 def _by_type() -> dict[str, Column]:
@@ -59,9 +59,15 @@ class Warehouse:
         """An empty warehouse in the session's shared folder."""
         return cls(spark, scratch_folder(spark))
 
-    def quarantine(self, rejects: DataFrame) -> None:
-        """Keep input that a job could not use. What is kept already is not added again."""
-        self.rejects.insert_if_absent(rejects, self.rejects.columns)
+    def rejects(self, job: str) -> Table:
+        """What ``job`` set aside, and why. Each job has its own, so jobs can run side by side."""
+        partitions = {"source": F.col("source")} | _by_day("received_at")
+        return self._table(f"rejects/{job}", REJECT_SCHEMA, partitions)
+
+    def quarantine(self, job: str, rejects: DataFrame) -> None:
+        """Keep input that ``job`` could not use. What is kept already is not added again."""
+        table = self.rejects(job)
+        table.insert_if_absent(rejects, table.columns)
 
     def _table(self, name: str, schema: str, partitions: dict[str, Column], **options) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, partitions, **options)
@@ -72,7 +78,7 @@ class Warehouse:
     @cached_property
     def samples(self) -> Table:
         """Every write of the collectors, resent ones included until their day is compacted."""
-        return self._table("samples", WRITE_SCHEMA, _by_type_and_day())
+        return self._table("samples", WRITE_SCHEMA, _by_type_and_day(), in_time_order=True)
 
     @cached_property
     def current_samples(self) -> Table:
@@ -93,7 +99,7 @@ class Warehouse:
     @cached_property
     def export_cells(self) -> Table:
         """Every cell of the consumed exports. ``file_id`` is that of the file or archive."""
-        return self._table("export_cells", _CELL, _by_type_and_day())
+        return self._table("export_cells", _CELL, _by_type_and_day(), in_time_order=True)
 
     @cached_property
     def export_samples(self) -> Table:
@@ -112,13 +118,8 @@ class Warehouse:
     @cached_property
     def archive_backup(self) -> Table:
         """The archives loaded into the raw table, byte for byte, by the day they landed."""
-        return self._table("archive_backup", SCHEMAS["export_archives"], _by_day("landed_at"))
-
-    @cached_property
-    def rejects(self) -> Table:
-        """Archives, files, lines, keys and values that were set aside, each with a reason."""
-        partitions = {"source": F.col("source")} | _by_day("received_at")
-        return self._table("rejects", REJECT_SCHEMA, partitions)
+        schema = SCHEMAS["export_archives"]
+        return self._table("archive_backup", schema, _by_day("landed_at"), in_time_order=True)
 
     @cached_property
     def snapshots(self) -> Table:
@@ -129,7 +130,10 @@ class Warehouse:
     @cached_property
     def series_hashes(self) -> Table:
         """One map of time to value per series, for its recent samples."""
-        schema = f"{SERIES_SCHEMA}, {_HASH}, first_ts timestamp, last_ts timestamp"
+        schema = (
+            f"{SERIES_SCHEMA}, hash_key string, fields map<timestamp,string>, "
+            "first_ts timestamp, last_ts timestamp"
+        )
         return self._table("series_hashes", schema, _by_type())
 
     @cached_property
@@ -166,7 +170,7 @@ class Warehouse:
     @cached_property
     def raw_rows(self) -> Table:
         """Array cells as text under short metric codes, with no key."""
-        return self._table("raw_rows", RAW_SCHEMA, _by_labelled_day())
+        return self._table("raw_rows", RAW_SCHEMA, _by_labelled_day(), in_time_order=True)
 
     @cached_property
     def flushed_rows(self) -> Table:
@@ -199,7 +203,7 @@ class Warehouse:
     @cached_property
     def rollup_records(self) -> Table:
         """Rollups in the eleven-column form that reporting databases take."""
-        partitions = _by_type() | {"grain": grain_by_width(), "day": day_of_label("ins_date")}
+        partitions = _by_type() | {"grain": grain_by_width(), "day": filing_day()}
         return self._table("rollup_records", RECORD_SCHEMA, partitions)
 
     @cached_property

@@ -8,6 +8,8 @@ import pytest
 
 from sanmetrics.session import build_session
 from sanmetrics.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables
+from tests.builders import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +36,13 @@ def data_root():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def datasets(spark, data_root, tmp_path_factory):
+    """The folders of the datasets by name: the given ones, one of odd rows and one of none."""
+    given = {name: str(data_root / name) for name in ("sf0.001", "sf0.01", "sf0.1")}
+    return given | {
+        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty"), {}),
+    }
