@@ -21,7 +21,7 @@ from sanmetrics.model import (
     WRITE_PENDING,
 )
 from sanmetrics.operators.settings import alert_limits
-from sanmetrics.operators.timeline import trailing_window, with_lead_in
+from sanmetrics.operators.timeline import with_lead_in, with_trailing_maxima
 
 SUSPECT_KINDS = {PROCESSOR: "processor", WRITE_PENDING: "cache", IOPS: "port"}
 
@@ -84,9 +84,7 @@ def slow_responses(
         *(F.max(F.when(metric == it, value)).alias(name) for name, it in pressures.items()),
         F.count_if(metric == RESPONSE).alias("slow_ports"),
     )
-    recent = {name: F.max(name).over(trailing_window(DEVICE, look_back)) for name in pressures}
-    context = with_lead_in(timeline, look_back).withColumns(recent)
-    context = context.where(~F.col("lead_in") & (F.col("slow_ports") > 0))
+    context = with_trailing_maxima(timeline, DEVICE, pressures, look_back).where("slow_ports > 0")
     joined = slow.join(load, [*PORT, "ts"], "left").join(context, [*DEVICE, "ts"])
     return joined.select(*PORT, "ts", value.alias("response"), "iops", *pressures, "slow_ports")
 

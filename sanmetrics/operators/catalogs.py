@@ -9,7 +9,7 @@ from sanmetrics.functions.times import hour_start
 from sanmetrics.model import DEVICE, SERIES
 from sanmetrics.operators.samples import last_values
 from sanmetrics.operators.settings import with_monitored
-from sanmetrics.session import checkpoint
+from sanmetrics.session import checkpoint, shuffle_partitions
 
 
 def devices(writes: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def expected_reports(seen: DataFrame, *axes: str) -> DataFrame:
     row of lists per device type, and are expanded only after the devices are spread over tasks.
     """
     values = seen.groupBy("device_type").agg(*(F.collect_set(axis).alias(axis) for axis in axes))
-    n_tasks = int(seen.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(seen.sparkSession)
     salted_values = values.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
     fleet = seen.select(*DEVICE).distinct().withColumn("salt", F.pmod(F.hash("serial"), n_tasks))
     spread = fleet.repartition(n_tasks, "device_type", "salt")

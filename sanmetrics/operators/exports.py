@@ -21,7 +21,8 @@ from sanmetrics.functions.times import parse_export_time
 from sanmetrics.model import ARRAY
 from sanmetrics.operators.rejects import as_rejects
 from sanmetrics.operators.settings import monitored_metrics, with_monitored
-from sanmetrics.operators.timeline import ROWS_PER_BLOCK, with_blocks, with_previous
+from sanmetrics.operators.skew import ROWS_PER_KEY, with_blocks
+from sanmetrics.operators.timeline import with_previous
 from sanmetrics.session import checkpoint
 
 EXTENSION = ".csv"
@@ -229,7 +230,7 @@ def file_rejects(files: DataFrame) -> DataFrame:
     )
 
 
-def component_changes(files: DataFrame, files_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def component_changes(files: DataFrame, rows_per_key: int = ROWS_PER_KEY) -> DataFrame:
     """Components added or removed since the collector's last file of a device and metric."""
     source = ("collector", "serial", "metric")
     headers = F.filter(_lines(F.col("file_text")), _is_header)
@@ -244,7 +245,7 @@ def component_changes(files: DataFrame, files_per_block: int = ROWS_PER_BLOCK) -
             F.transform(F.flatten(names), trim).alias("components"),
         )
     )
-    blocked = with_blocks(listed, source, "file_id", files_per_block)
+    blocked = with_blocks(listed, source, "file_id", rows_per_key)
     pairs = with_previous(blocked, source, "file_id", "components")
     changes = F.create_map(
         F.lit("added"),

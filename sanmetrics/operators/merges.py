@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 def absent_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key does not occur in ``others``."""
-    taken = others.select(*(F.col(key).alias(f"taken_{key}") for key in keys))
-    same_key = [F.col(key).eqNullSafe(F.col(f"taken_{key}")) for key in keys]
-    return rows.join(taken, same_key, "left_anti")
+    # One struct makes nulls compare equal, and lets the join reuse the shuffle of the distinct.
+    key = F.struct(*keys)
+    taken = others.select(key.alias("whole_key")).distinct()
+    return rows.withColumn("whole_key", key).join(taken, "whole_key", "left_anti").drop("whole_key")
 
 
 def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

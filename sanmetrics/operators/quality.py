@@ -11,20 +11,15 @@ from sanmetrics.functions.times import day_of, hour_start, instant, is_late, mic
 from sanmetrics.model import DEVICE, HOUR, IDLE_MARKER, MINUTE, PORT, SAMPLE_KEY, SERIES
 from sanmetrics.operators.samples import last_values
 from sanmetrics.operators.settings import sampling_steps
-from sanmetrics.operators.timeline import (
-    ROWS_PER_BLOCK,
-    trailing_sum,
-    with_blocks,
-    with_lead_in,
-    with_previous,
-)
+from sanmetrics.operators.skew import ROWS_PER_KEY, with_blocks
+from sanmetrics.operators.timeline import trailing_sum, with_lead_in, with_previous
 
 # Hardware metrics come in two ranges, whose names differ only in this prefix.
 LONG_RANGE, SHORT_RANGE = "PHY_Long_", "PHY_Short_"
 LONG_RANGE_STEP = timedelta(minutes=15)
 
 
-def cell_profile(writes: DataFrame, copies_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def cell_profile(writes: DataFrame, rows_per_key: int = ROWS_PER_KEY) -> DataFrame:
     """Per device, metric and day: the writes by kind of value, and those resent or revised."""
     key = [*DEVICE, "metric", "day"]
     value, text = F.col("value"), F.col("value_raw")
@@ -37,16 +32,16 @@ def cell_profile(writes: DataFrame, copies_per_block: int = ROWS_PER_BLOCK) -> D
         F.count_if(value.isNull() & (trim(text) != "")).alias("n_other"),
         F.count_if(value == IDLE_MARKER).alias("n_idle"),
     )
-    repeats = resent_writes(writes, copies_per_block).groupBy(*DEVICE, "metric", sample_day())
+    repeats = resent_writes(writes, rows_per_key).groupBy(*DEVICE, "metric", sample_day())
     resent = repeats.agg(F.count("*").alias("n_resent"), F.count_if("revised").alias("n_revised"))
     return counts.join(resent, key, "left").fillna(0)
 
 
-def resent_writes(writes: DataFrame, copies_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def resent_writes(writes: DataFrame, rows_per_key: int = ROWS_PER_KEY) -> DataFrame:
     """The writes after a sample's first. ``revised`` says that the text differs from before."""
     # Counting by hour finds the samples with too many copies, and shuffles next to nothing.
     hours = writes.select(*SAMPLE_KEY, "seq", "value_raw", hour_start())
-    blocked = with_blocks(hours, [*SERIES, "bucket_start"], "seq", copies_per_block)
+    blocked = with_blocks(hours, [*SERIES, "bucket_start"], "seq", rows_per_key)
     ordered = with_previous(blocked, SAMPLE_KEY, "seq", "value_raw")
     revised = ~F.col("value_raw").eqNullSafe(F.col("previous.value_raw"))
     later = ordered.where(F.col("previous").isNotNull())

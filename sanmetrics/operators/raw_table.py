@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sanmetrics.functions.metrics import metric_of_code
@@ -83,9 +83,9 @@ def day_overview(raw: DataFrame, today: date) -> DataFrame:
     days = devices.groupBy(day_of_label("label").alias("day")).agg(
         F.sum("count").alias("n_rows"), F.count("*").alias("n_devices")
     )
-    # The window sees one row per calendar day.
-    n_days = F.count("*").over(Window.partitionBy())
-    return days.where(F.col("day").isNotNull()).select(
+    days = days.where(F.col("day").isNotNull())
+    n_days = days.select(F.count("*")).scalar()
+    return days.select(
         "day",
         compact_day("day").alias("day_label"),
         table_suffix("day").alias("table_suffix"),

@@ -3,17 +3,15 @@
 Each works within blocks, by default days, and passes only what is needed between them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanmetrics.functions.times import day_of, floor_time, instant, micros, shifted
 from sanmetrics.model import DAY, SERIES, SERIES_TTL
-from sanmetrics.session import broadcast_if_small, checkpoint
-
-ROWS_PER_BLOCK = 100_000
+from sanmetrics.operators.skew import salted_join
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, *carried: str) -> DataFrame:
@@ -38,26 +36,6 @@ def with_previous_sample(samples: DataFrame) -> DataFrame:
     return with_previous(samples.withColumn("block", day_of("ts")), SERIES, "ts", "value")
 
 
-def with_blocks(
-    rows: DataFrame, keys: Sequence[str], order: str, rows_per_block: int = ROWS_PER_BLOCK
-) -> DataFrame:
-    """Add a ``block`` that cuts each oversized key's range of the numeric ``order`` evenly.
-
-    It is null for keys of ordinary size.
-    """
-    sizes = rows.groupBy(*keys).agg(
-        F.ceil(F.count("*") / rows_per_block).alias("n_blocks"),
-        F.min(order).cast("double").alias("low"),
-        F.max(order).cast("double").alias("high"),
-    )
-    oversized = checkpoint(sizes.where(F.col("n_blocks") > 1))
-    if oversized.isEmpty():
-        return rows.withColumn("block", F.lit(None).cast("bigint"))
-    share = (F.col(order) - F.col("low")) / (F.col("high") - F.col("low") + 1)
-    joined = rows.join(broadcast_if_small(oversized), list(keys), "left")
-    return joined.select(*rows.columns, F.floor(share * F.col("n_blocks")).alias("block"))
-
-
 def with_lead_in(rows: DataFrame, span: timedelta) -> DataFrame:
     """File each row under its ``day``, and a day's last ``span`` under the next day as well.
 
@@ -71,24 +49,45 @@ def with_lead_in(rows: DataFrame, span: timedelta) -> DataFrame:
     return filed.withColumn("lead_in", F.col("lead_in") > 0)
 
 
-def trailing_window(keys: Sequence[str], span: timedelta) -> WindowSpec:
-    """Over rows with a lead-in: those of the same key with ``ts - span < time <= ts``."""
-    return _in_time_order(keys).rangeBetween(1 - micros(span), Window.currentRow)
-
-
 def trailing_sum(value: Column, keys: Sequence[str], span: timedelta) -> Column:
-    """The sum over :func:`trailing_window`, or 0.
+    """Over rows with a lead-in: the key's sum for ``ts - span < time <= ts``, or 0.
 
     It is the difference of two running sums, so its cost does not grow with the window.
     """
+    in_day = Window.partitionBy(*keys, "day").orderBy(F.unix_micros("ts"))
 
     def running_sum(up_to: int) -> Column:
-        frame = _in_time_order(keys).rangeBetween(Window.unboundedPreceding, up_to)
+        frame = in_day.rangeBetween(Window.unboundedPreceding, up_to)
         return F.coalesce(F.sum(value).over(frame), F.lit(0))
 
     return running_sum(Window.currentRow) - running_sum(-micros(span))
 
 
+def with_trailing_maxima(
+    rows: DataFrame, keys: Sequence[str], names: Iterable[str], span: timedelta
+) -> DataFrame:
+    """Replace each of ``names`` with the key's maximum for ``ts - span < time <= ts``.
+
+    Such a window is the start of one block of length ``span`` and the end of the block before,
+    whose rows are echoed one block later. Two running maxima then cover it.
+    """
+    times = F.array("ts", shifted("ts", span))
+    echoed = rows.select("*", F.posexplode(times).alias("echo", "time"))
+    echoed = echoed.withColumn("block", floor_time("time", span))
+    block = Window.partitionBy(*keys, "block")
+    time, is_echo = F.unix_micros("time"), F.col("echo") > 0
+    up_to_now = block.orderBy(time)
+    after_now = block.orderBy(time.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    maxima = {
+        name: F.greatest(
+            F.max(F.when(~is_echo, F.col(name))).over(up_to_now),
+            F.max(F.when(is_echo, F.col(name))).over(after_now),
+        )
+        for name in names
+    }
+    return echoed.withColumns(maxima).where(~is_echo).drop("echo", "time", "block")
+
+
 def unexpired(
     writes: DataFrame, keys: Sequence[str], as_of: datetime, ttl: timedelta = SERIES_TTL
 ) -> DataFrame:
@@ -100,7 +99,9 @@ def unexpired(
     # No pause inside a block as long as the ttl can exceed it, so blocks live or die whole.
     blocked = writes.withColumn("block", floor_time("written_at", min(ttl, DAY)))
     blocks = blocked.groupBy(*keys, "block").agg(
-        F.min("written_at").alias("first_write"), F.max("written_at").alias("last_write")
+        F.count("*").alias("n_rows"),
+        F.min("written_at").alias("first_write"),
+        F.max("written_at").alias("last_write"),
     )
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("block"))
     next_write = F.coalesce(F.lag("first_write").over(newest_first), instant(as_of))
@@ -108,12 +109,9 @@ def unexpired(
     judged = blocks.withColumn("lapsed", next_write > expiry).select(
         *keys,
         "block",
+        "n_rows",
         F.max("lapsed").over(newest_first).alias("lost"),
         F.max(expiry).over(newest_first).alias("expires_at"),
     )
     living = judged.where(~F.col("lost")).drop("lost")
-    return blocked.join(living, [*keys, "block"]).select(*writes.columns, "expires_at")
-
-
-def _in_time_order(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, "day").orderBy(F.unix_micros("ts"))
+    return salted_join(blocked, living, [*keys, "block"]).select(*writes.columns, "expires_at")

@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sanmetrics.operators import exports, quality
+from sanmetrics.operators.skew import salted_join
 from sanmetrics.queries import exports_sql, feed_sql
 from sanmetrics.queries.catalog import named_queries
 from sanmetrics.session import broadcast_if_small
 from sanmetrics.sources.dataset import Dataset
-from tests.builders import at, write, writes_frame
+from tests.builders import at, rows_of, write, writes_frame
 from tests.comparison import assert_matches_sql, connect
 
 
@@ -79,13 +81,21 @@ def test_only_few_rows_are_broadcast(spark):
     assert broadcast_if_small(rows, max_rows=10) is not rows
 
 
+def test_a_salted_join_gives_every_row_once(spark):
+    rows = spark.range(50).selectExpr("id", "if(id < 40, 0, id % 4) AS key")
+    sizes = rows.groupBy("key").agg(F.count("*").alias("n_rows"), F.max("id").alias("last"))
+    joined = salted_join(rows, sizes.where("key != 1"), ["key"], rows_per_key=5)
+    expected = rows.join(sizes, "key").where("key != 1")
+    assert rows_of(joined, "id", "last") == rows_of(expected, "id", "last")
+
+
 def test_copies_of_one_sample_can_be_split_over_tasks(spark, datasets):
     writes = Dataset(spark, datasets["awkward"]).read("counter_samples")
-    profile = quality.cell_profile(writes, copies_per_block=3)
+    profile = quality.cell_profile(writes, rows_per_key=3)
     assert_matches_sql(profile, connect(datasets["awkward"]), feed_sql.CELL_QUALITY)
 
 
 def test_files_of_one_source_can_be_split_over_tasks(spark, datasets):
     files = Dataset(spark, datasets["awkward"]).read("export_files")
-    changes = exports.component_changes(files, files_per_block=3)
+    changes = exports.component_changes(files, rows_per_key=3)
     assert_matches_sql(changes, connect(datasets["awkward"]), exports_sql.HEADER_DRIFT)
