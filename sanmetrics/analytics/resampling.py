@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanmetrics.functions.numbers import READING
-from sanmetrics.functions.times import MICROSECOND, floor_time, micros, sample_day, shifted
+from sanmetrics.functions.times import MICROSECOND, day_of, floor_time, micros, sample_day, shifted
 from sanmetrics.model import SERIES
+from sanmetrics.operators.timeline import with_lead_in
 from sanmetrics.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -25,14 +26,19 @@ def on_grid(
     max_age: timedelta = timedelta(minutes=15),
 ) -> DataFrame:
     """At each multiple of ``step``, each series' latest sample that is younger than ``max_age``."""
+    # Only the last sample before each point can be on the grid. It lasts until the next one.
     first_point = floor_time(shifted("ts", step - MICROSECOND), step)
-    points = (shifted("first_point", index * step) for index in range(math.ceil(max_age / step)))
-    placed = samples.withColumn("first_point", first_point)
-    carried = placed.withColumn("grid_ts", F.explode(F.array(*points)))
-    fresh = carried.where(F.col("ts") > shifted("grid_ts", -max_age))
-    return fresh.groupBy(*SERIES, "grid_ts").agg(
-        F.max("ts").alias("sample_ts"), F.max_by("value", "ts").alias("value")
+    latest = samples.groupBy(*SERIES, first_point.alias("first_point")).agg(
+        F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value")
+    )
+    replaced_at = F.lead("first_point").over(Window.partitionBy(*SERIES, "day").orderBy("ts"))
+    lasting = with_lead_in(latest, max_age).withColumn(
+        "until", F.least(replaced_at, shifted("ts", max_age))
     )
+    points = (shifted("first_point", index * step) for index in range(math.ceil(max_age / step)))
+    carried = lasting.withColumn("grid_ts", F.explode(F.array(*points)))
+    valid = carried.where((F.col("grid_ts") < F.col("until")) & (day_of("grid_ts") == F.col("day")))
+    return valid.select(*SERIES, "grid_ts", F.col("ts").alias("sample_ts"), "value")
 
 
 def smoothed(samples: DataFrame, half_life: timedelta = timedelta(minutes=10)) -> DataFrame:

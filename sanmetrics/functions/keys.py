@@ -22,19 +22,20 @@ def series_key(metric: Column | str) -> Column:
     return F.concat_ws(".", "serial", metric, "component")
 
 
-def snapshot_key_parts(key: Column | str) -> dict[str, Column]:
-    """The columns in ``time::serial::metric[::unit]``. ``ts`` is null if the key is malformed."""
+def snapshot_key_time(key: Column | str) -> Column:
+    """The time in ``time::serial::metric[::unit]``, or null if the key is malformed."""
     pieces = F.split(key, "::")
     complete = F.size(pieces).between(3, 4) & ~F.array_contains(pieces, "")
-    return {
-        "ts": F.when(complete, SECOND_LABEL.parse(F.substring_index(key, "::", 1))),
-        "serial": F.get(pieces, 1),
-        "metric": F.get(pieces, 2),
-        "unit": F.get(pieces, 3),
-    }
+    return F.when(complete, SECOND_LABEL.parse(F.substring_index(key, "::", 1)))
 
 
-def series_key_parts(key: Column | str) -> dict[str, Column]:
+def snapshot_key_names(key: Column | str) -> dict[str, Column]:
+    """The columns that follow the time in a snapshot key."""
+    pieces = F.split(key, "::")
+    return {"serial": F.get(pieces, 1), "metric": F.get(pieces, 2), "unit": F.get(pieces, 3)}
+
+
+def series_key_names(key: Column | str) -> dict[str, Column]:
     """The raw table's three names in a series key. Later dots belong to the component."""
     pieces = F.split(key, r"\.", len(RAW_SERIES))
     return {name: F.get(pieces, place) for place, name in enumerate(RAW_SERIES)}

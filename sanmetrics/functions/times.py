@@ -8,7 +8,7 @@ import re
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sanmetrics.model import DAY, HOUR, HOUR_GRACE
@@ -111,6 +111,14 @@ def parse_export_time(text: Column) -> Column:
     return F.when(text.rlike(_EXPORT_TIME), F.translate(text, "/", "-").try_cast("timestamp"))
 
 
+def with_time(rows: DataFrame, parsed: Column, name: str = "ts") -> DataFrame:
+    """The ``rows`` whose time can be ``parsed``, with that time as the column ``name``.
+
+    Spark would parse again for the filter. It cannot push a filter through an explode.
+    """
+    return rows.withColumn(name, F.explode(F.array(parsed))).where(F.col(name).isNotNull())
+
+
 def time_of_day(time: Column | str) -> Column:
     """A time as ``17:21:00``."""
     return F.date_format(time, "HH:mm:ss")

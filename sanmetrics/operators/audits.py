@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from sanmetrics.functions.metrics import peak_is_minimum, severity
 from sanmetrics.functions.numbers import finite
-from sanmetrics.functions.times import HOUR_LABEL, MINUTE_LABEL, floor_time, hour_start, sample_day
+from sanmetrics.functions.times import HOUR_LABEL, floor_time, hour_start, sample_day
 from sanmetrics.model import DEVICE, HOUR, RAW_SERIES, SERIES
+from sanmetrics.operators.raw_table import timed_rows
 from sanmetrics.operators.records import from_records, grain_by_width, series_columns
 from sanmetrics.operators.rollups import DAY_GRAIN, HOUR_GRAIN
 from sanmetrics.operators.series_buffer import named_entries
@@ -79,12 +80,10 @@ def buffer_differences(dump: DataFrame, raw: DataFrame) -> DataFrame:
     buffered = named_entries(dump).select(
         "ts", *RAW_SERIES, "entry_no", F.struct(F.col("value_raw").alias("text")).alias("buffered")
     )
-    loaded = raw.select(
-        MINUTE_LABEL.parse(F.col("check_date")).alias("ts"),
-        *RAW_SERIES,
-        F.struct(F.col("cols_value").alias("text")).alias("loaded"),
+    loaded = timed_rows(raw).select(
+        "ts", *RAW_SERIES, F.struct(F.col("cols_value").alias("text")).alias("loaded")
     )
-    both = buffered.unionByName(loaded.where(F.col("ts").isNotNull()), allowMissingColumns=True)
+    both = buffered.unionByName(loaded, allowMissingColumns=True)
     # Inside a struct a null text is a value like any other, and a null struct means no row.
     times = both.groupBy("ts", *RAW_SERIES).agg(
         F.max_by("buffered", "entry_no").alias("buffered"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sanmetrics.functions.metrics import short_code
 from sanmetrics.functions.numbers import reading, to_number
 from sanmetrics.functions.text import base_name, pad_serial, parent_name, trim, trim_to_null
-from sanmetrics.functions.times import parse_export_time
+from sanmetrics.functions.times import parse_export_time, with_time
 from sanmetrics.model import ARRAY
 from sanmetrics.operators.rejects import as_rejects
 from sanmetrics.operators.settings import monitored_metrics, with_monitored
@@ -174,7 +174,7 @@ def cells(files: DataFrame) -> DataFrame:
         named = named.withColumn("member_no", F.lit(1))
     kept = [*named.drop("file_text").columns, "line_no", "ts"]
     data = table_lines(named).where(F.col("line_no") > F.col("header_no"))
-    timed = data.withColumn("ts", _line_time()).where(F.col("ts").isNotNull())
+    timed = with_time(data, _line_time())
     pairs = F.arrays_zip(_components("header").alias("name"), _components("pieces").alias("text"))
     paired = timed.select(*kept, F.posexplode(pairs).alias("offset", "cell"))
     return paired.select(

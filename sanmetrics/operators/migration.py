@@ -1,5 +1,7 @@
 """Bring the raw table and both buffers together under common serials and metric names."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,10 +10,10 @@ from sanmetrics.functions.numbers import reading
 from sanmetrics.functions.text import pad_serial
 from sanmetrics.functions.times import MINUTE_LABEL
 from sanmetrics.model import RAW_SERIES, SAMPLE_KEY, SERIES
-from sanmetrics.operators.raw_table import RAW_COLUMNS, series_from_codes
+from sanmetrics.operators.raw_table import RAW_COLUMNS, series_from_codes, timed_rows
 from sanmetrics.operators.rejects import as_rejects
-from sanmetrics.operators.series_buffer import named_entries, series_rejects
-from sanmetrics.operators.snapshots import snapshot_cells, snapshot_rejects
+from sanmetrics.operators.series_buffer import named_hashes, series_rejects, timed_entries
+from sanmetrics.operators.snapshots import cells_of, keyed_writes, snapshot_rejects
 
 # From the least to the most trusted.
 SOURCES = ("raw", "series", "snapshot")
@@ -19,17 +21,18 @@ SOURCES = ("raw", "series", "snapshot")
 
 def all_readings(raw: DataFrame, dump: DataFrame, hashes: DataFrame) -> DataFrame:
     """Every reading with a valid name and time, with its ``source``, text and number."""
-    raw_rows = raw.withColumns(
-        {"ts": MINUTE_LABEL.parse(F.col("check_date")), "value_raw": F.col("cols_value")}
-    )
-    coded = _from_codes(raw_rows.where(F.col("ts").isNotNull()), "raw").unionByName(
-        _from_codes(named_entries(dump), "series")
-    )
-    cells = snapshot_cells(hashes).withColumns(
-        {"serial": pad_serial("serial"), "source": F.lit("snapshot")}
+    # Names are converted once per hash, before it is exploded into its entries.
+    hashed = named_hashes(dump).select(*series_from_codes(), "entries")
+    keyed = keyed_writes(hashes).withColumn("serial", pad_serial("serial"))
+    text = F.col("cols_value").alias("value_raw")
+    parts = (
+        timed_rows(raw).select(*series_from_codes(), "ts", text),
+        timed_entries(hashed).select(*SAMPLE_KEY, "value_raw"),
+        cells_of(keyed).select(*SAMPLE_KEY, "value_raw", "write_id"),
     )
-    snapshots = cells.select(*coded.columns, "write_id")
-    return snapshots.unionByName(coded, allowMissingColumns=True).select("*", reading())
+    named = (part.withColumn("source", F.lit(source)) for source, part in zip(SOURCES, parts))
+    readings = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    return readings.select("*", reading())
 
 
 def merged_samples(readings: DataFrame) -> DataFrame:
@@ -66,7 +69,3 @@ def migration_rejects(raw: DataFrame, dump: DataFrame, hashes: DataFrame) -> Dat
     )
     keys = snapshot_rejects(hashes).unionByName(series_rejects(dump))
     return keys.unionByName(labels).unionByName(values)
-
-
-def _from_codes(rows: DataFrame, source: str) -> DataFrame:
-    return rows.select(*series_from_codes(), "ts", "value_raw", F.lit(source).alias("source"))

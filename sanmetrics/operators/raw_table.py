@@ -16,6 +16,7 @@ from sanmetrics.functions.times import (
     compact_day,
     day_of_label,
     table_suffix,
+    with_time,
 )
 from sanmetrics.model import ARRAY, RAW_KEY, RAW_SERIES
 
@@ -29,6 +30,11 @@ def to_raw_rows(cells: DataFrame) -> DataFrame:
     return cells.select(*columns).toDF(*RAW_COLUMNS)
 
 
+def timed_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows with a valid label, whose time they get as ``ts``."""
+    return with_time(raw, MINUTE_LABEL.parse(F.col("check_date")))
+
+
 def series_from_codes() -> list[Column]:
     """A raw row's series as samples name it: with padded serial and full metric name."""
     return [
@@ -42,15 +48,15 @@ def series_from_codes() -> list[Column]:
 def hour_summaries(raw: DataFrame) -> DataFrame:
     """Per series and hour: the maximum, its latest time and the mean; null without numbers."""
     value = to_number(F.col("cols_value"))
-    return _summaries(_with_valid_label(raw, MINUTE_LABEL), HOUR_LABEL, value, "check_date", value)
+    return _summaries(timed_rows(raw), HOUR_LABEL, value, "check_date", value)
 
 
 def whole_number_hour_summaries(raw: DataFrame) -> DataFrame:
     """Per series and hour: maximum and mean as whole numbers, and the time of the last row."""
-    rows = _with_valid_label(raw, MINUTE_LABEL).select(
+    rows = timed_rows(raw).select(
         HOUR_LABEL.cut("check_date").alias("check_date"),
         *RAW_SERIES,
-        MINUTE_LABEL.parse(F.col("check_date")).alias("ts"),
+        "ts",
         to_number(F.col("cols_value")).alias("value"),
     )
     return rows.groupBy(*RAW_KEY).agg(
@@ -63,7 +69,7 @@ def whole_number_hour_summaries(raw: DataFrame) -> DataFrame:
 def day_summaries(hours: DataFrame) -> DataFrame:
     """Per series and day: the greatest hourly maximum with its time, and the mean of the means."""
     return _summaries(
-        _with_valid_label(hours, HOUR_LABEL),
+        with_time(hours, HOUR_LABEL.parse(F.col("check_date"))),
         DAY_LABEL,
         to_number(F.col("cols_value_max")),
         "cols_value_max_datetime",
@@ -107,10 +113,6 @@ def due_for_purge(raw: DataFrame, today: date) -> DataFrame:
     return due.groupBy(day_of_label("check_date").alias("day")).agg(F.count("*").alias("n_rows"))
 
 
-def _with_valid_label(rows: DataFrame, label: Label) -> DataFrame:
-    return rows.where(label.parse(F.col("check_date")).isNotNull())
-
-
 def _summaries(
     rows: DataFrame, label: Label, peak: Column, peak_time: str, averaged: Column
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from sanmetrics.functions.times import (
     MINUTE_LABEL,
     SECOND_LABEL,
     time_of_day,
+    with_time,
 )
 from sanmetrics.model import SERIES
 from sanmetrics.operators.rejects import as_rejects
@@ -80,9 +81,9 @@ def to_records(rollups: DataFrame) -> DataFrame:
 def from_records(records: DataFrame) -> DataFrame:
     """Each record with a valid label as a typed rollup. Figures that make no sense become null."""
     peak_label = F.concat(DAY_LABEL.cut("check_date"), F.lit(" "), "cols_max_date")
-    return records.where(_bucket_start().isNotNull()).select(
+    return with_time(records, _bucket_start(), "bucket_start").select(
         grain_by_width().alias("grain"),
-        _bucket_start().alias("bucket_start"),
+        "bucket_start",
         *series_columns(),
         finite(F.col("cols_value_max")).alias("peak_value"),
         SECOND_LABEL.parse(peak_label).alias("peak_ts"),
@@ -136,13 +137,10 @@ def hourly_history(records: DataFrame, metrics: Iterable[str] | None = None) ->
     """Each series' finite hourly means as ``bucket_start, value``; the greatest of repeats."""
     if metrics is not None:
         records = records.where(F.col("flag_2").isin(*metrics))
-    hours = records.select(
-        *series_columns(),
-        HOUR_LABEL.parse(F.col("check_date")).alias("bucket_start"),
-        finite(F.col("cols_value_avg")).alias("value"),
-    )
-    known = hours.where(" AND ".join(f"{name} IS NOT NULL" for name in hours.columns))
-    return known.groupBy(*SERIES, "bucket_start").agg(F.max("value").alias("value"))
+    mean = finite(F.col("cols_value_avg")).alias("value")
+    known = records.select(*series_columns(), "check_date", mean).where("value IS NOT NULL")
+    hours = with_time(known, HOUR_LABEL.parse(F.col("check_date")), "bucket_start")
+    return hours.groupBy(*SERIES, "bucket_start").agg(F.max("value").alias("value"))
 
 
 def series_columns() -> list[Column]:

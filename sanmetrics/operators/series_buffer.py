@@ -8,9 +8,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sanmetrics.functions.keys import is_series_key, series_key, series_key_parts
+from sanmetrics.functions.keys import is_series_key, series_key, series_key_names
 from sanmetrics.functions.numbers import reading, rounded_mean
-from sanmetrics.functions.times import HOUR_LABEL, SECOND_LABEL, hour_start, shifted
+from sanmetrics.functions.times import HOUR_LABEL, SECOND_LABEL, hour_start, shifted, with_time
 from sanmetrics.model import ENTRIES_TYPE, RAW_SERIES, SERIES, SERIES_TTL
 from sanmetrics.operators.exports import write_order
 from sanmetrics.operators.rejects import as_rejects
@@ -19,16 +19,24 @@ from sanmetrics.operators.timeline import unexpired
 
 
 def entries(dump: DataFrame) -> DataFrame:
-    """One row per entry: ``entry_no``, ``field``, ``value_raw``, and ``ts`` if the field is one."""
+    """One row per entry, with ``entry_no``, ``field`` and ``value_raw``."""
     listed = dump.select("*", F.posexplode("entries").alias("entry_no", "entry")).drop("entries")
-    flat = listed.select("*", "entry.field", "entry.value_raw").drop("entry")
-    return flat.withColumn("ts", SECOND_LABEL.parse(F.col("field")))
+    return listed.select("*", "entry.field", "entry.value_raw").drop("entry")
+
+
+def timed_entries(dump: DataFrame) -> DataFrame:
+    """The entries whose field is a valid time, which they get as ``ts``."""
+    return with_time(entries(dump), SECOND_LABEL.parse(F.col("field")))
+
+
+def named_hashes(dump: DataFrame) -> DataFrame:
+    """The hashes that have a series key, with the raw table's three names."""
+    return dump.where(is_series_key(F.col("hash_key"))).withColumns(series_key_names("hash_key"))
 
 
 def named_entries(dump: DataFrame) -> DataFrame:
-    """The entries with a valid time under a series key, with the raw table's three names."""
-    series = dump.where(is_series_key(F.col("hash_key"))).withColumns(series_key_parts("hash_key"))
-    return entries(series).where(F.col("ts").isNotNull())
+    """The :func:`timed_entries` of the :func:`named_hashes`."""
+    return timed_entries(named_hashes(dump))
 
 
 def decode_series(dump: DataFrame) -> DataFrame:
@@ -62,7 +70,7 @@ def series_rejects(dump: DataFrame) -> DataFrame:
         dump.where(~is_ours), reason=F.lit("foreign_key"), content=F.to_json("entries"), **common
     )
     untimed = as_rejects(
-        entries(dump.where(is_ours)).where(F.col("ts").isNull()),
+        entries(dump.where(is_ours)).where(SECOND_LABEL.parse(F.col("field")).isNull()),
         reason=F.lit("bad_label"),
         line_no=F.col("entry_no") + 1,
         content=F.to_json(F.struct("field", "value_raw")),
@@ -73,8 +81,7 @@ def series_rejects(dump: DataFrame) -> DataFrame:
 
 def hourly_stats(dump: DataFrame) -> DataFrame:
     """Count, maximum and mean of the numbers of each key and hour."""
-    timed = entries(dump).where(F.col("ts").isNotNull())
-    numbers = last_values(timed, reading(), "entry_no", ["hash_key"])
+    numbers = last_values(timed_entries(dump), reading(), "entry_no", ["hash_key"])
     hours = numbers.groupBy("hash_key", hour_start()).agg(
         F.count("*").alias("n"),
         F.max("value").alias("max_value"),

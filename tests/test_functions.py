@@ -85,17 +85,17 @@ def test_short_codes(spark):
 def test_snapshot_keys(spark):
     time = at("10:00:34")
     valid = {
-        f"{time}::7::CRC": (time, "7", "CRC", None),
-        f"{time}:::7::CRC::count": (time, ":7", "CRC", "count"),
+        f"{time}::7::CRC": ("7", "CRC", None),
+        f"{time}:::7::CRC::count": (":7", "CRC", "count"),
     }
-    check(spark, lambda it: F.struct(*keys.snapshot_key_parts(it).values()), valid)
+    check(spark, lambda it: F.struct(*keys.snapshot_key_names(it).values()), valid)
     malformed = [f"{time}::7", f"{time}::::CRC", f"{time}::7::CRC::", f"{time}::7::a::b::c", ""]
-    check(spark, lambda it: keys.snapshot_key_parts(it)["ts"], dict.fromkeys(malformed))
+    check(spark, keys.snapshot_key_time, dict.fromkeys(valid, time) | dict.fromkeys(malformed))
 
 
 def test_later_dots_of_a_series_key_belong_to_the_component(spark):
     expected = {"1000.MP.U0.P0": ["1000", "MP", "U0.P0"], "..": ["", "", ""]}
-    check(spark, lambda it: F.array(*keys.series_key_parts(it).values()), expected)
+    check(spark, lambda it: F.array(*keys.series_key_names(it).values()), expected)
     check(spark, keys.is_series_key, {"..": True, "a\n.b.c": True, "one.dot": False})
 
 
