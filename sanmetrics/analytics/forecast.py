@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sanmetrics.functions.numbers import finite
 from sanmetrics.model import SERIES
 
 LEVEL_HALF_LIFE_DAYS = 1.0
@@ -56,7 +57,7 @@ def forecast_day(history: DataFrame, day: date, min_hours: int = 72) -> DataFram
     rows = series.where(F.col("n") >= min_hours).withColumn("hour", all_hours)
     known = F.try_element_at("at", "hour")
     naive = F.coalesce(known["last"]["value"], "last_value")
-    forecast = F.greatest(F.coalesce(known["shape"] * F.col("level"), naive), F.lit(0.0))
+    forecast = F.greatest(F.coalesce(finite(known["shape"] * F.col("level")), naive), F.lit(0.0))
     return rows.select(
         *SERIES,
         F.timestamp_add("HOUR", "hour", F.lit(day).cast("timestamp")).alias("bucket_start"),

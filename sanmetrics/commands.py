@@ -5,7 +5,6 @@ from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sanmetrics.operators import series_buffer, snapshots
@@ -17,7 +16,6 @@ from sanmetrics.plans.reporting import log_report, logger
 from sanmetrics.sources.database import ReportingTable
 from sanmetrics.sources.dataset import Dataset
 from sanmetrics.sources.landing import Landing
-from sanmetrics.sources.tables import Table
 from sanmetrics.sources.warehouse import Warehouse
 from sanmetrics.streaming import closing, current, loaders
 from sanmetrics.streaming.runner import Schedule
@@ -102,8 +100,8 @@ def roll_up_hour(
         hashes, time_index = data.read("snapshot_hashes"), data.read("time_index")
     else:
         start = TimeRange.previous_hour(as_of).first
-        hashes = snapshots.as_writes(warehouse.snapshots.read(day=start.date(), hour=start.hour))
-        time_index = snapshots.as_time_index(warehouse.hour_index.read(day=start.date()))
+        hashes = snapshots.as_writes(warehouse.snapshots.read([start.date()], hour=start.hour))
+        time_index = snapshots.as_time_index(warehouse.hour_index.read([start.date()]))
     rollups.roll_up_previous_hour(warehouse, hashes, time_index, as_of, device_type)
 
 
@@ -114,22 +112,22 @@ def refresh_days(warehouse: Warehouse, device_type: str, days: list[date]) -> No
 
 def rebuild_records(warehouse: Warehouse, days: list[date] | None = None) -> None:
     """Make the records of all three grains anew from the stored samples."""
-    rollups.rebuild_records(warehouse, _on_days(warehouse.samples, days))
+    rollups.rebuild_records(warehouse, warehouse.samples.read(days))
 
 
 def repair_hours(warehouse: Warehouse, days: list[date] | None = None) -> None:
     """Recompute the hour records whose stored samples include late ones."""
-    rollups.repair_late_hours(warehouse, _on_days(warehouse.samples, days), "repair")
+    rollups.repair_late_hours(warehouse, warehouse.samples.read(days), "repair")
 
 
 def summarize_hours(warehouse: Warehouse, days: list[date] | None = None) -> None:
     """Insert the raw table's hour summaries that are not stored yet."""
-    summaries.summarize_hours(warehouse, _on_days(warehouse.raw_rows, days), "summarize")
+    summaries.summarize_hours(warehouse, warehouse.raw_rows.read(days), "summarize")
 
 
 def upsert_hours(warehouse: Warehouse, days: list[date] | None = None) -> None:
     """Merge whole-number hour summaries of the raw table over the stored ones."""
-    summaries.upsert_hours(warehouse, _on_days(warehouse.raw_rows, days), "upsert")
+    summaries.upsert_hours(warehouse, warehouse.raw_rows.read(days), "upsert")
 
 
 def nightly(warehouse: Warehouse, as_of: datetime) -> None:
@@ -158,7 +156,7 @@ def publish(
 ) -> None:
     """Insert the hour and day records into a database table."""
     table = ReportingTable(url, target, json.loads(properties.read_text()) if properties else {})
-    table.publish(publishable_records(_on_days(warehouse.rollup_records, days)))
+    table.publish(publishable_records(warehouse.rollup_records.read(days)))
 
 
 def rejects(warehouse: Warehouse, job: str) -> None:
@@ -205,7 +203,3 @@ def stream_catalogs(warehouse: Warehouse, data: Dataset, schedule: Schedule) ->
 def stream_days(warehouse: Warehouse, data: Dataset, schedule: Schedule) -> StreamingQuery:
     """Keep the day records current as hour records arrive."""
     return current.keep_day_records(warehouse, data.stream("rollup_records"), schedule)
-
-
-def _on_days(table: Table, days: list[date] | None) -> DataFrame:
-    return table.read().where(F.col("day").isin(days)) if days else table.read()

@@ -8,12 +8,14 @@ from sanmetrics.functions.numbers import finite
 from sanmetrics.functions.times import HOUR_LABEL, floor_time, hour_start, sample_day
 from sanmetrics.model import DEVICE, HOUR, RAW_SERIES, SERIES
 from sanmetrics.operators.raw_table import timed_rows
-from sanmetrics.operators.records import from_records, grain_by_width, series_columns
+from sanmetrics.operators.records import day_records, from_records, grain_by_width, series_columns
 from sanmetrics.operators.rollups import DAY_GRAIN, HOUR_GRAIN
 from sanmetrics.operators.series_buffer import named_entries
 from sanmetrics.operators.snapshots import keyed_writes, listed_times
 
+# Peaks are stored to two places. Day means are unrounded, and differ only by their summing.
 PEAK_TOLERANCE = 0.005
+MEAN_TOLERANCE = 1e-9
 
 
 def peaks_below_mean(records: DataFrame) -> DataFrame:
@@ -53,6 +55,33 @@ def inconsistent_hours(records: DataFrame) -> DataFrame:
     return hours.where(F.col("problem").isNotNull())
 
 
+def outdated_days(records: DataFrame) -> DataFrame:
+    """The day records that a refresh from the hour records would add, remove or change."""
+    key = ["ins_date", "device_type", "flag_1", "flag_2", "flag_4", "mdb_key"]
+    peak, mean = (finite(F.col(name)) for name in ("cols_value_max", "cols_value_avg"))
+    figures = F.struct(F.struct(peak, "cols_max_date").alias("peak"), mean.alias("mean"))
+    stored = records.where(grain_by_width() == DAY_GRAIN).groupBy(*key)
+    stored = stored.agg(F.count("*").alias("day_records"), F.max(figures).alias("stored"))
+    both = stored.join(day_records(records).select(*key, figures.alias("fresh")), key, "full")
+    old_mean, new_mean = F.col("stored.mean"), F.col("fresh.mean")
+    close = F.abs(old_mean - new_mean) <= MEAN_TOLERANCE * (1 + F.abs(new_mean))
+    same_mean = F.coalesce(close, old_mean.eqNullSafe(new_mean))
+    problem = (
+        F.when(F.col("stored").isNull(), "missing")
+        .when(F.col("fresh").isNull(), "orphaned")
+        .when(F.col("day_records") > 1, "repeated")
+        .when((F.col("stored.peak") != F.col("fresh.peak")) | ~same_mean, "stale")
+    )
+    judged = both.select(
+        "ins_date",
+        *series_columns(),
+        problem.alias("problem"),
+        old_mean.alias("stored_avg"),
+        new_mean.alias("fresh_avg"),
+    )
+    return judged.where(F.col("problem").isNotNull())
+
+
 def index_differences(time_index: DataFrame, hashes: DataFrame) -> DataFrame:
     """Per device and hour, how the times in the index differ from those of the snapshots."""
     misfiled = HOUR_LABEL.cut("label") != F.col("hour_label")

@@ -7,11 +7,23 @@ from pyspark.sql import functions as F
 
 from sanmetrics.functions.numbers import reading, rounded_ratio
 from sanmetrics.functions.text import trim
-from sanmetrics.functions.times import day_of, hour_start, instant, is_late, micros, sample_day
-from sanmetrics.model import DEVICE, HOUR, IDLE_MARKER, MINUTE, PORT, SAMPLE_KEY, SERIES
+from sanmetrics.functions.times import (
+    MICROSECOND,
+    day_of,
+    floor_time,
+    hour_start,
+    instant,
+    interval,
+    is_late,
+    micros,
+    sample_day,
+    shifted,
+)
+from sanmetrics.model import ARRAY, DAY, DEVICE, HOUR, IDLE_MARKER, MINUTE, PORT, SAMPLE_KEY, SERIES
+from sanmetrics.operators.ranges import range_text
 from sanmetrics.operators.samples import last_values
 from sanmetrics.operators.settings import sampling_steps
-from sanmetrics.operators.skew import ROWS_PER_KEY, with_blocks
+from sanmetrics.operators.skew import ROWS_PER_KEY, salted_join, with_blocks
 from sanmetrics.operators.timeline import trailing_sum, with_lead_in, with_previous
 
 # Hardware metrics come in two ranges, whose names differ only in this prefix.
@@ -87,6 +99,55 @@ def gaps(
     )
 
 
+def missing_ranges(found: DataFrame, settings: DataFrame) -> DataFrame:
+    """Merge the arrays' closed :func:`gaps` into the fewest ranges to export again.
+
+    A range is for one array and sampling rate, lies within a day, and is in the tool's notation.
+    """
+    closed = found.where((F.col("device_type") == ARRAY) & F.col("gap_end").isNotNull())
+    spans = closed.join(sampling_steps(settings), "metric").select(
+        "serial",
+        F.col("step_minutes").alias("sampling_minutes"),
+        shifted(floor_time("gap_start", MINUTE), MINUTE).alias("first_ts"),
+        floor_time(shifted("gap_end", -MICROSECOND), MINUTE).alias("last_ts"),
+    )
+    days = F.sequence(floor_time("first_ts", DAY), "last_ts", interval(DAY))
+    key = ("serial", "sampling_minutes", "midnight")
+    # However many series an array has, this leaves it one row per minute at most.
+    starts = (
+        spans.withColumn("midnight", F.explode(days))
+        .groupBy(*key, F.greatest("first_ts", "midnight").alias("first_ts"))
+        .agg(
+            F.max(F.least("last_ts", shifted("midnight", DAY - MINUTE))).alias("last_ts"),
+            F.count("*").alias("n_gaps"),
+        )
+    )
+    in_day = Window.partitionBy(*key).orderBy("first_ts")
+    covered = F.max("last_ts").over(in_day.rowsBetween(Window.unboundedPreceding, -1))
+    adjoins = F.coalesce(F.col("first_ts") <= shifted(covered, MINUTE), F.lit(False))
+    numbered = starts.withColumn("opens", ~adjoins)
+    numbered = numbered.withColumn("range_no", F.count_if("opens").over(in_day))
+    ranges = numbered.groupBy(*key, "range_no").agg(
+        range_text(F.min("first_ts"), F.max("last_ts")).alias("range_text"),
+        F.sum("n_gaps").alias("n_gaps"),
+    )
+    return ranges.drop("midnight", "range_no")
+
+
+def on_host_clock(writes: DataFrame, zone_step: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Move ``ts`` to the host's clock, for devices that are set to another time zone.
+
+    A device's offset is its least lag, to the nearest ``zone_step``. Late and resent writes
+    only ever have more lag, so they do not disturb it.
+    """
+    steps = F.round(F.min(F.unix_micros("written_at") - F.unix_micros("ts")) / micros(zone_step))
+    offsets = writes.groupBy(*DEVICE).agg(
+        F.count("*").alias("n_rows"), (steps.cast("bigint") * micros(zone_step)).alias("offset")
+    )
+    moved = F.timestamp_micros(F.unix_micros("ts") + F.col("offset"))
+    return salted_join(writes, offsets, DEVICE).withColumn("ts", moved).drop("offset")
+
+
 def arrival_lags(writes: DataFrame, behind_after: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Per device and day of writing: how long first writes took, and what that says of its clock.
 

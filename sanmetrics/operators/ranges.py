@@ -52,6 +52,11 @@ class TimeRange:
         return F.col(time).between(instant(self.first), instant(self.last))
 
 
+def range_text(first: Column, last: Column) -> Column:
+    """An absolute range as :meth:`TimeRange.from_text` and the export tool read it."""
+    return F.concat_ws(":", *(F.date_format(end, "yyyyMMddHHmm") for end in (first, last)))
+
+
 def in_ranges(rows: DataFrame, texts: Iterable[str], as_of: datetime) -> DataFrame:
     """Each row once for every range that holds its ``ts``, which is given as ``range_text``."""
     tests = {text: TimeRange.from_text(text, as_of).holds() for text in texts}

@@ -113,6 +113,15 @@ def due_for_purge(raw: DataFrame, today: date) -> DataFrame:
     return due.groupBy(day_of_label("check_date").alias("day")).agg(F.count("*").alias("n_rows"))
 
 
+def unsummarized(raw: DataFrame, hours: DataFrame, today: date) -> DataFrame:
+    """The series-hours that a purge would drop although no hour summary holds them."""
+    due = timed_rows(raw.where(~is_retained(today)))
+    sizes = due.groupBy(HOUR_LABEL.cut("check_date").alias("check_date"), *RAW_SERIES).agg(
+        F.count("*").alias("n_rows"), F.count(to_number(F.col("cols_value"))).alias("n_numbers")
+    )
+    return sizes.join(hours.select(*RAW_KEY).distinct(), list(RAW_KEY), "left_anti")
+
+
 def _summaries(
     rows: DataFrame, label: Label, peak: Column, peak_time: str, averaged: Column
 ) -> DataFrame:

@@ -18,7 +18,8 @@ def compact_samples(warehouse: Warehouse, today: date) -> None:
     """Drop superseded writes from the closed days that gained rows since they were compacted."""
     table = warehouse.samples
     due = table.read_for_update().where((F.col("day") < today) & (F.col(LOAD_ID) != COMPACTION))
-    table.rewrite(due, lambda rows: from_load(last_writes(rows.select(*table.columns)), COMPACTION))
+    stale = table.read_around(due)
+    table.replace(stale, from_load(last_writes(stale.select(*table.columns)), COMPACTION))
 
 
 def purge_raw_rows(warehouse: Warehouse, today: date, delete: bool = False) -> DataFrame:
@@ -26,5 +27,6 @@ def purge_raw_rows(warehouse: Warehouse, today: date, delete: bool = False) -> D
     table = warehouse.raw_rows
     report = checkpoint(due_for_purge(table.read_for_update(), today))
     if delete:
-        table.rewrite(report, lambda rows: rows.where(is_retained(today)))
+        stale = table.read_around(report)
+        table.replace(stale, stale.where(is_retained(today)))
     return report

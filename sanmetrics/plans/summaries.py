@@ -36,7 +36,7 @@ def backfill_days(warehouse: Warehouse, raw: DataFrame, today: date, load: str)
     Also prepares today's hour table. Returns the raw rows due for purging, counted per day.
     """
     closed = [day for (day,) in raw_table.closed_days(raw, today).collect()]
-    hours = warehouse.hour_summaries.read_for_update().where(F.col("day").isin(closed))
+    hours = warehouse.hour_summaries.read_for_update(closed)
     summaries = from_load(raw_table.day_summaries(hours), load)
     warehouse.day_summaries.insert_if_absent(summaries, RAW_KEY)
     warehouse.hour_summaries.create_day(today)

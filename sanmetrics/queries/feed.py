@@ -57,6 +57,12 @@ def collection_gaps(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return quality.gaps(read_samples(spark, data_dir), settings, as_of)
 
 
+def reexport_requests(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The fewest time ranges to request from each array's export tool to fill its gaps."""
+    settings = Dataset(spark, data_dir).read("metric_settings")
+    return quality.missing_ranges(collection_gaps(spark, data_dir, as_of), settings)
+
+
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each device's samples arrive, and whether its clock differs from the host's."""
     return quality.arrival_lags(Dataset(spark, data_dir).read("counter_samples"))

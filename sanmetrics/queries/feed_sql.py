@@ -86,6 +86,23 @@ FROM (SELECT *, epoch(gap_end - gap_start) / (60 * step_minutes) AS steps FROM s
 WHERE steps > 1.5 OR (gap_end IS NULL AND gap_start < {NOW} - INTERVAL 1 HOUR)
 """
 
+REEXPORT_REQUESTS = f"""
+WITH minutes AS (
+    SELECT serial, step_minutes AS sampling_minutes, (metric, component, gap_start) AS gap,
+        unnest(range(date_trunc('minute', gap_start) + INTERVAL 1 MINUTE, gap_end,
+            INTERVAL 1 MINUTE)) AS ts
+    FROM ({COLLECTION_GAPS}) JOIN metric_settings USING (metric) WHERE device_type = 'array'
+), runs AS (
+    SELECT *, epoch(ts) / 60 - dense_rank() OVER (PARTITION BY serial, sampling_minutes ORDER BY ts)
+        AS run
+    FROM minutes
+)
+SELECT serial, sampling_minutes,
+    strftime(min(ts), '%Y%m%d%H%M') || ':' || strftime(max(ts), '%Y%m%d%H%M') AS range_text,
+    count(DISTINCT gap) AS n_gaps
+FROM runs GROUP BY serial, sampling_minutes, ts::DATE, run
+"""
+
 ARRIVAL_LAG = f"""
 SELECT device_type, serial, written_at::DATE AS day, count(*) AS n, min(delay) AS min_lag_s,
     list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_lag_s, max(delay) AS max_lag_s,

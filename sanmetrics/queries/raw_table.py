@@ -29,6 +29,12 @@ def raw_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return warehouse.raw_rows.read().select(*RAW_COLUMNS)
 
 
+def purge_safety_check(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The series-hours of which nothing would be left after a purge, for want of a summary."""
+    data = Dataset(spark, data_dir)
+    return raw_table.unsummarized(data.read("raw_rows"), data.read("hour_summaries"), as_of.date())
+
+
 def summarize_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour summaries after those of the raw table that were missing are inserted."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)

@@ -31,6 +31,12 @@ FROM (SELECT *, {_DAY} AS day FROM raw_rows) WHERE day IS NOT NULL GROUP BY day
 
 RAW_RETENTION = f"SELECT * FROM raw_rows WHERE contains(check_date, ({TODAY})::VARCHAR)"
 
+PURGE_SAFETY_CHECK = f"""
+WITH {_READINGS}
+SELECT {_KEY}, count(*) AS n_rows, count(value) AS n_numbers
+FROM readings ANTI JOIN hour_summaries USING ({_KEY}) WHERE {_DAY} != {TODAY} GROUP BY ALL
+"""
+
 SUMMARIZE_HOURS = f"""
 WITH {_READINGS}, fresh AS (
     SELECT {_KEY}, {_SHORTEST_MAXIMUM} AS peak,

@@ -9,8 +9,10 @@ from sanmetrics.functions.numbers import decimals_to_doubles
 from sanmetrics.functions.times import time_of_day
 from sanmetrics.model import DAY, SERIES, SWITCH
 from sanmetrics.operators import audits, rollups
+from sanmetrics.operators.quality import on_host_clock
 from sanmetrics.operators.records import RECORD_COLUMNS, publishable_records
 from sanmetrics.operators.rollups import FIGURES, HOUR_GRAIN
+from sanmetrics.operators.samples import clean_samples
 from sanmetrics.plans import rollups as jobs
 from sanmetrics.queries import AS_OF, IMPORT, RUN
 from sanmetrics.queries.inputs import read_samples
@@ -26,6 +28,13 @@ def rollup_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_to_doubles(hours.select(*SERIES, "bucket_start", "n", *FIGURES))
 
 
+def rollup_hourly_host_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour rollups on the host's clock, so that devices in other time zones line up."""
+    writes = on_host_clock(Dataset(spark, data_dir).read("counter_samples"))
+    hours = rollups.hour_rollups(clean_samples(writes))
+    return decimals_to_doubles(hours.select(*SERIES, "bucket_start", "n", *FIGURES))
+
+
 def rollup_10min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak, time of the maximum and mean of every series and ten minutes."""
     tens = rollups.ten_minute_rollups(read_samples(spark, data_dir))
@@ -121,6 +130,11 @@ def rollup_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.inconsistent_hours(_records(spark, data_dir))
 
 
+def day_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day records that are missing, orphaned, repeated or stale, and so need a refresh."""
+    return audits.outdated_days(_records(spark, data_dir))
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).read("rollup_records")
 

@@ -43,6 +43,16 @@ WITH {CLEAN}, {ROLLUPS}
 SELECT {SERIES}, bucket_start, n, peak_value, peak_ts, avg_value FROM rollups WHERE grain = 'hour'
 """
 
+ROLLUP_HOURLY_HOST_TIME = f"""
+WITH lags AS (
+    SELECT *, min(epoch(written_at - ts)) OVER (PARTITION BY device_type, serial) AS least_lag
+    FROM counter_samples
+), moved AS (
+    SELECT * REPLACE (ts + to_minutes(30 * round(least_lag / 1800)::BIGINT) AS ts) FROM lags
+), {clean("moved")}, {ROLLUPS}
+SELECT {SERIES}, bucket_start, n, peak_value, peak_ts, avg_value FROM rollups WHERE grain = 'hour'
+"""
+
 ROLLUP_10MIN = f"""
 WITH {CLEAN}, {ROLLUPS}
 SELECT {SERIES}, bucket_start, n, peak_value, peak_ts, avg_value FROM rollups WHERE grain = '10min'
@@ -161,3 +171,24 @@ WITH {_TYPED}, hours AS (
 )
 SELECT * RENAME (hour_start AS bucket_start) FROM hours WHERE problem IS NOT NULL
 """
+
+DAY_RECORD_AUDIT = f"""
+WITH {DAY_RECORDS}, kept AS (
+    SELECT ins_date, device_type, flag_1, flag_2, flag_4, mdb_key, count(*) OVER day AS copies,
+        {finite("cols_value_max")} AS peak, cols_max_date AS peak_time,
+        {finite("cols_value_avg")} AS stored_avg
+    FROM rollup_records WHERE length(check_date) = 10
+    WINDOW day AS (PARTITION BY ins_date, device_type, flag_1, flag_2, flag_4, mdb_key)
+    QUALIFY row_number() OVER (day ORDER BY peak DESC, peak_time DESC, stored_avg DESC) = 1
+)
+SELECT ins_date, device_type, flag_1 AS serial, flag_2 AS metric, flag_4 AS component, CASE
+        WHEN copies IS NULL THEN 'missing'
+        WHEN check_date IS NULL THEN 'orphaned'
+        WHEN copies > 1 THEN 'repeated'
+        WHEN peak IS DISTINCT FROM cols_value_max OR peak_time IS DISTINCT FROM cols_max_date
+            OR (stored_avg IS NULL) != (cols_value_avg IS NULL)
+            OR abs(stored_avg - cols_value_avg) > 1e-9 * (1 + abs(cols_value_avg)) THEN 'stale'
+    END AS problem, stored_avg, cols_value_avg AS fresh_avg
+FROM kept FULL JOIN day_records USING (ins_date, device_type, flag_1, flag_2, flag_4, mdb_key)
+WHERE problem IS NOT NULL
+"""

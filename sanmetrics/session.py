@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_ROWS = 100_000
 
 # Counters compress to a few bytes a row, so Spark's usual splits put too many rows in a task.
@@ -47,9 +48,16 @@ def configure(spark: SparkSession) -> SparkSession:
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     set_defaults(spark, SPLIT_SIZES)
+    if is_local(spark):
+        set_defaults(spark, {SHUFFLE_SETTING: str(spark.sparkContext.defaultParallelism)})
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those of ``settings`` that the user has not chosen."""
     for name, value in settings.items():
@@ -59,7 +67,7 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,7 +75,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sanmetrics-"))
     return spark.sparkContext.getCheckpointDir()

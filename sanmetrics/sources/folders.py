@@ -28,11 +28,10 @@ class Folder:
         """Create an empty file."""
         self._fs.create(self._resolve(name)).close()
 
-    def holding(self, pattern: str) -> list[str]:
-        """The subfolders that directly hold a file which matches the glob ``pattern``."""
+    def matching(self, pattern: str) -> list[str]:
+        """The names that match the glob ``pattern``."""
         matches = self._fs.globStatus(self._resolve(pattern)) or []
-        parents = (match.getPath().getParent().toString() for match in matches)
-        return [parent.removeprefix(f"{self.uri}/") for parent in parents]
+        return [match.getPath().toString().removeprefix(f"{self.uri}/") for match in matches]
 
     @contextmanager
     def working_folder(self, parent: str) -> Iterator[str]:

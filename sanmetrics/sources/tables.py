@@ -4,8 +4,9 @@ A table is a plain Parquet folder and takes one writer at a time. Rows change on
 Spark's append and its dynamic partition overwrite.
 """
 
+import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -21,6 +22,9 @@ from sanmetrics.sources.folders import Folder
 LOAD_ID = "load_id"
 UNNAMED_LOAD = "job"
 
+# What Spark calls the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def from_load(rows: DataFrame, load: str) -> DataFrame:
     """Mark ``rows`` as written by ``load``."""
@@ -49,18 +53,20 @@ class Table:
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.fieldNames()
-        self.partitions = partitions
+        self.partitions = list(partitions)
         self._in_time_order = in_time_order
         self._folder = Folder(spark, path)
         self._defaults = {name: F.lit(None) for name in optional}
         self._defaults |= {**partitions, LOAD_ID: F.lit(UNNAMED_LOAD)}
 
-    def read(self, **wanted: str | date) -> DataFrame:
-        """The stored rows, all or those with the ``wanted`` partition values."""
-        if not self._folder.has():
+    def read(self, days: Iterable[date] | None = None, **wanted: str | int | date) -> DataFrame:
+        """The stored rows, of all days or of ``days``, with the ``wanted`` partition values."""
+        folders = self._folders(days)
+        if not folders:
             return self._no_rows
         stored = self._no_rows.schema
-        rows = self.spark.read.schema(stored).parquet(self.path).where(F.col(LOAD_ID).isNotNull())
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
+        rows = reader.parquet(*folders).where(F.col(LOAD_ID).isNotNull())
         for name in self.partitions:
             if stored[name].dataType == StringType():
                 # Spark reads empty text in a folder name as null.
@@ -69,21 +75,20 @@ class Table:
             rows = rows.where(F.col(name) == value)
         return rows
 
-    def read_for_update(self, **wanted: str | date) -> DataFrame:
+    def read_for_update(self, days: Iterable[date] | None = None, **wanted: str) -> DataFrame:
         """Like :meth:`read`, after finishing any rewrite that a stop interrupted."""
         self._finish_rewrites()
-        return self.read(**wanted)
+        return self.read(days, **wanted)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into, read for an update."""
-        stored = self.read_for_update()
-        return stored.where(self._within(self._keys_of(rows))) if self._folder.has() else stored
+        return self._read_keys(self._keys_of(rows)) if self._folder.has() else self._no_rows
 
     def create_day(self, day: date) -> None:
         """Make sure that a table which is kept by day alone has a folder for ``day``."""
-        if list(self.partitions) != ["day"]:
+        if self.partitions != ["day"]:
             raise ValueError(f"{self.path} is not partitioned by day alone")
-        self._folder.make(f"day={day.isoformat()}")
+        self._folder.make(f"day={day}")
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add ``rows`` once, repeats included, however often the same ``load`` is tried."""
@@ -107,8 +112,9 @@ class Table:
             self.overwrite(rows)
             return
         with cached(self._conform(rows)) as offered:
-            new = absent_from(offered, self.read_around(offered), keys)
-            self._write(self._rebalance(new), "append")
+            if touched := self._keys_of(offered):
+                new = absent_from(offered, self._read_keys(touched), keys)
+                self._write(self._rebalance(new), "append")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of all stored rows with their keys: the last write wins."""
@@ -125,29 +131,25 @@ class Table:
             self.overwrite(rows)
             return self.read()
         with cached(self._conform(rows)) as new:
-            touched = self._within(self._keys_of(new))
-            self._stage_and_publish(combine(self.read_for_update().where(touched), new))
-        return self.read().where(touched)
+            if touched := self._keys_of(new):
+                self._stage_and_publish(combine(self._read_keys(touched), new))
+        return self._read_keys(touched)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions of ``rows``, which must not be computed from those partitions."""
         self._finish_rewrites()
         self._write(self._rebalance(self._conform(rows)), "overwrite")
 
-    def rewrite(self, partitions: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of ``partitions`` with ``change(rows)``, which may leave none."""
-        stored = self.read_for_update()
-        keys = self._keys_of(partitions)
-        if keys:
-            self._stage_and_publish(change(stored.where(self._within(keys))), keys)
+    def replace(self, stale: DataFrame, rows: DataFrame) -> None:
+        """Empty the partitions of ``stale`` and overwrite those of ``rows``.
 
-    def replace(self, partitions: DataFrame, rows: DataFrame) -> None:
-        """Empty ``partitions`` and overwrite those of ``rows``, which may be made from either."""
-        if not self._folder.has():
-            self.overwrite(rows)
-            return
+        Unlike for :meth:`overwrite`, ``rows`` may be computed from the ``stale`` rows.
+        """
         self._finish_rewrites()
-        self._stage_and_publish(rows, self._keys_of(partitions))
+        if keys := self._keys_of(stale):
+            self._stage_and_publish(rows, keys)
+        else:
+            self.overwrite(rows)
 
     def _stage_and_publish(self, rows: DataFrame, keys: Sequence[str] = ()) -> None:
         """An overwrite is not atomic, so rows made from their own target are first saved aside.
@@ -171,8 +173,8 @@ class Table:
         self._folder.rename(f"{staged}/_READY", f"{staged}/_PUBLISHED")
 
     def _finish_rewrites(self) -> None:
-        for staged in self._folder.holding("_staged/*/_READY"):
-            self._publish(staged)
+        for marker in self._folder.matching("_staged/*/_READY"):
+            self._publish(marker.removesuffix("/_READY"))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
@@ -184,34 +186,41 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the stored columns and types."""
-        declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        declared = [f"CAST({it.name} AS {it.dataType.simpleString()})" for it in self.schema]
         derived = [name for name in self.partitions if name not in self.columns]
-        return self._complete(rows).select(*declared, LOAD_ID, *derived)
+        return self._with_defaults(rows).selectExpr(*declared, LOAD_ID, *derived)
 
-    def _complete(self, rows: DataFrame) -> DataFrame:
+    def _with_defaults(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
         missing = {name: value for name, value in self._defaults.items() if name not in given}
         return rows.withColumns(missing)
 
     @cached_property
     def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self._conform(self.spark.range(0).select(*nulls)).limit(0)
+        nulls = self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in self.columns))
+        return self._conform(nulls).limit(0)
 
-    def _partition_values(self, rows: DataFrame) -> DataFrame:
-        return self._complete(rows).select(*self.partitions).distinct()
+    def _folders(self, days: Iterable[date | str | None] | None) -> list[str]:
+        """Naming the folders of the wanted days saves listing the files of all the others."""
+        if days is None or "day" not in self.partitions:
+            return [self.path] if self._folder.has() else []
+        parents = "".join(f"{name}=*/" for name in self.partitions[: self.partitions.index("day")])
+        names = ",".join(str(day or _NULL_FOLDER) for day in days)
+        return [f"{self.path}/{it}" for it in self._folder.matching(f"{parents}day={{{names}}}")]
 
     def _key(self) -> Column:
         return F.to_json(F.struct(*self.partitions))
 
     def _keys_of(self, rows: DataFrame) -> list[str]:
         """One short text per partition. Their number follows the calendar, not the rows."""
-        return [key for (key,) in self._partition_values(rows).select(self._key()).collect()]
+        partitions = self._with_defaults(rows).select(*self.partitions).distinct()
+        return [key for (key,) in partitions.select(self._key()).collect()]
+
+    def _read_keys(self, keys: list[str]) -> DataFrame:
+        days = {json.loads(key).get("day") for key in keys}
+        return self.read_for_update(days).where(self._key().isin(keys))
 
     def _partitions_of(self, keys: list[str]) -> DataFrame:
         schema = self._no_rows.select(*self.partitions).schema
         listed = self.spark.range(1).select(F.explode(F.lit(keys)).alias("key"))
         return listed.select(F.from_json("key", schema).alias("partition")).select("partition.*")
-
-    def _within(self, keys: list[str]) -> Column:
-        return self._key().isin(keys)

@@ -93,7 +93,7 @@ def test_imported_copies_and_rejects_add_up(spark, warehouse):
     given += [record("2024-01-01 09:05", 1.0, 1.0)] * 2
     for _ in range(2):
         rollups.import_records(warehouse, table_frame(spark, "rollup_records", given))
-    stored = warehouse.imported_rollups.read(device_type="array", grain="hour", day=FIRST_DAY)
+    stored = warehouse.imported_rollups.read([FIRST_DAY], device_type="array", grain="hour")
     assert_rows(stored, "avg_value copies", [(2, 3)])
     assert_rows(warehouse.rejects("import_records").read(), "reason", [("bad_label",)] * 2)
 
@@ -139,7 +139,7 @@ def test_compaction_rewrites_only_closed_days_with_new_rows(spark, warehouse, tm
     maintenance.compact_samples(warehouse, SECOND_DAY)
     assert running_day and running_day < compacted == files_under(tmp_path, "samples/*/*")
     assert_rows(warehouse.samples.read(), "seq", [(2,), (3,), (4,)])
-    assert_rows(warehouse.samples.read(day=FIRST_DAY), "seq", [(2,)])
+    assert_rows(warehouse.samples.read([FIRST_DAY]), "seq", [(2,)])
 
 
 def test_a_flush_keeps_what_earlier_flushes_wrote(spark, warehouse):

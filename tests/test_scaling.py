@@ -71,8 +71,9 @@ def test_the_grid_of_expected_reports_takes_no_cross_join(plan_of):
 def test_an_update_reads_only_the_partitions_that_it_touches(spark, warehouse):
     writes = writes_frame(spark, [write(at("09:00", f"2024-01-0{day}"), 1) for day in (1, 2)])
     warehouse.samples.append(writes, "given")
-    plan = final_plan(warehouse.samples.read_around(writes.where("seq = 1")))
-    assert re.search(r"PartitionFilters: \[[^\]]", plan)
+    touched = warehouse.samples.read_around(writes.where("seq = 1"))
+    assert re.search(r"PartitionFilters: \[[^\]]", final_plan(touched))
+    assert {path.split("/")[-2] for path in touched.inputFiles()} == {"day=2024-01-01"}
 
 
 def test_only_few_rows_are_broadcast(spark):

@@ -138,3 +138,16 @@ def test_hours_close_on_the_hosts_clock(spark, warehouse, tmp_path):
             query.stop()
     assert_rows(warehouse.late_samples.read(), "value_raw", [("99",)])
     assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+@pytest.mark.parametrize(("max_delay", "counted"), [(3 * HOUR, 2), (MINUTE, 1)])
+def test_rows_may_arrive_out_of_order_by_max_delay(
+    spark, warehouse, tmp_path, caplog, max_delay, counted
+):
+    feed = Feed(spark, tmp_path, "counter_samples")
+    prompt = feed.add(numbered([write("10:00", 1), write("12:30", 1)]))
+    closing.roll_up_samples(warehouse, prompt, Schedule(max_delay=max_delay))
+    delayed = feed.add(numbered([write("10:01", 1)], first=3))
+    closing.roll_up_samples(warehouse, delayed, Schedule(None, max_delay, at("12:30")))
+    assert_rows(warehouse.rollups.read(grain="hour"), "bucket_start n", [(at("10:00"), counted)])
+    assert ("were missed" in caplog.text) == (counted == 1)

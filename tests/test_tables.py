@@ -96,7 +96,8 @@ def test_a_stop_while_replacing_a_partition_loses_no_row(table, rows, monkeypatc
 
 def test_a_rewrite_can_empty_a_partition(table, rows, tmp_path):
     table.append(rows(("a", "x", 1), ("b", "x", 1), ("b", "y", 2), ("c", "x", 1)), "first")
-    table.rewrite(rows(("a", "", 0), ("b", "", 0)), lambda stored: stored.where("value > 1"))
+    stale = table.read_around(rows(("a", "", 0), ("b", "", 0)))
+    table.replace(stale, stale.where("value > 1"))
     assert_rows(table.read(), "part key", [("b", "y"), ("c", "x")])
     assert not list(tmp_path.glob("table/_staged/*"))
 
