@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sanmetrics.functions.numbers import READING
 from sanmetrics.functions.times import MICROSECOND, day_of, floor_time, micros, sample_day, shifted
-from sanmetrics.model import SERIES
+from sanmetrics.model import SERIES, SERIES_KEY
 from sanmetrics.operators.timeline import with_lead_in
 from sanmetrics.tasks import ship_with_tasks
 
@@ -88,7 +88,7 @@ def flat_stretches(samples: DataFrame, error_percent: int = 5) -> DataFrame:
 
     unit = 10**READING.scale
     point = F.struct("ts", (F.col("value") * unit).cast("bigint").alias("units"))
-    days = samples.groupBy(*reversed(SERIES), sample_day()).agg(
+    days = samples.groupBy(*SERIES_KEY, sample_day()).agg(
         F.sort_array(F.collect_list(point)).alias("points")
     )
     cut = days.select(*SERIES, "points.ts", "points.units").withColumn("cuts", cuts("units"))

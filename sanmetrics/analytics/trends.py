@@ -25,8 +25,10 @@ SHIFT_RATIO = 1.5
 
 def weekly_comparison(history: DataFrame) -> DataFrame:
     """Each series' day beside the same hours a week earlier; only hours that both days have."""
-    same_hour = Window.partitionBy(*SERIES, F.weekday("bucket_start"), F.hour("bucket_start"))
-    before = F.lag(F.struct("bucket_start", "value")).over(same_hour.orderBy("bucket_start"))
+    by_hour_of_week = Window.partitionBy(*SERIES).orderBy(
+        F.pmod(F.unix_micros("bucket_start"), F.lit(micros(WEEK))), "bucket_start"
+    )
+    before = F.lag(F.struct("bucket_start", "value")).over(by_hour_of_week)
     matched = history.withColumn("before", before).where(
         shifted("before.bucket_start", WEEK) == F.col("bucket_start")
     )

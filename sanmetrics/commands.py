@@ -11,6 +11,7 @@ from sanmetrics.operators import series_buffer, snapshots
 from sanmetrics.operators.ranges import TimeRange
 from sanmetrics.operators.records import publishable_records
 from sanmetrics.operators.rejects import reject_counts
+from sanmetrics.operators.settings import monitored_metrics
 from sanmetrics.plans import buffers, maintenance, rollups, summaries
 from sanmetrics.plans.reporting import log_report, logger
 from sanmetrics.sources.database import ReportingTable
@@ -56,7 +57,9 @@ def ingest_files(
     warehouse: Warehouse, landing: Landing, schedule: Schedule, settings: DataFrame | None = None
 ) -> StreamingQuery:
     """Append every cell of the landed export files."""
-    return loaders.ingest_files(warehouse, landing.files(watch=True), settings, schedule)
+    metrics = None if settings is None else [it for (it,) in monitored_metrics(settings).collect()]
+    files = landing.files(watch=True, metrics=metrics)
+    return loaders.ingest_files(warehouse, files, schedule=schedule)
 
 
 def ingest_archives(warehouse: Warehouse, landing: Landing, schedule: Schedule) -> StreamingQuery:

@@ -5,8 +5,10 @@ from datetime import timedelta
 DEVICE = ("device_type", "serial")
 PORT = ("device_type", "serial", "component")
 SERIES = ("device_type", "serial", "metric", "component")
-# Time leads because Spark's sorts compare the first key fastest, and device types mostly tie.
+
+# Spark's sorts compare the first key fastest, so these lead with one that seldom ties.
 SAMPLE_KEY = ("ts", *SERIES)
+SERIES_KEY = ("component", "metric", *DEVICE)
 
 # How the raw table and its summaries name a series: serial, short metric code and component.
 RAW_SERIES = ("ctrl_unum", "flag_nm", "cols_nm")

@@ -19,7 +19,18 @@ from sanmetrics.functions.times import (
     sample_day,
     shifted,
 )
-from sanmetrics.model import ARRAY, DAY, DEVICE, HOUR, IDLE_MARKER, MINUTE, PORT, SAMPLE_KEY, SERIES
+from sanmetrics.model import (
+    ARRAY,
+    DAY,
+    DEVICE,
+    HOUR,
+    IDLE_MARKER,
+    MINUTE,
+    PORT,
+    SAMPLE_KEY,
+    SERIES,
+    SERIES_KEY,
+)
 from sanmetrics.operators.ranges import range_text
 from sanmetrics.operators.samples import last_values
 from sanmetrics.operators.settings import sampling_steps
@@ -77,7 +88,7 @@ def gaps(
 
     # A day's times travel as one list, and only its gaps and its ends go on to the series.
     times = F.sort_array(F.collect_list(F.unix_micros("ts"))).alias("times")
-    lists = samples.groupBy(*reversed(SERIES), sample_day()).agg(times)
+    lists = samples.groupBy(*SERIES_KEY, sample_day()).agg(times)
     pauses = F.zip_with("times", F.slice("times", 2, F.size("times")), pause)
     days = lists.join(sampling_steps(settings), "metric").select(
         *SERIES,

@@ -1,7 +1,7 @@
 """From writes to samples: one value per series and time, the last one written.
 
 Both forms are aggregations and not windows, so copies are combined before the shuffle and a
-sample that was sent a billion times costs no more than any other.
+much-resent sample does not pile up in one task.
 """
 
 from collections.abc import Iterable, Sequence
@@ -58,18 +58,15 @@ def clean_samples(
     """``ts`` and decimal ``value`` of each series, for all metrics or the listed ones.
 
     A sample whose last write is no number is dropped; an earlier write never stands in for it.
+    To select by time, filter ``writes``: a filter on the result does not reach the scan.
     """
     if metrics is not None:
         writes = writes.where(F.col("metric").isin(*metrics))
-    # Joins would add this filter to some branches of a plan only, and so prevent their
-    # sharing one shuffle.
-    return last_values(writes.where(_has_key()), reading(), order)
+    # Joins would add this filter to only some branches of a plan, which then share no shuffle.
+    keyed = writes.where(" AND ".join(f"{name} IS NOT NULL" for name in SAMPLE_KEY))
+    return last_values(keyed, reading(), order)
 
 
 def without_idle(samples: DataFrame) -> DataFrame:
     """``samples`` without the marker that idle ports report as their response time."""
     return samples.where(~is_idle())
-
-
-def _has_key() -> str:
-    return " AND ".join(f"{name} IS NOT NULL" for name in SAMPLE_KEY)

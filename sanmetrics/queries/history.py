@@ -12,7 +12,6 @@ from sanmetrics.plans import models
 from sanmetrics.plans.reporting import log_report
 from sanmetrics.queries import AS_OF
 from sanmetrics.queries.inputs import read_history, read_samples
-from sanmetrics.session import checkpoint
 from sanmetrics.sources.dataset import Dataset
 from sanmetrics.sources.warehouse import Warehouse
 
@@ -38,26 +37,29 @@ def seasonal_anomalies(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days_back: int = 3
 ) -> DataFrame:
     """Score today and the days just before against each series' usual level for that hour."""
-    history, first_day = read_history(spark, data_dir), as_of.date() - days_back * DAY
-    usual = models.learn_baselines(Warehouse.scratch(spark), history, before=first_day)
-    return baselines.anomaly_scores(history.where(F.to_date("bucket_start") >= first_day), usual)
+    first_day = as_of.date() - days_back * DAY
+    training = read_history(spark, data_dir, before=first_day)
+    usual = models.learn_baselines(Warehouse.scratch(spark), training, first_day)
+    return baselines.anomaly_scores(read_history(spark, data_dir, since=first_day), usual)
 
 
 def hourly_load_forecast(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Forecast yesterday's hourly traffic from the days before it, beside what really came."""
-    history, day = read_history(spark, data_dir, TRAFFIC_METRICS), as_of.date() - DAY
-    that_day = history.where(F.to_date("bucket_start") == day)
-    forecasts = forecast.with_actuals(forecast.forecast_day(history, day), that_day)
+    day = as_of.date() - DAY
+    training = read_history(spark, data_dir, TRAFFIC_METRICS, before=day)
+    that_day = read_history(spark, data_dir, TRAFFIC_METRICS, since=day, before=day + DAY)
+    forecasts = forecast.with_actuals(forecast.forecast_day(training, day), that_day)
     log_report("forecast error", forecast.forecast_errors(forecasts))
     return forecasts.select(*SERIES, "bucket_start", "actual", "naive", "forecast")
 
 
 def response_time_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's port responses beside those that their load would explain."""
-    points = load.port_points(read_samples(spark, data_dir, PORT_METRICS))
-    busy = checkpoint(points.where("busy"))
-    model = models.learn_response_model(Warehouse.scratch(spark), busy, before=as_of.date())
-    scored = response_model.predict(busy.where(F.to_date("ts") >= as_of.date()), model)
+    today = as_of.date()
+    training = load.port_points(read_samples(spark, data_dir, PORT_METRICS, before=today))
+    later = load.port_points(read_samples(spark, data_dir, PORT_METRICS, since=today))
+    model = models.learn_response_model(Warehouse.scratch(spark), training, today)
+    scored = response_model.predict(later.where("busy"), model)
     log_report("response model error", response_model.prediction_errors(scored))
     return decimals_to_doubles(scored.drop("busy"))
 

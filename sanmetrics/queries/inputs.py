@@ -1,8 +1,13 @@
-"""The two derived inputs that most queries start from."""
+"""The two derived inputs that most queries start from.
+
+Metrics and days are selected here, on the stored columns, so that the filters reach the scan.
+"""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sanmetrics.operators.records import hourly_history
 from sanmetrics.operators.samples import clean_samples
@@ -10,14 +15,31 @@ from sanmetrics.sources.dataset import Dataset
 
 
 def read_samples(
-    spark: SparkSession, data_dir: str, metrics: Iterable[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    metrics: Iterable[str] | None = None,
+    since: date | None = None,
+    before: date | None = None,
 ) -> DataFrame:
-    """A dataset's clean samples, of all metrics or the listed ones."""
-    return clean_samples(Dataset(spark, data_dir).read("counter_samples"), metrics)
+    """A dataset's clean samples."""
+    writes = Dataset(spark, data_dir).read("counter_samples")
+    return clean_samples(_between(writes, "ts", since, before), metrics)
 
 
 def read_history(
-    spark: SparkSession, data_dir: str, metrics: Iterable[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    metrics: Iterable[str] | None = None,
+    since: date | None = None,
+    before: date | None = None,
 ) -> DataFrame:
-    """A dataset's history of hourly means, of all metrics or the listed ones."""
-    return hourly_history(Dataset(spark, data_dir).read("rollup_records"), metrics)
+    """A dataset's history of hourly means."""
+    records = Dataset(spark, data_dir).read("rollup_records")
+    return hourly_history(_between(records, "check_date", since, before), metrics)
+
+
+def _between(rows: DataFrame, time: str, since: date | None, before: date | None) -> DataFrame:
+    """``time`` may be a timestamp or a label, since valid labels sort like their times."""
+    if since:
+        rows = rows.where(F.col(time) >= since.isoformat())
+    return rows.where(F.col(time) < before.isoformat()) if before else rows

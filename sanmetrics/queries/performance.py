@@ -16,7 +16,8 @@ from sanmetrics.model import (
     TRAFFIC_METRICS,
     UTILIZATION_METRICS,
 )
-from sanmetrics.operators.samples import without_idle
+from sanmetrics.operators.samples import clean_samples, without_idle
+from sanmetrics.operators.settings import having_limit
 from sanmetrics.queries.inputs import read_history, read_samples
 from sanmetrics.session import checkpoint
 from sanmetrics.sources.dataset import Dataset
@@ -107,8 +108,10 @@ def correlated_port_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of samples beyond their metric's alert limit, with start, end and worst value."""
-    settings = Dataset(spark, data_dir).read("metric_settings")
-    return decimals_to_doubles(incidents.episodes(read_samples(spark, data_dir), settings))
+    data = Dataset(spark, data_dir)
+    settings = data.read("metric_settings")
+    samples = clean_samples(having_limit(data.read("counter_samples"), settings))
+    return decimals_to_doubles(incidents.episodes(samples, settings))
 
 
 def slow_port_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """A folder with the Parquet tables that the collectors and earlier jobs produced."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sanmetrics.model import ENTRIES_TYPE, RAW_SCHEMA, RECORD_SCHEMA, SUMMARY_SCHEMA, WRITE_SCHEMA
@@ -42,6 +40,5 @@ class Dataset:
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files, those present and those added later."""
         # A file stream takes a single file only through a pattern, hence the braces.
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.folder)
         reader = file_stream(self.spark, SCHEMAS[name], self.files_per_batch)
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

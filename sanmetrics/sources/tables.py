@@ -6,6 +6,7 @@ Spark's append and its dynamic partition overwrite.
 
 import json
 import re
+import secrets
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import cached_property
@@ -178,6 +179,8 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        # Under the usual attempt number, Hadoop would also commit what a killed job left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(*self.partitions).parquet(self.path)
 
     def _rebalance(self, rows: DataFrame) -> DataFrame:

@@ -8,8 +8,11 @@ import pytest
 
 from sanmetrics.cli import main
 from sanmetrics.operators import exports
+from sanmetrics.queries.rollups_sql import ROLLUP_ALL_GRAINS
+from sanmetrics.sources.database import ReportingTable
 from sanmetrics.sources.landing import Landing
-from tests.builders import SERIAL, assert_rows, at, export_text, zip_bytes
+from tests.builders import SERIAL, assert_rows, at, export_text, write_table, zip_bytes
+from tests.comparison import assert_matches_sql, connect
 
 
 @pytest.fixture
@@ -56,6 +59,17 @@ def test_a_nested_tree_is_read_whole_and_in_landing_order(spark, land, tmp_path)
     assert_rows(exports.csv_files(files, ["Port_KBPS"]), "file_path", [(names[1],)])
 
 
+def test_only_monitored_files_are_ingested(warehouse, land, run, tmp_path):
+    for metric in ("Port_IOPS", "Port_KBPS", "Pool[0],(a)", "Pool0"):
+        land(f"c0/{metric}.csv", poll(["A"], ("10:00", 1), ("25:00", 2)))
+    monitored = {"Port_IOPS": True, "Port_KBPS": False, "Pool[0],(a)": True}
+    settings = [(*entry, 1, None) for entry in monitored.items()]
+    write_table(tmp_path / "settings.parquet", "metric_settings", settings)
+    run("ingest-files", "--settings", str(tmp_path / "settings.parquet"))
+    assert_rows(warehouse.export_cells.read(), "metric", [("Port_IOPS",), ("Pool[0],(a)",)])
+    assert_rows(warehouse.rejects("append_files").read(), "line_no reason", [(9, "bad_time")] * 2)
+
+
 def test_from_archives_to_day_records(warehouse, land, run):
     land("c0/1/Port_dat.ZIP", port_archive(["A", "B"], ("09:59", 1, 2), ("10:00", 3, 4)))
     land("c0/1/broken.zip", b"made-up bytes that are no archive")
@@ -126,6 +140,18 @@ def test_consumed_archives_are_moved_when_asked(warehouse, land, run, tmp_path):
     assert list(tmp_path.glob("consumed/**/c0/0/Port_dat.ZIP"))
 
 
+def test_from_a_dataset_to_a_reporting_database(spark, warehouse, datasets, run):
+    target = ReportingTable.in_process(spark)
+    table = ["--data", datasets["sf0.001"], "--table", "counter_samples"]
+    run("append", *table, "--load", "history", landing=False)
+    run("compact", landing=False)
+    run("rebuild-records", "--days", "2024-02-29", landing=False)
+    run("repair-hours", "--days", "2024-02-29", landing=False)
+    run("publish", "--url", target.url, "--target", target.name, landing=False)
+    expected = f"{ROLLUP_ALL_GRAINS} WHERE ins_date = '2024-02-29' AND length(check_date) < 16"
+    assert_matches_sql(target.read(spark, {None}), connect(datasets["sf0.001"]), expected)
+
+
 def test_a_named_query_takes_the_time_from_the_command_line(spark, datasets, tmp_path, capsys):
     main(["list"])
     assert "raw_days: " in capsys.readouterr().out

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sanmetrics.functions.times import MINUTE_LABEL
 from sanmetrics.sources import bulk
 from sanmetrics.sources.database import ReportingTable
-from sanmetrics.sources.tables import Table
+from sanmetrics.sources.tables import Table, from_load
 from tests.builders import (
     SERIAL,
     assert_rows,
@@ -69,6 +69,13 @@ def test_an_append_is_completed_and_never_repeated(table, rows, monkeypatch):
     assert_rows(table.read(), "part key value", [given[0], *given])
 
 
+def test_task_output_that_a_killed_job_left_behind_is_not_taken_in(table, rows):
+    left_behind = f"{table.path}/_temporary/0/task_202401010000_0001_m_000000/part=a"
+    from_load(rows(("a", "k", 1)), "first").drop("part").write.parquet(left_behind)
+    table.append(rows(("a", "k", 1)), "first")
+    assert_rows(table.read(), "part key value", [("a", "k", 1)])
+
+
 def test_a_load_name_cannot_be_a_path(table, rows):
     with pytest.raises(ValueError):
         table.append(rows(), "../elsewhere")
