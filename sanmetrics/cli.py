@@ -139,7 +139,7 @@ def _argument(name: str, args: argparse.Namespace, spark: SparkSession) -> objec
     companions = {option: getattr(args, option) for option in COMPANIONS.get(name, ())}
     match name, getattr(args, name, None):
         case "schedule", _:
-            return Schedule(**companions)
+            return Schedule(**companions, rate_limited=args.files_per_batch is not None)
         case "as_of", None:
             return datetime.now(UTC).replace(tzinfo=None)
         case "warehouse", root:

@@ -82,7 +82,7 @@ WITH {CLEAN}, spans AS (
     FROM clean JOIN metric_settings USING (metric) WHERE step_minutes > 0
 )
 SELECT {SERIES}, gap_start, gap_end, floor(steps + 0.5)::BIGINT - 1 AS missed
-FROM (SELECT *, epoch(gap_end - gap_start) / (60 * step_minutes) AS steps FROM spans)
+FROM (SELECT *, epoch(gap_end - gap_start) / 60 / step_minutes AS steps FROM spans)
 WHERE steps > 1.5 OR (gap_end IS NULL AND gap_start < {NOW} - INTERVAL 1 HOUR)
 """
 
