@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 
 from sanmetrics import commands
 from sanmetrics.model import POLL_INTERVAL
-from sanmetrics.plans.reporting import logger
 from sanmetrics.queries.catalog import named_queries, public_functions
+from sanmetrics.reporting import logger
 from sanmetrics.session import build_session
 from sanmetrics.sources.dataset import SCHEMAS, Dataset
 from sanmetrics.sources.landing import Landing

@@ -13,7 +13,7 @@ from sanmetrics.operators.records import publishable_records
 from sanmetrics.operators.rejects import reject_counts
 from sanmetrics.operators.settings import monitored_metrics
 from sanmetrics.plans import buffers, maintenance, rollups, summaries
-from sanmetrics.plans.reporting import log_report, logger
+from sanmetrics.reporting import log_report, logger
 from sanmetrics.sources.database import ReportingTable
 from sanmetrics.sources.dataset import Dataset
 from sanmetrics.sources.landing import Landing

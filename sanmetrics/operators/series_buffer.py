@@ -15,6 +15,7 @@ from sanmetrics.model import ENTRIES_TYPE, RAW_SERIES, SERIES_KEY, SERIES_TTL
 from sanmetrics.operators.exports import write_order
 from sanmetrics.operators.rejects import as_rejects
 from sanmetrics.operators.samples import last_values, last_writes
+from sanmetrics.operators.skew import ROWS_PER_KEY
 from sanmetrics.operators.timeline import unexpired
 
 
@@ -92,11 +93,16 @@ def hourly_stats(dump: DataFrame) -> DataFrame:
 
 
 def apply_cells(
-    dump: DataFrame, cells: DataFrame, as_of: datetime, ttl: timedelta = SERIES_TTL
+    dump: DataFrame,
+    cells: DataFrame,
+    as_of: datetime,
+    ttl: timedelta = SERIES_TTL,
+    rows_per_key: int = ROWS_PER_KEY,
 ) -> DataFrame:
     """The buffer at ``as_of``, as ``hash_key, fields, written_at``, after export ``cells`` land.
 
     Writes apply in time order, and a stored hash precedes cells that land at the same moment.
+    A key that stays active never shrinks, so beyond ``rows_per_key`` it takes several maps.
     """
     # A hash without entries is still a write, and keeps its key alive.
     stored = dump.select(
@@ -112,12 +118,13 @@ def apply_cells(
     writes = stored.unionByName(landed, allowMissingColumns=True)
     living = unexpired(writes, ["hash_key"], as_of, ttl).where(F.col("field").isNotNull())
     order = F.struct("written_at", "cell", "entry_no")
-    current = living.groupBy("hash_key", "expires_at", "field").agg(
+    part = F.pmod(F.xxhash64("field"), F.ceil(F.col("n_held") / rows_per_key)).alias("part")
+    current = living.groupBy("hash_key", "field", "expires_at", part).agg(
         F.max_by("value_raw", order).alias("value_raw")
     )
     fields = F.map_from_entries(F.sort_array(F.collect_list(F.struct("field", "value_raw"))))
     last_write = shifted("expires_at", -ttl).alias("written_at")
-    return current.groupBy("hash_key", last_write).agg(fields.alias("fields"))
+    return current.groupBy("hash_key", last_write, "part").agg(fields.alias("fields")).drop("part")
 
 
 def as_dump(buffer: DataFrame) -> DataFrame:

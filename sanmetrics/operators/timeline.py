@@ -94,6 +94,7 @@ def unexpired(
     """The writes that a key still holds at ``as_of``, with the key's ``expires_at``.
 
     Every write resets the key's clock. A pause longer than ``ttl`` loses all that came before.
+    ``n_held`` is the number of writes that the key has left.
     """
     writes = writes.where(F.col("written_at") <= instant(as_of))
     # No pause inside a block as long as the ttl can exceed it, so blocks live or die whole.
@@ -113,5 +114,6 @@ def unexpired(
         F.max("lapsed").over(newest_first).alias("lost"),
         F.max(expiry).over(newest_first).alias("expires_at"),
     )
-    living = judged.where(~F.col("lost")).drop("lost")
-    return salted_join(blocked, living, [*keys, "block"]).select(*writes.columns, "expires_at")
+    n_held = F.sum("n_rows").over(Window.partitionBy(*keys))
+    living = judged.where(~F.col("lost")).drop("lost").withColumn("n_held", n_held)
+    return salted_join(blocked, living, [*keys, "block"]).drop("block")

@@ -14,8 +14,8 @@ from sanmetrics.operators.raw_table import RAW_COLUMNS, series_from_codes
 from sanmetrics.operators.samples import last_writes
 from sanmetrics.operators.timeline import unexpired
 from sanmetrics.plans import buffers
-from sanmetrics.plans.reporting import logger
 from sanmetrics.queries import AS_OF
+from sanmetrics.reporting import logger
 from sanmetrics.sources.dataset import Dataset
 from sanmetrics.sources.warehouse import Warehouse
 
@@ -68,7 +68,7 @@ def series_encode(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 def series_expiry(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The samples that survive when a whole series is dropped two days after its last write."""
     surviving = unexpired(Dataset(spark, data_dir).read("counter_samples"), SERIES, as_of)
-    samples = last_writes(surviving.drop("written_at"))
+    samples = last_writes(surviving.drop("written_at", "n_held"))
     return samples.select(*SERIES, "ts", "value_raw", "expires_at")
 
 

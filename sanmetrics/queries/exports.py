@@ -17,8 +17,8 @@ from sanmetrics.operators.rejects import reject_counts
 from sanmetrics.operators.rollups import FIGURES, ROLLUP_KEY
 from sanmetrics.operators.samples import last_writes
 from sanmetrics.plans import collect
-from sanmetrics.plans.reporting import log_report
 from sanmetrics.queries import AS_OF, IMPORT, RUN
+from sanmetrics.reporting import log_report
 from sanmetrics.sources.archives import unpack
 from sanmetrics.sources.dataset import Dataset
 from sanmetrics.sources.warehouse import Warehouse

@@ -9,9 +9,9 @@ from sanmetrics.analytics import baselines, forecast, load, response_model, tren
 from sanmetrics.functions.numbers import decimals_to_doubles
 from sanmetrics.model import DAY, IOPS, PORT, PORT_METRICS, SERIES, TRAFFIC_METRICS
 from sanmetrics.plans import models
-from sanmetrics.plans.reporting import log_report
 from sanmetrics.queries import AS_OF
 from sanmetrics.queries.inputs import read_history, read_samples
+from sanmetrics.reporting import log_report
 from sanmetrics.sources.dataset import Dataset
 from sanmetrics.sources.warehouse import Warehouse
 

@@ -9,8 +9,8 @@ from sanmetrics.operators import raw_table
 from sanmetrics.operators.raw_table import RAW_COLUMNS, SUMMARY_COLUMNS
 from sanmetrics.plans import summaries
 from sanmetrics.plans.maintenance import purge_raw_rows
-from sanmetrics.plans.reporting import log_report
 from sanmetrics.queries import AS_OF, IMPORT, RUN
+from sanmetrics.reporting import log_report
 from sanmetrics.sources.dataset import Dataset
 from sanmetrics.sources.tables import LOAD_ID
 from sanmetrics.sources.warehouse import Warehouse

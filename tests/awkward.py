@@ -105,6 +105,8 @@ def _writes(random):
     for index in range(200):
         ts = MIDNIGHT + (index - 100) * 15 * MINUTE
         rows.append((*DEVICES[1], "SFP_RX", "dim for days", ts, str(index % 9), ts))
+    for metric, value in zip(PORT_METRICS, ("5", "40", "0")):
+        rows.append((*DEVICES[0], metric, "instant but late", MIDNIGHT, value, AS_OF))
     random.shuffle(rows)
     seqs = random.sample(range(-(2**40), 2**61), len(rows))
     return [(seq, *row) for seq, row in zip(seqs, rows)]
@@ -195,6 +197,8 @@ def _series_hashes(random):
         fields = [_label(random, _minute(random), 19) for _ in range(random.choice([0, 5, 60]))]
         age = random.choice([-SECOND, HOUR, SERIES_TTL, SERIES_TTL + SECOND, 3 * DAY, 9 * DAY])
         rows.append((key, AS_OF - age, _entries(random, fields)))
+    for buffered in (None, "1", "2"):
+        rows.append((f"8.PI.{buffered}", AS_OF, [{"field": str(MIDNIGHT), "value_raw": buffered}]))
     return rows
 
 
@@ -203,6 +207,8 @@ def _raw_rows(random):
     for _ in range(900):
         names = (random.choice(["7", " 7"]), random.choice(["PI", "MP"]), random.choice(COMPONENTS))
         rows.append((_label(random, _minute(random), 16), *names, _value(random)))
+    for buffered, loaded in ((None, None), ("1", "1"), ("1", "2"), ("2", "2"), ("2", None)):
+        rows.append((str(MIDNIGHT)[:16], "8", "PI", str(buffered), loaded))
     return rows + rows[:40]
 
 
@@ -241,4 +247,18 @@ def _records(random):
         series = (random.choice(["Port_IOPS", "SFP_RX"]), random.choice(COMPONENTS))
         width = random.choice([10, 13, 13, 16, 16])
         add(random.choice(DEVICES), *series, time, width, random.choice([0.0, -0.0, 5.5]))
-    return rows + random.sample(rows, 60)
+    return rows + random.sample(rows, 60) + _chosen_records()
+
+
+def _chosen_records():
+    """Hours that agree with only one of their 10-minute peaks, and a misfiled late hour."""
+    peaks = [
+        ("2024-02-29", f"2024-02-29 05{minutes}", metric, f"hour of {hour_peak}", peak)
+        for metric, hour_peak in product(("SFP_RX", "CRC"), (1.0, 2.0))
+        for minutes, peak in (("", hour_peak), (":00", 1.0), (":10", 2.0))
+    ]
+    peaks.append(("2024-01-15", "2024-02-29 00", "Port_IOPS", "instant but late", 1.0))
+    return [
+        (filed, label, *DEVICES[0], metric, "", component, peak, 1.0, None, f"{SEVEN}::{metric}")
+        for filed, label, metric, component, peak in peaks
+    ]

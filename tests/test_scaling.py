@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sanmetrics.operators import exports, quality
+from sanmetrics.operators.series_buffer import apply_cells
 from sanmetrics.operators.skew import salted_join
-from sanmetrics.queries import exports_sql, feed_sql
+from sanmetrics.queries import AS_OF, exports_sql, feed_sql
 from sanmetrics.queries.catalog import named_queries
 from sanmetrics.session import broadcast_if_small
 from sanmetrics.sources.dataset import Dataset
@@ -100,3 +101,12 @@ def test_files_of_one_source_can_be_split_over_tasks(spark, datasets):
     files = Dataset(spark, datasets["awkward"]).read("export_files")
     changes = exports.component_changes(files, rows_per_key=3)
     assert_matches_sql(changes, connect(datasets["awkward"]), exports_sql.HEADER_DRIFT)
+
+
+def test_an_oversized_hash_is_spread_over_several_maps(spark, datasets):
+    data = Dataset(spark, datasets["awkward"])
+    given = (data.read("series_hashes"), exports.cells(data.read("export_files")), AS_OF)
+    whole, spread = apply_cells(*given), apply_cells(*given, rows_per_key=10)
+    columns = ("hash_key", "written_at", F.explode("fields"))
+    assert rows_of(spread, *columns) == rows_of(whole, *columns)
+    assert max(rows_of(spread, "hash_key").values()) > max(rows_of(whole, "hash_key").values()) == 1

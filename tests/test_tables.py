@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sanmetrics.functions.times import MINUTE_LABEL
-from sanmetrics.sources import bulk
+from sanmetrics.sources import bulk, database
 from sanmetrics.sources.database import ReportingTable
 from sanmetrics.sources.tables import Table, from_load
 from tests.builders import (
@@ -139,3 +139,18 @@ def test_publishing_goes_by_column_name_and_adds_only_what_is_missing(spark):
     target.publish(table_frame(spark, "rollup_records", given[::2]).select(records.columns[::-1]))
     for _ in range(2):
         assert rows_of(target.publish(records)) == rows_of(records)
+
+
+def test_publishing_makes_up_for_a_lost_task(spark, tmp_path, monkeypatch, caplog):
+    marker = tmp_path / "lost"
+
+    def is_retry_once():
+        first_call = not marker.exists()
+        marker.touch()
+        return first_call
+
+    monkeypatch.setattr(database, "_is_retry", is_retry_once)
+    given = [record(f"2024-01-01 {hour:02}", 1.0, 1.0) for hour in range(24)]
+    records = table_frame(spark, "rollup_records", given)
+    assert rows_of(ReportingTable.in_process(spark).publish(records)) == rows_of(records)
+    assert "lost a writer" in caplog.text
