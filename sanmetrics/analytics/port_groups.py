@@ -18,11 +18,12 @@ from sanmetrics.analytics.graph import connected_roots
 from sanmetrics.functions.numbers import rounded_mean
 from sanmetrics.functions.times import micros
 from sanmetrics.model import DEVICE, PORT
-from sanmetrics.session import checkpoint
+from sanmetrics.session import checkpoint, shuffle_partitions
 from sanmetrics.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+TILE = (*DEVICE, "first_block", "second_block")
 BUCKET = timedelta(minutes=10)
 PORTS_PER_BLOCK = 512
 CELLS_PER_BLOCK = 2_000_000
@@ -50,7 +51,9 @@ def correlated_groups(
         return forest.assign(**dict(zip(DEVICE, device)))
 
     curves = checkpoint(_curves(samples))
-    tiles = _tiles(curves, ports_per_block).groupBy(*DEVICE, "first_block", "second_block")
+    # Tiles are few bytes but much work, so their tasks must not be coalesced by size.
+    n_tasks = shuffle_partitions(samples.sparkSession)
+    tiles = _tiles(curves, ports_per_block).repartition(n_tasks, *TILE).groupBy(*TILE)
     edges = tiles.applyInPandas(link, "device_type string, serial string, node string, root string")
     roots = connected_roots(edges, DEVICE).withColumnRenamed("node", "component")
     ports = curves.join(roots, list(PORT), "left").select(

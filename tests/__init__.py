@@ -1,3 +1,5 @@
+"""Tests of sanmetrics."""
+
 import pytest
 
 pytest.register_assert_rewrite("tests.builders", "tests.comparison")
