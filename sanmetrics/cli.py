@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 from sanmetrics import commands
 from sanmetrics.model import POLL_INTERVAL
 from sanmetrics.queries.catalog import named_queries, public_functions
-from sanmetrics.reporting import logger
 from sanmetrics.session import build_session
 from sanmetrics.sources.dataset import SCHEMAS, Dataset
 from sanmetrics.sources.landing import Landing
@@ -76,7 +75,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
-    logger.setLevel(logging.INFO)
+    logging.getLogger("sanmetrics").setLevel(logging.INFO)
     args.run(args)
 
 

@@ -13,7 +13,6 @@ from sanmetrics.operators.records import publishable_records
 from sanmetrics.operators.rejects import reject_counts
 from sanmetrics.operators.settings import monitored_metrics
 from sanmetrics.plans import buffers, maintenance, rollups, summaries
-from sanmetrics.reporting import log_report, logger
 from sanmetrics.sources.database import ReportingTable
 from sanmetrics.sources.dataset import Dataset
 from sanmetrics.sources.landing import Landing
@@ -88,8 +87,7 @@ def flush_buffer(
     """Flush the warehouse's series buffer, or a dataset's, into one raw table per day."""
     own = series_buffer.as_dump(warehouse.series_buffer.read())
     dump = data.read("series_hashes") if data else own
-    report = buffers.flush_series_buffer(warehouse, dump, require_single_day)
-    logger.info("flushed: %s; spans exactly one date: %s", report.flushed, report.single_day)
+    buffers.flush_series_buffer(warehouse, dump, require_single_day)
 
 
 def roll_up_hour(
@@ -135,14 +133,12 @@ def upsert_hours(warehouse: Warehouse, days: list[date] | None = None) -> None:
 
 def nightly(warehouse: Warehouse, as_of: datetime) -> None:
     """Summarise the raw table's closed days, and report the rows that are due for purging."""
-    due = summaries.backfill_days(warehouse, warehouse.raw_rows.read(), as_of.date(), "nightly")
-    log_report("raw rows due for purging", due)
+    summaries.backfill_days(warehouse, warehouse.raw_rows.read(), as_of.date(), "nightly")
 
 
 def purge_raw(warehouse: Warehouse, as_of: datetime, delete: bool = False) -> None:
     """Report the raw rows that are not today's, and drop them if asked to."""
-    report = maintenance.purge_raw_rows(warehouse, as_of.date(), delete)
-    log_report("raw rows removed" if delete else "raw rows due for purging", report)
+    maintenance.purge_raw_rows(warehouse, as_of.date(), delete)
 
 
 def compact(warehouse: Warehouse, as_of: datetime) -> None:
@@ -164,7 +160,7 @@ def publish(
 
 def rejects(warehouse: Warehouse, job: str) -> None:
     """Count what a job has quarantined, per source and reason."""
-    log_report(f"rejects of {job}", reject_counts(warehouse.rejects(job).read()))
+    warehouse.report(f"{job}_rejects", reject_counts(warehouse.rejects(job).read()))
 
 
 def rollup_service(warehouse: Warehouse, data: Dataset, schedule: Schedule) -> list[StreamingQuery]:

@@ -1 +1 @@
-"""Column expressions. All are native Spark, and the parsers give null on bad input."""
+"""Column expressions and small helpers, all native Spark. Parsers give null on bad input."""

@@ -1,7 +1,6 @@
 """Jobs that fill, flush and retire the key-value buffers."""
 
-from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,23 +12,11 @@ from sanmetrics.operators.ranges import TimeRange
 from sanmetrics.operators.raw_table import RAW_COLUMNS
 from sanmetrics.operators.samples import last_writes
 from sanmetrics.operators.snapshots import SNAPSHOT_KEY, encode_snapshots
+from sanmetrics.session import checkpoint
 from sanmetrics.sources import bulk
 from sanmetrics.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class FlushReport:
-    """The dates that a buffer held, and whether they were written."""
-
-    days: tuple[date, ...]
-    flushed: bool
-
-    @property
-    def single_day(self) -> bool:
-        """Whether the buffer spans exactly one date."""
-        return len(self.days) == 1
-
-
 def store_snapshots(warehouse: Warehouse, writes: DataFrame) -> None:
     """Pack ``writes`` into snapshots, in place of the stored ones with the same keys."""
     warehouse.snapshots.upsert(encode_snapshots(_last_texts(writes)), SNAPSHOT_KEY)
@@ -44,25 +31,27 @@ def store_series_hashes(warehouse: Warehouse, writes: DataFrame, as_of: datetime
 
 def flush_series_buffer(
     warehouse: Warehouse, dump: DataFrame, require_single_day: bool = False
-) -> FlushReport:
+) -> None:
     """Write a dump of the buffer as bulk-load files, and load those into the table of each day.
 
-    With ``require_single_day``, a buffer that spans several dates is only reported.
+    Reports whether the buffer spans exactly one date. With ``require_single_day``, any other
+    buffer is not flushed.
     """
-    found = series_buffer.named_entries(dump).select(sample_day()).distinct().collect()
-    days = tuple(sorted(day for (day,) in found))
-    if require_single_day and len(days) != 1:
-        return FlushReport(days, flushed=False)
+    found = checkpoint(series_buffer.named_entries(dump).select(sample_day()).distinct())
+    n_days = F.count("*").alias("n_days")
+    warehouse.report("buffer_span", found.agg(n_days, (n_days == 1).alias("single_day")))
+    labels = [label for (label,) in found.select(compact_day("day")).collect()]
+    if require_single_day and len(labels) != 1:
+        return
     warehouse.quarantine("flush_series_buffer", series_buffer.series_rejects(dump))
     folder = f"{warehouse.root}/bulk_files"
     lines = series_buffer.decode_series(dump).select(
         compact_day("ts").alias("day_label"), bulk.bulk_line(*RAW_COLUMNS).alias("line")
     )
     bulk.write_lines(lines, folder)
-    just_written = F.col("day_label").isin([day.isoformat().replace("-", "") for day in days])
+    just_written = F.col("day_label").isin(labels)
     loaded = bulk.read_lines(warehouse.spark, folder, RAW_COLUMNS).where(just_written)
     warehouse.flushed_rows.upsert(loaded, RAW_KEY)
-    return FlushReport(days, flushed=True)
 
 
 def migrate(warehouse: Warehouse, raw: DataFrame, dump: DataFrame, hashes: DataFrame) -> None:

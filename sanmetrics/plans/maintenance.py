@@ -23,10 +23,11 @@ def compact_samples(warehouse: Warehouse, today: date) -> None:
 
 
 def purge_raw_rows(warehouse: Warehouse, today: date, delete: bool = False) -> DataFrame:
-    """Count per day the raw rows that are not today's, and with ``delete`` drop them."""
+    """Report per day the raw rows that are not today's, and with ``delete`` drop them."""
     table = warehouse.raw_rows
     report = checkpoint(due_for_purge(table.read_for_update(), today))
     if delete:
         stale = table.read_around(report)
         table.replace(stale, stale.where(is_retained(today)))
+    warehouse.report("raw_rows_removed" if delete else "raw_rows_due", report)
     return report

@@ -33,11 +33,13 @@ def upsert_hours(warehouse: Warehouse, raw: DataFrame, load: str) -> None:
 def backfill_days(warehouse: Warehouse, raw: DataFrame, today: date, load: str) -> DataFrame:
     """The nightly batch: insert the missing day summaries of every closed day in ``raw``.
 
-    Also prepares today's hour table. Returns the raw rows due for purging, counted per day.
+    Also prepares today's hour table, and reports the raw rows due for purging per day.
     """
     closed = [day for (day,) in raw_table.closed_days(raw, today).collect()]
     hours = warehouse.hour_summaries.read_for_update(closed)
     summaries = from_load(raw_table.day_summaries(hours), load)
     warehouse.day_summaries.insert_if_absent(summaries, RAW_KEY)
     warehouse.hour_summaries.create_day(today)
-    return raw_table.due_for_purge(raw, today)
+    due = raw_table.due_for_purge(raw, today)
+    warehouse.report("raw_rows_due", due)
+    return due

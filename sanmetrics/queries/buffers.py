@@ -15,7 +15,6 @@ from sanmetrics.operators.samples import last_writes
 from sanmetrics.operators.timeline import unexpired
 from sanmetrics.plans import buffers
 from sanmetrics.queries import AS_OF
-from sanmetrics.reporting import logger
 from sanmetrics.sources.dataset import Dataset
 from sanmetrics.sources.warehouse import Warehouse
 
@@ -81,8 +80,7 @@ def series_buffer_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def flush_series_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flush the series buffer into one raw table per day, by way of bulk-load files."""
     warehouse = Warehouse.scratch(spark)
-    report = buffers.flush_series_buffer(warehouse, Dataset(spark, data_dir).read("series_hashes"))
-    logger.info("the buffer spans exactly one date: %s", report.single_day)
+    buffers.flush_series_buffer(warehouse, Dataset(spark, data_dir).read("series_hashes"))
     return warehouse.flushed_rows.read().select(compact_day("day").alias("day_label"), *RAW_COLUMNS)
 
 

@@ -18,7 +18,6 @@ from sanmetrics.operators.rollups import FIGURES, ROLLUP_KEY
 from sanmetrics.operators.samples import last_writes
 from sanmetrics.plans import collect
 from sanmetrics.queries import AS_OF, IMPORT, RUN
-from sanmetrics.reporting import log_report
 from sanmetrics.sources.archives import unpack
 from sanmetrics.sources.dataset import Dataset
 from sanmetrics.sources.warehouse import Warehouse
@@ -67,7 +66,7 @@ def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.quarantine("export_rejects", exports.file_rejects(_csv_files(spark, data_dir)))
     rejects = warehouse.rejects("export_rejects").read()
-    log_report("rejects per reason", reject_counts(rejects))
+    warehouse.report("export_rejects", reject_counts(rejects))
     named = rejects.withColumnsRenamed({"origin_id": "file_id", "content": "line_text"})
     return named.select("file_id", "line_no", "reason", "line_text")
 

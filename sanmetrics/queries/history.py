@@ -11,7 +11,7 @@ from sanmetrics.model import DAY, IOPS, PORT, PORT_METRICS, SERIES, TRAFFIC_METR
 from sanmetrics.plans import models
 from sanmetrics.queries import AS_OF
 from sanmetrics.queries.inputs import read_history, read_samples
-from sanmetrics.reporting import log_report
+from sanmetrics.session import checkpoint
 from sanmetrics.sources.dataset import Dataset
 from sanmetrics.sources.warehouse import Warehouse
 
@@ -48,19 +48,19 @@ def hourly_load_forecast(spark: SparkSession, data_dir: str, as_of: datetime = A
     day = as_of.date() - DAY
     training = read_history(spark, data_dir, TRAFFIC_METRICS, before=day)
     that_day = read_history(spark, data_dir, TRAFFIC_METRICS, since=day, before=day + DAY)
-    forecasts = forecast.with_actuals(forecast.forecast_day(training, day), that_day)
-    log_report("forecast error", forecast.forecast_errors(forecasts))
+    forecasts = checkpoint(forecast.with_actuals(forecast.forecast_day(training, day), that_day))
+    Warehouse.scratch(spark).report("forecast_error", forecast.forecast_errors(forecasts))
     return forecasts.select(*SERIES, "bucket_start", "actual", "naive", "forecast")
 
 
 def response_time_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's port responses beside those that their load would explain."""
-    today = as_of.date()
+    warehouse, today = Warehouse.scratch(spark), as_of.date()
     training = load.port_points(read_samples(spark, data_dir, PORT_METRICS, before=today))
     later = load.port_points(read_samples(spark, data_dir, PORT_METRICS, since=today))
-    model = models.learn_response_model(Warehouse.scratch(spark), training, today)
-    scored = response_model.predict(later.where("busy"), model)
-    log_report("response model error", response_model.prediction_errors(scored))
+    model = models.learn_response_model(warehouse, training, today)
+    scored = checkpoint(response_model.predict(later.where("busy"), model))
+    warehouse.report("response_model_error", response_model.prediction_errors(scored))
     return decimals_to_doubles(scored.drop("busy"))
 
 

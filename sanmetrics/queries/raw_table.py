@@ -10,7 +10,6 @@ from sanmetrics.operators.raw_table import RAW_COLUMNS, SUMMARY_COLUMNS
 from sanmetrics.plans import summaries
 from sanmetrics.plans.maintenance import purge_raw_rows
 from sanmetrics.queries import AS_OF, IMPORT, RUN
-from sanmetrics.reporting import log_report
 from sanmetrics.sources.dataset import Dataset
 from sanmetrics.sources.tables import LOAD_ID
 from sanmetrics.sources.warehouse import Warehouse
@@ -25,7 +24,7 @@ def raw_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     """A stored copy of the raw table after it is purged down to today's rows."""
     warehouse = Warehouse.scratch(spark)
     warehouse.raw_rows.append(Dataset(spark, data_dir).read("raw_rows"), IMPORT)
-    log_report("raw rows removed", purge_raw_rows(warehouse, as_of.date(), delete=True))
+    purge_raw_rows(warehouse, as_of.date(), delete=True)
     return warehouse.raw_rows.read().select(*RAW_COLUMNS)
 
 
@@ -58,8 +57,7 @@ def daily_backfill(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     warehouse.hour_summaries.append(data.read("hour_summaries"), IMPORT)
     warehouse.day_summaries.append(data.read("day_summaries"), IMPORT)
-    due = summaries.backfill_days(warehouse, data.read("raw_rows"), as_of.date(), RUN)
-    log_report("raw rows due for purging", due)
+    summaries.backfill_days(warehouse, data.read("raw_rows"), as_of.date(), RUN)
     return _with_inserted(warehouse.day_summaries.read())
 
 

@@ -1,5 +1,6 @@
 """The tables that the jobs maintain, all under one root folder."""
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from sanmetrics.session import configure, scratch_folder
 from sanmetrics.sources.dataset import SCHEMAS
 from sanmetrics.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 _DEVICE = "device_type string, serial string"
 _READING = f"{SERIES_SCHEMA}, ts timestamp, value_raw string, value decimal(18,4)"
 _CELL = f"file_id bigint, member_no int, line_no int, position int, {_READING}"
@@ -69,12 +72,25 @@ class Warehouse:
         table = self.rejects(job)
         table.insert_if_absent(rejects, table.columns)
 
+    def report(self, name: str, summary: DataFrame) -> None:
+        """Store and log a job's latest ``summary``: a few rows, such as one per day or reason."""
+        rows = F.sort_array(F.collect_list(F.struct(*summary.columns)))
+        figures = summary.agg(F.to_json(rows, {"ignoreNullFields": "false"}).alias("figures"))
+        self.reports.overwrite(figures.withColumn("report", F.lit(name)))
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("%s: %s", name, self.reports.read(report=name).first().figures)
+
     def _table(self, name: str, schema: str, partitions: dict[str, Column], **options) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, partitions, **options)
 
     def _model(self, name: str, schema: str) -> Table:
         return self._table(name, f"{schema}, trained_on date", {"trained_on": F.col("trained_on")})
 
+    @cached_property
+    def reports(self) -> Table:
+        """Each :meth:`report` as a JSON list of its rows."""
+        return self._table("reports", "report string, figures string", {"report": F.col("report")})
+
     @cached_property
     def samples(self) -> Table:
         """Every write of the collectors, resent ones included until their day is compacted."""

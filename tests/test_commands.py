@@ -119,7 +119,7 @@ def test_from_archives_to_day_summaries(warehouse, land, run, caplog):
     run("nightly", landing=False)
     assert first.exists()
     assert_rows(warehouse.day_summaries.read(), "flag_nm cols_value_avg", [("PI", "5.00")])
-    assert "'n_rows': 3" in caplog.text
+    assert 'raw_rows_due: [{"day":"2024-01-01","n_rows":3}]' in caplog.text
 
 
 def test_from_archives_through_the_series_buffer_to_day_tables(warehouse, land, run):

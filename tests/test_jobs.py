@@ -1,5 +1,6 @@
 """Batch jobs against a warehouse that already holds rows, each run more than once."""
 
+import json
 from datetime import date
 
 from sanmetrics.plans import buffers, collect, maintenance, rollups, summaries
@@ -128,6 +129,7 @@ def test_a_purge_deletes_only_when_asked(spark, warehouse):
     assert_rows(maintenance.purge_raw_rows(warehouse, SECOND_DAY, delete=True), "day n_rows", due)
     assert_rows(maintenance.purge_raw_rows(warehouse, SECOND_DAY, delete=True), "day n_rows", [])
     assert_rows(warehouse.raw_rows.read(), "check_date", [(labels[1],), (labels[2],)])
+    assert_rows(warehouse.reports.read(report="raw_rows_removed"), "figures", [("[]",)])
 
 
 def test_compaction_rewrites_only_closed_days_with_new_rows(spark, warehouse, tmp_path):
@@ -148,10 +150,13 @@ def test_a_flush_keeps_what_earlier_flushes_wrote(spark, warehouse):
 
     one_day = dump("1000.MP.U0.P0", (str(at("23:58")), "1"), ("made-up bad label", "2"))
     two_days = dump("1000.PI.P1", (str(at("23:59")), None), (str(at("00:00", SECOND_DAY)), "4"))
-    assert buffers.flush_series_buffer(warehouse, one_day, require_single_day=True).flushed
-    assert not buffers.flush_series_buffer(warehouse, two_days, require_single_day=True).flushed
+    for given, span in ((one_day, (1, True)), (two_days, (2, False))):
+        buffers.flush_series_buffer(warehouse, given, require_single_day=True)
+        report = warehouse.reports.read(report="buffer_span").first()
+        assert tuple(json.loads(report.figures)[0].values()) == span
+        assert warehouse.flushed_rows.read().count() == 1
     for _ in range(2):
-        assert not buffers.flush_series_buffer(warehouse, two_days).single_day
+        buffers.flush_series_buffer(warehouse, two_days)
     expected = [(FIRST_DAY, "U0.P0", "1"), (FIRST_DAY, "P1", None), (SECOND_DAY, "P1", "4")]
     assert_rows(warehouse.flushed_rows.read(), "day cols_nm cols_value", expected)
     assert_rows(warehouse.rejects("flush_series_buffer").read(), "reason", [("bad_label",)])
