@@ -5,9 +5,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sanmetrics.functions.grouping import aggregate_by
 from sanmetrics.functions.numbers import nearest_rank
 from sanmetrics.functions.times import sample_day
-from sanmetrics.model import SERIES, SERIES_KEY
+from sanmetrics.model import SERIES
 from sanmetrics.session import broadcast_if_small, checkpoint
 from sanmetrics.tasks import ship_with_tasks
 
@@ -40,7 +41,7 @@ def operating_bands(
         return pd.DataFrame([_clip(np.sort(values), sigmas) for values in series])
 
     day_values = F.collect_list(F.col("value").cast("double")).alias("values")
-    days = checkpoint(samples.groupBy(*SERIES_KEY, sample_day()).agg(day_values))
+    days = checkpoint(aggregate_by(samples, [*SERIES, sample_day()], day_values))
     sizes = days.groupBy(*SERIES).agg(F.sum(F.size("values")).alias("n"))
     long_series = sizes.where(F.col("n") > samples_per_task)
     any_long = not long_series.isEmpty()
@@ -56,8 +57,8 @@ def hour_of_day_baselines(history: DataFrame, min_values: int = 5) -> DataFrame:
 
     Each list holds one value per day of history.
     """
-    by_hour = history.groupBy(*SERIES_KEY, F.hour("bucket_start").alias("hour_of_day"))
-    lists = by_hour.agg(F.sort_array(F.collect_list("value")).alias("values"))
+    values = F.sort_array(F.collect_list("value")).alias("values")
+    lists = aggregate_by(history, [*SERIES, F.hour("bucket_start").alias("hour_of_day")], values)
     known = lists.where(F.size("values") >= min_values)
     centred = known.withColumn("expected", nearest_rank("values", 50))
     distances = F.sort_array(F.transform("values", lambda it: F.abs(it - F.col("expected"))))

@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sanmetrics.functions.grouping import aggregate_by
 from sanmetrics.functions.metrics import highest, severity
 from sanmetrics.functions.numbers import nearest_rank, rounded_ratio
 from sanmetrics.functions.times import DAY_LABEL, HOUR_LABEL, hour_start, sample_day
-from sanmetrics.model import SERIES, SERIES_KEY
+from sanmetrics.model import SERIES
 from sanmetrics.operators.timeline import trailing_sum, with_lead_in
 
 WHOLE_PERIOD = "all"
@@ -43,7 +44,7 @@ def series_percentiles(
 ) -> DataFrame:
     """Exact nearest-rank percentiles per series and day. The day bounds the sorted list."""
     ordered = F.sort_array(F.collect_list(F.col("value").cast("double"))).alias("ordered")
-    days = samples.groupBy(*SERIES_KEY, sample_day()).agg(ordered)
+    days = aggregate_by(samples, [*SERIES, sample_day()], ordered)
     return days.select(
         *SERIES,
         "day",

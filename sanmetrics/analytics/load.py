@@ -3,20 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sanmetrics.functions.grouping import aggregate_by
 from sanmetrics.functions.metrics import highest
 from sanmetrics.functions.numbers import exact_mean, rounded_mean
 from sanmetrics.functions.times import hour_start, sample_day
-from sanmetrics.model import (
-    CRC,
-    DEVICE,
-    IOPS,
-    KBPS,
-    PORT,
-    RECEIVED_LIGHT,
-    RESPONSE,
-    SERIES,
-    SERIES_KEY,
-)
+from sanmetrics.model import CRC, DEVICE, IOPS, KBPS, PORT, RECEIVED_LIGHT, RESPONSE, SERIES
 from sanmetrics.operators.timeline import with_previous_sample
 
 PORT_COLUMNS = {"iops": IOPS, "kbps": KBPS, "response": RESPONSE}
@@ -49,7 +40,9 @@ def hourly_port_performance(points: DataFrame) -> DataFrame:
 def busiest(samples: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` series of each day and metric by mean, then by peak, then by name."""
     peak = highest(F.col("value"))
-    days = samples.groupBy(*SERIES_KEY, sample_day()).agg(
+    days = aggregate_by(
+        samples,
+        [*SERIES, sample_day()],
         rounded_mean("value").alias("avg_value"),
         peak["value"].alias("peak_value"),
         peak["ts"].alias("peak_ts"),

@@ -8,9 +8,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sanmetrics.functions.grouping import aggregate_by
 from sanmetrics.functions.numbers import READING
 from sanmetrics.functions.times import MICROSECOND, day_of, floor_time, micros, sample_day, shifted
-from sanmetrics.model import SERIES, SERIES_KEY
+from sanmetrics.model import SERIES
 from sanmetrics.operators.timeline import with_lead_in
 from sanmetrics.tasks import ship_with_tasks
 
@@ -88,9 +89,8 @@ def flat_stretches(samples: DataFrame, error_percent: int = 5) -> DataFrame:
 
     unit = 10**READING.scale
     point = F.struct("ts", (F.col("value") * unit).cast("bigint").alias("units"))
-    days = samples.groupBy(*SERIES_KEY, sample_day()).agg(
-        F.sort_array(F.collect_list(point)).alias("points")
-    )
+    points = F.sort_array(F.collect_list(point)).alias("points")
+    days = aggregate_by(samples, [*SERIES, sample_day()], points)
     cut = days.select(*SERIES, "points.ts", "points.units").withColumn("cuts", cuts("units"))
 
     def stretch(end: Column, index: Column) -> Column:

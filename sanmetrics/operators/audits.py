@@ -8,7 +8,13 @@ from sanmetrics.functions.numbers import finite
 from sanmetrics.functions.times import HOUR_LABEL, floor_time, hour_start, sample_day
 from sanmetrics.model import DEVICE, HOUR, RAW_SERIES, SERIES
 from sanmetrics.operators.raw_table import timed_rows
-from sanmetrics.operators.records import day_records, from_records, grain_by_width, series_columns
+from sanmetrics.operators.records import (
+    DAY_RECORD_KEY,
+    day_records,
+    from_records,
+    grain_by_width,
+    series_columns,
+)
 from sanmetrics.operators.rollups import DAY_GRAIN, HOUR_GRAIN
 from sanmetrics.operators.series_buffer import named_entries
 from sanmetrics.operators.snapshots import keyed_writes, listed_times
@@ -57,7 +63,7 @@ def inconsistent_hours(records: DataFrame) -> DataFrame:
 
 def outdated_days(records: DataFrame) -> DataFrame:
     """The day records that a refresh from the hour records would add, remove or change."""
-    key = ["ins_date", "device_type", "flag_1", "flag_2", "flag_4", "mdb_key"]
+    key = list(DAY_RECORD_KEY)
     peak, mean = (finite(F.col(name)) for name in ("cols_value_max", "cols_value_avg"))
     figures = F.struct(F.struct(peak, "cols_max_date").alias("peak"), mean.alias("mean"))
     stored = records.where(grain_by_width() == DAY_GRAIN).groupBy(*key)

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sanmetrics.functions.grouping import aggregate_by
 from sanmetrics.functions.numbers import reading, rounded_ratio
 from sanmetrics.functions.text import trim
 from sanmetrics.functions.times import (
@@ -19,18 +20,7 @@ from sanmetrics.functions.times import (
     sample_day,
     shifted,
 )
-from sanmetrics.model import (
-    ARRAY,
-    DAY,
-    DEVICE,
-    HOUR,
-    IDLE_MARKER,
-    MINUTE,
-    PORT,
-    SAMPLE_KEY,
-    SERIES,
-    SERIES_KEY,
-)
+from sanmetrics.model import ARRAY, DAY, DEVICE, HOUR, IDLE_MARKER, MINUTE, PORT, SAMPLE_KEY, SERIES
 from sanmetrics.operators.ranges import range_text
 from sanmetrics.operators.samples import last_values
 from sanmetrics.operators.settings import sampling_steps
@@ -88,7 +78,7 @@ def gaps(
 
     # A day's times travel as one list, and only its gaps and its ends go on to the series.
     times = F.sort_array(F.collect_list(F.unix_micros("ts"))).alias("times")
-    lists = samples.groupBy(*SERIES_KEY, sample_day()).agg(times)
+    lists = aggregate_by(samples, [*SERIES, sample_day()], times)
     pauses = F.zip_with("times", F.slice("times", 2, F.size("times")), pause)
     days = lists.join(sampling_steps(settings), "metric").select(
         *SERIES,

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sanmetrics.functions.grouping import aggregate_by
 from sanmetrics.functions.keys import metric_key
 from sanmetrics.functions.numbers import finite
 from sanmetrics.functions.times import (
@@ -42,6 +43,7 @@ RECORD_COLUMNS = (
     "mdb_key",
 )
 RECORD_KEY = ("check_date", "device_type", "flag_1", "flag_2", "flag_4")
+DAY_RECORD_KEY = ("ins_date", "device_type", "flag_1", "flag_2", "flag_4", "mdb_key")
 RECORD_NAMES = {"serial": "flag_1", "metric": "flag_2", "component": "flag_4"}
 GRAIN_LABELS = {TEN_MINUTE_GRAIN: MINUTE_LABEL, HOUR_GRAIN: HOUR_LABEL, DAY_GRAIN: DAY_LABEL}
 
@@ -96,9 +98,8 @@ def import_records(records: DataFrame) -> DataFrame:
 
     Among copies the greatest mean wins, then the greatest peak, then the latest peak time.
     """
-    copies = from_records(records).groupBy("bucket_start", "grain", *SERIES)
     best = F.max(F.struct("avg_value", "peak_value", "peak_ts")).alias("best")
-    chosen = copies.agg(best, F.count("*").alias("copies"))
+    chosen = aggregate_by(from_records(records), ROLLUP_KEY, best, F.count("*").alias("copies"))
     return chosen.select(*ROLLUP_KEY, *(f"best.{name}" for name in FIGURES), "copies")
 
 
@@ -116,7 +117,9 @@ def record_rejects(records: DataFrame) -> DataFrame:
 def day_records(records: DataFrame) -> DataFrame:
     """Day records from the hour records among ``records``. Repeated ones count each time."""
     hours = records.where(grain_by_width() == HOUR_GRAIN)
-    days = hours.groupBy("flag_4", "flag_2", "flag_1", "device_type", "ins_date", "mdb_key").agg(
+    days = aggregate_by(
+        hours,
+        DAY_RECORD_KEY,
         F.max(finite(F.col("cols_value_max"))).alias("cols_value_max"),
         F.avg(finite(F.col("cols_value_avg"))).alias("cols_value_avg"),
         F.max("cols_max_date").alias("cols_max_date"),

@@ -8,10 +8,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sanmetrics.functions.grouping import aggregate_by
 from sanmetrics.functions.keys import is_series_key, series_key, series_key_names
 from sanmetrics.functions.numbers import reading, rounded_mean
 from sanmetrics.functions.times import HOUR_LABEL, SECOND_LABEL, hour_start, shifted, with_time
-from sanmetrics.model import ENTRIES_TYPE, RAW_SERIES, SERIES_KEY, SERIES_TTL
+from sanmetrics.model import ENTRIES_TYPE, RAW_SERIES, SERIES, SERIES_TTL
 from sanmetrics.operators.exports import write_order
 from sanmetrics.operators.rejects import as_rejects
 from sanmetrics.operators.samples import last_values, last_writes
@@ -57,9 +58,8 @@ def encode_series(samples: DataFrame) -> DataFrame:
     Pass the samples of a limited time range, since that is what bounds the maps.
     """
     fields = F.map_from_entries(F.sort_array(F.collect_list(F.struct("ts", "value_raw"))))
-    packed = samples.groupBy(*SERIES_KEY).agg(
-        fields.alias("fields"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
+    span = (F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    packed = aggregate_by(samples, SERIES, fields.alias("fields"), *span)
     return packed.withColumn("hash_key", series_key("metric"))
 
 
