@@ -7,12 +7,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sanmetrics.analytics.load import port_points
+from sanmetrics.model import IOPS, PORT_METRICS
 from sanmetrics.operators import series_buffer, snapshots
 from sanmetrics.operators.ranges import TimeRange
-from sanmetrics.operators.records import publishable_records
+from sanmetrics.operators.records import hourly_history, publishable_records
 from sanmetrics.operators.rejects import reject_counts
+from sanmetrics.operators.rollups import HOUR_GRAIN
+from sanmetrics.operators.samples import clean_samples
 from sanmetrics.operators.settings import monitored_metrics
-from sanmetrics.plans import buffers, maintenance, rollups, summaries
+from sanmetrics.plans import buffers, maintenance, models, rollups, summaries
 from sanmetrics.sources.database import ReportingTable
 from sanmetrics.sources.dataset import Dataset
 from sanmetrics.sources.landing import Landing
@@ -158,6 +162,15 @@ def publish(
     table.publish(publishable_records(warehouse.rollup_records.read(days)))
 
 
+def learn_models(warehouse: Warehouse, as_of: datetime) -> None:
+    """Store baselines, the response time model and workload profiles, learnt up to today."""
+    records, today = warehouse.rollup_records.read(grain=HOUR_GRAIN), as_of.date()
+    points = port_points(clean_samples(warehouse.samples.read(), PORT_METRICS))
+    models.learn_baselines(warehouse, hourly_history(records), today)
+    models.learn_response_model(warehouse, points, today)
+    models.learn_workloads(warehouse, hourly_history(records, [IOPS]), today)
+
+
 def rejects(warehouse: Warehouse, job: str) -> None:
     """Count what a job has quarantined, per source and reason."""
     warehouse.report(f"{job}_rejects", reject_counts(warehouse.rejects(job).read()))

@@ -2,12 +2,15 @@
 
 import os
 import time
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
+from sanmetrics.analytics.baselines import anomaly_scores
 from sanmetrics.cli import main
 from sanmetrics.operators import exports
+from sanmetrics.queries.history_sql import SEASONAL_ANOMALIES
+from sanmetrics.queries.inputs import read_history
 from sanmetrics.queries.rollups_sql import ROLLUP_ALL_GRAINS
 from sanmetrics.sources.database import ReportingTable
 from sanmetrics.sources.landing import Landing
@@ -152,6 +155,16 @@ def test_from_a_dataset_to_a_reporting_database(spark, warehouse, datasets, run)
     assert_matches_sql(target.read(spark, {None}), connect(datasets["sf0.001"]), expected)
 
 
+def test_stored_models_score_later_data(spark, warehouse, datasets, run):
+    folder, day = datasets["sf0.001"], date(2024, 2, 27)
+    run("append", "--data", folder, "--table", "rollup_records", "--load", "all", landing=False)
+    run("learn-models", "--as-of", str(day), landing=False)
+    stored = warehouse.baselines.read(trained_on=day)
+    scores = anomaly_scores(read_history(spark, folder, since=day), stored)
+    assert_matches_sql(scores, connect(folder), SEASONAL_ANOMALIES)
+    assert_rows(warehouse.workload_profiles.read(), "cluster", [(0,), (1,), (2,), (3,)])
+
+
 def test_a_named_query_takes_the_time_from_the_command_line(spark, datasets, tmp_path, capsys):
     main(["list"])
     assert "raw_days: " in capsys.readouterr().out
