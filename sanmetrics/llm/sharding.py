@@ -36,7 +36,7 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     n_blocks = min(wanted, MAX_MATRIX_CELLS // n_shards)
     dealt = checkpoint(_deal(rows.select("key"), n_blocks, n_shards, seed))
     places = _permute_shards(dealt, math.ceil(wanted / n_shards), seed)
-    return unkeyed(rows.join(broadcast_if_small(places), "key"), docs, "shard", "slot")
+    return unkeyed(rows.join(places, "key"), docs, "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -109,4 +109,4 @@ def _permute_shards(dealt: DataFrame, n_heaps: int, seed: int) -> DataFrame:
     order = Window.partitionBy("shard", "heap").orderBy(_lot("receive", seed), "key")
     ranked = heaped.withColumn("rank", F.row_number().over(order))
     placed = ranked.join(broadcast_if_small(bases), ["shard", "heap"])
-    return checkpoint(placed.selectExpr("key", "shard", "base + rank - 1 AS slot"))
+    return placed.selectExpr("key", "shard", "base + rank - 1 AS slot")
