@@ -1,6 +1,6 @@
 """Find toxic passages as maximal-scoring segments, and score documents by them.
 
-- A word scores the log-odds of itself and of its stem between toxic and clean documents, under
+- A word scores the log-odds of itself and of its stems between toxic and clean documents, under
   Dirichlet priors (Monroe, Colaresi and Quinn, 2008). Words without evidence score just below 0.
 - One linear scan finds all maximal-scoring segments (Ruzzo and Tompa, 1999).
 - Clean text of ``n`` words holds about ``K n exp(-lambda S)`` segments of score ``S`` or more
@@ -21,13 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sanmetrics.llm.batches import Columns, limit_batches, lists_of, map_batches, numbers
-from sanmetrics.llm.texts import Words, run_heads, span_hashes, unicode_words
+from sanmetrics.llm.texts import Words, gram_hashes, run_heads, span_hashes, unicode_words
 from sanmetrics.session import checkpoint
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 100_000
 MAX_FEATURES = 1 << 18
-STEM_BYTES = 5
+STEM_BYTES = (5, 8)
+CONTEXT_WORDS = 2
+REPEAT_PENALTY = 2.0
 PRIOR_COUNT = 1.0
 PRIOR_SHARE = 0.002
 MIN_LOG_ODDS = 0.5
@@ -90,10 +92,7 @@ def train_toxicity(
     are ignored. Without examples, the model finds no passage and gives every text a low score.
     """
     examples = _examples(docs, labels, max_examples)
-    schema = "feature long, " + ", ".join(f"{name} long" for name in _COUNTS)
-    counts = map_batches(examples, _count_features, schema).groupBy("feature")
-    counts = checkpoint(counts.agg(*(F.sum(name).alias(name) for name in _COUNTS)))
-
+    counts = checkpoint(_feature_counts(examples))
     schema = "toxic boolean, n_words long, segments array<struct<score double>>"
     trial = partial(_trial_scores, _lexicon(counts))
     tail, curve = _calibrate(map_batches(examples.where("spare"), trial, schema).toArrow())
@@ -118,10 +117,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """First position, last position and sum of every maximal-scoring segment, in linear time."""
     sums = np.concatenate([[0.0], np.cumsum(scores)])
-    opens, closes = np.flatnonzero(np.diff(scores > 0, prepend=False, append=False)).reshape(-1, 2).T
+    edges = np.flatnonzero(np.diff(scores > 0, prepend=False, append=False)).reshape(-1, 2)
     # Each entry also points to the nearest earlier one that starts lower.
     stack: list[tuple[int, int, float, float, int]] = []
-    for first, stop, low, high in zip(*map(np.ndarray.tolist, (opens, closes, sums[opens], sums[closes]))):
+    for (first, stop), (low, high) in zip(edges.tolist(), sums[edges].tolist()):
         lower = len(stack) - 1
         while True:
             while lower >= 0 and stack[lower][2] >= low:
@@ -156,21 +155,46 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _features(words: Words) -> np.ndarray:
-    """Two rows: the hash of each word, and of its stem."""
-    stems = ~span_hashes(words.data, words.starts, np.minimum(words.sizes, STEM_BYTES))
-    return np.stack([words.hashes(), stems]).view(np.int64)
+    """A row with the hash of each word, and one for each length of stem."""
+    cut = (np.minimum(words.sizes, size) for size in STEM_BYTES)
+    stems = [span_hashes(words.data, words.starts, sizes) + n for n, sizes in enumerate(cut, 1)]
+    return np.stack([words.hashes(), *stems]).view(np.int64)
+
+
+def _feature_counts(examples: DataFrame) -> DataFrame:
+    """In how many examples of each kind a feature occurs, but no more than it has contexts.
+
+    Near copies and boilerplate repeat a word among the same neighbours, which is no new evidence.
+    Distinct contexts are estimated from a bitmap of 64 bits; a full one sets no limit.
+    """
+    schema = "feature long, " + ", ".join(f"{name} long, {name}_bits long" for name in _COUNTS)
+
+    def limited(name: str) -> Column:
+        n_contexts = -64 * F.log(1 - F.bit_count(F.bit_or(f"{name}_bits")) / 64)
+        return F.least(F.sum(name), F.round(n_contexts).cast("long")).alias(name)
+
+    counts = map_batches(examples, _count_features, schema)
+    return counts.groupBy("feature").agg(*map(limited, _COUNTS))
 
 
 def _count_features(batch: pa.RecordBatch) -> Columns:
-    """In how many examples of each kind a feature occurs. Saying a word often is no evidence."""
     words = unicode_words(batch["text"])
-    which, features = pd.factorize(_features(words).ravel())
-    uses = np.sort(np.tile(words.owners(), 2) << 32 | which)
-    uses = uses[run_heads(uses)]
+    rows = _features(words)
+    which, features = pd.factorize(rows.ravel())
     toxic, spare = numbers(batch, "toxic", "spare")
-    cells = (toxic + 2 * spare)[uses >> 32] * len(features) + (uses & 0xFFFFFFFF)
-    counts = np.bincount(cells, minlength=len(_COUNTS) * len(features))
-    return {"feature": features, **dict(zip(_COUNTS, np.split(counts, len(_COUNTS))))}
+    first_cell, owners = (toxic + 2 * spare) * len(features), np.tile(words.owners(), len(rows))
+    uses = np.sort(owners << 32 | which)
+    uses = uses[run_heads(uses)]
+    n_cells = len(_COUNTS) * len(features)
+    counts = np.bincount(first_cell[uses >> 32] + (uses & 0xFFFFFFFF), minlength=n_cells)
+    contexts = gram_hashes(np.pad(rows[0], CONTEXT_WORDS).view(np.uint64), 2 * CONTEXT_WORDS + 1)
+    bits, bit = np.zeros(n_cells, np.int64), 1 << (contexts >> 58).view(np.int64)
+    np.bitwise_or.at(bits, first_cell[owners] + which, np.tile(bit, len(rows)))
+    return {
+        "feature": features,
+        **dict(zip(_COUNTS, np.split(counts, len(_COUNTS)))),
+        **{f"{name}_bits": part for name, part in zip(_COUNTS, np.split(bits, len(_COUNTS)))},
+    }
 
 
 def _lexicon(counts: DataFrame) -> Lexicon:
@@ -199,10 +223,24 @@ def _lexicon(counts: DataFrame) -> Lexicon:
     return Lexicon(best["feature"].to_numpy(), best["log_odds"].to_numpy(), others)
 
 
+def _word_scores(lexicon: Lexicon, words: Words) -> np.ndarray:
+    """The mean log-odds of each word's known features. A text's repeats of a word count less."""
+    rows = _features(words)
+    entries = pd.Index(lexicon.features).get_indexer(rows.ravel()).reshape(rows.shape)
+    known = np.flatnonzero(entries.max(0) >= 0)
+    entries = entries[:, known]
+    log_odds = np.where(entries >= 0, lexicon.log_odds[entries], 0).sum(0) / (entries >= 0).sum(0)
+    uses = pd.DataFrame({"text": words.owners()[known], "word": rows[0, known]})
+    n_before = uses.groupby(["text", "word"], sort=False).cumcount().to_numpy()
+    lessened = np.maximum(log_odds - REPEAT_PENALTY * np.log1p(n_before), lexicon.others)
+    scores = np.full(rows.shape[1], lexicon.others)
+    scores[known] = np.minimum(log_odds, lessened)
+    return scores
+
+
 def _segments(lexicon: Lexicon, words: Words) -> tuple[np.ndarray, ...]:
     """Text, first word, last word and score of the segments that are not negligible."""
-    entries = pd.Index(lexicon.features).get_indexer(_features(words).ravel())
-    scores = np.append(lexicon.log_odds, lexicon.others)[entries].reshape(2, -1).mean(0)
+    scores = _word_scores(lexicon, words)
     gains = np.concatenate([[0.0], np.cumsum(np.maximum(scores, 0))])[words.bounds]
     found = []
     for text in np.flatnonzero(np.diff(gains) >= MIN_SEGMENT_SCORE / 2).tolist():
