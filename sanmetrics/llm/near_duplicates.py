@@ -1,6 +1,6 @@
 """Classes of near-duplicate documents, by banded BagMinHash signatures.
 
-1. Equal texts are merged, so a group of copies costs one signature.
+1. Equal texts are merged, so a group of copies enters the buckets once.
 2. Documents that agree on a band share a bucket. Buckets are cut into tiles of bounded size. In
    a tile, pairs whose signatures agree well enough have their multiset overlap computed exactly.
    A tile returns only links that join two classes, never all its pairs.
@@ -66,13 +66,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     copies = originals(docs)
-    texts = without_keys(docs, copies.where("key != original"))
-    texts = texts.select("key", F.make_valid_utf8("text").alias("text"))
-    signed = checkpoint(map_batches(texts, partial(_sign, similarity), "key long, bands array<long>"))
+    texts = docs.select("key", F.make_valid_utf8("text").alias("text"))
+    # Signing the copies too costs less than a shuffle of all texts to leave them out.
+    signed = map_batches(texts, partial(_sign, similarity), "key long, bands array<long>")
+    signed = checkpoint(signed.join(copies.where("key = original"), "key", "left_semi"))
     members = _bucket_members(signed)
-    involved = broadcast_if_small(checkpoint(members.select("key").distinct()))
-    texts = checkpoint(texts.join(involved, "key", "left_semi"))
-    signed = signed.join(involved, "key", "left_semi")
+    texts = checkpoint(texts.join(members.select("key").distinct(), "key", "left_semi"))
 
     def roots(tiles: DataFrame) -> DataFrame:
         return connected_roots(_links(tiles.join(signed, "key"), texts, similarity), [])
@@ -220,6 +219,7 @@ def _verify(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
         if len(others):
             shared = bags.overlaps(row, others)
             union = totals[row] + totals[others] - shared
-            joined = after[np.append(others[shared / union >= similarity.threshold - _ROUNDING], row)]
+            linked = others[shared / union >= similarity.threshold - _ROUNDING]
+            joined = after[np.append(linked, row)]
             after[np.isin(after, joined)] = joined.min()
     return {"node": before[before != after], "root": after[before != after]}
