@@ -1,4 +1,10 @@
-"""Cluster ports by the shape of their day, with k-means."""
+"""Cluster ports by the shape of their day, with k-means.
+
+Several attempts run side by side, so that one pass over the profiles serves them all. Only
+centres and sums ever leave the executors.
+"""
+
+import json
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -8,11 +14,11 @@ from sanmetrics.model import PORT
 from sanmetrics.session import checkpoint
 
 HOURS = range(24)
-# Starting centres are tried out on this many profiles. The clustering itself uses all of them.
-SEED_PROFILES = 2_048
-SEED_ATTEMPTS = 20
-MAX_ITERATIONS = 100
-SETTLED = 1e-9
+ATTEMPTS = 6
+# Profiles that are closer than this differ only by rounding.
+SAME_SHAPE = 1e-9
+
+Centres = list[list[float]]
 
 
 def daily_profiles(history: DataFrame) -> DataFrame:
@@ -26,87 +32,77 @@ def daily_profiles(history: DataFrame) -> DataFrame:
     return complete.select(*PORT, "level", profile.alias("profile"))
 
 
-def cluster_profiles(
-    profiles: DataFrame, k: int = 4, seed_profiles: int = SEED_PROFILES
-) -> DataFrame:
-    """Add ``cluster``, from 0, and the ``distance`` to that cluster's mean profile.
+def cluster_profiles(profiles: DataFrame, k: int = 4, attempts: int = ATTEMPTS) -> DataFrame:
+    """Add ``cluster``, from 0 by busiest hour, and the ``distance`` to its mean profile.
 
-    The start depends on the ports' names and not on partitioning, so that reruns agree.
+    Every profile can become a seed, and each attempt runs until no port changes its cluster. The
+    draws depend on the ports' names and not on partitioning, so that reruns agree.
     """
     profiles = checkpoint(profiles)
-    sample = profiles.orderBy(F.xxhash64(*PORT), *PORT).select("profile").take(seed_profiles)
-    if not sample:
+    if profiles.isEmpty():
         return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    means = _seed_centres(np.array([row.profile for row in sample]), k)
-    for _ in range(MAX_ITERATIONS):
-        centres = means
-        assigned = _assign(profiles, centres)
-        found = mean_profiles(assigned).orderBy("cluster").collect()
-        means = np.array([row.mean_profile for row in found])
-        if len(means) < k:
-            means = _with_outlier(means, assigned)
-        if means.shape == centres.shape and np.abs(means - centres).max() < SETTLED:
-            break
-    own_mean = F.coalesce(
-        *(F.when(F.col("cluster") == row.cluster, F.lit(row.mean_profile)) for row in found)
-    )
-    return assigned.withColumn("distance", _distance(own_mean))
+    running: dict[int, Centres] = {attempt: [] for attempt in range(attempts)}
+    seen, settled = set(), []
+    while running:
+        assigned = _assign(profiles, _seeded(profiles, running, k))
+        sums = assigned.groupBy("attempt", "cluster").agg(
+            _mean_profile(),
+            F.sum(F.col("distance") ** 2).alias("squares"),
+            F.bit_xor(F.xxhash64(*PORT)).alias("members"),
+        )
+        clusters = sorted(sums.collect())
+        for attempt in list(running):
+            own = [row for row in clusters if row.attempt == attempt]
+            running[attempt] = [row.mean_profile for row in own]
+            assignment = attempt, frozenset(row.members for row in own)
+            if assignment in seen:
+                squares = float(np.float32(sum(row.squares for row in own)))
+                settled.append((squares, attempt, running.pop(attempt)))
+            seen.add(assignment)
+    best = sorted(min(settled)[2], key=lambda centre: np.round(centre, 9).argmax())
+    return _assign(profiles, {0: best}).drop("attempt")
 
 
 def mean_profiles(clustered: DataFrame) -> DataFrame:
     """``n_ports`` and ``mean_profile`` of each cluster."""
-    mean = F.array(*(F.avg(F.get("profile", hour)) for hour in HOURS))
-    size = F.count("*").alias("n_ports")
-    return clustered.groupBy("cluster").agg(size, mean.alias("mean_profile"))
-
-
-def _distance(centre: Column) -> Column:
-    squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return clustered.groupBy("cluster").agg(F.count("*").alias("n_ports"), _mean_profile())
 
 
-def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    options = (
-        F.struct(_distance(F.lit(centre)).alias("distance"), F.lit(number).alias("cluster"))
-        for number, centre in enumerate(centres)
-    )
-    nearest = profiles.withColumn("nearest", F.array_min(F.array(*options)))
-    return nearest.select(*profiles.columns, "nearest.cluster", "nearest.distance")
+def _mean_profile() -> Column:
+    return F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in HOURS)}) AS mean_profile")
 
 
-def _with_outlier(means: np.ndarray, assigned: DataFrame) -> np.ndarray:
-    """Start an unused cluster at the profile that is farthest from its centre."""
-    farthest = assigned.orderBy(F.desc("distance"), *PORT).first()
-    return np.vstack([means, farthest.profile]) if farthest.distance > SETTLED else means
+def _assign(profiles: DataFrame, attempts: dict[int, Centres]) -> DataFrame:
+    """Each profile once per ``attempt``, with the nearest ``cluster`` and the ``distance``."""
 
+    def option(centre: Column, number: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
+        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+        return F.struct(distance.alias("distance"), number.alias("cluster"))
 
-def _seed_centres(sample: np.ndarray, k: int) -> np.ndarray:
-    """The best of several k-means++ runs on the sample, ordered by their busiest hour."""
-    random = np.random.default_rng(0)
-    attempts = [_refine(sample, _spread_out(sample, k, random)) for _ in range(SEED_ATTEMPTS)]
-    best = min(attempts, key=lambda centres: _squares(sample, centres).min(axis=1).sum().round(9))
-    return best[np.argsort(best.round(9).argmax(axis=1), kind="stable")]
+    listed = json.dumps([{"attempt": key, "centres": value} for key, value in attempts.items()])
+    schema = "array<struct<attempt: int, centres: array<array<double>>>>"
+    tried = profiles.select("*", F.inline(F.from_json(F.lit(listed), schema)))
+    nearest = tried.withColumn("nearest", F.array_min(F.transform("centres", option)))
+    return nearest.select(*profiles.columns, "attempt", "nearest.cluster", "nearest.distance")
 
 
-def _spread_out(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    centres = sample[[random.integers(len(sample))]]
-    while len(centres) < k:
-        squares = _squares(sample, centres).min(axis=1)
-        if squares.max() <= SETTLED**2:
-            break
-        centres = np.vstack([centres, random.choice(sample, p=squares / squares.sum())])
-    return centres
+def _seeded(profiles: DataFrame, attempts: dict[int, Centres], k: int) -> dict[int, Centres]:
+    """Add centres until each attempt has ``k``, or one for every shape.
 
-
-def _refine(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_ITERATIONS):
-        nearest = _squares(sample, centres).argmin(axis=1)
-        means = np.array([sample[nearest == number].mean(axis=0) for number in np.unique(nearest)])
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return centres
-
-
-def _squares(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    Attempt 0 takes the farthest profile, so no rare shape is overlooked. The others draw one in
+    proportion to its squared distance, as k-means++ does.
+    """
+    attempts = dict(attempts)
+    short = [attempt for attempt, centres in attempts.items() if len(centres) < k]
+    while short:
+        n_centres = F.lit(sum(len(attempts[attempt]) for attempt in short))
+        uniform = (F.pmod(F.xxhash64(*PORT, "attempt", n_centres), F.lit(2**50)) + 0.5) / 2**50
+        luck = F.when(F.col("attempt") == 0, 1.0).otherwise(-F.log(uniform))
+        wait = luck / F.coalesce(F.col("distance") ** 2, F.lit(1.0))
+        assigned = _assign(profiles, {attempt: attempts[attempt] for attempt in short})
+        apart = assigned.where(F.col("distance").isNull() | (F.col("distance") > SAME_SHAPE))
+        drawn = apart.groupBy("attempt").agg(F.min_by("profile", F.struct(wait, *PORT))).collect()
+        attempts |= {attempt: [*attempts[attempt], profile] for attempt, profile in drawn}
+        short = [attempt for attempt, _ in drawn if len(attempts[attempt]) < k]
+    return attempts

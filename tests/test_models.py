@@ -115,16 +115,18 @@ def test_workload_clusters(spark, datasets):
     assert {row[:3]: row.cluster for row in rerun} == {row[:3]: row.cluster for row in rows}
 
 
-def test_shapes_that_the_seeds_miss_still_get_a_cluster(spark, warehouse):
-    peaks = {f"common {number}": 3 for number in range(20)} | {"a": 9, "b": 15, "c": 21}
+def test_rare_shapes_among_thousands_get_their_own_clusters(spark, warehouse):
+    peaks = {f"common {number}": 3 for number in range(3000)} | {"a": 9, "b": 15, "c": 21}
     rows = [
         ("array", "1", "Port_IOPS", name, at(f"{hour:02}:00"), size * (1.0 + 9 * (hour == peak)))
         for size, (name, peak) in enumerate(peaks.items(), 1)
         for hour in range(24)
     ]
     hours = frame(spark, rows, f"{SERIES_SCHEMA}, bucket_start timestamp, value double")
-    clustered = clusters.cluster_profiles(clusters.daily_profiles(hours), seed_profiles=2)
-    assert sorted(rows_of(clustered, "cluster").values()) == [1, 1, 1, 20]
+    profiles = clusters.daily_profiles(hours)
+    first, second = (clusters.cluster_profiles(profiles.repartition(n)) for n in (1, 7))
+    assert rows_of(first, "cluster") == {(0,): 3000, (1,): 1, (2,): 1, (3,): 1}
+    assert rows_of(first, "component", "cluster") == rows_of(second, "component", "cluster")
 
     models.learn_workloads(warehouse, hours, date(2024, 1, 2))
     stored = warehouse.workload_profiles.read().orderBy("cluster").collect()
