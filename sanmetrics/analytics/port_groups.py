@@ -1,23 +1,30 @@
 """Group the ports of a device whose load moves together.
 
 Each two ports are correlated over the buckets that both have, so no fingerprint of a single
-port can rule out a partner. A device's ports are cut into blocks of bounded size instead. One
-task compares two blocks by matrix products and returns only a spanning forest, so pairs never
-become rows. Connected components then join the forests.
+port can rule out a partner. A device's ports are cut into blocks of bounded size instead, and
+time into slices. One task takes two blocks slice by slice, adds up their moments by matrix
+products, and returns only a spanning forest, so pairs never become rows. Connected components
+then join the forests. The number of blocks depends on the ports alone, not on their history.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from fractions import Fraction
+from functools import partial
+from itertools import chain, groupby, product
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanmetrics.analytics.graph import connected_roots
 from sanmetrics.functions.numbers import rounded_mean
 from sanmetrics.functions.times import micros
 from sanmetrics.model import DEVICE, PORT
+from sanmetrics.operators.skew import salted_join
 from sanmetrics.session import checkpoint, shuffle_partitions
 from sanmetrics.tasks import ship_with_tasks
 
@@ -26,9 +33,9 @@ ship_with_tasks(__name__)
 TILE = (*DEVICE, "first_block", "second_block")
 BUCKET = timedelta(minutes=10)
 PORTS_PER_BLOCK = 512
-CELLS_PER_BLOCK = 2_000_000
-# Pairs that floating point leaves closer to a decision than this are redone in integers.
-DOUBT = 1e-6
+BUCKETS_PER_SLICE = 1024
+# Numbers are cut into digits this wide, so that a slice's sums of products are exact in doubles.
+DIGIT_BITS = 21
 
 
 def correlated_groups(
@@ -44,108 +51,137 @@ def correlated_groups(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-
-    def link(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        *device, first_block, second_block = key
-        forest = _spanning_forest(tile, first_block, second_block, threshold, min_shared)
-        return forest.assign(**dict(zip(DEVICE, device)))
-
-    curves = checkpoint(_curves(samples))
+    curves = checkpoint(sliced_curves(samples))
+    ports = checkpoint(blocked_ports(curves, ports_per_block))
     # Tiles are few bytes but much work, so their tasks must not be coalesced by size.
-    n_tasks = shuffle_partitions(samples.sparkSession)
-    tiles = _tiles(curves, ports_per_block).repartition(n_tasks, *TILE).groupBy(*TILE)
-    edges = tiles.applyInPandas(link, "device_type string, serial string, node string, root string")
-    roots = connected_roots(edges, DEVICE).withColumnRenamed("node", "component")
-    ports = curves.join(roots, list(PORT), "left").select(
+    tiles = _tiles(curves, ports).repartition(shuffle_partitions(samples.sparkSession), *TILE)
+    edges = tiles.sortWithinPartitions(*TILE, "slice").mapInPandas(
+        partial(_forests, Fraction(str(threshold)), min_shared),
+        "device_type string, serial string, node string, root string",
+    )
+    roots = connected_roots(edges.distinct(), DEVICE).withColumnRenamed("node", "component")
+    named = ports.join(roots, list(PORT), "left").select(
         *PORT, F.coalesce("root", "component").alias("group_name")
     )
-    sizes = ports.groupBy(*DEVICE, "group_name").agg(F.count("*").alias("group_size"))
-    return ports.join(sizes, [*DEVICE, "group_name"]).select(*PORT, "group_name", "group_size")
+    sizes = named.groupBy(*DEVICE, "group_name").agg(F.count("*").alias("n_rows"))
+    sizes = sizes.withColumn("group_size", F.col("n_rows"))
+    return salted_join(named, sizes, [*DEVICE, "group_name"]).select(*named.columns, "group_size")
 
 
-def _curves(samples: DataFrame) -> DataFrame:
-    """Per port, its ``buckets`` in order and their means in whole ``hundredths``."""
-    bucket = F.floor(F.unix_micros("ts") / micros(BUCKET)).alias("buckets")
+def sliced_curves(samples: DataFrame) -> DataFrame:
+    """Per port and ``slice`` of time: its ``buckets`` there, and their means in ``hundredths``."""
+    bucket = F.floor(F.unix_micros("ts") / micros(BUCKET)).alias("bucket")
     mean = (rounded_mean("value") * 100).cast("bigint").alias("hundredths")
     means = samples.groupBy(*PORT, bucket).agg(mean)
-    curve = F.sort_array(F.collect_list(F.struct("buckets", "hundredths"))).alias("curve")
-    return means.groupBy(*PORT).agg(curve).select(*PORT, "curve.buckets", "curve.hundredths")
-
-
-def _tiles(curves: DataFrame, ports_per_block: int) -> DataFrame:
-    """Each curve that is not constant, once for every block that its own block must meet."""
-    moving = curves.where(F.array_min("hundredths") < F.array_max("hundredths"))
-    span = F.max(F.array_max("buckets")) - F.min(F.array_min("buckets")) + 1
-    n_ports, n_buckets = F.count("*"), F.least(span, F.sum(F.size("buckets")))
-    needed = F.greatest(n_ports / ports_per_block, n_ports * n_buckets / CELLS_PER_BLOCK)
-    devices = moving.groupBy(*DEVICE).agg(F.ceil(needed).alias("n_blocks"))
-    blocked = moving.join(devices, list(DEVICE)).select(
-        *moving.columns,
-        F.pmod(F.xxhash64("component"), "n_blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"),
+    point = F.struct(F.pmod("bucket", F.lit(BUCKETS_PER_SLICE)).alias("buckets"), "hundredths")
+    slices = means.groupBy(*PORT, F.floor(F.col("bucket") / BUCKETS_PER_SLICE).alias("slice"))
+    curves = slices.agg(F.collect_list(point).alias("curve"))
+    return curves.select(*PORT, "slice", "curve.buckets", "curve.hundredths")
+
+
+def blocked_ports(curves: DataFrame, ports_per_block: int) -> DataFrame:
+    """Each port's ``least`` mean, whether it ``moves``, its ``block`` and its ``place`` there."""
+    least, greatest = F.min(F.array_min("hundredths")), F.max(F.array_max("hundredths"))
+    ports = curves.groupBy(*PORT).agg(least.alias("least"), (least < greatest).alias("moves"))
+    n_blocks = F.greatest(F.ceil(F.count_if("moves") / ports_per_block), F.lit(1))
+    devices = ports.groupBy(*DEVICE).agg(F.count("*").alias("n_rows"), n_blocks.alias("n_blocks"))
+    block = F.pmod(F.xxhash64("component"), "n_blocks")
+    blocked = salted_join(ports, devices, DEVICE).withColumn("block", block)
+    in_block = Window.partitionBy(*DEVICE, "block", "moves").orderBy("component")
+    return blocked.withColumn("place", F.row_number().over(in_block) - 1).withColumn(
+        "n_places", F.count("*").over(Window.partitionBy(*DEVICE, "block", "moves"))
     )
-    return blocked.withColumns(
+
+
+def _tiles(curves: DataFrame, ports: DataFrame) -> DataFrame:
+    """Each slice of a curve that moves, once for every block that its own block must meet."""
+    placed = curves.join(ports.where("moves"), list(PORT))
+    copies = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return copies.withColumns(
         {"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")}
     )
 
 
-def _spanning_forest(
-    tile: pd.DataFrame, first_block: int, second_block: int, threshold: float, min_shared: int
-) -> pd.DataFrame:
-    """Each linked port of a tile with the first port that it reaches within the tile."""
-    tile = tile.sort_values("component", ignore_index=True)
-    left, right = tile[tile.block == first_block], tile[tile.block == second_block]
-    linked = np.zeros((len(tile), len(tile)), dtype=bool)
-    if len(left) and len(right):
-        linked[np.ix_(left.index, right.index)] = _links(left, right, threshold, min_shared)
-    linked |= linked.T
-    roots = np.full(len(tile), -1)
-    for start in range(len(tile)):
-        reached = np.array([start] if roots[start] < 0 else [], dtype=int)
-        while len(reached):
-            roots[reached] = start
-            reached = np.flatnonzero(linked[reached].any(axis=0) & (roots < 0))
-    names = tile.component.to_numpy()
-    return pd.DataFrame({"node": names, "root": names[roots]})[roots != tile.index]
-
-
-def _links(
-    left: pd.DataFrame, right: pd.DataFrame, threshold: float, min_shared: int
-) -> np.ndarray:
-    """For each port on the left and each on the right, whether they are linked."""
-    buckets = np.unique(np.concatenate([*left.buckets, *right.buckets]))
-    (x, has_x), (y, has_y) = _dense(left, buckets), _dense(right, buckets)
-    n = has_x @ has_y.T
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = n * (x * x @ has_y.T), n * (has_x @ (y * y).T)
-    variance_x, variance_y = squares_x - sum_x**2, squares_y - sum_y**2
-    with np.errstate(divide="ignore", invalid="ignore"):
-        correlation = (n * (x @ y.T) - sum_x * sum_y) / np.sqrt(variance_x * variance_y)
-    possible = (n >= min_shared) & (squares_x > 0) & (squares_y > 0)
-    nearly_constant = (variance_x < DOUBT * squares_x) | (variance_y < DOUBT * squares_y)
-    doubtful = possible & (nearly_constant | (np.abs(correlation - threshold) < DOUBT))
-    links = possible & (correlation >= threshold)
-    for row, column in np.argwhere(doubtful):
-        links[row, column] = _linked_exactly(left.iloc[row], right.iloc[column], threshold)
-    return links
-
-
-def _dense(curves: pd.DataFrame, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The curves less their medians, with 0 in the gaps, and a matrix of 1 where there is none."""
-    values, present = np.zeros((2, len(curves), len(buckets)))
-    for row, (own, hundredths) in enumerate(zip(curves.buckets, curves.hundredths)):
-        columns = np.searchsorted(buckets, own)
-        values[row, columns] = hundredths - np.sort(hundredths)[len(hundredths) // 2]
-        present[row, columns] = 1
-    return values, present
-
-
-def _linked_exactly(first: pd.Series, second: pd.Series, threshold: float) -> bool:
-    _, in_first, in_second = np.intersect1d(first.buckets, second.buckets, return_indices=True)
-    x, y = first.hundredths[in_first].astype(object), second.hundredths[in_second].astype(object)
-
-    def comoment(a: np.ndarray, b: np.ndarray) -> int:
-        return len(a) * (a * b).sum() - a.sum() * b.sum()
-
-    needed = Fraction(str(threshold)) ** 2 * comoment(x, x) * comoment(y, y)
-    return comoment(x, y) > 0 and comoment(x, y) ** 2 >= needed
+class _Moments:
+    """For each port on the left and each on the right, exact sums over their shared buckets."""
+
+    def __init__(self):
+        self._sums = defaultdict(int)
+
+    def add(self, left: list[dict], right: list[dict]) -> None:
+        """Take in one slice of the curves."""
+        (xs, has_x), (ys, has_y) = _digits(left), _digits(right)
+        self._add("n", [(0, has_x)], [(0, has_y)])
+        self._add("x", xs, [(0, has_y)])
+        self._add("y", [(0, has_x)], ys)
+        self._add("xy", xs, ys)
+        self._add("xx", _squared(xs), [(0, has_y)])
+        self._add("yy", [(0, has_x)], _squared(ys))
+
+    def links(self, threshold: Fraction, min_shared: int) -> Iterable[tuple[int, int]]:
+        """The places of the pairs that are linked, decided in whole numbers."""
+        if not self._sums:
+            return []
+        pairs = np.nonzero(self._sums["n", 0] >= min_shared)
+        totals = defaultdict(int)
+        for (name, shift), part in self._sums.items():
+            totals[name] += part[pairs].astype(object) << shift
+        covariance, variance_x, variance_y = (
+            totals["n"] * totals[a + b] - totals[a] * totals[b] for a, b in ("xy", "xx", "yy")
+        )
+        needed = threshold.numerator**2 * variance_x * variance_y
+        linked = (covariance > 0) & ((covariance * threshold.denominator) ** 2 >= needed)
+        return zip(pairs[0][linked].tolist(), pairs[1][linked].tolist())
+
+    def _add(self, name: str, lefts: Iterable[tuple], rights: Iterable[tuple]) -> None:
+        for (left_shift, left), (right_shift, right) in product(lefts, rights):
+            self._sums[name, left_shift + right_shift] += (left @ right.T).astype(np.int64)
+
+
+def _digits(curves: list[dict]) -> tuple[list[tuple[int, np.ndarray]], np.ndarray]:
+    """A block's slice as digits with their shifts, 0 in the gaps, and 1 where there is no gap."""
+    values, present = np.zeros((2, curves[0]["n_places"], BUCKETS_PER_SLICE), np.int64)
+    for curve in curves:
+        values[curve["place"], curve["buckets"]] = curve["hundredths"] - curve["least"]
+        present[curve["place"], curve["buckets"]] = 1
+    shifts = range(0, max(int(values.max()).bit_length(), 1), DIGIT_BITS)
+    digits = [(it, (values >> it & (1 << DIGIT_BITS) - 1).astype(float)) for it in shifts]
+    return digits, present.astype(float)
+
+
+def _squared(digits: list[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
+    return ((first + second, a * b) for (first, a), (second, b) in product(digits, digits))
+
+
+def _forests(
+    threshold: Fraction, min_shared: int, batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
+    """Per tile, each linked port with the first port that it reaches there."""
+    curves = chain.from_iterable(batch.to_dict("records") for batch in batches)
+    for (*device, first_block, second_block), tile in groupby(curves, itemgetter(*TILE)):
+        moments, names = _Moments(), {}
+        for _, in_slice in groupby(tile, itemgetter("slice")):
+            blocks = defaultdict(list)
+            for curve in in_slice:
+                blocks[curve["block"]].append(curve)
+                names[curve["block"], curve["place"]] = curve["component"]
+            if blocks[first_block] and blocks[second_block]:
+                moments.add(blocks[first_block], blocks[second_block])
+        links = moments.links(threshold, min_shared)
+        roots = _roots((names[first_block, a], names[second_block, b]) for a, b in links)
+        edges = [(*device, node, root) for node, root in roots.items() if node != root]
+        yield pd.DataFrame(edges, columns=[*DEVICE, "node", "root"])
+
+
+def _roots(links: Iterable[tuple[str, str]]) -> dict[str, str]:
+    parents: dict[str, str] = {}
+
+    def root_of(name: str) -> str:
+        while (parent := parents.setdefault(name, name)) != name:
+            parents[name] = name = parents[parent]
+        return name
+
+    for link in links:
+        first, second = sorted(map(root_of, link))
+        parents[second] = first
+    return {name: root_of(name) for name in parents}

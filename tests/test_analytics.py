@@ -177,8 +177,10 @@ def test_a_long_chain_is_one_component(spark):
     assert_rows(roots, "graph node root", [*expected, ("other", "07", "05")])
 
 
-@pytest.mark.parametrize("ports_per_block", [2, 512])
-def test_ports_are_linked_over_the_buckets_they_share(spark, ports_per_block):
+@pytest.mark.parametrize(
+    ("ports_per_block", "pace"), [(2, 10 * MINUTE), (512, 10 * MINUTE), (3, 3 * DAY)]
+)
+def test_ports_are_linked_over_the_buckets_they_share(spark, ports_per_block, pace):
     wave, other_wave, absent = [1, 5, 2, 8, 3, 9], [7, 1, 1, 2, 9, 4], [None] * 6
     curves = {
         "a": wave + absent,
@@ -191,7 +193,7 @@ def test_ports_are_linked_over_the_buckets_they_share(spark, ports_per_block):
         "with it": absent * 5 + [19, -19, 5, -5, 3, -3, 2, -2, 1, -1],
     }
     rows = [
-        write(at("00:00") + 10 * step * MINUTE, value, component=name)
+        write(at("00:00") + step * pace, value, component=name)
         for name, curve in curves.items()
         for step, value in enumerate(curve)
     ]
