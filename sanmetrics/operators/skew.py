@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sanmetrics.session import broadcast_if_small, checkpoint, shuffle_partitions
+from sanmetrics.session import BROADCAST_ROWS, broadcast_if_small, checkpoint, shuffle_partitions
 
 ROWS_PER_KEY = 100_000
 
@@ -44,3 +44,23 @@ def salted_join(
         per_key = per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
         keys = [*keys, "salt"]
     return rows.join(broadcast_if_small(per_key), list(keys)).drop("n_rows", "n_salts", "salt")
+
+
+def spread_join(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    by: str,
+    max_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Left join to one row ``per_key``, without counting ``rows``.
+
+    Few keys are broadcast. Otherwise each key's rows are dealt over tasks by the column ``by``.
+    """
+    small = broadcast_if_small(per_key, max_rows)
+    if small is not per_key:
+        return rows.join(small, list(keys), "left")
+    n_salts = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("salt", F.pmod(F.hash(by), F.lit(n_salts)))
+    copies = per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    return salted.join(copies, [*keys, "salt"], "left").drop("salt")
