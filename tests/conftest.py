@@ -20,6 +20,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -28,9 +30,23 @@ def spark():
     session.stop()
 
 
+def given_root():
+    """The folder of the given datasets. Tests that need them are skipped if it is not named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+class Datasets(dict):
+    """Folders by name. Those that the tests do not build are the given ones."""
+
+    def __missing__(self, name):
+        return str(given_root() / name)
+
+
 @pytest.fixture(scope="session")
 def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+    return given_root()
 
 
 @pytest.fixture
@@ -39,10 +55,9 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def datasets(spark, data_root, tmp_path_factory):
+def datasets(spark, tmp_path_factory):
     """The folders of the datasets by name: the given ones, one of odd rows and one of none."""
-    given = {name: str(data_root / name) for name in ("sf0.001", "sf0.01", "sf0.1")}
-    return given | {
-        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables()),
-        "empty": write_dataset(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return Datasets(
+        awkward=write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        empty=write_dataset(tmp_path_factory.mktemp("empty"), {}),
+    )
