@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -10,9 +11,9 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from sanmetrics import commands
-from sanmetrics.model import POLL_INTERVAL
 from sanmetrics.queries.catalog import named_queries, public_functions
 from sanmetrics.session import build_session
+from sanmetrics.sources.database import ReportingTable
 from sanmetrics.sources.dataset import SCHEMAS, Dataset
 from sanmetrics.sources.landing import Landing
 from sanmetrics.sources.warehouse import Warehouse
@@ -35,19 +36,9 @@ OPTIONS = {
     "data": {"help": "folder with the input tables, as <name>.parquet"},
     "landing": {"help": "folder tree in which the exports land"},
     "files_per_batch": {"type": int, "help": "most input files in one batch of a stream"},
-    "clean_source": {
-        "choices": ("off", "archive", "delete"),
-        "default": "off",
-        "help": "what Spark's file stream does with consumed files",
-    },
-    "archive_folder": {"help": "where --clean-source archive moves them"},
+    "archive_folder": {"help": "move consumed files here; without it, they stay"},
     "every": {"type": minutes, "help": "keep running, with a batch every so many minutes"},
-    "max_delay": {
-        "type": minutes,
-        "default": POLL_INTERVAL,
-        "help": "minutes that a written row may take to reach the feed",
-    },
-    "complete_until": {"type": moment, "help": "the feed holds all rows written up to this time"},
+    "complete_until": {"type": moment, "help": "close what is due by this time, in UTC"},
     "settings": {"help": "metric settings in Parquet; without them the allow-list is off"},
     "as_of": {"type": moment, "help": "the current time, in UTC"},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "the days to work on"},
@@ -56,6 +47,8 @@ OPTIONS = {
     "load": {"help": "name of this load; repeating it adds nothing"},
     "require_single_day": {"action": "store_true", "help": "refuse a buffer of several dates"},
     "delete": {"action": "store_true", "help": "really drop the rows"},
+    "no_pack": {"action": "store_true", "help": "only append; pack-buffer writes the maps"},
+    "replace_days": {"action": "store_true", "help": "delete day records that these supersede"},
     "url": {"help": "JDBC URL"},
     "target": {"help": "name of the database table"},
     "properties": {"type": Path, "help": "JSON file with the connection's properties"},
@@ -66,8 +59,9 @@ OPTIONS = {
 # Options that come with a parameter. ``schedule`` consists of nothing else.
 COMPANIONS = {
     "data": ("files_per_batch",),
-    "landing": ("files_per_batch", "clean_source", "archive_folder"),
-    "schedule": ("every", "max_delay", "complete_until"),
+    "landing": ("files_per_batch", "archive_folder"),
+    "target": ("url", "properties"),
+    "schedule": ("every", "complete_until"),
 }
 
 
@@ -93,12 +87,13 @@ def _parser() -> argparse.ArgumentParser:
     for name, function in public_functions(commands).items():
         summary = _summary(function)
         job = subcommands.add_parser(name.replace("_", "-"), help=summary, description=summary)
-        for parameter in inspect.signature(function).parameters.values():
+        parameters = inspect.signature(function).parameters
+        for parameter in parameters.values():
             if parameter.name in OPTIONS:
                 needed = parameter.default is parameter.empty and parameter.name != "as_of"
                 _add_option(job, parameter.name, required=needed)
-            for companion in COMPANIONS.get(parameter.name, ()):
-                _add_option(job, companion, required=False)
+        for companion in dict.fromkeys(it for own in parameters for it in COMPANIONS.get(own, ())):
+            _add_option(job, companion, required=False)
         job.set_defaults(run=_run_job, function=function)
     return parser
 
@@ -129,16 +124,22 @@ def _run_query(args: argparse.Namespace) -> None:
 def _run_job(args: argparse.Namespace) -> None:
     spark = build_session()
     names = inspect.signature(args.function).parameters
-    started = args.function(**{name: _argument(name, args, spark) for name in names})
-    if started:
-        await_all(started if isinstance(started, list) else [started])
+    running = args.function(**{name: _argument(name, args, spark) for name in names})
+    await_all(running or [])
 
 
 def _argument(name: str, args: argparse.Namespace, spark: SparkSession) -> object:
     companions = {option: getattr(args, option) for option in COMPANIONS.get(name, ())}
     match name, getattr(args, name, None):
+        case "spark", _:
+            return spark
         case "schedule", _:
-            return Schedule(**companions, rate_limited=args.files_per_batch is not None)
+            return Schedule(**companions)
+        case "target", str(table):
+            if not args.url:
+                raise SystemExit("--target needs --url")
+            properties = json.loads(args.properties.read_text()) if args.properties else {}
+            return ReportingTable(args.url, table, properties)
         case "as_of", None:
             return datetime.now(UTC).replace(tzinfo=None)
         case "warehouse", root:

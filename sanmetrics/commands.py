@@ -1,14 +1,12 @@
-"""The jobs as commands. Each parameter after the warehouse is the option of the same name."""
+"""The jobs as commands. Each parameter but the session is the option of the same name."""
 
-import json
-from datetime import date, datetime
-from pathlib import Path
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sanmetrics.analytics.load import port_points
-from sanmetrics.model import IOPS, PORT_METRICS
+from sanmetrics.model import IOPS, PORT_METRICS, SWITCH
 from sanmetrics.operators import series_buffer, snapshots
 from sanmetrics.operators.ranges import TimeRange
 from sanmetrics.operators.records import hourly_history, publishable_records
@@ -16,13 +14,14 @@ from sanmetrics.operators.rejects import reject_counts
 from sanmetrics.operators.rollups import HOUR_GRAIN
 from sanmetrics.operators.samples import clean_samples
 from sanmetrics.operators.settings import monitored_metrics
-from sanmetrics.plans import buffers, maintenance, models, rollups, summaries
+from sanmetrics.plans import buffers, maintenance, models, publishing, rollups, summaries
+from sanmetrics.plans.collect import pack_series_buffer
 from sanmetrics.sources.database import ReportingTable
 from sanmetrics.sources.dataset import Dataset
 from sanmetrics.sources.landing import Landing
 from sanmetrics.sources.warehouse import Warehouse
-from sanmetrics.streaming import closing, current, loaders
-from sanmetrics.streaming.runner import Schedule
+from sanmetrics.streaming import closing, current, loaders, service
+from sanmetrics.streaming.runner import Running, Schedule
 
 # The dataset tables that can be appended as they are, and the warehouse tables that take them.
 IMPORTABLE = {
@@ -34,40 +33,65 @@ IMPORTABLE = {
 }
 
 
+def serve(
+    warehouse: Warehouse,
+    landing: Landing,
+    schedule: Schedule,
+    data: Dataset | None = None,
+    settings: DataFrame | None = None,
+    target: ReportingTable | None = None,
+) -> Running:
+    """Collect archives and a dataset's switch snapshots, close each hour and keep a database."""
+    hashes = data.stream("snapshot_hashes").where(F.col("device_type") == SWITCH) if data else None
+    return service.serve(warehouse, landing.archives(), hashes, settings, target, schedule)
+
+
 def collect(
     warehouse: Warehouse, landing: Landing, schedule: Schedule, settings: DataFrame | None = None
-) -> StreamingQuery:
+) -> Running:
     """Merge landed archives into samples, snapshots, catalogs and the hour index."""
-    return loaders.collect_archives(warehouse, landing.archives(watch=True), settings, schedule)
+    return loaders.collect_archives(warehouse, landing.archives(), settings, schedule)
 
 
-def roll_up_files(warehouse: Warehouse, landing: Landing, schedule: Schedule) -> StreamingQuery:
+def roll_up_files(warehouse: Warehouse, landing: Landing, schedule: Schedule) -> Running:
     """Turn landed export files into samples and their 10-minute, hour and day rollups."""
-    return loaders.roll_up_files(warehouse, landing.files(watch=True), schedule)
+    return loaders.roll_up_files(warehouse, landing.files(), schedule)
 
 
-def load_raw(warehouse: Warehouse, landing: Landing, schedule: Schedule) -> StreamingQuery:
+def load_raw(warehouse: Warehouse, landing: Landing, schedule: Schedule) -> Running:
     """Append landed archives to the raw table, and back them up by day."""
-    return loaders.load_raw_table(warehouse, landing.archives(watch=True), schedule)
+    return loaders.load_raw_table(warehouse, landing.archives(), schedule)
+
 
+def load_buffer(
+    warehouse: Warehouse, landing: Landing, schedule: Schedule, no_pack: bool = False
+) -> Running:
+    """Add landed archives to the series buffer, and pack it once they are drained."""
+    running = loaders.load_series_buffer(warehouse, landing.archives(), schedule)
+    if not running and not no_pack:
+        pack_series_buffer(warehouse, schedule.complete_until or datetime.now(UTC))
+    return running
 
-def load_buffer(warehouse: Warehouse, landing: Landing, schedule: Schedule) -> StreamingQuery:
-    """Merge landed archives into the series buffer."""
-    return loaders.load_series_buffer(warehouse, landing.archives(watch=True), schedule)
+
+def pack_buffer(warehouse: Warehouse, as_of: datetime, delete: bool = False) -> None:
+    """Write the series buffer as one map per living key, and drop expired writes if asked to."""
+    pack_series_buffer(warehouse, as_of)
+    if delete:
+        maintenance.prune_series_buffer(warehouse, as_of)
 
 
 def ingest_files(
     warehouse: Warehouse, landing: Landing, schedule: Schedule, settings: DataFrame | None = None
-) -> StreamingQuery:
+) -> Running:
     """Append every cell of the landed export files."""
     metrics = None if settings is None else [it for (it,) in monitored_metrics(settings).collect()]
-    files = landing.files(watch=True, metrics=metrics)
+    files = landing.files(metrics)
     return loaders.ingest_files(warehouse, files, schedule=schedule)
 
 
-def ingest_archives(warehouse: Warehouse, landing: Landing, schedule: Schedule) -> StreamingQuery:
+def ingest_archives(warehouse: Warehouse, landing: Landing, schedule: Schedule) -> Running:
     """Append every cell of the landed archives, and keep a ledger of them."""
-    return loaders.consume_archives(warehouse, landing.archives(watch=True), schedule)
+    return loaders.consume_archives(warehouse, landing.archives(), schedule)
 
 
 def append(warehouse: Warehouse, data: Dataset, table: str, load: str) -> None:
@@ -80,17 +104,30 @@ def migrate(warehouse: Warehouse, data: Dataset) -> None:
     buffers.migrate(warehouse, *map(data.read, ("raw_rows", "series_hashes", "snapshot_hashes")))
 
 
+def migrate_summaries(warehouse: Warehouse, data: Dataset | None = None) -> None:
+    """Carry the warehouse's hour and day summaries, or a dataset's, into the rollup records."""
+    names = ("hour_summaries", "day_summaries")
+    tables = (data.read(name) if data else getattr(warehouse, name).read() for name in names)
+    rollups.migrate_summaries(warehouse, *tables, "migration")
+
+
 def import_records(warehouse: Warehouse, data: Dataset) -> None:
     """Store a dataset's rollup records as typed rollups."""
     rollups.import_records(warehouse, data.read("rollup_records"))
 
 
 def flush_buffer(
-    warehouse: Warehouse, data: Dataset | None = None, require_single_day: bool = False
+    warehouse: Warehouse,
+    as_of: datetime,
+    data: Dataset | None = None,
+    require_single_day: bool = False,
 ) -> None:
     """Flush the warehouse's series buffer, or a dataset's, into one raw table per day."""
-    own = series_buffer.as_dump(warehouse.series_buffer.read())
-    dump = data.read("series_hashes") if data else own
+    if data:
+        dump = data.read("series_hashes")
+    else:
+        pack_series_buffer(warehouse, as_of)
+        dump = series_buffer.as_dump(warehouse.series_buffer.read())
     buffers.flush_series_buffer(warehouse, dump, require_single_day)
 
 
@@ -105,7 +142,7 @@ def roll_up_hour(
         hashes, time_index = data.read("snapshot_hashes"), data.read("time_index")
     else:
         start = TimeRange.previous_hour(as_of).first
-        hashes = snapshots.as_writes(warehouse.snapshots.read([start.date()], hour=start.hour))
+        hashes = warehouse.snapshot_writes().read([start.date()])
         time_index = snapshots.as_time_index(warehouse.hour_index.read([start.date()]))
     rollups.roll_up_previous_hour(warehouse, hashes, time_index, as_of, device_type)
 
@@ -146,20 +183,30 @@ def purge_raw(warehouse: Warehouse, as_of: datetime, delete: bool = False) -> No
 
 
 def compact(warehouse: Warehouse, as_of: datetime) -> None:
-    """Drop the superseded writes from the closed days of the samples table."""
+    """Drop the superseded rows from the closed days of the samples and of the streams' tables."""
     maintenance.compact_samples(warehouse, as_of.date())
+    maintenance.compact_journals(warehouse, as_of.date())
 
 
 def publish(
     warehouse: Warehouse,
-    url: str,
-    target: str,
-    properties: Path | None = None,
+    target: ReportingTable,
     days: list[date] | None = None,
+    replace_days: bool = False,
 ) -> None:
     """Insert the hour and day records into a database table."""
-    table = ReportingTable(url, target, json.loads(properties.read_text()) if properties else {})
-    table.publish(publishable_records(warehouse.rollup_records.read(days)))
+    records = publishable_records(warehouse.rollup_records.read(days))
+    if replace_days:
+        publishing.publish_with_fresh_days(records, target)
+    else:
+        target.publish(records)
+
+
+def replace_days(
+    spark: SparkSession, target: ReportingTable, days: list[date], device_type: str | None = None
+) -> None:
+    """Make a database table's day records anew from its own hour records."""
+    publishing.replace_days(spark, target, days, device_type)
 
 
 def learn_models(warehouse: Warehouse, as_of: datetime) -> None:
@@ -176,42 +223,50 @@ def rejects(warehouse: Warehouse, job: str) -> None:
     warehouse.report(f"{job}_rejects", reject_counts(warehouse.rejects(job).read()))
 
 
-def rollup_service(warehouse: Warehouse, data: Dataset, schedule: Schedule) -> list[StreamingQuery]:
-    """Close each hour of snapshot writes into rollups, and keep the day rollups fresh."""
-    return closing.roll_up_snapshots(warehouse, data.stream("snapshot_hashes"), schedule)
+def rollup_service(
+    warehouse: Warehouse,
+    schedule: Schedule,
+    data: Dataset | None = None,
+    target: ReportingTable | None = None,
+) -> Running:
+    """Close each hour of the collected snapshots, or a dataset's, and keep the days fresh."""
+    if data:
+        hashes = data.stream("snapshot_hashes")
+        return closing.roll_up_snapshots(warehouse, hashes, schedule, target)
+    return service.roll_up_collected(warehouse, target, schedule)
 
 
-def stream_rollups(warehouse: Warehouse, data: Dataset, schedule: Schedule) -> list[StreamingQuery]:
+def stream_rollups(warehouse: Warehouse, data: Dataset, schedule: Schedule) -> Running:
     """Close each hour of the sample feed into 10-minute and hour rollups."""
     return closing.roll_up_samples(warehouse, data.stream("counter_samples"), schedule)
 
 
-def stream_alerts(warehouse: Warehouse, data: Dataset, schedule: Schedule) -> StreamingQuery:
+def stream_alerts(warehouse: Warehouse, data: Dataset, schedule: Schedule) -> Running:
     """Store an alert when a series' 15-minute mean is beyond its metric's limit."""
     writes, settings = data.stream("counter_samples"), data.read("metric_settings")
     return closing.raise_alerts(warehouse, writes, settings, schedule)
 
 
-def stream_expiries(warehouse: Warehouse, data: Dataset, schedule: Schedule) -> StreamingQuery:
+def stream_expiries(warehouse: Warehouse, data: Dataset, schedule: Schedule) -> Running:
     """Store each series that retires after two days without a write."""
     return closing.announce_expiries(warehouse, data.stream("counter_samples"), schedule)
 
 
-def stream_samples(warehouse: Warehouse, data: Dataset, schedule: Schedule) -> StreamingQuery:
+def stream_samples(warehouse: Warehouse, data: Dataset, schedule: Schedule) -> Running:
     """Keep the current value of each series and time."""
     return current.keep_samples(warehouse, data.stream("counter_samples"), schedule)
 
 
-def stream_ports(warehouse: Warehouse, data: Dataset, schedule: Schedule) -> StreamingQuery:
+def stream_ports(warehouse: Warehouse, data: Dataset, schedule: Schedule) -> Running:
     """Keep each port's operations, transfer rate and response time in one record."""
     return current.keep_port_readings(warehouse, data.stream("snapshot_hashes"), schedule)
 
 
-def stream_catalogs(warehouse: Warehouse, data: Dataset, schedule: Schedule) -> StreamingQuery:
+def stream_catalogs(warehouse: Warehouse, data: Dataset, schedule: Schedule) -> Running:
     """Keep the device and metric catalogs current as snapshots are written."""
     return current.keep_catalogs(warehouse, data.stream("snapshot_hashes"), schedule)
 
 
-def stream_days(warehouse: Warehouse, data: Dataset, schedule: Schedule) -> StreamingQuery:
+def stream_days(warehouse: Warehouse, data: Dataset, schedule: Schedule) -> Running:
     """Keep the day records current as hour records arrive."""
     return current.keep_day_records(warehouse, data.stream("rollup_records"), schedule)

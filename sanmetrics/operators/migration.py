@@ -5,13 +5,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sanmetrics.functions.grouping import aggregate_by
 from sanmetrics.functions.keys import series_key
-from sanmetrics.functions.numbers import reading
+from sanmetrics.functions.numbers import reading, to_number
 from sanmetrics.functions.text import pad_serial
-from sanmetrics.functions.times import MINUTE_LABEL
+from sanmetrics.functions.times import DAY_LABEL, HOUR_LABEL, MINUTE_LABEL, Label
 from sanmetrics.model import RAW_SERIES, SAMPLE_KEY, SERIES
-from sanmetrics.operators.raw_table import RAW_COLUMNS, series_from_codes, timed_rows
+from sanmetrics.operators.raw_table import (
+    RAW_COLUMNS,
+    SUMMARY_COLUMNS,
+    series_from_codes,
+    timed_rows,
+)
+from sanmetrics.operators.records import to_records
 from sanmetrics.operators.rejects import as_rejects
+from sanmetrics.operators.rollups import DAY_GRAIN, HOUR_GRAIN, ROLLUP_KEY
 from sanmetrics.operators.series_buffer import named_hashes, series_rejects, timed_entries
 from sanmetrics.operators.snapshots import cells_of, keyed_writes, snapshot_rejects
 
@@ -69,3 +77,43 @@ def migration_rejects(raw: DataFrame, dump: DataFrame, hashes: DataFrame) -> Dat
     )
     keys = snapshot_rejects(hashes).unionByName(series_rejects(dump))
     return keys.unionByName(labels).unionByName(values)
+
+
+def graded_summaries(hours: DataFrame, days: DataFrame) -> DataFrame:
+    """All summaries with their ``grain``, and a ``bucket_start`` if the label is valid."""
+
+    def graded(rows: DataFrame, grain: str, form: Label) -> DataFrame:
+        start = form.parse(F.col("check_date")).alias("bucket_start")
+        return rows.select(*SUMMARY_COLUMNS, F.lit(grain).alias("grain"), start)
+
+    return graded(hours, HOUR_GRAIN, HOUR_LABEL).unionByName(graded(days, DAY_GRAIN, DAY_LABEL))
+
+
+def summary_records(summaries: DataFrame) -> DataFrame:
+    """One record per key of the valid :func:`graded_summaries`.
+
+    Among copies the greatest mean wins, then the greatest peak, then the latest peak time. A peak
+    time outside its own hour or day is dropped.
+    """
+    peak_label = F.col("cols_value_max_datetime")
+    peak_ts = F.when(peak_label.startswith(F.col("check_date")), MINUTE_LABEL.parse(peak_label))
+    figures = F.struct(
+        to_number(F.col("cols_value_avg")).alias("avg_value"),
+        to_number(F.col("cols_value_max")).alias("peak_value"),
+        peak_ts.alias("peak_ts"),
+    )
+    valid = summaries.where(F.col("bucket_start").isNotNull())
+    typed = valid.select("grain", "bucket_start", *series_from_codes(), figures.alias("figures"))
+    best = aggregate_by(typed, ROLLUP_KEY, F.max("figures").alias("best"))
+    return to_records(best.select(*ROLLUP_KEY, "best.*"))
+
+
+def summary_rejects(summaries: DataFrame) -> DataFrame:
+    """The :func:`graded_summaries` with an invalid label, as rows for the quarantine."""
+    return as_rejects(
+        summaries.where(F.col("bucket_start").isNull()),
+        source=F.concat("grain", F.lit("_summary")),
+        reason=F.lit("bad_label"),
+        origin=F.concat_ws(".", *RAW_SERIES),
+        content=F.to_json(F.struct(*SUMMARY_COLUMNS)),
+    )

@@ -13,10 +13,10 @@ from sanmetrics.functions.keys import is_series_key, series_key, series_key_name
 from sanmetrics.functions.numbers import reading, rounded_mean
 from sanmetrics.functions.times import HOUR_LABEL, SECOND_LABEL, hour_start, shifted, with_time
 from sanmetrics.model import ENTRIES_TYPE, RAW_SERIES, SERIES, SERIES_TTL
-from sanmetrics.operators.exports import write_order
+from sanmetrics.operators.exports import WRITE_ORDER
+from sanmetrics.operators.raw_table import series_from_codes
 from sanmetrics.operators.rejects import as_rejects
 from sanmetrics.operators.samples import last_values, last_writes
-from sanmetrics.operators.skew import ROWS_PER_KEY
 from sanmetrics.operators.timeline import unexpired
 
 
@@ -52,6 +52,16 @@ def decode_series(dump: DataFrame) -> DataFrame:
     )
 
 
+def buffered_samples(dump: DataFrame) -> DataFrame:
+    """The buffer as ``value_raw`` per series and time, under padded serials and full metric names.
+
+    Keys that differ only in spelling name one series. The later write wins, then the later entry.
+    """
+    named = named_hashes(dump).select(*series_from_codes(), "hash_key", "written_at", "entries")
+    order = F.struct("written_at", "entry_no", "hash_key")
+    return last_writes(timed_entries(named), order).select(*SERIES, "ts", "value_raw")
+
+
 def encode_series(samples: DataFrame) -> DataFrame:
     """Pack deduplicated ``samples`` into one map per series.
 
@@ -92,39 +102,33 @@ def hourly_stats(dump: DataFrame) -> DataFrame:
     return hours.select("hash_key", hour_label, "n", "max_value", "avg_value")
 
 
-def apply_cells(
-    dump: DataFrame,
-    cells: DataFrame,
-    as_of: datetime,
-    ttl: timedelta = SERIES_TTL,
-    rows_per_key: int = ROWS_PER_KEY,
-) -> DataFrame:
-    """The buffer at ``as_of``, as ``hash_key, fields, written_at``, after export ``cells`` land.
-
-    Writes apply in time order, and a stored hash precedes cells that land at the same moment.
-    A key that stays active never shrinks, so beyond ``rows_per_key`` it takes several maps.
-    """
-    # A hash without entries is still a write, and keeps its key alive.
-    stored = dump.select(
-        "hash_key", "written_at", F.posexplode_outer("entries").alias("entry_no", "entry")
-    ).select("hash_key", "written_at", "entry_no", "entry.field", "entry.value_raw")
-    landed = cells.withColumn("serial", F.col("short_serial")).select(
+def cell_writes(cells: DataFrame) -> DataFrame:
+    """Export ``cells`` as writes of one field each, made when they landed."""
+    return cells.withColumn("serial", F.col("short_serial")).select(
         series_key("short_code").alias("hash_key"),
         F.col("landed_at").alias("written_at"),
-        write_order().alias("cell"),
         SECOND_LABEL.format("ts").alias("field"),
         "value_raw",
+        *WRITE_ORDER,
     )
-    writes = stored.unionByName(landed, allowMissingColumns=True)
+
+
+def dump_writes(dump: DataFrame) -> DataFrame:
+    """A dump as such writes. They precede cells that land at the same moment."""
+    # A hash without entries is still a write, and keeps its key alive.
+    listed = dump.select("*", F.posexplode_outer("entries").alias("position", "entry"))
+    no_file = (F.lit(None).alias(name) for name in WRITE_ORDER[:-1])
+    return listed.select("hash_key", "written_at", "entry.*", *no_file, "position")
+
+
+def packed_buffer(writes: DataFrame, as_of: datetime, ttl: timedelta = SERIES_TTL) -> DataFrame:
+    """The buffer at ``as_of``: one row of ``hash_key, written_at, fields`` per living key."""
     living = unexpired(writes, ["hash_key"], as_of, ttl).where(F.col("field").isNotNull())
-    order = F.struct("written_at", "cell", "entry_no")
-    part = F.pmod(F.xxhash64("field"), F.ceil(F.col("n_held") / rows_per_key)).alias("part")
-    current = living.groupBy("hash_key", "field", "expires_at", part).agg(
-        F.max_by("value_raw", order).alias("value_raw")
-    )
+    last_value = F.max_by("value_raw", F.struct("written_at", *WRITE_ORDER)).alias("value_raw")
+    current = aggregate_by(living, ["hash_key", "field", "expires_at"], last_value)
     fields = F.map_from_entries(F.sort_array(F.collect_list(F.struct("field", "value_raw"))))
     last_write = shifted("expires_at", -ttl).alias("written_at")
-    return current.groupBy("hash_key", last_write, "part").agg(fields.alias("fields")).drop("part")
+    return current.groupBy("hash_key", last_write).agg(fields.alias("fields"))
 
 
 def as_dump(buffer: DataFrame) -> DataFrame:

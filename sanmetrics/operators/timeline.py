@@ -94,7 +94,6 @@ def unexpired(
     """The writes that a key still holds at ``as_of``, with the key's ``expires_at``.
 
     Every write resets the key's clock. A pause longer than ``ttl`` loses all that came before.
-    ``n_held`` is the number of writes that the key has left.
     """
     writes = writes.where(F.col("written_at") <= instant(as_of))
     # No pause inside a block as long as the ttl can exceed it, so blocks live or die whole.
@@ -114,6 +113,30 @@ def unexpired(
         F.max("lapsed").over(newest_first).alias("lost"),
         F.max(expiry).over(newest_first).alias("expires_at"),
     )
-    n_held = F.sum("n_rows").over(Window.partitionBy(*keys))
-    living = judged.where(~F.col("lost")).drop("lost").withColumn("n_held", n_held)
+    living = judged.where(~F.col("lost")).drop("lost")
     return salted_join(blocked, living, [*keys, "block"]).drop("block")
+
+
+def write_spans(writes: DataFrame, keys: Sequence[str], ttl: timedelta = SERIES_TTL) -> DataFrame:
+    """First, last and number of each key's writes, in blocks too short for it to expire in."""
+    blocks = writes.groupBy(*keys, floor_time("written_at", ttl).alias("block"))
+    return blocks.agg(
+        F.min("written_at").alias("first_written_at"),
+        F.max("written_at").alias("last_written_at"),
+        F.count("*").alias("n_writes"),
+    ).drop("block")
+
+
+def merged_lives(
+    spans: DataFrame, keys: Sequence[str], summed: Sequence[str], ttl: timedelta = SERIES_TTL
+) -> DataFrame:
+    """Join a key's ``spans`` of writes where they overlap or lie at most ``ttl`` apart."""
+    in_order = Window.partitionBy(*keys).orderBy("first_written_at")
+    reached = F.max("last_written_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("reborn", F.col("first_written_at") > shifted(reached, ttl))
+    lives = marked.withColumn("life", F.count_if("reborn").over(in_order)).groupBy(*keys, "life")
+    return lives.agg(
+        F.min("first_written_at").alias("first_written_at"),
+        F.max("last_written_at").alias("last_written_at"),
+        *(F.sum(name).alias(name) for name in summed),
+    ).drop("life")

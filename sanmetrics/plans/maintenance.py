@@ -1,25 +1,46 @@
 """Jobs that shrink stored tables."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sanmetrics.functions.times import instant
 from sanmetrics.operators.raw_table import due_for_purge, is_retained
 from sanmetrics.operators.samples import last_writes
+from sanmetrics.operators.timeline import unexpired
 from sanmetrics.session import checkpoint
-from sanmetrics.sources.tables import LOAD_ID, from_load
+from sanmetrics.sources.journals import Journal
+from sanmetrics.sources.tables import LOAD_ID
 from sanmetrics.sources.warehouse import Warehouse
 
-COMPACTION = "compaction"
-
 
 def compact_samples(warehouse: Warehouse, today: date) -> None:
     """Drop superseded writes from the closed days that gained rows since they were compacted."""
-    table = warehouse.samples
-    due = table.read_for_update().where((F.col("day") < today) & (F.col(LOAD_ID) != COMPACTION))
-    stale = table.read_around(due)
-    table.replace(stale, from_load(last_writes(stale.select(*table.columns)), COMPACTION))
+    Journal(warehouse.samples, last_writes).compact(today)
+
+
+def compact_journals(warehouse: Warehouse, today: date) -> None:
+    """Do the same for the tables that pick their current rows on reading. Readers see no change."""
+    for journal in (
+        warehouse.current_samples,
+        warehouse.export_samples,
+        warehouse.hour_index,
+        warehouse.port_readings,
+        warehouse.rollups,
+        warehouse.alerts,
+        warehouse.expired_series,
+    ):
+        journal.compact(today)
+
+
+def prune_series_buffer(warehouse: Warehouse, as_of: datetime) -> None:
+    """Forget the buffer's writes that had expired by ``as_of``. No later archive revives them."""
+    table = warehouse.buffer_writes
+    stored = table.read_for_update()
+    writes = stored.select(*table.columns, LOAD_ID)
+    living = unexpired(writes, ["hash_key"], as_of).drop("expires_at")
+    table.replace(stored, living.unionByName(writes.where(F.col("written_at") > instant(as_of))))
 
 
 def purge_raw_rows(warehouse: Warehouse, today: date, delete: bool = False) -> DataFrame:

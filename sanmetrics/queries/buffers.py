@@ -10,7 +10,7 @@ from sanmetrics.functions.text import fields_text
 from sanmetrics.functions.times import SECOND_LABEL, compact_day
 from sanmetrics.model import DEVICE, SERIES
 from sanmetrics.operators import audits, series_buffer, snapshots
-from sanmetrics.operators.raw_table import RAW_COLUMNS, series_from_codes
+from sanmetrics.operators.raw_table import RAW_COLUMNS
 from sanmetrics.operators.samples import last_writes
 from sanmetrics.operators.timeline import unexpired
 from sanmetrics.plans import buffers
@@ -50,8 +50,7 @@ def time_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series buffer as samples, under padded serials and full metric names."""
-    rows = series_buffer.decode_series(Dataset(spark, data_dir).read("series_hashes"))
-    samples = rows.select(*series_from_codes(), "ts", F.col("cols_value").alias("value_raw"))
+    samples = series_buffer.buffered_samples(Dataset(spark, data_dir).read("series_hashes"))
     return decimals_to_doubles(samples.select("*", reading()))
 
 
@@ -67,7 +66,7 @@ def series_encode(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 def series_expiry(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The samples that survive when a whole series is dropped two days after its last write."""
     surviving = unexpired(Dataset(spark, data_dir).read("counter_samples"), SERIES, as_of)
-    samples = last_writes(surviving.drop("written_at", "n_held"))
+    samples = last_writes(surviving.drop("written_at"))
     return samples.select(*SERIES, "ts", "value_raw", "expires_at")
 
 

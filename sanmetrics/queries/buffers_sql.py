@@ -72,11 +72,15 @@ FROM listings FULL JOIN writes USING (device_type, serial, ts) GROUP BY ALL
 """
 
 SERIES_DECODE = f"""
-WITH {_SERIES_ENTRIES}, {SHORT_CODES}
-SELECT 'array' AS device_type, {pad(trim("ctrl_unum"))} AS serial,
-    coalesce(full_name, flag_nm) AS metric, cols_nm AS component, ts, value_raw,
-    {number("value_raw")}::DOUBLE AS value
-FROM buffered LEFT JOIN codes ON code = flag_nm WHERE is_series
+WITH {_SERIES_ENTRIES}, {SHORT_CODES}, named AS (
+    SELECT 'array' AS device_type, {pad(trim("ctrl_unum"))} AS serial,
+        coalesce(full_name, flag_nm) AS metric, cols_nm AS component, ts, value_raw,
+        written_at, entry_no, hash_key
+    FROM timed_entries JOIN series_hashes USING (hash_key) LEFT JOIN codes ON code = flag_nm
+    WHERE is_series
+)
+SELECT {SERIES}, ts, value_raw, {number("value_raw")}::DOUBLE AS value
+FROM {newest("named", "written_at, entry_no, hash_key")}
 """
 
 SERIES_ENCODE = f"""

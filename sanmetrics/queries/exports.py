@@ -16,6 +16,7 @@ from sanmetrics.operators.raw_table import RAW_COLUMNS
 from sanmetrics.operators.rejects import reject_counts
 from sanmetrics.operators.rollups import FIGURES, ROLLUP_KEY
 from sanmetrics.operators.samples import last_writes
+from sanmetrics.operators.series_buffer import dump_writes
 from sanmetrics.plans import collect
 from sanmetrics.queries import AS_OF, IMPORT, RUN
 from sanmetrics.sources.archives import unpack
@@ -114,8 +115,9 @@ def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_series_buffer(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The series buffer's fields after all archives are merged in and idle keys have expired."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    archives, dump = data.read("export_archives"), data.read("series_hashes")
-    collect.load_series_buffer(warehouse, archives, as_of, dump)
+    warehouse.buffer_writes.append(dump_writes(data.read("series_hashes")), IMPORT)
+    collect.load_series_buffer(warehouse, data.read("export_archives"), RUN)
+    collect.pack_series_buffer(warehouse, as_of)
     return warehouse.series_buffer.read().select(
         "hash_key",
         F.explode("fields").alias("field", "value_raw"),

@@ -9,7 +9,7 @@ from sanmetrics.functions.numbers import decimals_to_doubles
 from sanmetrics.functions.times import time_of_day
 from sanmetrics.model import DAY, SERIES, SWITCH
 from sanmetrics.operators import audits, rollups
-from sanmetrics.operators.quality import on_host_clock
+from sanmetrics.operators.clocks import on_host_clock
 from sanmetrics.operators.records import RECORD_COLUMNS, publishable_records
 from sanmetrics.operators.rollups import FIGURES, HOUR_GRAIN
 from sanmetrics.operators.samples import clean_samples
@@ -30,9 +30,12 @@ def rollup_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_hourly_host_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour rollups on the host's clock, so that devices in other time zones line up."""
-    writes = on_host_clock(Dataset(spark, data_dir).read("counter_samples"))
-    hours = rollups.hour_rollups(clean_samples(writes))
-    return decimals_to_doubles(hours.select(*SERIES, "bucket_start", "n", *FIGURES))
+    return _hours_on_host_clock(Dataset(spark, data_dir).read("counter_samples"))
+
+
+def remote_rollup_host_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The remote sites' hour rollups on the host's clock, across resets of their own clocks."""
+    return _hours_on_host_clock(Dataset(spark, data_dir).read("remote_samples"))
 
 
 def rollup_10min(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +115,14 @@ def import_rollup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.imported_rollups.read().select(*warehouse.imported_rollups.columns)
 
 
+def migrate_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records after the raw table's summaries have filled the hours and days without one."""
+    data, warehouse = Dataset(spark, data_dir), _warehouse_with_records(spark, data_dir)
+    jobs.migrate_summaries(warehouse, data.read("hour_summaries"), data.read("day_summaries"), RUN)
+    stored = warehouse.rollup_records.read()
+    return stored.select(*RECORD_COLUMNS, (F.col(LOAD_ID) == RUN).alias("inserted"))
+
+
 def publish_rollups_to_database(
     spark: SparkSession, data_dir: str, target: ReportingTable | None = None
 ) -> DataFrame:
@@ -135,6 +146,16 @@ def day_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.outdated_days(_records(spark, data_dir))
 
 
+def remote_day_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The remote sites' day records that their own refreshes left missing, repeated or stale."""
+    return audits.outdated_days(Dataset(spark, data_dir).read("remote_records"))
+
+
+def _hours_on_host_clock(writes: DataFrame) -> DataFrame:
+    hours = rollups.hour_rollups(clean_samples(on_host_clock(writes)))
+    return decimals_to_doubles(hours.select(*SERIES, "bucket_start", "n", *FIGURES))
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).read("rollup_records")
 

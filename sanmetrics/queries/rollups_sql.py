@@ -15,11 +15,16 @@ from sanmetrics.queries.common_sql import (
     ROLLUPS,
     SECOND_LABEL,
     SERIES,
+    SHORT_CODES,
     SNAPSHOT_CELLS,
     clean,
     finite,
     mean,
+    newest,
+    number,
+    pad,
     time_of,
+    trim,
 )
 
 # The records with a valid label as ``typed`` rollups.
@@ -44,15 +49,33 @@ SELECT {SERIES}, bucket_start, n, peak_value, peak_ts, avg_value FROM rollups WH
 """
 
 ROLLUP_HOURLY_HOST_TIME = f"""
-WITH lags AS (
-    SELECT *, min(epoch(written_at - ts)) OVER (PARTITION BY device_type, serial) AS least_lag
+WITH timed AS (
+    SELECT *, time_bucket(INTERVAL 5 MINUTE, written_at) AS poll,
+        floor((epoch(written_at) - epoch(ts)) / 1800 + 0.5)::BIGINT AS steps
     FROM counter_samples
+), lags AS (
+    SELECT device_type, serial, poll, steps, count(*) AS n FROM timed GROUP BY ALL
+), votes AS (
+    SELECT *, row_number() OVER (PARTITION BY device_type, serial ORDER BY poll) AS place
+    FROM {newest("lags", "n, -steps", "device_type, serial, poll")}
+), tallies AS (
+    SELECT own.device_type, own.serial, own.poll, near.steps, count(*) AS polls, sum(near.n) AS n
+    FROM votes AS own JOIN votes AS near USING (device_type, serial)
+    WHERE abs(own.place - near.place) <= 6 GROUP BY ALL
+), offsets AS (
+    SELECT device_type, serial, poll, steps AS usual,
+        lag(steps) OVER in_order AS earlier, lead(steps) OVER in_order AS later
+    FROM {newest("tallies", "polls, n, -steps", "device_type, serial, poll")}
+    WINDOW in_order AS (PARTITION BY device_type, serial ORDER BY poll)
 ), moved AS (
-    SELECT * REPLACE (ts + to_minutes(30 * round(least_lag / 1800)::BIGINT) AS ts) FROM lags
+    SELECT * REPLACE (ts + to_minutes(30 * if(steps IN (earlier, later), steps, usual)) AS ts)
+    FROM timed JOIN offsets USING (device_type, serial, poll)
 ), {clean("moved")}, {ROLLUPS}
 SELECT {SERIES}, bucket_start, n, peak_value, peak_ts, avg_value FROM rollups WHERE grain = 'hour'
 """
 
+REMOTE_ROLLUP_HOST_TIME = ROLLUP_HOURLY_HOST_TIME.replace("counter_samples", "remote_samples")
+
 ROLLUP_10MIN = f"""
 WITH {CLEAN}, {ROLLUPS}
 SELECT {SERIES}, bucket_start, n, peak_value, peak_ts, avg_value FROM rollups WHERE grain = '10min'
@@ -192,3 +215,30 @@ SELECT ins_date, device_type, flag_1 AS serial, flag_2 AS metric, flag_4 AS comp
 FROM kept FULL JOIN day_records USING (ins_date, device_type, flag_1, flag_2, flag_4, mdb_key)
 WHERE problem IS NOT NULL
 """
+
+REMOTE_DAY_RECORD_AUDIT = DAY_RECORD_AUDIT.replace("rollup_records", "remote_records")
+
+MIGRATE_SUMMARIES = f"""
+WITH {SHORT_CODES}, valid AS (
+    FROM hour_summaries WHERE {time_of("check_date", HOUR_LABEL)} IS NOT NULL
+    UNION ALL FROM day_summaries WHERE {time_of("check_date", DAY_LABEL)} IS NOT NULL
+), offered AS (
+    SELECT left(check_date, 10) AS ins_date, check_date, 'array' AS device_type,
+        {pad(trim("ctrl_unum"))} AS flag_1, coalesce(full_name, flag_nm) AS flag_2, '' AS flag_3,
+        cols_nm AS flag_4, {number("cols_value_max")}::DOUBLE AS peak,
+        {number("cols_value_avg")}::DOUBLE AS mean,
+        if(starts_with(cols_value_max_datetime, check_date),
+            strftime({time_of("cols_value_max_datetime", MINUTE_LABEL)}, '%H:%M:%S'), NULL)
+            AS clock,
+        flag_1 || '::' || flag_2 AS mdb_key
+    FROM valid LEFT JOIN codes ON code = flag_nm
+)
+SELECT *, false AS inserted FROM rollup_records
+UNION ALL
+SELECT *, true
+FROM offered ANTI JOIN rollup_records USING (check_date, device_type, flag_1, flag_2, flag_4)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY check_date, flag_1, flag_2, flag_4
+    ORDER BY mean DESC NULLS LAST, peak DESC NULLS LAST, clock DESC NULLS LAST
+)
+"""

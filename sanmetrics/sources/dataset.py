@@ -1,10 +1,10 @@
 """A folder with the Parquet tables that the collectors and earlier jobs produced."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from sanmetrics.model import ENTRIES_TYPE, RAW_SCHEMA, RECORD_SCHEMA, SUMMARY_SCHEMA, WRITE_SCHEMA
 from sanmetrics.session import configure
-from sanmetrics.sources.landing import file_stream
 
 _ENTRIES = f"entries {ENTRIES_TYPE}"
 
@@ -22,9 +22,19 @@ SCHEMAS = {
     "day_summaries": SUMMARY_SCHEMA,
     "rollup_records": RECORD_SCHEMA,
     "metric_settings": "metric string, monitored boolean, step_minutes int, alert_limit int",
+    "remote_samples": WRITE_SCHEMA,
+    "remote_records": RECORD_SCHEMA,
 }
 
 
+def file_stream(
+    spark: SparkSession, schema: str, files_per_batch: int | None = None
+) -> DataStreamReader:
+    """A stream reader that also takes files which arrive with an old modification time."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 class Dataset:
     """The tables ``<folder>/<name>.parquet``, each a single file or a folder of files."""
 

@@ -3,10 +3,18 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Stamp(NamedTuple):
+    """A file's modification time in milliseconds, and its size in bytes."""
+
+    modified: int
+    length: int
+
+
 class Folder:
     """A folder, with operations on names relative to it."""
 
@@ -15,6 +23,7 @@ class Folder:
         given = self._hadoop_path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(given).toString()
+        self.path: str = self._fs.makeQualified(given).toUri().getPath()
 
     def has(self, name: str = ".") -> bool:
         """Whether ``name``, or the folder itself, exists."""
@@ -45,5 +54,43 @@ class Folder:
         if not self._fs.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self.uri}")
 
+    def move(self, name: str, target: "Folder", new_name: str) -> None:
+        """Move a file to a new place in another folder of the same file system."""
+        destination = target._resolve(new_name)
+        self._fs.mkdirs(destination.getParent())
+        if target.has(new_name) or not self._fs.rename(self._resolve(name), destination):
+            raise OSError(f"cannot move {name} from {self.uri} to {target.uri}")
+
+    def stamp(self, name: str) -> Stamp | None:
+        """The stamp of a file, or None if it is gone."""
+        if not self.has(name):
+            return None
+        status = self._fs.getFileStatus(self._resolve(name))
+        return Stamp(status.getModificationTime(), status.getLen())
+
+    def counter(self, name: str) -> "Counter":
+        """A number that is kept in this folder."""
+        return Counter(self, f"_{name}-")
+
     def _resolve(self, name: str):
-        return self._hadoop_path(self.uri, name)
+        return self._hadoop_path(self.uri if name == "." else f"{self.uri}/{name}")
+
+
+class Counter:
+    """A number from 0 that only rises. It is the name of a marker, so it changes in one step."""
+
+    def __init__(self, folder: Folder, prefix: str):
+        self._folder, self._prefix = folder, prefix
+
+    def value(self) -> int:
+        """The number as it stands."""
+        markers = self._folder.matching(f"{self._prefix}*")
+        return max((int(marker.removeprefix(self._prefix)) for marker in markers), default=0)
+
+    def raise_to(self, number: int) -> None:
+        """Take ``number`` if it is greater."""
+        current = self.value()
+        if 0 < current < number:
+            self._folder.rename(f"{self._prefix}{current}", f"{self._prefix}{number}")
+        elif current < number:
+            self._folder.mark(f"{self._prefix}{number}")

@@ -104,9 +104,21 @@ class Table:
             rows = rows.exceptAll(self._conform(self.read().where(F.col(LOAD_ID) == load)))
         else:
             self._folder.mark(started)
-        self._write(rows if self._in_time_order else self._rebalance(rows), "append")
+        self.add(rows)
         self._folder.rename(started, done)
 
+    def add(self, rows: DataFrame) -> None:
+        """Append ``rows`` to a table whose readers do not mind if a retry repeats them."""
+        self._finish_rewrites()
+        rows = self._conform(rows)
+        self._write(rows if self._in_time_order else self._rebalance(rows), "append")
+
+    def next_number(self) -> int:
+        """A number that is greater than any that this table gave before."""
+        counter = self._folder.counter("number")
+        counter.raise_to(number := counter.value() + 1)
+        return number
+
     def insert_if_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is new: the first write wins. A key has one partition."""
         if not self._folder.has():

@@ -1,17 +1,33 @@
 """The tables that the jobs maintain, all under one root folder."""
 
 import logging
-from functools import cached_property
+from collections.abc import Iterable, Sequence
+from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanmetrics.functions.times import day_of, day_of_label
-from sanmetrics.model import RAW_SCHEMA, RECORD_SCHEMA, SERIES_SCHEMA, SUMMARY_SCHEMA, WRITE_SCHEMA
+from sanmetrics.model import (
+    PORT,
+    RAW_SCHEMA,
+    RECORD_SCHEMA,
+    SERIES,
+    SERIES_SCHEMA,
+    SUMMARY_SCHEMA,
+    WRITE_SCHEMA,
+)
+from sanmetrics.operators.catalogs import hour_index
+from sanmetrics.operators.exports import write_order
 from sanmetrics.operators.records import filing_day, grain_by_width
 from sanmetrics.operators.rejects import REJECT_SCHEMA
+from sanmetrics.operators.rollups import ROLLUP_KEY
+from sanmetrics.operators.samples import last_writes
 from sanmetrics.session import configure, scratch_folder
-from sanmetrics.sources.dataset import SCHEMAS
+from sanmetrics.sources.dataset import SCHEMAS, file_stream
+from sanmetrics.sources.folders import Folder
+from sanmetrics.sources.journals import REVISION_SCHEMA, Journal, Results
 from sanmetrics.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -38,7 +54,7 @@ def _by_type_and_day(time: str = "ts") -> dict[str, Column]:
 
 
 def _by_type_and_hour() -> dict[str, Column]:
-    """For tables that every poll is merged into: a poll rewrites an hour, not a whole day."""
+    """For tables of which a job reads single hours."""
     return _by_type_and_day() | {"hour": F.hour("ts")}
 
 
@@ -50,6 +66,35 @@ def _by_labelled_day() -> dict[str, Column]:
     return {"day": day_of_label("check_date")}
 
 
+def _last_port_cells(rows: DataFrame) -> DataFrame:
+    metrics = rows.drop("ts", *PORT).columns
+    return rows.groupBy("ts", *PORT).agg(*(F.max(name).alias(name) for name in metrics))
+
+
+def _all_times(index: DataFrame) -> DataFrame:
+    return hour_index(index.withColumn("ts", F.explode("times")))
+
+
+class RecordTable(Table):
+    """Rollup records. Those appended from elsewhere may be filed under the wrong day.
+
+    Each append notes where, so that a job finds a day's records without reading all history.
+    """
+
+    def append(self, rows: DataFrame, load: str) -> None:
+        days = rows.select(day_of_label("check_date").alias("own"), filing_day().alias("filed"))
+        for own, filed in days.where("own IS NOT NULL AND NOT own <=> filed").distinct().collect():
+            self._folder.mark(f"_misfiled/{own}/{filed or 'undated'}")
+        super().append(rows, load)
+
+    def filing_days(self, days: Iterable[date]) -> set[date | None]:
+        """The days under which the records with a label of ``days`` are filed."""
+        days = set(days)
+        markers = self._folder.matching(f"_misfiled/{{{','.join(map(str, days))}}}/*")
+        filed = {marker.rpartition("/")[2] for marker in markers}
+        return days | {None if it == "undated" else date.fromisoformat(it) for it in filed}
+
+
 class Warehouse:
     """A root folder with one subfolder per table. A table appears with its first write."""
 
@@ -80,6 +125,38 @@ class Warehouse:
         if logger.isEnabledFor(logging.INFO):
             logger.info("%s: %s", name, self.reports.read(report=name).first().figures)
 
+    def landed(self, job: str) -> Table:
+        """The landed files that ``job`` has taken, with their modification time in milliseconds."""
+        schema = "id bigint, file_path string, modified bigint, length bigint, batch bigint"
+        partitions = {"day": F.current_date()}
+        return self._table(f"streams/{job}/landed", schema, partitions, in_time_order=True)
+
+    def counted_writes(self, job: str) -> Table:
+        """The writes that came in time for ``job``. Of those of a sample, the highest rank wins."""
+        schema = f"{SERIES_SCHEMA}, ts timestamp, rank decimal(31,0), value decimal(18,4)"
+        return self._table(f"streams/{job}/counted", schema, _by_type_and_hour())
+
+    def open_buckets(self, job: str) -> Table:
+        """The hours or windows of each device that ``job`` still has to compute."""
+        return self._table(f"streams/{job}/open", f"{_DEVICE}, bucket_start timestamp", _by_type())
+
+    def snapshot_writes(self, collector: str = "exports") -> Table:
+        """One collector's writes to the snapshots, which are keyed ``time::serial::metric``."""
+        name = f"snapshot_writes/{collector}"
+        return self._table(name, SCHEMAS["snapshot_hashes"], {"day": day_of_label("hash_key")})
+
+    def collected_snapshots(self) -> DataFrame:
+        """The :meth:`snapshot_writes` of all collectors, as a stream."""
+        folder = Folder(self.spark, f"{self.root}/snapshot_writes")
+        folder.make()
+        reader = file_stream(self.spark, SCHEMAS["snapshot_hashes"])
+        return reader.parquet(folder.uri, recursiveFileLookup=True)
+
+    def _results(
+        self, name: str, schema: str, partitions: dict[str, Column], keys: Sequence[str]
+    ) -> Results:
+        return Results(self._table(name, f"{schema}, {REVISION_SCHEMA}", partitions), keys)
+
     def _table(self, name: str, schema: str, partitions: dict[str, Column], **options) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, partitions, **options)
 
@@ -97,9 +174,10 @@ class Warehouse:
         return self._table("samples", WRITE_SCHEMA, _by_type_and_day(), in_time_order=True)
 
     @cached_property
-    def current_samples(self) -> Table:
+    def current_samples(self) -> Journal:
         """The last write of each series and time."""
-        return self._table("current_samples", WRITE_SCHEMA, _by_type_and_hour())
+        table = self._table("current_samples", WRITE_SCHEMA, _by_type_and_day(), in_time_order=True)
+        return Journal(table, last_writes)
 
     @cached_property
     def late_samples(self) -> Table:
@@ -118,9 +196,10 @@ class Warehouse:
         return self._table("export_cells", _CELL, _by_type_and_day(), in_time_order=True)
 
     @cached_property
-    def export_samples(self) -> Table:
+    def export_samples(self) -> Journal:
         """The last exported cell of each series and time."""
-        return self._table("export_samples", _CELL, _by_type_and_hour())
+        table = self._table("export_samples", _CELL, _by_type_and_hour())
+        return Journal(table, partial(last_writes, order=write_order()))
 
     @cached_property
     def archive_ledger(self) -> Table:
@@ -152,6 +231,15 @@ class Warehouse:
         )
         return self._table("series_hashes", schema, _by_type())
 
+    @cached_property
+    def buffer_writes(self) -> Table:
+        """Every write to the series buffer, one row per field."""
+        schema = (
+            "hash_key string, written_at timestamp, field string, value_raw string, "
+            "file_id bigint, member_no int, line_no int, position int"
+        )
+        return self._table("buffer_writes", schema, _by_day("written_at"), in_time_order=True)
+
     @cached_property
     def series_buffer(self) -> Table:
         """One map of time to value per series key that has not expired."""
@@ -178,10 +266,11 @@ class Warehouse:
         return self._table("device_activity", schema, _by_type())
 
     @cached_property
-    def hour_index(self) -> Table:
+    def hour_index(self) -> Journal:
         """The sample times of each device and hour, newest first."""
         schema = f"{_DEVICE}, bucket_start timestamp, times array<timestamp>"
-        return self._table("hour_index", schema, _by_type_and_day("bucket_start"))
+        table = self._table("hour_index", schema, _by_type_and_day("bucket_start"))
+        return Journal(table, _all_times)
 
     @cached_property
     def raw_rows(self) -> Table:
@@ -205,10 +294,10 @@ class Warehouse:
         return self._table("day_summaries", SUMMARY_SCHEMA, _by_labelled_day())
 
     @cached_property
-    def rollups(self) -> Table:
+    def rollups(self) -> Results:
         """Typed 10-minute, hour and day rollups."""
         schema = f"{_BUCKET}, n bigint, {_FIGURES}"
-        return self._table("rollups", schema, _by_type_grain_and_day())
+        return self._results("rollups", schema, _by_type_grain_and_day(), ROLLUP_KEY)
 
     @cached_property
     def imported_rollups(self) -> Table:
@@ -217,37 +306,48 @@ class Warehouse:
         return self._table("imported_rollups", schema, _by_type_grain_and_day())
 
     @cached_property
-    def rollup_records(self) -> Table:
+    def rollup_records(self) -> RecordTable:
         """Rollups in the eleven-column form that reporting databases take."""
         partitions = _by_type() | {"grain": grain_by_width(), "day": filing_day()}
-        return self._table("rollup_records", RECORD_SCHEMA, partitions)
+        return RecordTable(self.spark, f"{self.root}/rollup_records", RECORD_SCHEMA, partitions)
 
     @cached_property
-    def port_readings(self) -> Table:
+    def port_readings(self) -> Journal:
         """Per port and time, the last cell of each of the three port metrics."""
         schema = (
             f"{_DEVICE}, component string, ts timestamp, "
             f"iops {_LAST_CELL}, kbps {_LAST_CELL}, response {_LAST_CELL}"
         )
-        return self._table("port_readings", schema, _by_type_and_hour())
+        return Journal(self._table("port_readings", schema, _by_type_and_day()), _last_port_cells)
 
     @cached_property
-    def alerts(self) -> Table:
+    def alerts(self) -> Results:
         """Windows in which a series' mean was beyond its limit."""
         schema = (
             f"{SERIES_SCHEMA}, window_start timestamp, n bigint, avg_value double, "
             "worst_value double"
         )
-        return self._table("alerts", schema, _by_type_and_day("window_start"))
+        key = ("window_start", *SERIES)
+        return self._results("alerts", schema, _by_type_and_day("window_start"), key)
+
+    @cached_property
+    def series_lives(self) -> Table:
+        """Each series' runs of writes. ``n_earlier`` counts those before the row's own load."""
+        schema = (
+            f"{SERIES_SCHEMA}, first_written_at timestamp, last_written_at timestamp, "
+            "n_writes bigint, n_earlier bigint"
+        )
+        return self._table("series_lives", schema, _by_type())
 
     @cached_property
-    def expired_series(self) -> Table:
+    def expired_series(self) -> Results:
         """One row for each time that a series retired."""
         schema = (
             f"{SERIES_SCHEMA}, first_written_at timestamp, last_written_at timestamp, "
             "expired_at timestamp, n_writes bigint"
         )
-        return self._table("expired_series", schema, _by_type_and_day("expired_at"))
+        key = ("first_written_at", *SERIES)
+        return self._results("expired_series", schema, _by_type_and_day("first_written_at"), key)
 
     @cached_property
     def baselines(self) -> Table:

@@ -1,7 +1,7 @@
 """Streams that keep a table current, however late a correction arrives.
 
-Without a cutoff, Spark could never drop per-sample state. Such streams use the stored table as
-their state instead, and merge each batch into the partitions that it touches.
+Without a cutoff, Spark could never drop per-sample state. Such streams append each batch to a
+table that picks the last writes when it is read, so a correction rewrites nothing.
 """
 
 from datetime import datetime, timedelta
@@ -9,53 +9,34 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from sanmetrics.analytics.load import PORT_COLUMNS
 from sanmetrics.functions.numbers import reading
 from sanmetrics.functions.times import instant
 from sanmetrics.model import DEVICE, HOUR, IDLE_MARKER, PORT, PORT_METRICS
 from sanmetrics.operators import snapshots
-from sanmetrics.operators.samples import last_writes
 from sanmetrics.plans.collect import update_catalogs
 from sanmetrics.plans.rollups import add_hour_records
 from sanmetrics.session import cached
 from sanmetrics.sources.warehouse import Warehouse
-from sanmetrics.streaming.runner import DRAIN, Schedule, start
+from sanmetrics.streaming.runner import DRAIN, Running, Schedule, start
 
 
-def keep_samples(
-    warehouse: Warehouse, writes: DataFrame, schedule: Schedule = DRAIN
-) -> StreamingQuery:
+def keep_samples(warehouse: Warehouse, writes: DataFrame, schedule: Schedule = DRAIN) -> Running:
     """Keep the write with the highest ``seq`` for each series and time."""
-    table = warehouse.current_samples
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return last_writes(rows.select(*table.columns))
-
-    def merge(batch: DataFrame, _load: str) -> None:
-        table.merge(latest(batch), lambda stored, new: latest(stored.unionByName(new)))
-
-    return start(warehouse, "current_samples", writes, merge, schedule)
+    append = warehouse.current_samples.table.append
+    return start(warehouse, "current_samples", writes, append, schedule)
 
 
 def keep_port_readings(
     warehouse: Warehouse, hashes: DataFrame, schedule: Schedule = DRAIN
-) -> StreamingQuery:
+) -> Running:
     """Keep each port's three metrics, which arrive in separate snapshots, in one row per time."""
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("ts", *PORT).agg(*(F.max(name).alias(name) for name in PORT_COLUMNS))
-
-    def merge(batch: DataFrame, _load: str) -> None:
-        cells = snapshots.snapshot_cells(batch).where(F.col("metric").isin(*PORT_METRICS))
-        cell = F.struct("write_id", "entry_no", reading())
-        spread = {name: F.when(F.col("metric") == it, cell) for name, it in PORT_COLUMNS.items()}
-        warehouse.port_readings.merge(
-            latest(cells.withColumns(spread)), lambda stored, new: latest(stored.unionByName(new))
-        )
-
-    return start(warehouse, "port_readings", hashes, merge, schedule)
+    cells = snapshots.snapshot_cells(hashes).where(F.col("metric").isin(*PORT_METRICS))
+    cell = F.struct("write_id", "entry_no", reading())
+    spread = {name: F.when(F.col("metric") == it, cell) for name, it in PORT_COLUMNS.items()}
+    append = warehouse.port_readings.table.append
+    return start(warehouse, "port_readings", cells.withColumns(spread), append, schedule)
 
 
 def port_records(warehouse: Warehouse) -> DataFrame:
@@ -73,14 +54,12 @@ def port_records(warehouse: Warehouse) -> DataFrame:
 
 def keep_day_records(
     warehouse: Warehouse, records: DataFrame, schedule: Schedule = DRAIN
-) -> StreamingQuery:
+) -> Running:
     """Store arriving hour records, and replace the day records of the days that they touch."""
     return start(warehouse, "day_records", records, partial(add_hour_records, warehouse), schedule)
 
 
-def keep_catalogs(
-    warehouse: Warehouse, hashes: DataFrame, schedule: Schedule = DRAIN
-) -> StreamingQuery:
+def keep_catalogs(warehouse: Warehouse, hashes: DataFrame, schedule: Schedule = DRAIN) -> Running:
     """Keep the catalogs and each device's activity. The state is one row per device and metric."""
     key = [*DEVICE, "metric"]
     writes = snapshots.keyed_writes(hashes)

@@ -60,6 +60,10 @@ def writes_frame(spark, rows):
     return frame(spark, numbered(rows), WRITE_SCHEMA)
 
 
+def entries(*pairs):
+    return [{"field": field, "value_raw": value} for field, value in pairs]
+
+
 def record(label, peak, mean, peak_time="00:00:00", device_type="array", component="P1"):
     names = (SERIAL, "Port_IOPS", "", component)
     return label[:10], label, device_type, *names, peak, mean, peak_time, f"{SERIAL}::Port_IOPS"
@@ -91,6 +95,18 @@ def zip_bytes(members, compression=zipfile.ZIP_DEFLATED):
     return buffer.getvalue()
 
 
+def fail_after_next_write(table):
+    """Make ``table`` fail once, when its rows are written but the batch is not yet committed."""
+    table = getattr(table, "table", table)
+
+    def write_and_fail(rows, mode):
+        del table._write
+        table._write(rows, mode)
+        raise OSError("made-up failure")
+
+    table._write = write_and_fail
+
+
 def rows_of(result, *columns):
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, (result.select(*columns) if columns else result).collect()))

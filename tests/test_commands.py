@@ -2,32 +2,44 @@
 
 import os
 import time
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
 from sanmetrics.analytics.baselines import anomaly_scores
 from sanmetrics.cli import main
 from sanmetrics.operators import exports
+from sanmetrics.operators.snapshots import decode_snapshots, encode_snapshots
 from sanmetrics.queries.history_sql import SEASONAL_ANOMALIES
 from sanmetrics.queries.inputs import read_history
 from sanmetrics.queries.rollups_sql import ROLLUP_ALL_GRAINS
 from sanmetrics.sources.database import ReportingTable
 from sanmetrics.sources.landing import Landing
-from tests.builders import SERIAL, assert_rows, at, export_text, write_table, zip_bytes
+from sanmetrics.streaming import loaders
+from sanmetrics.streaming.runner import Schedule
+from tests.builders import (
+    SERIAL,
+    assert_rows,
+    at,
+    entries,
+    export_text,
+    fail_after_next_write,
+    write_table,
+    zip_bytes,
+)
 from tests.comparison import assert_matches_sql, connect
 
 
 @pytest.fixture
 def land(tmp_path):
-    """Put a file into the landing folder, each a second after the one before."""
+    """Put a file into the landing folder, by default a second after the one before."""
     times = iter(range(int(time.time()) - 100, int(time.time())))
 
-    def put(name, content):
+    def put(name, content, landed_at=None):
         path = tmp_path / "landing area" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content if isinstance(content, bytes) else content.encode())
-        os.utime(path, (next(times),) * 2)
+        os.utime(path, (landed_at.timestamp() if landed_at else next(times),) * 2)
         return path
 
     return put
@@ -56,7 +68,7 @@ def test_a_nested_tree_is_read_whole_and_in_landing_order(spark, land, tmp_path)
     names = ["c1/deep/er/Port_IOPS.csv", "c0/a b%20/Port_KBPS.csv"]
     for name in [*names, "c0/export.log", "c0/Port_IOPS.CSV"]:
         land(name, text)
-    files = Landing(spark, str(tmp_path / "landing area")).files()
+    files = Landing(spark, str(tmp_path / "landing area")).files().read()
     found = files.orderBy("file_id").collect()
     assert [(it.file_path, it.file_text) for it in found] == [(name, text) for name in names]
     assert_rows(exports.csv_files(files, ["Port_KBPS"]), "file_path", [(names[1],)])
@@ -73,7 +85,7 @@ def test_only_monitored_files_are_ingested(warehouse, land, run, tmp_path):
     assert_rows(warehouse.rejects("append_files").read(), "line_no reason", [(9, "bad_time")] * 2)
 
 
-def test_from_archives_to_day_records(warehouse, land, run):
+def test_from_archives_to_day_records(spark, warehouse, land, run):
     land("c0/1/Port_dat.ZIP", port_archive(["A", "B"], ("09:59", 1, 2), ("10:00", 3, 4)))
     land("c0/1/broken.zip", b"made-up bytes that are no archive")
     run("collect")
@@ -82,8 +94,8 @@ def test_from_archives_to_day_records(warehouse, land, run):
     run("collect")
     run("collect")
 
-    snapshots = {row.ts: row.fields for row in warehouse.snapshots.read().collect()}
-    assert snapshots == {
+    snapshots = encode_snapshots(decode_snapshots(warehouse.snapshot_writes().read()))
+    assert {row.ts: row.fields for row in snapshots.collect()} == {
         at("09:58"): {"A": "7"},
         at("09:59"): {"A": "1", "B": "2"},
         at("10:00"): {"A": "3", "B": "40"},
@@ -102,6 +114,123 @@ def test_from_archives_to_day_records(warehouse, land, run):
     expected = [(grain, *it) for grain in ("10min", "hour", "day") for it in [("A", 3), ("B", 50)]]
     assert_rows(warehouse.rollup_records.read(), "grain flag_4 cols_value_avg", expected)
 
+    target = ReportingTable.in_process(spark)
+    publish = ("publish", "--url", target.url, "--target", target.name, "--replace-days")
+    run(*publish, landing=False)
+    run("roll-up-hour", "--as-of", "2024-01-01T10:05", landing=False)
+    run("refresh-days", "--device-type", "array", "--days", "2024-01-01", landing=False)
+    run(*publish, landing=False)
+    days = target.read(spark, {None}).where("check_date = ins_date")
+    assert_rows(days, "flag_4 cols_value_avg", [("A", 3.5), ("B", 26)])
+
+
+def test_the_service_catches_up_and_keeps_one_day_record(spark, warehouse, land, run, tmp_path):
+    target = ReportingTable.in_process(spark)
+    snapshot = (1, at("09:01"), "switch", f"{at('09:00')}::7::CRC", entries(("S", "5")))
+    write_table(tmp_path / "snapshot_hashes.parquet", "snapshot_hashes", [snapshot])
+
+    def published_after(*polls):
+        for name, landed, *line in polls:
+            land(f"{name}/Port_dat.ZIP", port_archive(["A"], line), at(landed))
+        run("serve", "--data", str(tmp_path), "--url", target.url, "--target", target.name)
+        rows = target.read(spark, {None}).collect()
+        return sorted((row.flag_4, row.check_date[11:], row.cols_value_avg) for row in rows)
+
+    def records(name, day_mean, hours):
+        means = [(hour + suffix, mean) for hour, mean in hours.items() for suffix in ("", ":00")]
+        return [(name, label, mean) for label, mean in [("", day_mean), *means]]
+
+    switch = records("S", 5, {"09": 5})
+    assert published_after(("c0", "09:01", "09:00", 10)) == []
+    assert published_after(("c0", "10:06", "10:05", 20)) == records("A", 10, {"09": 10}) + switch
+    backlog = [("c0", "12:06", "12:05", 0), ("c1", "11:01", "11:00", 30)]
+    delayed, late = ("c2", "09:06", "09:00", 40), ("c3", "11:02", "09:00", 99)
+    caught_up = records("A", 30, {"09": 40, "10": 20, "11": 30}) + switch
+    assert published_after(*backlog, delayed, late) == caught_up == published_after()
+    assert_rows(warehouse.late_samples.read(), "value_raw", [("99",)])
+
+
+def test_polls_at_one_path_load_once_each_despite_a_failure(spark, warehouse, land, run, tmp_path):
+    land("c0/Port_dat.ZIP", port_archive(["A"], ("10:00", 1)))
+    archives = Landing(spark, str(tmp_path / "landing area")).archives()
+    fail_after_next_write(warehouse.export_cells)
+    with pytest.raises(OSError, match="made-up failure"):
+        loaders.consume_archives(warehouse, archives)
+    land("c1/a b%20[1].ZIP", b"")
+    run("ingest-archives")
+    land("c0/Port_dat.ZIP", port_archive(["A"], ("10:05", 2)))
+    for _ in range(2):
+        run("ingest-archives")
+    assert_rows(warehouse.export_cells.read(), "value", [(1,), (2,)])
+    expected = [("c0/Port_dat.ZIP", "loaded")] * 2 + [("c1/a b%20[1].ZIP", "unreadable")]
+    assert_rows(warehouse.archive_ledger.read(), "file_path status", expected)
+
+
+def test_files_of_zero_bytes_are_quarantined(warehouse, land, run):
+    for name, command in [("c0/Port_dat.ZIP", "collect"), ("c0/Port_IOPS.csv", "roll-up-files")]:
+        land(name, b"")
+        run(command)
+    assert_rows(warehouse.rejects("collect_archives").read(), "reason", [("unreadable",)])
+    assert_rows(warehouse.rejects("roll_up_files").read(), "reason", [("empty",)])
+
+
+def test_files_of_equal_time_get_distinct_ids_in_path_order(warehouse, land, run):
+    for numbers in ([5, 3, 0, 4, 2, 1], [7, 6]):
+        for number in numbers:
+            land(f"{number}.csv", poll(["A"], ("10:00", number)), at("10:01"))
+        run("ingest-files")
+    cells = warehouse.export_cells.read().orderBy("file_id").collect()
+    assert [cell.value for cell in cells] == list(range(8))
+    assert len({cell.file_id for cell in cells}) == 8
+
+
+def test_a_folder_is_watched_until_the_job_is_stopped(spark, warehouse, land, tmp_path):
+    land("c0/export.log", "no export")
+    files = Landing(spark, str(tmp_path / "landing area")).files()
+    (query,) = loaders.ingest_files(warehouse, files, schedule=Schedule(timedelta(seconds=1)))
+    try:
+        land("c0/.unfinished", poll(["A"], ("10:00", 1))).rename(tmp_path / "landing area/a.csv")
+        for _ in range(120):
+            if query.awaitTermination(1) or not warehouse.export_cells.read().isEmpty():
+                break
+    finally:
+        query.stop()
+    assert_rows(warehouse.export_cells.read(), "value", [(1,)])
+
+
+def test_a_late_poll_leaves_the_files_of_other_devices_alone(spark, warehouse, land, run, tmp_path):
+    def files_after(value, *serials):
+        for serial in serials:
+            text = export_text(["A"], [("2024/01/01 10:00", value)], serial)
+            land(f"{serial}/Port_IOPS.csv", text)
+            land(f"{serial}/Port_dat.ZIP", zip_bytes({"Port_dat/Port_KBPS.csv": text}))
+        run("collect")
+        run("roll-up-files")
+        tables = ("export_samples", "snapshot_writes", "hour_index", "rollups")
+        return {path for it in tables for path in tmp_path.glob(f"warehouse/{it}/**/*.parquet")}
+
+    before, after = files_after(1, "1000", "2000"), files_after(5, "1000")
+    assert before < after
+    new = spark.read.schema("serial string, hash_key string").parquet(*map(str, after - before))
+    assert all(SERIAL in (row.serial or row.hash_key) for row in new.collect())
+    days = warehouse.rollups.read(grain="day")
+    assert_rows(days, "serial avg_value", [(SERIAL, 5), ("2000".zfill(20), 1)])
+
+
+def test_a_backlog_does_not_expire_the_buffer_between_its_batches(warehouse, land, run, tmp_path):
+    for hours_ago in (72, 40, 1):
+        content = port_archive(["A"], (f"10:{hours_ago % 60}", hours_ago))
+        land(f"{hours_ago}.ZIP", content, datetime.now(UTC) - timedelta(hours=hours_ago))
+    run("load-buffer", "--files-per-batch", "1")
+    (stored,) = warehouse.series_buffer.read().collect()
+    assert sorted(stored.fields.values()) == ["1", "40", "72"]
+
+    for path in tmp_path.glob("warehouse/*buffer*/day=*/*.parquet"):
+        path.write_bytes(b"made-up damage that fails any poll which reads the history")
+    land("0.ZIP", port_archive(["A"], ("11:00", 0)))
+    run("load-buffer", "--no-pack")
+    assert len(list(tmp_path.glob("warehouse/buffer_writes/*/*.parquet"))) == 4
+
 
 def test_a_correction_in_a_later_file_reaches_the_rollups(warehouse, land, run):
     land("c0/1/Port_IOPS.csv", poll(["A"], ("09:59", 120), ("10:00", 180), ("11:00", 60)))
@@ -135,11 +264,11 @@ def test_from_archives_through_the_series_buffer_to_day_tables(warehouse, land,
 
 def test_consumed_archives_are_moved_when_asked(warehouse, land, run, tmp_path):
     paths = [land(f"c0/{it}/Port_dat.ZIP", port_archive(["A"], ("10:00", it))) for it in range(3)]
-    options = ["--clean-source", "archive", "--archive-folder", str(tmp_path / "consumed")]
+    options = ["--archive-folder", str(tmp_path / "consumed")]
     run("ingest-archives", "--files-per-batch", "1", *options)
     assert_rows(warehouse.export_cells.read(), "value", [(0,), (1,), (2,)])
     assert_rows(warehouse.archive_ledger.read(), "status n_cells", [("loaded", 1)] * 3)
-    assert not paths[0].exists()
+    assert not any(path.exists() for path in paths)
     assert list(tmp_path.glob("consumed/**/c0/0/Port_dat.ZIP"))
 
 

@@ -5,11 +5,16 @@ from datetime import timedelta
 
 import pytest
 
+from sanmetrics.model import WRITE_SCHEMA
 from sanmetrics.operators import exports
 from sanmetrics.queries import AS_OF, streams
+from sanmetrics.queries import common_sql as sql
 from sanmetrics.queries import exports as queries
+from sanmetrics.sources.archives import unpack
+from sanmetrics.sources.dataset import Dataset
 from tests import plain
-from tests.builders import assert_rows, at, export_text, numbered, rows_of, table_frame
+from tests.builders import arrow_table, assert_rows, at, export_text, numbered, rows_of, table_frame
+from tests.comparison import assert_matches_sql, connect, plain_table
 
 on_datasets = pytest.mark.parametrize("dataset", ["awkward", "sf0.01"])
 
@@ -65,6 +70,11 @@ def test_zip_scan(spark, datasets, dataset):
     assert rows_of(queries.zip_scan(spark, datasets[dataset])) == expected
 
 
+def test_large_archives_are_unpacked_member_by_member(spark, datasets):
+    archives = Dataset(spark, datasets["awkward"]).read("export_archives")
+    assert rows_of(unpack(archives, flush_bytes=10)) == rows_of(unpack(archives))
+
+
 @on_datasets
 def test_collect_exports(spark, datasets, dataset):
     folder = datasets[dataset]
@@ -130,3 +140,28 @@ def test_stream_consume_archives(spark, datasets, dataset):
         span = (min(held, default=None), max(held, default=None))
         expected[archive["archive_id"], status, len(members or []), len(held), *span] += 1
     assert rows_of(streams.stream_consume_archives(spark, datasets[dataset])) == expected
+
+
+@on_datasets
+def test_collector_to_database(spark, datasets, dataset):
+    folder = datasets[dataset]
+    settings = plain.read(folder, "metric_settings")
+    monitored = {it["metric"] + ".csv" for it in settings if it["monitored"]}
+    writes = [
+        ("array", it.serial.rjust(20, "0"), it.name[:-4], it.component)
+        + (it.ts, it.text, it.landed_at)
+        for it in plain.archive_cells(folder)
+        if it.name in monitored
+    ]
+    connection = connect(folder)
+    connection.register("exported", plain_table(arrow_table(numbered(writes), WRITE_SCHEMA)))
+    expected = f"""
+    WITH {sql.SNAPSHOT_CELLS}, both_feeds AS (
+        SELECT * RENAME (seq AS write_id), 0 AS entry_no FROM exported
+        UNION ALL BY NAME FROM snapshot_cells WHERE device_type = 'switch'
+    ), counted AS (
+        FROM both_feeds WHERE ts < date_trunc('hour', {sql.NOW}) AND NOT {sql.LATE}
+    ), {sql.clean("counted", "write_id, entry_no")}, {sql.ROLLUPS}, {sql.RECORDS}
+    FROM records
+    """
+    assert_matches_sql(streams.collector_to_database(spark, folder), connection, expected)

@@ -3,11 +3,13 @@
 import json
 from datetime import date
 
-from sanmetrics.plans import buffers, collect, maintenance, rollups, summaries
+from sanmetrics.plans import buffers, collect, maintenance, publishing, rollups, summaries
+from sanmetrics.sources.database import ReportingTable
 from tests.builders import (
     SERIAL,
     assert_rows,
     at,
+    entries,
     export_text,
     numbered,
     record,
@@ -20,10 +22,6 @@ from tests.builders import (
 FIRST_DAY, SECOND_DAY = date(2024, 1, 1), date(2024, 1, 2)
 
 
-def entries(*pairs):
-    return [{"field": field, "value_raw": value} for field, value in pairs]
-
-
 def raw_row(label, value):
     return label, "1000", "PI", "P1", value
 
@@ -189,7 +187,8 @@ def test_the_stored_series_buffer_expires_between_loads(spark, warehouse):
         landed_at = at("10:01", f"2024-01-{day:02}")
         landed = [archive(archive_id, landed_at, (f"2024/01/{day} 10:00", day))]
         archives = table_frame(spark, "export_archives", landed)
-        collect.load_series_buffer(warehouse, archives, landed_at)
+        collect.load_series_buffer(warehouse, archives, f"archive{archive_id}")
+        collect.pack_series_buffer(warehouse, landed_at)
         (stored,) = warehouse.series_buffer.read().collect()
         return sorted(stored.fields.values())
 
@@ -197,3 +196,52 @@ def test_the_stored_series_buffer_expires_between_loads(spark, warehouse):
     assert fields_after(2, day=3) == ["1", "3"]
     assert fields_after(2, day=3) == ["1", "3"]
     assert fields_after(3, day=6) == ["6"]
+    maintenance.prune_series_buffer(warehouse, at("10:01", "2024-01-06"))
+    assert_rows(warehouse.buffer_writes.read(), "value_raw", [("6",)])
+
+
+def test_a_repair_reads_only_the_late_and_the_misfiled_days(spark, warehouse, tmp_path):
+    own = record("2024-01-01 09", 1.0, 1.0)
+    elsewhere = record("2024-01-09 09", 1.0, 1.0)
+    store_records(warehouse, own, ("2024-01-05", *own[1:]), ("never", *own[1:]), elsewhere)
+    for path in files_under(tmp_path, "rollup_records/*/*/day=2024-01-09"):
+        path.write_bytes(b"made-up damage that fails any job which reads this day")
+    late = writes_frame(spark, [write("09:00", 2, written_at=at("12:00"))])
+    rollups.repair_late_hours(warehouse, late, "repair")
+    stored = warehouse.rollup_records.read([FIRST_DAY, date(2024, 1, 5), None])
+    assert_rows(stored, "ins_date cols_value_avg", [("2024-01-01", 2)])
+
+
+def test_summaries_become_records_where_there_are_none(spark, warehouse):
+    def summaries(*rows):
+        return table_frame(spark, "hour_summaries", [(*it[:2], "PI", "P1", *it[2:]) for it in rows])
+
+    store_records(warehouse, ("2024-01-07", *record("2024-01-01 08", 1.0, 1.0)[1:]))
+    hours = summaries(
+        ("2024-01-01 08", "1000", "5", "2024-01-01 08:10", "5"),
+        ("2024-01-01 09", "1000", "99", "2024-01-01 09:10", "#########"),
+        ("2024-01-01 09", " 1000", "  7", "2024-01-01 09:20", "2.50"),
+        ("2024-01-01", "1000", "1", "", "1"),
+    )
+    days = summaries(("2024-01-01", "1000", "", "2024-01-02 00:00", "3"))
+    for load in ("first", "second"):
+        rollups.migrate_summaries(warehouse, hours, days, load)
+    expected = [record("2024-01-01 09", 7.0, 2.5, "09:20:00")]
+    expected += [record("2024-01-01", None, 3.0, None)]
+    table = warehouse.rollup_records
+    assert_rows(table.read().where("load_id != 'given'"), " ".join(table.columns), expected)
+    assert_rows(warehouse.rejects("migrate_summaries").read(), "source", [("hour_summary",)])
+
+
+def test_published_days_are_replaced_and_all_other_rows_stay(spark):
+    hours = [record("2024-01-01 09", 9.0, 2.0, "09:10:00")] * 2
+    hours += [record("2024-01-01 10", None, 5.0)]
+    others = [record("2024-01-02", 7.0, 7.0, device_type=kind) for kind in ("switch", "array ")]
+    others += [record("2024-01-03", 7.0, 7.0)] * 2
+    stale = [record("2024-01-01", 0.0, 0.0)] * 2 + [record("2024-01-02", 0.0, 0.0)]
+    target = ReportingTable.in_process(spark)
+    target.insert(table_frame(spark, "rollup_records", hours + others + stale))
+    for _ in range(2):
+        publishing.replace_days(spark, target, [FIRST_DAY, SECOND_DAY], "array")
+    stored, fresh = target.read(spark, {None}), record("2024-01-01", 9.0, 3.0, "09:10:00")
+    assert_rows(stored, " ".join(stored.columns), [*hours, *others, fresh])

@@ -5,12 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from sanmetrics.analytics import response_model
+from sanmetrics.analytics.load import port_points
+from sanmetrics.analytics.port_groups import BUCKETS_PER_SLICE, blocked_ports, sliced_curves
 from sanmetrics.operators import exports, quality
-from sanmetrics.operators.series_buffer import apply_cells
-from sanmetrics.operators.skew import salted_join
+from sanmetrics.operators.series_buffer import packed_buffer
+from sanmetrics.operators.skew import ROWS_PER_KEY, salted_join, spread_join
 from sanmetrics.queries import AS_OF, exports_sql, feed_sql
 from sanmetrics.queries.catalog import named_queries
-from sanmetrics.session import broadcast_if_small
+from sanmetrics.queries.inputs import read_samples
+from sanmetrics.session import broadcast_if_small, checkpoint
 from sanmetrics.sources.dataset import Dataset
 from tests.builders import at, rows_of, write, writes_frame
 from tests.comparison import assert_matches_sql, connect
@@ -103,10 +107,39 @@ def test_files_of_one_source_can_be_split_over_tasks(spark, datasets):
     assert_matches_sql(changes, connect(datasets["awkward"]), exports_sql.HEADER_DRIFT)
 
 
-def test_an_oversized_hash_is_spread_over_several_maps(spark, datasets):
-    data = Dataset(spark, datasets["awkward"])
-    given = (data.read("series_hashes"), exports.cells(data.read("export_files")), AS_OF)
-    whole, spread = apply_cells(*given), apply_cells(*given, rows_per_key=10)
-    columns = ("hash_key", "written_at", F.explode("fields"))
-    assert rows_of(spread, *columns) == rows_of(whole, *columns)
-    assert max(rows_of(spread, "hash_key").values()) > max(rows_of(whole, "hash_key").values()) == 1
+def test_a_key_of_any_size_is_one_map(spark):
+    writes = spark.range(ROWS_PER_KEY + 1).selectExpr(
+        "'key' AS hash_key",
+        f"TIMESTAMP '{AS_OF}' AS written_at",
+        "string(id) AS field",
+        *(f"1 AS {name}" for name in ("value_raw", *exports.WRITE_ORDER)),
+    )
+    assert rows_of(packed_buffer(writes, AS_OF), F.size("fields")) == {(ROWS_PER_KEY + 1,): 1}
+
+
+@pytest.mark.parametrize("n_buckets", [6, 30_000])
+def test_blocks_of_ports_do_not_depend_on_the_history(spark, n_buckets):
+    samples = spark.range(10 * n_buckets).selectExpr(
+        "'array' AS device_type",
+        "'1' AS serial",
+        "string(id % 10) AS component",
+        "timestamp_seconds(id div 10 * 600) AS ts",
+        "CAST(id AS decimal(18,4)) AS value",
+    )
+    curves = sliced_curves(samples)
+    assert curves.where(F.size("buckets") > BUCKETS_PER_SLICE).isEmpty()
+    assert rows_of(blocked_ports(curves, ports_per_block=4), "n_blocks") == {(3,): 10}
+
+
+def test_scoring_shuffles_no_point(spark, datasets, plan_of):
+    points = checkpoint(port_points(read_samples(spark, datasets["sf0.001"])).where("busy"))
+    plan = final_plan(response_model.predict(points, checkpoint(response_model.fit(points))))
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
+
+
+def test_a_hot_device_is_spread_when_there_are_too_many_to_broadcast(spark, plan_of):
+    points = spark.range(400).selectExpr("id AS port", "if(id < 300, 0, id) AS device")
+    devices = spark.range(350).selectExpr("id AS device", "-id AS model")
+    joined = spread_join(points, devices, ["device"], "port", max_rows=10)
+    assert re.search(r"hashpartitioning\(device#\d+L, salt", final_plan(joined))
+    assert rows_of(joined) == rows_of(points.join(devices, "device", "left"))

@@ -1,5 +1,6 @@
 """Streams store the same rows however their input is cut into batches, and across failures."""
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
@@ -7,14 +8,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sanmetrics.functions.numbers import decimals_to_doubles, reading
-from sanmetrics.model import HOUR, MINUTE
+from sanmetrics.model import DAY, HOUR
+from sanmetrics.plans.maintenance import compact_journals
 from sanmetrics.queries import AS_OF, streams_sql
 from sanmetrics.sources.dataset import SCHEMAS, Dataset
 from sanmetrics.sources.warehouse import Warehouse
 from sanmetrics.streaming import closing, current, loaders
-from sanmetrics.streaming.runner import DRAIN, END_OF_FEED, Schedule
+from sanmetrics.streaming.runner import END_OF_FEED, Schedule
 from tests.awkward import SETTINGS, awkward_tables
-from tests.builders import assert_rows, at, numbered, table_frame, write, write_table
+from tests.builders import (
+    SERIAL,
+    assert_rows,
+    at,
+    entries,
+    fail_after_next_write,
+    numbered,
+    table_frame,
+    write,
+    write_table,
+)
 from tests.comparison import assert_matches_sql, connect
 
 
@@ -33,17 +45,6 @@ class Feed:
         return self.data.stream(self.table)
 
 
-def fail_after_next_write(table):
-    """Make ``table`` fail once, when its rows are written but the batch is not yet committed."""
-
-    def write_and_fail(rows, mode):
-        del table._write
-        table._write(rows, mode)
-        raise OSError("made-up failure")
-
-    table._write = write_and_fail
-
-
 def with_settings(job):
     def start(warehouse, stream, schedule):
         settings = table_frame(warehouse.spark, "metric_settings", SETTINGS)
@@ -76,24 +77,46 @@ READERS = {
     "stream_port_join": current.port_records,
     "stream_daily_refresh": lambda it: it.rollup_records.read(grain="day"),
     "stream_device_state": lambda it: current.device_states(it, AS_OF),
-    "stream_series_expiry": lambda it: it.expired_series.read().where(f"expired_at < '{AS_OF}'"),
 }
 
 
-def run_with_restarts(spark, folder, name):
-    """Deliver the awkward rows in two parts, the second of which fails on the first attempt."""
+def newest_first(rows, time, _kind):
+    rows, size = sorted(rows, key=lambda row: row[time], reverse=True), len(rows) // 4 + 1
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
+
+
+def shuffled(rows, _time, _kind):
+    rows = random.Random(0).sample(rows, len(rows))
+    return [rows[start::4] for start in range(4)]
+
+
+def switches_first(rows, _time, kind):
+    switches, others = ([it for it in rows if (it[kind] == "switch") == side] for side in (1, 0))
+    return [switches, [], others[::2], others[1::2]]
+
+
+ORDERS = {order.__name__: order for order in (newest_first, shuffled, switches_first)}
+CASES = [(name, order) for name in JOBS for order in (ORDERS if name in FEED_ENDS else ["halves"])]
+
+
+def run_with_restarts(spark, folder, name, order):
+    """Deliver the awkward rows in parts, with a restart after each and a failure in the last.
+
+    Everything is closed after every part, so each later part meets results that are stored.
+    """
     source, job, target = JOBS[name]
     warehouse, feed = Warehouse(spark, str(folder / "warehouse")), Feed(spark, folder, source)
     rows, end = awkward_tables()[source], FEED_ENDS.get(name)
-    parts = rows[1::2], rows[::2]
+    parts, to_the_end = [rows[1::2], rows[::2]], Schedule(complete_until=end)
     if end:
-        place = [it.split()[0] for it in SCHEMAS[source].split(", ")].index("written_at")
-        rows = sorted((row for row in rows if row[place] <= end), key=lambda row: row[place])
-        parts = rows[: len(rows) // 3], rows[len(rows) // 3 :]
-    job(warehouse, feed.add(parts[0]), DRAIN)
-    stream, to_the_end = feed.add(parts[1]), Schedule(complete_until=end)
+        names = [it.split()[0] for it in SCHEMAS[source].split(", ")]
+        time, kind = names.index("written_at"), names.index("device_type")
+        parts = ORDERS[order]([row for row in rows if row[time] <= end], time, kind)
+    for part in parts[:-1]:
+        job(warehouse, feed.add(part), to_the_end)
+    stream = feed.add(parts[-1])
     fail_after_next_write(getattr(warehouse, target))
-    with pytest.raises(StreamingQueryException, match="made-up failure"):
+    with pytest.raises((OSError, StreamingQueryException), match="made-up failure"):
         job(warehouse, stream, to_the_end)
     job(warehouse, stream, to_the_end)
     return READERS[name](warehouse) if name in READERS else getattr(warehouse, target).read()
@@ -102,17 +125,17 @@ def run_with_restarts(spark, folder, name):
 @pytest.fixture(scope="module")
 def restarted(spark, tmp_path_factory):
     """Run the jobs side by side, since each spends most of its time between small batches."""
-    with ThreadPoolExecutor(5) as pool:
+    with ThreadPoolExecutor(8) as pool:
         yield {
-            name: pool.submit(run_with_restarts, spark, tmp_path_factory.mktemp(name), name)
-            for name in reversed(JOBS)
+            case: pool.submit(run_with_restarts, spark, tmp_path_factory.mktemp(case[0]), *case)
+            for case in reversed(CASES)
         }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_batches_and_failures_do_not_change_the_result(restarted, datasets, name):
+@pytest.mark.parametrize(("name", "order"), CASES)
+def test_batches_and_failures_do_not_change_the_result(restarted, datasets, name, order):
     connection, statement = connect(datasets["awkward"]), getattr(streams_sql, name.upper())
-    stored = restarted[name].result().select(connection.sql(statement).columns)
+    stored = restarted[name, order].result().select(connection.sql(statement).columns)
     assert_matches_sql(decimals_to_doubles(stored), connection, statement)
 
 
@@ -120,34 +143,64 @@ def test_hours_close_on_the_hosts_clock(spark, warehouse, tmp_path):
     feed = Feed(spark, tmp_path, "counter_samples")
     fast_clock = write("15:00", 1, component="ahead", written_at=at("10:01"))
     stream = feed.add(numbered([write("10:00", 2), fast_clock]))
-    schedule = Schedule(every=timedelta(seconds=0.2), max_delay=MINUTE)
-    queries = closing.roll_up_samples(warehouse, stream, schedule)
+    (query,) = closing.roll_up_samples(warehouse, stream, Schedule(every=timedelta(seconds=0.2)))
 
     def hours_after(*rows):
         feed.add(numbered(rows, first=10 * feed.n_files))
-        for query in queries:
-            query.processAllAvailable()
+        query.processAllAvailable()
         return warehouse.rollups.read(grain="hour")
 
     try:
-        assert hours_after(write("10:01", 4, written_at=at("11:05"))).isEmpty()
+        assert hours_after(write("10:01", 4, written_at=at("11:04:59"))).isEmpty()
+        just_in_time = write("10:03", 6, written_at=at("11:05"))
         too_late = write("10:02", 99, written_at=at("10:02") + 2 * HOUR)
-        assert_rows(hours_after(too_late), "component n avg_value", [("P1", 2, 3)])
+        assert_rows(hours_after(just_in_time, too_late), "component n avg_value", [("P1", 3, 4)])
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
     assert_rows(warehouse.late_samples.read(), "value_raw", [("99",)])
-    assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 1
+    assert_rows(warehouse.open_buckets("sample_rollups").read(), "bucket_start", [(at("15:00"),)])
 
 
-@pytest.mark.parametrize(("max_delay", "counted"), [(3 * HOUR, 2), (MINUTE, 1)])
-def test_rows_may_arrive_out_of_order_by_max_delay(
-    spark, warehouse, tmp_path, caplog, max_delay, counted
-):
+def test_a_row_counts_however_long_its_delivery_takes(spark, warehouse, tmp_path):
     feed = Feed(spark, tmp_path, "counter_samples")
-    prompt = feed.add(numbered([write("10:00", 1), write("12:30", 1)]))
-    closing.roll_up_samples(warehouse, prompt, Schedule(max_delay=max_delay))
-    delayed = feed.add(numbered([write("10:01", 1)], first=3))
-    closing.roll_up_samples(warehouse, delayed, Schedule(None, max_delay, at("12:30")))
-    assert_rows(warehouse.rollups.read(grain="hour"), "bucket_start n", [(at("10:00"), counted)])
-    assert ("were missed" in caplog.text) == (counted == 1)
+    prompt = [write("10:00", 1), write("10:00", 1, component="P2")]
+    prompt += [write(at("10:00") + 90 * DAY, 1)]
+    closing.roll_up_samples(warehouse, feed.add(numbered(prompt)))
+    closing.roll_up_samples(warehouse, feed.add(numbered([write("10:01", 1)], first=4)))
+    table, current_hours = warehouse.rollups.table, [("P1", 2), ("P2", 1)]
+    assert_rows(warehouse.rollups.read(grain="hour"), "component n", current_hours)
+    assert_rows(table.read(grain="hour"), "component n", [*current_hours, ("P1", 1)])
+    compact_journals(warehouse, AS_OF.date())
+    assert_rows(table.read(grain="hour"), "component n", current_hours)
+
+
+def test_a_delayed_write_joins_two_lives_and_counts_once(spark, warehouse, tmp_path):
+    feed, start = Feed(spark, tmp_path, "counter_samples"), at("10:00")
+    to_the_end = Schedule(complete_until=AS_OF)
+    for days in ([0, 4], [2]):
+        stream = feed.add(numbered([write(start + day * DAY, 1) for day in days]))
+        fail_after_next_write(warehouse.series_lives)
+        with pytest.raises(StreamingQueryException, match="made-up failure"):
+            closing.announce_expiries(warehouse, stream, to_the_end)
+        closing.announce_expiries(warehouse, stream, to_the_end)
+        assert warehouse.expired_series.read().count() == len(days)
+    expected = [(start, start + 6 * DAY, 3)]
+    assert_rows(warehouse.expired_series.read(), "first_written_at expired_at n_writes", expected)
+
+
+def test_a_late_row_leaves_all_stored_files_alone(spark, warehouse, tmp_path):
+    samples, hashes = (Feed(spark, tmp_path, it) for it in ("counter_samples", "snapshot_hashes"))
+
+    def files_after(first, *serials):
+        writes = [("array", serial, *write("10:00", first)[2:]) for serial in serials]
+        keys = [f"{at('10:00')}::{serial}::Port_IOPS" for serial in serials]
+        snapshots = [(at("10:01"), "array", key, entries(("P1", str(first)))) for key in keys]
+        current.keep_samples(warehouse, samples.add(numbered(writes, first)))
+        current.keep_port_readings(warehouse, hashes.add(numbered(snapshots, first)))
+        return set(tmp_path.glob("warehouse/**/*.parquet"))
+
+    before, after = files_after(1, SERIAL, "other"), files_after(7, SERIAL)
+    assert before < after
+    new = spark.read.parquet(*map(str, after - before))
+    assert_rows(new, "serial", [(SERIAL,)] * 2)
+    assert_rows(current.port_records(warehouse), "serial iops", [(SERIAL, 7), ("other", 1)])
