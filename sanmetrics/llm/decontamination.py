@@ -22,6 +22,7 @@ WINDOW_WORDS = 10
 GRAMS_PER_WINDOW = 4
 SIEVE_BITS = 1 << 26
 
+_WINDOW = ["fingerprint", "words"]
 _SPANS = "array<struct<start long, end long>>"
 _PRINTS = "prints array<struct<fingerprint long, first long, size int, passage string>>"
 
@@ -39,8 +40,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     benchmark hits nothing.
     """
     prints, own, wanted = _windows(keyed(docs.select("doc_id", "text")), items, window)
-    hits = own.join(wanted, ["fingerprint", "words"], "left_semi")
-    met = own.select("key", "fingerprint", "words").distinct().join(wanted, ["fingerprint", "words"])
+    hits = own.join(wanted, _WINDOW, "left_semi")
+    met = own.select("key", *_WINDOW).distinct().join(wanted, _WINDOW)
     listed = met.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     found = prints.join(_merged_spans(hits), "key", "left").join(listed, "key", "left")
     return found.select(
@@ -56,7 +57,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WO
     """The rows of ``docs`` in which ``contamination`` finds no word hit, with all their columns."""
     rows = keyed(docs)
     _, own, wanted = _windows(rows, items, window)
-    hit = own.join(wanted, ["fingerprint", "words"], "left_semi").select("key").distinct()
+    hit = own.join(wanted, _WINDOW, "left_semi").select("key").distinct()
     return unkeyed(without_keys(rows, hit), docs)
 
 
@@ -77,7 +78,7 @@ def _windows(
     prints = checkpoint(prints)
     known = broadcast_if_small(checkpoint(test.select("fingerprint").distinct()))
     hits = prints.select("key", F.inline("prints")).join(known, "fingerprint", "left_semi")
-    wanted = _extend(test).select("fingerprint", "words", "item_id").distinct()
+    wanted = _extend(test).select(*_WINDOW, "item_id").distinct()
     return prints.drop("prints"), _extend(hits), wanted
 
 

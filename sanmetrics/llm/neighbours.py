@@ -64,7 +64,7 @@ def nearest_neighbours(
     stripes = vector_blocks.select(
         "dimensions", (F.col("block") % n_stripes).alias("stripe"), F.col("data").alias("vectors")
     )
-    copies = query_blocks.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(n_stripes - 1))))
+    copies = query_blocks.withColumn("stripe", F.expr(f"explode(sequence(0, {n_stripes - 1}))"))
     tiles = copies.join(stripes.hint("merge"), ["dimensions", "stripe"])
     schema = "query_id long, scores array<double>, ids array<long>"
     best = map_partitions(tiles, partial(_search, k), schema)

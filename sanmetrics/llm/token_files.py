@@ -48,8 +48,9 @@ def write_token_files(
         partial(_write_file, encoder, target.uri, sequence_length),
         "part int, file string, n_tokens long, n_sequences long",
     )
-    firsts = {"first_token": total_before("n_tokens"), "first_sequence": total_before("n_sequences")}
-    files.withColumns(firsts).write.parquet(f"{target.uri}/{MANIFEST}")
+    files = files.withColumn("first_token", total_before("n_tokens"))
+    files = files.withColumn("first_sequence", total_before("n_sequences"))
+    files.write.parquet(f"{target.uri}/{MANIFEST}")
     return spark.read.parquet(f"{target.uri}/{MANIFEST}")
 
 

@@ -39,6 +39,7 @@ JUNK_PATTERNS = (
 
 # Every URL carries this token, for the rules that have no whole token of their own.
 _ANY_URL = ""
+_HOST_PATH_QUERY = "://([^/?#]*)([^?#]*)([^#]*)"
 
 
 def rule_table(spark: SparkSession, actions: Mapping[str, str]) -> DataFrame:
@@ -91,7 +92,7 @@ def _ascii_lower(text: Column | str) -> Column:
 
 def _split(urls: DataFrame) -> DataFrame:
     url = F.coalesce("text", F.lit(""))
-    host, path, query = (F.regexp_extract(url, r"://([^/?#]*)([^?#]*)([^#]*)", n) for n in (1, 2, 3))
+    host, path, query = (F.regexp_extract(url, _HOST_PATH_QUERY, n) for n in (1, 2, 3))
     parts = urls.withColumns({"host": _ascii_lower(host), "path": path, "query": query})
     return parts.withColumn("subject", F.concat("host", "path", "query"))
 

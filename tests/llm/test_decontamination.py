@@ -37,7 +37,8 @@ def assert_plain_contamination(spark, texts, items):
 def test_planted_windows_at_every_offset(spark):
     words = prose(1, 40).split()
     item = " ".join(words)
-    items = [(9, item), (10, item), (10, item), (2, "Été 42"), (None, "nameless"), (3, None), (4, "?")]
+    items = [(9, item), (10, item), (10, item), (2, "Été 42")]
+    items += [(None, "nameless"), (3, None), (4, "?")]
     texts = [f"x {' '.join(words[n : n + size])} y" for size in (9, 10) for n in range(31)]
     texts += [" ".join(words[:5]), " ".join(words[5:10]), ";\n".join(words).upper(), None, ""]
     texts += ["ÉTé-42", "été 42", "Nameless", f"{prose(2, 30_000)} {item} {item}"]

@@ -74,7 +74,8 @@ def test_classes_equal_those_of_all_pairs(spark):
         *("la la la la " * n for n in (10, 11, 30)),
         *(prose(5, 30_000) + f" {prose(n, 300)}" for n in (6, 7)),
         prose(5, 2000) + " " + prose(8, 2000),
-        *(base.upper().replace(" ", ", "), "Two words", "two WORDS!", "two", None, "", "?", "?", "!"),
+        *(base.upper().replace(" ", ", "), "Two words", "two WORDS!", "two"),
+        *(None, "", "?", "?", "!"),
     ]
     expected = all_pairs_classes(texts)
     assert expected[47] == expected[48] and expected[49] != expected[50]

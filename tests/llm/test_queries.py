@@ -71,7 +71,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, plain_ids, tmp_path):
     labels = table(spark, [(n, int(n % 5 == 0)) for n in range(300)], **LABELS)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     labels.write.parquet(str(tmp_path / "labels.parquet"))
-    table(spark, [(0, item)], ("item_id", "text")).write.parquet(str(tmp_path / "benchmark.parquet"))
+    items = table(spark, [(0, item)], ("item_id", "text"))
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
     expected = {n: text for n, text in rows if n not in (*range(0, 300, 5), 301, 302, 305, 307)}

@@ -46,7 +46,9 @@ def test_suffixes_and_common_prefixes_equal_plain_sorting(tmp_path_factory, stri
     folder = tmp_path_factory.mktemp("passes")
     data, bounds = b"".join(strings), bounds_of([len(string) for string in strings])
     expected = sorted(
-        (data[start:high], start) for low, high in zip(bounds, bounds[1:]) for start in range(low, high)
+        (data[start:high], start)
+        for low, high in zip(bounds, bounds[1:])
+        for start in range(low, high)
     )
     suffixes = [b"", *(suffix for suffix, _ in expected)]
     shared = [min(cap, len(os.path.commonprefix(pair))) for pair in zip(suffixes, suffixes[1:])]

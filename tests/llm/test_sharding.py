@@ -7,7 +7,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from sanmetrics.llm.sharding import assign_shards, communication_matrix, hypergeometric, write_shards
+from sanmetrics.llm.sharding import (
+    assign_shards,
+    communication_matrix,
+    hypergeometric,
+    write_shards,
+)
 from tests.llm.rows import by_id, numbered, plan_of, table
 
 
@@ -34,7 +39,7 @@ def test_shards_are_exact_mixed_and_independent_of_partitioning(spark):
         return [(found[n].shard, found[n].slot) for n in range(len(texts))]
 
     first = places(2, 0)
-    assert sorted(first) == [(shard, slot) for shard in range(8) for slot in range(500 + (shard < 3))]
+    assert sorted(first) == [(n, slot) for n in range(8) for slot in range(500 + (n < 3))]
     assert first == places(5, 0) != places(2, 1)
     shards, slots = np.array(first).T
     assert np.abs(np.corrcoef([np.arange(4003), shards, slots])[0, 1:]).max() < 0.06
@@ -50,7 +55,8 @@ def test_odd_rows_are_placed_and_written_in_slot_order(spark, tmp_path):
     assert "Python" not in plan_of(sharded) and "Arrow" not in plan_of(sharded)
     write_shards(sharded, str(tmp_path / "shards"))
     files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
-    assert [slot for path in files for slot in pq.read_table(path)["slot"].to_pylist()] == [0, 1, 2, 0, 1]
+    slots = [slot for path in files for slot in pq.read_table(path)["slot"].to_pylist()]
+    assert slots == [0, 1, 2, 0, 1]
 
 
 def test_an_empty_table(spark):

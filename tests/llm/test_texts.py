@@ -43,7 +43,8 @@ def test_winnowing_picks_the_leftmost_least_gram_of_every_window():
         for start in range(low, high - 11)
     }
     picks = list(zip(*winnow(keys, bounds, 12, 4)))
-    assert {first + n: (text, at) for text, at, first, count in picks for n in range(count)} == expected
+    found = {first + n: (text, at) for text, at, first, count in picks for n in range(count)}
+    assert found == expected
     assert len(picks) == len(set(expected.values()))
 
 

@@ -26,7 +26,7 @@ ROWS = [
     *((10 + n, prose(n, n)) for n in range(40)),
     (None, "Ünïcode 漢字 <|endoftext|>"),
 ]
-FRAGMENTS = [*"aΣİé1'.!# \t\n\x0b\x1c\x85\xa0\u0301\u2003漢", "'s", "'LL", "<|endoftext|>"]
+FRAGMENTS = [*"aΣİé1'.,!#~ \t\n\x0b\x1c\x85\xa0\u0301\u2003漢", "'s", "'LL", "<|endoftext|>"]
 
 
 def unpacked(ids):
@@ -56,7 +56,8 @@ def test_files_return_every_document_in_id_order(spark, encoder, plain_ids, tmp_
     expected = [plain_ids(text) for _, text in ROWS]
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in ROWS]
     assert [unpacked(row.ids) for row in found] == expected
-    assert [row.start + row.n_tokens for row in found] == np.cumsum(list(map(len, expected))).tolist()
+    ends = np.cumsum([len(ids) for ids in expected]).tolist()
+    assert [row.start + row.n_tokens for row in found] == ends
 
     stream = []
     for entry in manifest.collect():

@@ -35,7 +35,8 @@ def plain_segments(scores, low, high):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [ordinary(n, 80) + f" {INSULTS[n % 3]} {INSULTS[n % 2]}" * (n % 5 == 0) for n in range(900)]
+    texts = [ordinary(n, 80) for n in range(900)]
+    texts[::5] = [f"{text} {INSULTS[n % 3]} {INSULTS[n % 2]}" for n, text in enumerate(texts)][::5]
     labels = [(n, int(n % 5 == 0)) for n in range(901)] + [(0, 1), (1, None), (None, 1), (5000, 1)]
     return train_toxicity(numbered(spark, [*texts, None]), table(spark, labels, **LABELS), 800)
 

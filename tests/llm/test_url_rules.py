@@ -22,6 +22,7 @@ def fits(rule, host, rest):
 
 
 def test_site_rules(spark):
+    long_path = "/de/" + "y" * 100_000
     cases = {
         "https://A.Example.ORG/es/1?q#f": ("a.example.org", "/es/1", "||example.org/es/", "block"),
         "http://example.org/en/17": ("example.org", "/en/17", "||example.org/en/1", "block"),
@@ -32,7 +33,7 @@ def test_site_rules(spark):
         "http://a.org:80/": ("a.org:80", "/", None, "unsure"),
         "http://a.net?b.org/": ("a.net", "", None, "unsure"),
         "http://É.net/x://b.com/de/": ("É.net", "/x://b.com/de/", None, "unsure"),
-        "x://a\n.com/de/" + "y" * 100_000: ("a\n.com", "/de/" + "y" * 100_000, "||com/de/", "block"),
+        f"x://a\n.com{long_path}": ("a\n.com", long_path, "||com/de/", "block"),
         "a.com/de/": ("", "", None, "unsure"),
         "": ("", "", None, "unsure"),
         None: ("", "", None, "unsure"),
@@ -47,7 +48,8 @@ def test_the_index_loses_no_rule(spark):
     rng = random.Random(0)
 
     def joined(separators, n):
-        parts = [rng.choice(["ad", "ads", "bad", "x", "x1"]) + rng.choice(separators) for _ in range(n)]
+        words = ["ad", "ads", "bad", "x", "x1"]
+        parts = [rng.choice(words) + rng.choice(separators) for _ in range(n)]
         return "".join(parts)[: rng.choice([-1, None])]
 
     urls = [(joined(".", 2) + "com", "/" + joined("/-?=", 3).replace("b", "B")) for _ in range(300)]
@@ -60,7 +62,8 @@ def test_the_index_loses_no_rule(spark):
     def precedence(rule):
         return rule.startswith("||"), len(rule), actions[rule] == "block", rule
 
-    expected = [max((r for r in rules if fits(r, *url)), key=precedence, default=None) for url in urls]
+    fitting = [[rule for rule in rules if fits(rule, *url)] for url in urls]
+    expected = [max(own, key=precedence, default=None) for own in fitting]
     assert len(set(expected)) > 20
     assert [found[n].rule for n in range(300)] == expected
 
@@ -77,6 +80,7 @@ def test_odd_rows_and_rules(spark):
     pages = table(spark, [(1, "x://a/"), (1, "x://a/"), (1, "x://b/"), (None, "x://a/")], **PAGES)
     rows = [("||a/", "allow"), ("||a/", "block"), ("||a/", "block"), (None, "block"), ("b", None)]
     rules = table(spark, [*rows, ("", "block")], ("rule", "action"), (pa.string(), pa.string()))
-    assert sorted(row.verdict for row in judge_urls(pages, rules).collect()) == ["allow"] + ["block"] * 3
+    verdicts = [row.verdict for row in judge_urls(pages, rules).collect()]
+    assert sorted(verdicts) == ["allow"] + ["block"] * 3
     assert judge_urls(pages, rule_table(spark, {})).where("verdict = 'allow'").count() == 4
     assert judge_urls(table(spark, [], **PAGES), rules).count() == 0
