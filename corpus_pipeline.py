@@ -38,7 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def reject_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words, or a shorter item, with the benchmark."""
+    """Drop the documents that hold ten words in a row of a benchmark item, or all of it."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
