@@ -1,7 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A chain of n nodes
-takes about log n steps, and no step lists a node's neighbours.
+takes about log n steps, and no step lists a node's neighbours. The edges of a node that has too
+many for one task are salted.
 """
 
 from collections.abc import Sequence
@@ -9,46 +10,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sanmetrics.operators.skew import ROWS_PER_KEY, salted_join
 from sanmetrics.session import checkpoint
 
 
-def connected_roots(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+def connected_roots(
+    edges: DataFrame, scope: Sequence[str], rows_per_key: int = ROWS_PER_KEY
+) -> DataFrame:
     """Each ``node`` with the least node of its component as ``root``; roots have no row.
 
     ``edges`` join a ``node`` to a lesser ``root`` within the graph that ``scope`` names.
     """
-    edges = checkpoint(edges)
-    while not _all_stars(edges, scope):
-        edges = checkpoint(_small_star(_large_star(edges, scope), scope))
-    return edges
-
-
-def _both_ways(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    back = edges.select(*scope, F.col("root").alias("node"), F.col("node").alias("root"))
-    return edges.unionByName(back)
-
-
-def _all_stars(edges: DataFrame, scope: Sequence[str]) -> bool:
-    """Whether every node with a lesser neighbour has no other neighbour."""
-    nodes = _both_ways(edges, scope).groupBy(*scope, "node")
-    degrees = nodes.agg(F.count("*").alias("degree"), F.min("root").alias("least"))
-    return degrees.where("degree > 1 AND least < node").isEmpty()
-
-
-def _with_least(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    least = edges.groupBy(*scope, "node").agg(F.min(F.least("root", "node")).alias("least"))
-    return edges.join(least, [*scope, "node"])
-
-
-def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    key = [*scope, "node"]
+
+    def summarized(arcs: DataFrame) -> DataFrame:
+        least = F.min(F.least("root", "node")).alias("least")
+        return arcs.groupBy(*key).agg(least, F.count("*").alias("n_rows"))
+
+    def with_least(arcs: DataFrame, salted: bool) -> DataFrame:
+        if salted:
+            return salted_join(arcs, summarized(arcs), key, rows_per_key)
+        return arcs.join(summarized(arcs), key)
+
+    while True:
+        edges = checkpoint(edges)
+        back = edges.select(*scope, F.col("root").alias("node"), F.col("node").alias("root"))
+        both_ways = edges.unionByName(back)
+        # In a star, a node with a lesser neighbour has no other.
+        tests = ("any(n_rows > 1 AND least < node)", f"max(n_rows) > {rows_per_key}")
+        unfinished, has_hub = summarized(both_ways).selectExpr(*tests).first()
+        if not unfinished:
+            return edges
+        moved = _large_star(with_least(both_ways, has_hub), scope)
+        edges = _small_star(with_least(moved, has_hub), scope)
+
+
+def _large_star(arcs: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Move each node's greater neighbours to the least node that it knows."""
-    greater = _with_least(_both_ways(edges, scope), scope).where("root > node")
+    greater = arcs.where("root > node")
     return greater.select(*scope, F.col("root").alias("node"), F.col("least").alias("root"))
 
 
 def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Move each node and its lesser neighbours to the least of them."""
-    moved = _with_least(edges, scope).select(
+    moved = edges.select(
         *scope, F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root")
     )
     return moved.where("node != root").distinct()

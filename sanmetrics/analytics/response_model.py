@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sanmetrics.model import DEVICE, PORT
-from sanmetrics.operators.skew import spread_join
+from sanmetrics.operators.skew import lookup_join
 from sanmetrics.session import broadcast_if_small, checkpoint
 
 # Readings of a very busy port. Points beyond them lose weight, so a wild one cannot tilt the fit.
@@ -39,7 +39,7 @@ def fit(points: DataFrame) -> DataFrame:
     fleet = ports.agg(*totals).dropna()
     devices = _borrowing(ports.groupBy(*DEVICE).agg(*totals), fleet.select(_prior()).scalar())
     priors = checkpoint(devices.select(*DEVICE, _prior()))
-    ports = _borrowing(spread_join(ports, priors, DEVICE, "component"), F.col("prior"))
+    ports = _borrowing(lookup_join(ports, priors, DEVICE), F.col("prior"))
     levels = ports.unionByName(devices, allowMissingColumns=True)
     return _solved(levels.unionByName(fleet, allowMissingColumns=True))
 
@@ -51,7 +51,7 @@ def predict(points: DataFrame, model: DataFrame) -> DataFrame:
     devices = model.where(~is_port & ~is_fleet).withColumnRenamed("coefficients", "of_device")
     of_fleet = model.where(is_fleet).select("coefficients").scalar()
     matched = points.join(broadcast_if_small(ports), list(PORT), "left")
-    matched = spread_join(matched, devices.drop("component"), DEVICE, "component")
+    matched = lookup_join(matched, devices.drop("component"), DEVICE, "left")
     chosen = matched.withColumn("per", F.coalesce("of_port", "of_device", of_fleet))
     line = F.col("per.base") + sum(F.col(f"per.{name}") * F.col(name) for name in ("iops", "kbps"))
     expected = F.when(line < 0, 0.0).otherwise(F.round(line, 2))

@@ -5,11 +5,12 @@ none, the plan is the plain one.
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sanmetrics.session import BROADCAST_ROWS, broadcast_if_small, checkpoint, shuffle_partitions
+from sanmetrics.session import broadcast_if_small, checkpoint, shuffle_partitions
 
 ROWS_PER_KEY = 100_000
 
@@ -35,9 +36,9 @@ def with_blocks(
 def salted_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], rows_per_key: int = ROWS_PER_KEY
 ) -> DataFrame:
-    """Join ``rows`` to one row ``per_key``, whose ``n_rows`` says how many of them it will meet."""
+    """Join ``rows`` to few rows ``per_key``, whose ``n_rows`` says how many each will meet."""
     per_key = checkpoint(per_key.withColumn("n_salts", F.ceil(F.col("n_rows") / rows_per_key)))
-    oversized = per_key.where(F.col("n_salts") > 1).select(*keys, "n_salts")
+    oversized = per_key.where(F.col("n_salts") > 1).select(*keys, "n_salts").distinct()
     if not oversized.isEmpty():
         salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "n_salts"), F.lit(0))
         rows = rows.join(broadcast_if_small(oversized), list(keys), "left").withColumn("salt", salt)
@@ -46,21 +47,22 @@ def salted_join(
     return rows.join(broadcast_if_small(per_key), list(keys)).drop("n_rows", "n_salts", "salt")
 
 
-def spread_join(
+def lookup_join(
     rows: DataFrame,
     per_key: DataFrame,
     keys: Sequence[str],
-    by: str,
-    max_rows: int = BROADCAST_ROWS,
+    how: Literal["inner", "left"] = "inner",
+    max_rows: int = ROWS_PER_KEY,
 ) -> DataFrame:
-    """Left join to one row ``per_key``, without counting ``rows``.
+    """Join ``rows`` to few rows ``per_key``: by broadcast up to ``max_rows``, else salted.
 
-    Few keys are broadcast. Otherwise each key's rows are dealt over tasks by the column ``by``.
+    Keys must not be null. Both sides may be read more than once.
     """
     small = broadcast_if_small(per_key, max_rows)
     if small is not per_key:
-        return rows.join(small, list(keys), "left")
-    n_salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("salt", F.pmod(F.hash(by), F.lit(n_salts)))
-    copies = per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-    return salted.join(copies, [*keys, "salt"], "left").drop("salt")
+        return rows.join(small, list(keys), how)
+    # A hot key needs its salt even if it has no partner.
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    sized = sizes.join(per_key.withColumn("has_partner", F.lit(True)), list(keys), "left")
+    joined = salted_join(rows, sized, keys, max_rows)
+    return (joined if how == "left" else joined.where("has_partner")).drop("has_partner")

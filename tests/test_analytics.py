@@ -167,12 +167,13 @@ def test_level_shifts(spark, datasets, dataset, tmp_path):
     assert found == pytest.approx(expected)
 
 
-def test_a_long_chain_is_one_component(spark):
+@pytest.mark.parametrize("rows_per_key", [3, 1000])
+def test_a_long_chain_is_one_component(spark, rows_per_key):
     nodes = [f"{it:02}" for it in np.random.default_rng(0).permutation(40)]
     edges = [("chain", max(pair), min(pair)) for pair in zip(nodes, nodes[1:])]
     edges += [("other", "07", "05")]
     graphs = frame(spark, edges, "graph string, node string, root string")
-    roots = connected_roots(graphs, ["graph"])
+    roots = connected_roots(graphs, ["graph"], rows_per_key)
     expected = [("chain", node, "00") for node in nodes if node != "00"]
     assert_rows(roots, "graph node root", [*expected, ("other", "07", "05")])
 

@@ -10,7 +10,7 @@ from sanmetrics.analytics.load import port_points
 from sanmetrics.analytics.port_groups import BUCKETS_PER_SLICE, blocked_ports, sliced_curves
 from sanmetrics.operators import exports, quality
 from sanmetrics.operators.series_buffer import packed_buffer
-from sanmetrics.operators.skew import ROWS_PER_KEY, salted_join, spread_join
+from sanmetrics.operators.skew import ROWS_PER_KEY, lookup_join, salted_join
 from sanmetrics.queries import AS_OF, exports_sql, feed_sql
 from sanmetrics.queries.catalog import named_queries
 from sanmetrics.queries.inputs import read_samples
@@ -137,9 +137,10 @@ def test_scoring_shuffles_no_point(spark, datasets, plan_of):
     assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
 
 
-def test_a_hot_device_is_spread_when_there_are_too_many_to_broadcast(spark, plan_of):
-    points = spark.range(400).selectExpr("id AS port", "if(id < 300, 0, id) AS device")
-    devices = spark.range(350).selectExpr("id AS device", "-id AS model")
-    joined = spread_join(points, devices, ["device"], "port", max_rows=10)
-    assert re.search(r"hashpartitioning\(device#\d+L, salt", final_plan(joined))
-    assert rows_of(joined) == rows_of(points.join(devices, "device", "left"))
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_devices_are_spread_when_there_are_too_many_to_broadcast(spark, plan_of, how):
+    points = spark.range(400).selectExpr("id AS port", "if(id < 300, -(id % 2), id) AS device")
+    devices = spark.range(700).selectExpr("id div 2 AS device", "-id AS model")
+    joined = lookup_join(points, devices, ["device"], how, max_rows=10)
+    assert re.search(r"Join \[device#\d+L, salt", final_plan(joined))
+    assert rows_of(joined) == rows_of(points.join(devices, "device", how))
