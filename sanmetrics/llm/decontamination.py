@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from sanmetrics.llm.batches import Columns, binaries, lists_of, map_batches
 from sanmetrics.llm.corpus import keyed, unkeyed, without_keys
 from sanmetrics.llm.texts import ascii_words, bounds_of, gather, gram_hashes, winnow
-from sanmetrics.session import broadcast_if_small, checkpoint
+from sanmetrics.operators.skew import lookup_join
+from sanmetrics.session import checkpoint
 
 WINDOW_WORDS = 10
 GRAMS_PER_WINDOW = 4
@@ -39,11 +40,10 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     Null and empty texts have no words. Repeated rows and null ids pass through. An empty
     benchmark hits nothing.
     """
-    prints, own, wanted = _windows(keyed(docs.select("doc_id", "text")), items, window)
-    hits = own.join(wanted, _WINDOW, "left_semi")
-    met = own.select("key", *_WINDOW).distinct().join(wanted, _WINDOW)
+    sizes, hits = _hits(keyed(docs.select("doc_id", "text")), items, window)
+    met = hits.select("key", F.explode("item_ids").alias("item_id"))
     listed = met.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    found = prints.join(_merged_spans(hits), "key", "left").join(listed, "key", "left")
+    found = sizes.join(_merged_spans(hits), "key", "left").join(listed, "key", "left")
     return found.select(
         "doc_id",
         "n_words",
@@ -56,15 +56,12 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` in which ``contamination`` finds no word hit, with all their columns."""
     rows = keyed(docs)
-    _, own, wanted = _windows(rows, items, window)
-    hit = own.join(wanted, _WINDOW, "left_semi").select("key").distinct()
-    return unkeyed(without_keys(rows, hit), docs)
+    _, hits = _hits(rows, items, window)
+    return unkeyed(without_keys(rows, hits.select("key").distinct()), docs)
 
 
-def _windows(
-    docs: DataFrame, items: DataFrame, window: int
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """A row for each document, its windows around shared fingerprints, and the items' windows."""
+def _hits(docs: DataFrame, items: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's number of words, and each occurrence of a window with its ``item_ids``."""
     text = F.make_valid_utf8("text").alias("text")
     items = items.select(F.col("item_id").cast("string"), text)
     schema = f"item_id string, n_words long, {_PRINTS}"
@@ -76,10 +73,10 @@ def _windows(
     schema = f"key long, doc_id long, n_words long, {_PRINTS}"
     prints = map_batches(texts, partial(_fingerprint, window, sizes, _sieve(test)), schema)
     prints = checkpoint(prints)
-    known = broadcast_if_small(checkpoint(test.select("fingerprint").distinct()))
-    hits = prints.select("key", F.inline("prints")).join(known, "fingerprint", "left_semi")
-    wanted = _extend(test).select(*_WINDOW, "item_id").distinct()
-    return prints.drop("prints"), _extend(hits), wanted
+    known = checkpoint(test.select("fingerprint").distinct())
+    shared = lookup_join(prints.select("key", F.inline("prints")), known, ["fingerprint"])
+    windows = _extend(test).groupBy(*_WINDOW).agg(F.collect_set("item_id").alias("item_ids"))
+    return prints.drop("prints"), lookup_join(_extend(shared), checkpoint(windows), _WINDOW)
 
 
 def _sieve(test: DataFrame) -> np.ndarray:

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanmetrics.llm.corpus import keyed
-from sanmetrics.session import broadcast_if_small, checkpoint
+from sanmetrics.operators.skew import lookup_join
+from sanmetrics.session import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 SITE_MARK = "||"
@@ -61,7 +62,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     tokens = F.regexp_extract_all(_ascii_lower("subject"), F.lit("[a-z0-9]+"), 0)
     lookups = urls.withColumn("token", F.explode(F.array_union(tokens, F.array(F.lit(_ANY_URL)))))
     index = checkpoint(index_rules(rules, lookups.select("token")))
-    candidates = lookups.join(broadcast_if_small(index), "token")
+    candidates = lookup_join(lookups, index, ["token"])
     fitting = candidates.where(F.regexp_instr("subject", F.col("regex")) > 0)
     claim = F.struct("is_site", F.length("rule"), F.col("action") == BLOCK, "rule", "action")
     winners = fitting.groupBy("key").agg(F.max(claim).alias("winner"))
@@ -77,8 +78,7 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     whole = F.lit("(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])")
     tokens = F.explode_outer(F.regexp_extract_all(_ascii_lower("rule"), whole, 0))
     options = checkpoint(rules.withColumn("token", tokens).fillna({"token": _ANY_URL}))
-    wanted = broadcast_if_small(options.select("token").distinct())
-    counts = url_tokens.join(wanted, "token", "left_semi").groupBy("token").count()
+    counts = url_tokens.groupBy("token").count()
     sharing = options.groupBy("token").agg(F.count("*").alias("n_rules"))
     rated = options.join(sharing.join(counts, "token", "left").fillna({"count": 0}), "token")
     rarest = F.min(F.struct("count", "n_rules", "token"))["token"].alias("token")
