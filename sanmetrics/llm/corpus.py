@@ -22,6 +22,12 @@ def utf8_bytes(text: str = "text") -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def is_unique(rows: DataFrame, column: str) -> bool:
+    """Whether a column is never null and holds no value twice."""
+    values = rows.groupBy(column).count()
+    return values.where(F.col(column).isNull() | (F.col("count") > 1)).isEmpty()
+
+
 def keyed(rows: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each row as a unique ``key``, its ``text``, and a struct ``row`` of its other columns.
 
@@ -34,7 +40,7 @@ def keyed(rows: DataFrame, id_column: str = "doc_id", text_column: str = "text")
         F.col(text_column).cast("string").alias("text"),
         F.struct("*").dropFields(text_column).alias("row"),
     )
-    if packed.groupBy("key").count().where("key IS NULL OR count > 1").isEmpty():
+    if is_unique(packed, "key"):
         # Joins add no null filter to such a key, so all of them can read one shuffle of the texts.
         return packed.withColumn("key", F.coalesce("key", F.lit(0)))
     order = [F.asc_nulls_last("key"), "content", "place"]

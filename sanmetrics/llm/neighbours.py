@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sanmetrics.llm.batches import Columns, map_groups, map_partitions
-from sanmetrics.llm.texts import run_heads
+from sanmetrics.llm.corpus import is_unique
 from sanmetrics.session import shuffle_partitions
 
 VALUES_PER_BLOCK = 1 << 18
 MAX_BLOCKS_PER_STRIPE = 64
+_STRIPE = ["dimensions", "stripe"]
 _CELLS_PER_TILE = 1 << 19
 _ROUNDING = 1e-12
 _EXACT_FLOAT32_DIMENSIONS = 2**24 // 127**2
@@ -65,7 +66,9 @@ def nearest_neighbours(
         "dimensions", (F.col("block") % n_stripes).alias("stripe"), F.col("data").alias("vectors")
     )
     copies = query_blocks.withColumn("stripe", F.expr(f"explode(sequence(0, {n_stripes - 1}))"))
-    tiles = copies.join(stripes.hint("merge"), ["dimensions", "stripe"])
+    # Tiles are few bytes but much work, so their tasks must not be coalesced by size.
+    copies, stripes = (side.repartition(n_stripes, *_STRIPE) for side in (copies, stripes))
+    tiles = copies.join(stripes.hint("merge"), _STRIPE)
     schema = "query_id long, scores array<double>, ids array<long>"
     best = map_partitions(tiles, partial(_search, k), schema)
     ranked = "query_id long, rank int, vec_id long, score double"
@@ -94,10 +97,16 @@ def score_bounds(queries: Block, block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _blocks(rows: DataFrame, values_per_block: int) -> tuple[DataFrame, int]:
-    rows = rows.select(F.col("vec_id").cast("long"), "embedding").dropna()
-    rows = rows.withColumn("dimensions", F.size("embedding")).where("dimensions > 0")
-    n_blocks = math.ceil((rows.agg(F.sum("dimensions")).first()[0] or 1) / values_per_block)
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
+    # Looking for a value that is absent gives null, and not false, in an array with a null.
+    complete = ~F.array_contains("embedding", F.lit(math.nan).cast("float"))
+    peak = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    rows = rows.select(F.col("vec_id").cast("long"), "embedding")
+    usable = rows.where(F.col("vec_id").isNotNull() & complete & (peak > 0) & (peak < math.inf))
+    if not is_unique(rows, "vec_id"):
+        usable = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    sized = usable.withColumn("dimensions", F.size("embedding"))
+    n_blocks = math.ceil((sized.agg(F.sum("dimensions")).first()[0] or 1) / values_per_block)
+    dealt = sized.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
     schema = "dimensions int, block int, data binary"
     return dealt.groupBy("dimensions", "block").applyInArrow(_pack, schema), n_blocks
 
@@ -106,16 +115,10 @@ def _pack(rows: pa.Table) -> pa.Table:
     ids = rows["vec_id"].to_numpy()
     values = rows["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     vectors = (values if values.dtype == np.float32 else values.astype(float)).reshape(len(ids), -1)
-    usable = np.isfinite(vectors).all(1) & vectors.any(1)
-    ids, vectors = ids[usable], vectors[usable]
-    if len(np.unique(ids)) < len(ids):
-        order = np.lexsort([*vectors.T[::-1], ids])
-        order = order[run_heads(ids[order])]
-        ids, vectors = ids[order], vectors[order]
     data = io.BytesIO()
     np.savez(data, **quantise(ids, vectors)._asdict())
     packed = rows.select(["dimensions", "block"]).slice(0, 1)
-    return packed.append_column("data", [[data.getvalue()]]).slice(0, min(len(ids), 1))
+    return packed.append_column("data", [[data.getvalue()]])
 
 
 def _unpack(data: bytes) -> Block:
