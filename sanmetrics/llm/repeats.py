@@ -14,6 +14,7 @@ Hashes only decide where a segment goes. Bytes decide what is a repeat.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,7 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sanmetrics.llm.batches import Columns, binaries, lists_of, map_batches, map_groups, numbers
+from sanmetrics.llm.batches import (
+    Columns,
+    binaries,
+    lists_of,
+    map_batches,
+    map_groups,
+    map_partitions,
+    numbers,
+)
 from sanmetrics.llm.collection_bwt import suffix_array
 from sanmetrics.llm.corpus import keyed, originals, unkeyed, without_keys
 from sanmetrics.llm.texts import (
@@ -35,17 +44,19 @@ from sanmetrics.llm.texts import (
     spread,
     winnow,
 )
-from sanmetrics.session import broadcast_if_small, checkpoint, scratch_folder, shuffle_partitions
+from sanmetrics.operators.skew import lookup_join
+from sanmetrics.session import checkpoint, scratch_folder, shuffle_partitions
 
 MIN_LENGTH = 100
 SEGMENTS_PER_ANCHOR = 50_000
 TEXT_BYTES_PER_BUCKET = 8 << 20
+SEGMENTS_AT_ONCE = 1 << 15
 
-# A segment's windows start at ``first`` and the ``count - 1`` bytes after it. ``uses`` says how
-# many segments of its batch have its anchor, on the first of them, and is 0 on the others.
-_SEGMENT = np.dtype(
-    [("anchor", "<i8"), ("key", "<i8"), ("first", "<i4"), ("count", "<u2"), ("uses", "<u4")]
-)
+# Where a segment lies in its text, as one integer: it has ``count`` windows from byte ``first``,
+# and its anchor starts ``skip`` bytes in. All bits are inverted if that anchor is crowded.
+_PLACE = np.dtype([("first", "<i4"), ("count", "<i2"), ("skip", "<i2")])
+# ``uses`` counts a batch's segments with the same anchor on the first of them, and is 0 on others.
+_SEGMENT = np.dtype([("anchor", "<i8"), ("key", "<i8"), ("place", "<i8"), ("uses", "<u4")])
 _CUT = "kept binary, spans array<struct<start long, end long>>"
 
 
@@ -83,13 +94,13 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 def _with_cut(
     docs: DataFrame, length: int, segments_per_anchor: int, whole_characters: bool
 ) -> DataFrame:
-    if not 8 <= length < 2**16:
-        raise ValueError("min_length must be from 8 to 65535")
+    if not 8 <= length < 2**15:
+        raise ValueError("min_length must be from 8 to 32767")
     texts = originals(docs)
     copies = texts.where("key != original")
     n_bytes = texts.agg(F.sum("n_bytes")).first()[0] or 0
     shared = _shared_segments(without_keys(docs, copies), n_bytes, length, segments_per_anchor)
-    segments = map_batches(
+    segments = map_partitions(
         docs.join(shared, "key"),
         partial(_spell_segments, length),
         "anchor long, key long, first int, bytes binary",
@@ -105,7 +116,7 @@ def _with_cut(
 
     @F.arrow_udf(_CUT)
     def cut(text: pa.Array, shared: pa.Array, runs: pa.Array) -> pa.Array:
-        return _cut(text, [shared, runs], length, whole_characters)
+        return _cut(text, shared, runs, length, whole_characters)
 
     marked = docs.join(shared, "key", "left").join(runs, "key", "left")
     # Otherwise a filter on the result would make Spark cut every text twice.
@@ -121,29 +132,35 @@ def _shared_segments(
     )
     find = partial(_find_segments, length, n_buckets)
     parcels = map_batches(docs.select("key", "text"), find, "bucket long, segments binary")
-    schema = "anchor long, key long, first int, count int, uses long"
+    schema = "anchor long, key long, place long, uses long"
     shared = checkpoint(map_groups(parcels, "bucket", _keep_shared, schema))
     crowded = shared.where(F.col("uses") > segments_per_anchor).select("anchor").distinct()
-    crowded = broadcast_if_small(checkpoint(crowded.withColumn("crowded", F.lit(True))))
-    flagged = shared.join(crowded, "anchor", "left").fillna({"crowded": False})
-    segment = F.struct("first", "count", "anchor", "crowded")
-    return flagged.repartition("key").groupBy("key").agg(F.collect_list(segment).alias("shared"))
+    crowded = checkpoint(crowded.withColumn("crowded", F.lit(True)))
+    flagged = lookup_join(shared, crowded, ["anchor"], "left")
+    places = flagged.selectExpr("key", "if(crowded, ~place, place) AS place")
+    return places.repartition("key").groupBy("key").agg(F.collect_list("place").alias("shared"))
+
+
+def _anchor_bytes(length: int) -> int:
+    return max(8, length // 3 // 8 * 8)
 
 
 def _find_segments(length: int, n_buckets: int, batch: pa.RecordBatch) -> Columns:
     """A batch's segments, without their bytes, in one parcel for each bucket."""
     data, bounds = flat_bytes(batch["text"])
-    gram = max(8, length // 3 // 8 * 8)
+    gram = _anchor_bytes(length)
     picks = winnow(eight_bytes(data), bounds, length, gram)
     anchors = span_hashes(data, picks.at, np.full(len(picks.at), gram))
-    keys = batch["key"].to_numpy()[picks.text]
+    first = picks.first - bounds[picks.text]
+    places = np.rec.fromarrays([first, picks.count, picks.at - picks.first], dtype=_PLACE)
     segments = np.zeros(len(anchors), _SEGMENT)
-    segments["anchor"], segments["key"] = anchors.view(np.int64), keys
-    segments["first"], segments["count"] = picks.first - bounds[picks.text], picks.count
+    segments["anchor"], segments["place"] = anchors.view(np.int64), places.view(np.int64)
+    segments["key"] = batch["key"].to_numpy()[picks.text]
     _, leaders, uses = np.unique(anchors, return_index=True, return_counts=True)
     segments["uses"][leaders] = uses
     # One segment speaks for its anchor. The rest are known to be shared, and may go anywhere.
-    address = np.where(segments["uses"] > 0, anchors, mix(keys.view(np.uint64)))
+    anywhere = mix((segments["key"] + first // SEGMENTS_AT_ONCE).view(np.uint64))
+    address = np.where(segments["uses"] > 0, anchors, anywhere)
     buckets = (address % np.uint64(n_buckets)).view(np.int64)
     order = np.argsort(buckets, kind="stable")
     heads = np.flatnonzero(run_heads(buckets[order]))
@@ -159,25 +176,47 @@ def _keep_shared(batch: pa.RecordBatch) -> Columns:
     return {**{name: segments[name][keep] for name in _SEGMENT.names}, "uses": uses[keep]}
 
 
-def _spell_segments(length: int, batch: pa.RecordBatch) -> Columns:
-    """The bytes of the shared segments. Those of crowded anchors go as single windows."""
-    data, bounds = flat_bytes(batch["text"])
-    text = batch["shared"].value_parent_indices().to_numpy()
-    shared = pa.RecordBatch.from_struct_array(batch["shared"].flatten())
-    first, count, anchor, crowded = numbers(shared, "first", "count", "anchor", "crowded")
-    key, start = batch["key"].to_numpy()[text], bounds[text] + first
+def _places(shared: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each listed segment: the row of its text, its place, and whether it is crowded."""
+    packed = shared.flatten().to_numpy()
+    places = np.where(packed < 0, ~packed, packed).view(_PLACE)
+    return shared.value_parent_indices().to_numpy(), places, packed < 0
+
+
+def _spell_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The shared segments with their bytes, a few at a time, since they overlap heavily."""
+    for batch in batches:
+        data, bounds = flat_bytes(batch["text"])
+        text, places, crowded = _places(batch["shared"])
+        for low in range(0, len(text), SEGMENTS_AT_ONCE):
+            some = slice(low, low + SEGMENTS_AT_ONCE)
+            key, origin = batch["key"].to_numpy()[text[some]], bounds[text[some]]
+            yield _spell(length, data, key, origin, places[some], crowded[some])
+
+
+def _spell(
+    length: int,
+    data: np.ndarray,
+    key: np.ndarray,
+    origin: np.ndarray,
+    places: np.ndarray,
+    crowded: np.ndarray,
+) -> Columns:
+    """Equal segments are merged. Those of crowded anchors go as single windows, by their hash."""
+    first, count, skip = (places[name].astype(np.int64) for name in _PLACE.names)
 
     def spelled(starts: np.ndarray, counts: np.ndarray) -> pa.Array:
         sizes = counts + length - 1
         return binaries(gather(data, starts, sizes), bounds_of(sizes))
 
-    distinct = _earliest_of_equals(spelled(start, count), key, first)
+    distinct = _earliest_of_equals(spelled(origin + first, count), key, first)
     segment, step = spread(np.where(crowded, count, 1)[distinct])
     segment = distinct[segment]
-    start, anchor, single = start[segment] + step, anchor[segment], crowded[segment]
-    anchor[single] = span_hashes(data, start[single], np.full(single.sum(), length)).view(np.int64)
+    start, single = (origin + first)[segment] + step, crowded[segment]
+    anchor_start = start + np.where(single, 0, skip[segment])
+    anchor = span_hashes(data, anchor_start, np.where(single, length, _anchor_bytes(length)))
     return {
-        "anchor": anchor,
+        "anchor": anchor.view(np.int64),
         "key": key[segment],
         "first": first[segment] + step,
         "bytes": spelled(start, np.where(single, 1, count[segment])),
@@ -216,15 +255,14 @@ def _first_uses(length: int, folder: str, batch: pa.RecordBatch) -> Columns:
 
 
 def _cut(
-    texts: pa.Array, run_lists: list[pa.ListArray], length: int, whole_characters: bool
+    texts: pa.Array, shared: pa.ListArray, runs: pa.ListArray, length: int, whole_characters: bool
 ) -> pa.StructArray:
-    """Cut the bytes of the windows that lie in an odd number of runs."""
+    """Cut the bytes of the windows that lie in a shared segment or in a run, but not in both."""
     data, bounds = flat_bytes(texts)
-    edges = []
-    for lists in run_lists:
-        runs = lists.flatten()
-        opens = bounds[lists.value_parent_indices().to_numpy()] + runs.field("first").to_numpy()
-        edges += [opens, opens + runs.field("count").to_numpy()]
+    text, places, _ = _places(shared)
+    first, count = numbers(pa.RecordBatch.from_struct_array(runs.flatten()), "first", "count")
+    opens = bounds[np.append(text, runs.value_parent_indices())] + np.append(places["first"], first)
+    edges = [opens, opens + np.append(places["count"], count)]
     edges, times = np.unique(np.concatenate(edges), return_counts=True)
     start, end = edges[times % 2 == 1].reshape(-1, 2).T
     end = end + length - 1

@@ -83,6 +83,11 @@ def test_dense_chance_repeats(spark):
     assert_plain_removal(numbered(spark, texts), texts, 16)
 
 
+def test_long_runs_where_every_window_is_a_segment(spark):
+    found = repeated_spans(numbered(spark, ["x" * 1_000_000, "word " * 200_000])).collect()
+    assert sorted(row[2:] for row in found) == [([(1, 10**6)], b"x"), ([(5, 10**6)], b"word ")]
+
+
 def test_a_given_corpus(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
     assert_plain_removal(docs, [row.text for row in docs.orderBy("doc_id").collect()], 100)
