@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sanmetrics.llm.batches import Columns, limit_batches, lists_of, map_batches, numbers
-from sanmetrics.llm.texts import Words, gram_hashes, run_heads, span_hashes, unicode_words
+from sanmetrics.llm.texts import Words, gram_hashes, span_hashes, unicode_words
 from sanmetrics.session import checkpoint
 
 THRESHOLD = 0.3
@@ -29,6 +29,7 @@ MAX_EXAMPLES = 100_000
 MAX_FEATURES = 1 << 18
 STEM_BYTES = (5, 8)
 CONTEXT_WORDS = 2
+USES_PER_TEXT = 3
 REPEAT_PENALTY = 2.0
 PRIOR_COUNT = 1.0
 PRIOR_SHARE = 0.002
@@ -162,10 +163,10 @@ def _features(words: Words) -> np.ndarray:
 
 
 def _feature_counts(examples: DataFrame) -> DataFrame:
-    """In how many examples of each kind a feature occurs, but no more than it has contexts.
+    """How often each kind of example uses a feature, counting a text only a few times.
 
     Near copies and boilerplate repeat a word among the same neighbours, which is no new evidence.
-    Distinct contexts are estimated from a bitmap of 64 bits; a full one sets no limit.
+    So a count is at most that of the distinct contexts, estimated from a bitmap until it is full.
     """
     schema = "feature long, " + ", ".join(f"{name} long, {name}_bits long" for name in _COUNTS)
 
@@ -184,7 +185,7 @@ def _count_features(batch: pa.RecordBatch) -> Columns:
     toxic, spare = numbers(batch, "toxic", "spare")
     first_cell, owners = (toxic + 2 * spare) * len(features), np.tile(words.owners(), len(rows))
     uses = np.sort(owners << 32 | which)
-    uses = uses[run_heads(uses)]
+    uses = uses[uses != np.pad(uses, (USES_PER_TEXT, 0), constant_values=-1)[: len(uses)]]
     n_cells = len(_COUNTS) * len(features)
     counts = np.bincount(first_cell[uses >> 32] + (uses & 0xFFFFFFFF), minlength=n_cells)
     contexts = gram_hashes(np.pad(rows[0], CONTEXT_WORDS).view(np.uint64), 2 * CONTEXT_WORDS + 1)
