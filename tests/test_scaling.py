@@ -22,7 +22,8 @@ from tests.comparison import assert_matches_sql, connect
 
 def final_plan(result):
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.split("\n+- == Initial Plan ==")[0]
 
 
 @pytest.fixture
