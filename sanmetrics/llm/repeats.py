@@ -10,7 +10,8 @@ strings. The corpus is therefore recast as collections of short segments:
    Suffixes that share ``min_length`` bytes are one window, and the earliest is its first use.
 4. All other windows of those segments are repeats, and their bytes are cut from the texts.
 
-Hashes only decide where a segment goes. Bytes decide what is a repeat.
+Whole texts that are equal are merged beforehand. Beyond that, hashes only decide where a segment
+goes, and bytes decide what is a repeat.
 """
 
 import math
@@ -131,7 +132,9 @@ def _shared_segments(
         4 * shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / TEXT_BYTES_PER_BUCKET)
     )
     find = partial(_find_segments, length, n_buckets)
-    parcels = map_batches(docs.select("key", "text"), find, "bucket long, segments binary")
+    # Where a segment goes depends on its batch, so a rerun of a lost task must see the same ones.
+    texts = docs.select("key", "text").sortWithinPartitions("key")
+    parcels = map_batches(texts, find, "bucket long, segments binary")
     schema = "anchor long, key long, place long, uses long"
     shared = checkpoint(map_groups(parcels, "bucket", _keep_shared, schema))
     crowded = shared.where(F.col("uses") > segments_per_anchor).select("anchor").distinct()
