@@ -2,6 +2,8 @@
 
 import json
 import os
+import string
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -9,18 +11,24 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from sanmetrics.llm.texts import bounds_of, flat_bytes, gather
+from sanmetrics.llm.batches import binaries
+from sanmetrics.llm.texts import BLANK, bounds_of, flat_bytes, gather
 
 DEFAULT_FILE = "word_bpe_49k.json"
 END_ID = 2
-REMEMBERED_WORDS = 1_000_000
-_TEXTS_AT_ONCE = 256
+REMEMBERED_WORDS = 1_500_000
+LONGEST_REMEMBERED = 32
 
-# A split pattern that never matches white space, and normalizers that never reach across it.
+_WORDS_AT_ONCE = 200
+_SEPARATOR = "~"
+_STOPS = ".,;:!?"
+_IS_STOP = bytes(chr(byte) in _STOPS for byte in range(256))
+_IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
+
+# Splitters that drop white space and part letters from stops, and normalizers that join neither.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLITTERS = [
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
 ]
 _WORD_NORMALIZERS = [
@@ -45,25 +53,26 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         definition = tokenizer.to_str()
+        greatest_id = max(end_id, *tokenizer.get_vocab().values())
         self.end_id = end_id
-        self.dtype = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
+        self.dtype = np.dtype("<u2" if greatest_id < 2**16 else "<u4")
         self.by_word = _works_by_word(json.loads(definition))
         # A worker unpacks a broadcast once and keeps it, so what it adds there serves later tasks.
         self._worker = spark.sparkContext.broadcast({"definition": definition, "words": {}})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, each closed by the end id, and their bounds."""
-        texts = pc.fill_null(texts, "")
         if self.by_word:
-            split = pc.ascii_split_whitespace(texts)
+            split = pc.ascii_split_whitespace(_detach_stops(texts))
             words = split.flatten().dictionary_encode()
             known, known_bounds = self._unpacked(self._recall(words.dictionary))
             entry = words.indices.to_numpy()
-            sizes = np.diff(known_bounds)[entry]
-            ids = gather(known, known_bounds[entry], sizes)
+            sizes = np.diff(known_bounds).take(entry)
+            ids = gather(known, known_bounds.take(entry), sizes)
             bounds = bounds_of(sizes)[split.offsets.to_numpy()]
         else:
-            ids, bounds = self._unpacked(self._tokenize(texts.to_pylist()))
+            packed = [self._ids(text or "").tobytes() for text in texts.to_pylist()]
+            ids, bounds = self._unpacked(packed)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     def _recall(self, distinct: pa.Array) -> list[bytes]:
@@ -71,37 +80,58 @@ class Encoder:
         if len(memory) > REMEMBERED_WORDS:
             memory.clear()
         words = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in memory]
-        memory.update(zip(new, self._tokenize(new)))
-        return [memory[word] for word in words]
+        found = list(map(memory.get, words))
+        for places in batched([n for n, ids in enumerate(found) if ids is None], _WORDS_AT_ONCE):
+            new = [words[place] for place in places]
+            for place, word, ids in zip(places, new, self._ids_of_words(new)):
+                found[place] = ids
+                if len(word) <= LONGEST_REMEMBERED:
+                    memory[word] = ids
+        return found
+
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        """Encode many words in one call with separators between them, unless that is ambiguous."""
+        mark = self._ids(_SEPARATOR)
+        ids = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
+        if len(mark) != 1 or np.count_nonzero(ids == mark) != len(words):
+            return [self._ids(word).tobytes() for word in words]
+        data, width = ids.tobytes(), ids.itemsize
+        ends = (np.flatnonzero(ids == mark) * width).tolist()
+        return [data[before + width : end] for before, end in zip([-width, *ends], ends)]
 
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
+    def _ids(self, text: str) -> np.ndarray:
         worker = self._worker.value
         if "tokenizer" not in worker:
             # Spark already runs one task on each core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             worker["tokenizer"] = Tokenizer.from_str(worker["definition"])
-        encode = worker["tokenizer"].encode_batch_fast
-        return [
-            np.array(encoding.ids, self.dtype).tobytes()
-            for low in range(0, len(texts), _TEXTS_AT_ONCE)
-            for encoding in encode(texts[low : low + _TEXTS_AT_ONCE], add_special_tokens=False)
-        ]
+        (encoding,) = worker["tokenizer"].encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.dtype)
 
     def _unpacked(self, packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(pa.array(packed, pa.large_binary()))
         return data.view(self.dtype), bounds // self.dtype.itemsize
 
 
+def _detach_stops(texts: pa.Array) -> pa.Array:
+    """Put a blank between a letter and a stop, so that "word," needs no entry beside "word"."""
+    data, bounds = flat_bytes(texts)
+    stops = np.flatnonzero(np.frombuffer(data.tobytes().translate(_IS_STOP), bool))
+    stops = stops[_IS_LETTER[data[stops - 1]]]
+    spaced = binaries(np.insert(data, stops, BLANK), bounds + np.searchsorted(stops, bounds))
+    return spaced.view(pa.large_string())
+
+
 def _works_by_word(definition: dict) -> bool:
-    """Whether a text's ids are sure to be those of its words, one after the other."""
+    """Whether a text's ids are sure to be those of its words and stops, one after the other."""
     normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     first, *later = splitter.get("pretokenizers") or [splitter]
+    special = "".join(token["content"] for token in definition["added_tokens"])
     return (
         first in _WORD_SPLITTERS
         and all(step["type"] == "ByteLevel" for step in later)
         and all(step in _WORD_NORMALIZERS for step in normalizers)
-        and all([token["content"]] == token["content"].split() for token in definition["added_tokens"])
+        and not any(character.isspace() or character in _STOPS for character in special)
         and not definition["model"].get("dropout")
     )
