@@ -25,13 +25,14 @@ from sanmetrics.llm.bag_minhash import shingle_bags, signatures
 from sanmetrics.llm.batches import Columns, map_batches, map_groups, numbers
 from sanmetrics.llm.corpus import keyed, originals, unkeyed, without_keys
 from sanmetrics.llm.texts import mix, run_heads
-from sanmetrics.operators.skew import salted_join
-from sanmetrics.session import broadcast_if_small, checkpoint
+from sanmetrics.operators.skew import lookup_join, salted_join
+from sanmetrics.session import checkpoint
 
 # A band is four components of 16 bits, which makes it one integer.
 COMPONENTS_PER_BAND = 4
 _DEVIATIONS = 5.5
 _ROUNDING = 1e-12
+_SIGNED = "key long, bands array<long>"
 
 
 class Similarity(NamedTuple):
@@ -68,28 +69,32 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     copies = originals(docs)
     texts = docs.select("key", F.make_valid_utf8("text").alias("text"))
     # Signing the copies too costs less than a shuffle of all texts to leave them out.
-    signed = map_batches(texts, partial(_sign, similarity), "key long, bands array<long>")
+    signed = map_batches(texts, partial(_sign, similarity), _SIGNED)
     signed = checkpoint(signed.join(copies.where("key = original"), "key", "left_semi"))
     members = _bucket_members(signed)
-    texts = checkpoint(texts.join(members.select("key").distinct(), "key", "left_semi"))
-
-    def roots(tiles: DataFrame) -> DataFrame:
-        return connected_roots(_links(tiles.join(signed, "key"), texts, similarity), [])
-
-    first_roots = roots(_tiles_within_buckets(members, similarity.tile_rows))
-    classes = _relabel(copies.select("key", F.col("original").alias("class_id")), first_roots)
     crowded = members.where(F.col("n_members") > similarity.tile_rows)
+
+    # All texts are shuffled once. Kept are those with a likely pair, and those of crowded buckets.
+    likely = _with_likely_pairs(_tiles_within_buckets(members, similarity), signed, similarity)
+    wanted = likely.unionByName(crowded.select("key").distinct(), allowMissingColumns=True)
+    fetched = checkpoint(wanted.join(texts, "key"))
+    roots = _roots(fetched.where("tile IS NOT NULL"), similarity)
+    classes = _relabel(copies.select("key", F.col("original").alias("class_id")), roots)
     if crowded.isEmpty():
         return classes
-    crowded = crowded.join(_loners(crowded, texts, similarity), "key", "left_anti")
-    crowded = checkpoint(_relabel(crowded.withColumn("class_id", F.col("key")), first_roots))
-    return _relabel(classes, roots(_tiles_for_outsiders(crowded, similarity.tile_rows)))
+
+    texts = fetched.where("tile IS NULL").select("key", "text")
+    crowded = crowded.join(_loners(texts, similarity), "key", "left_anti")
+    crowded = checkpoint(_relabel(crowded.withColumn("class_id", F.col("key")), roots))
+    signed = map_batches(texts, partial(_sign, similarity), _SIGNED)
+    likely = _with_likely_pairs(_tiles_for_outsiders(crowded, similarity), signed, similarity)
+    return _relabel(classes, _roots(likely.join(texts, "key"), similarity))
 
 
 def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Replace each ``class_id`` by the root of its component."""
-    moved = rows.join(broadcast_if_small(roots), F.col("class_id") == F.col("node"), "left")
-    return moved.withColumn("class_id", F.coalesce("root", "class_id")).drop("node", "root")
+    moved = lookup_join(rows, roots.withColumnRenamed("node", "class_id"), ["class_id"], "left")
+    return moved.withColumn("class_id", F.coalesce("root", "class_id")).drop("root")
 
 
 def _sign(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
@@ -116,14 +121,15 @@ def _block(n_rows: str, tile_rows: int) -> Column:
     return F.pmod(F.xxhash64("key", "bucket"), F.ceil(F.col(n_rows) / tile_rows))
 
 
-def _tiles_within_buckets(members: DataFrame, tile_rows: int) -> DataFrame:
+def _tiles_within_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
     """One tile for each member. Every bucket is cut differently, so large groups hang together."""
-    tile = F.xxhash64("bucket", _block("n_members", tile_rows)).alias("tile")
+    tile = F.xxhash64("bucket", _block("n_members", similarity.tile_rows)).alias("tile")
     return members.select(tile, "band", "key", F.expr("key AS class_id"), F.lit(0).alias("side"))
 
 
-def _tiles_for_outsiders(members: DataFrame, tile_rows: int) -> DataFrame:
+def _tiles_for_outsiders(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles that set the members outside a bucket's largest class against all its members."""
+    tile_rows = similarity.tile_rows
     classes = members.groupBy("bucket", "class_id").count()
     buckets = classes.groupBy("bucket").agg(
         F.max_by("class_id", F.struct("count", "class_id")).alias("largest"),
@@ -146,16 +152,13 @@ def _tiles_for_outsiders(members: DataFrame, tile_rows: int) -> DataFrame:
     return outsiders.unionByName(everyone).select(tile, "band", "key", "class_id", "side")
 
 
-def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could not reach the threshold even with all that they share with any other.
+def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that could not reach the threshold even with all that they share with any other.
 
     This clears the large buckets that a common passage makes of otherwise different documents.
     """
-    shingles = map_batches(
-        texts.join(members.select("key"), "key", "left_semi"),
-        partial(_shingle_shares, similarity.shingle_words),
-        "key long, shingle long, share double",
-    )
+    shares = partial(_shingle_shares, similarity.shingle_words)
+    shingles = map_batches(texts, shares, "key long, shingle long, share double")
     holders = shingles.groupBy("shingle").agg(
         F.count("*").alias("n"), F.min("key").alias("key"), F.min("share").alias("share")
     )
@@ -173,12 +176,17 @@ def _shingle_shares(shingle_words: int, batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links between classes. Texts go only to the tiles where they have a likely pair."""
-    schema = "tile long, band int, key long, class_id long, side int, bands array<long>"
-    likely = map_groups(tiles, "tile", partial(_rows_with_pairs, similarity), schema)
-    verify = partial(_verify, similarity)
-    return map_groups(likely.join(texts, "key"), "tile", verify, "node long, root long").distinct()
+def _with_likely_pairs(tiles: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of ``tiles`` whose signature is close to another one there."""
+    schema = f"tile long, band int, class_id long, side int, {_SIGNED}"
+    choose = partial(_rows_with_pairs, similarity)
+    return map_groups(tiles.join(signed, "key"), "tile", choose, schema)
+
+
+def _roots(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components that the verified links of ``tiles`` with texts make of their classes."""
+    links = map_groups(tiles, "tile", partial(_verify, similarity), "node long, root long")
+    return connected_roots(links.distinct(), [])
 
 
 def _likely_pairs(similarity: Similarity, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
