@@ -186,7 +186,8 @@ def _with_likely_pairs(tiles: DataFrame, signed: DataFrame, similarity: Similari
 def _roots(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The components that the verified links of ``tiles`` with texts make of their classes."""
     links = map_groups(tiles, "tile", partial(_verify, similarity), "node long, root long")
-    return connected_roots(links.distinct(), [])
+    # A rerun of a lost task may connect the same rows by other links, so they are fixed first.
+    return connected_roots(checkpoint(links).distinct(), [])
 
 
 def _likely_pairs(similarity: Similarity, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
