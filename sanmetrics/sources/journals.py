@@ -10,7 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sanmetrics.model import DAY
 from sanmetrics.session import broadcast_if_small
+from sanmetrics.sources.folders import Folder
 from sanmetrics.sources.tables import LOAD_ID, Table, from_load
 
 COMPACTION = "compaction"
@@ -44,6 +46,13 @@ class Journal:
         current = self._resolve(stale.select(*self.table.columns))
         self.table.replace(stale, from_load(current, COMPACTION))
 
+    def compact_daily(self, today: date) -> None:
+        """Compact the days before yesterday, unless that was done today."""
+        done = Folder(self.table.spark, self.table.path).counter("compacted")
+        if done.value() < today.toordinal():
+            self.compact(today - DAY)
+            done.raise_to(today.toordinal())
+
     def _current(self, stored: DataFrame) -> DataFrame:
         return self._resolve(stored.select(*self.table.columns)).select(*self.columns)
 

@@ -19,12 +19,13 @@ from sanmetrics.plans.collect import update_catalogs
 from sanmetrics.plans.rollups import add_hour_records
 from sanmetrics.session import cached
 from sanmetrics.sources.warehouse import Warehouse
-from sanmetrics.streaming.runner import DRAIN, Running, Schedule, start
+from sanmetrics.streaming.runner import DRAIN, Running, Schedule, compacting, start
 
 
 def keep_samples(warehouse: Warehouse, writes: DataFrame, schedule: Schedule = DRAIN) -> Running:
     """Keep the write with the highest ``seq`` for each series and time."""
-    append = warehouse.current_samples.table.append
+    journal = warehouse.current_samples
+    append = compacting(journal.table.append, schedule, journal)
     return start(warehouse, "current_samples", writes, append, schedule)
 
 
@@ -35,7 +36,8 @@ def keep_port_readings(
     cells = snapshots.snapshot_cells(hashes).where(F.col("metric").isin(*PORT_METRICS))
     cell = F.struct("write_id", "entry_no", reading())
     spread = {name: F.when(F.col("metric") == it, cell) for name, it in PORT_COLUMNS.items()}
-    append = warehouse.port_readings.table.append
+    journal = warehouse.port_readings
+    append = compacting(journal.table.append, schedule, journal)
     return start(warehouse, "port_readings", cells.withColumns(spread), append, schedule)
 
 

@@ -204,3 +204,18 @@ def test_a_late_row_leaves_all_stored_files_alone(spark, warehouse, tmp_path):
     new = spark.read.parquet(*map(str, after - before))
     assert_rows(new, "serial", [(SERIAL,)] * 2)
     assert_rows(current.port_records(warehouse), "serial iops", [(SERIAL, 7), ("other", 1)])
+
+
+def test_a_running_stream_compacts_its_closed_days_once_a_day(spark, warehouse, tmp_path):
+    feed = Feed(spark, tmp_path, "counter_samples")
+    stream = feed.add(numbered([write("10:00", 1), write("10:00", 2)]))
+    current.keep_samples(warehouse, stream)
+    (query,) = current.keep_samples(warehouse, stream, Schedule(every=timedelta(seconds=0.2)))
+    try:
+        for seq in (3, 4):
+            feed.add(numbered([write("10:00", seq)], first=seq))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(warehouse.current_samples.table.read(), "seq", [(2,), (3,), (4,)])
+    assert_rows(warehouse.current_samples.read(), "seq", [(4,)])
