@@ -16,9 +16,9 @@ from sanmetrics.llm.texts import BLANK, bounds_of, flat_bytes, gather
 
 DEFAULT_FILE = "word_bpe_49k.json"
 END_ID = 2
-REMEMBERED_WORDS = 1_500_000
-LONGEST_REMEMBERED = 32
+REMEMBERED_BYTES = 40 << 20
 
+_MEMORY = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _WORDS_AT_ONCE = 200
 _SEPARATOR = "~"
 _STOPS = ".,;:!?"
@@ -58,7 +58,7 @@ class Encoder:
         self.dtype = np.dtype("<u2" if greatest_id < 2**16 else "<u4")
         self.by_word = _works_by_word(json.loads(definition))
         # A worker unpacks a broadcast once and keeps it, so what it adds there serves later tasks.
-        self._worker = spark.sparkContext.broadcast({"definition": definition, "words": {}})
+        self._worker = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, each closed by the end id, and their bounds."""
@@ -72,24 +72,24 @@ class Encoder:
             bounds = bounds_of(sizes)[split.offsets.to_numpy()]
         else:
             packed = [self._ids(text or "").tobytes() for text in texts.to_pylist()]
-            ids, bounds = self._unpacked(packed)
+            ids, bounds = self._unpacked(pa.array(packed, pa.binary()))
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
-    def _recall(self, distinct: pa.Array) -> list[bytes]:
-        memory = self._worker.value["words"]
-        if len(memory) > REMEMBERED_WORDS:
-            memory.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(memory.get, words))
-        for places in batched([n for n, ids in enumerate(found) if ids is None], _WORDS_AT_ONCE):
-            new = [words[place] for place in places]
-            for place, word, ids in zip(places, new, self._ids_of_words(new)):
-                found[place] = ids
-                if len(word) <= LONGEST_REMEMBERED:
-                    memory[word] = ids
-        return found
-
-    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word. A memory that has grown too large starts again from these."""
+        worker = self._worker.value
+        memory = worker.get("memory", _MEMORY.empty_table())
+        known = memory.filter(pc.is_in(memory["word"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known["word"])))
+        groups = batched(new.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
+        new_ids = [ids for group in groups for ids in self._ids_of_words(group)]
+        learnt = pa.table([new, new_ids], schema=_MEMORY)
+        in_use = pa.concat_tables([known, learnt]).combine_chunks()
+        is_full = memory.nbytes > REMEMBERED_BYTES
+        worker["memory"] = in_use if is_full else pa.concat_tables([memory, learnt])
+        return in_use["ids"].take(pc.index_in(distinct, in_use["word"])).combine_chunks()
+
+    def _ids_of_words(self, words: tuple[str, ...]) -> list[bytes]:
         """Encode many words in one call with separators between them, unless that is ambiguous."""
         mark = self._ids(_SEPARATOR)
         ids = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
@@ -108,8 +108,8 @@ class Encoder:
         (encoding,) = worker["tokenizer"].encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, self.dtype)
 
-    def _unpacked(self, packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        data, bounds = flat_bytes(pa.array(packed, pa.large_binary()))
+    def _unpacked(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = flat_bytes(packed)
         return data.view(self.dtype), bounds // self.dtype.itemsize
 
 
@@ -119,7 +119,7 @@ def _detach_stops(texts: pa.Array) -> pa.Array:
     stops = np.flatnonzero(np.frombuffer(data.tobytes().translate(_IS_STOP), bool))
     stops = stops[_IS_LETTER[data[stops - 1]]]
     spaced = binaries(np.insert(data, stops, BLANK), bounds + np.searchsorted(stops, bounds))
-    return spaced.view(pa.large_string())
+    return spaced.cast(pa.binary()).view(pa.string())
 
 
 def _works_by_word(definition: dict) -> bool:

@@ -41,6 +41,13 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoder, plain_ids, texts)
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(plain_ids, texts))
 
 
+def test_a_full_memory_of_words_changes_no_id(spark, plain_ids, monkeypatch):
+    monkeypatch.setattr("sanmetrics.llm.tokenization.REMEMBERED_BYTES", 2000)
+    encoder = Encoder(spark)
+    for text in (prose(seed % 3, 100 + seed) for seed in range(7)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     text = "two  blanks\n\nand lines"
