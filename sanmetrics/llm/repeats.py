@@ -6,6 +6,7 @@ strings. The corpus is therefore recast as collections of short segments:
 1. Every window of ``min_length`` bytes picks an anchor, its least gram. The windows that pick
    the same one form a segment, under twice as long. Equal windows have equal anchors.
 2. Segments whose anchor occurs more than once are shuffled by anchor, and equal ones merged.
+   Their ends that no other segment can share are trimmed.
 3. Each task builds the suffix array and common prefixes of its segments (``collection_bwt``).
    Suffixes that share ``min_length`` bytes are one window, and the earliest is its first use.
 4. All other windows of those segments are repeats, and their bytes are cut from the texts.
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +54,7 @@ MIN_LENGTH = 100
 SEGMENTS_PER_ANCHOR = 50_000
 TEXT_BYTES_PER_BUCKET = 8 << 20
 SEGMENTS_AT_ONCE = 1 << 15
+WINDOWS_PER_CORE = 8
 
 # Where a segment lies in its text, as one integer: it has ``count`` windows from byte ``first``,
 # and its anchor starts ``skip`` bytes in. All bits are inverted if that anchor is crowded.
@@ -104,7 +107,7 @@ def _with_cut(
     segments = map_partitions(
         docs.join(shared, "key"),
         partial(_spell_segments, length),
-        "anchor long, key long, first int, bytes binary",
+        "anchor long, key long, first int, skip int, bytes binary",
     )
     sort = partial(_first_uses, length, scratch_folder(docs.sparkSession))
     first_uses = map_groups(segments, "anchor", sort, "key long, first int, count int")
@@ -216,12 +219,13 @@ def _spell(
     segment, step = spread(np.where(crowded, count, 1)[distinct])
     segment = distinct[segment]
     start, single = (origin + first)[segment] + step, crowded[segment]
-    anchor_start = start + np.where(single, 0, skip[segment])
-    anchor = span_hashes(data, anchor_start, np.where(single, length, _anchor_bytes(length)))
+    skip = np.where(single, 0, skip[segment])
+    anchor = span_hashes(data, start + skip, np.where(single, length, _anchor_bytes(length)))
     return {
         "anchor": anchor.view(np.int64),
         "key": key[segment],
         "first": first[segment] + step,
+        "skip": skip,
         "bytes": spelled(start, np.where(single, 1, count[segment])),
     }
 
@@ -236,25 +240,54 @@ def _earliest_of_equals(strings: pa.Array, key: np.ndarray, first: np.ndarray) -
 def _first_uses(length: int, folder: str, batch: pa.RecordBatch) -> Columns:
     """The runs of windows that are the earliest with their bytes."""
     batch = batch.take(_earliest_of_equals(batch["bytes"], *numbers(batch, "key", "first")))
-    anchor, key, first = numbers(batch, "anchor", "key", "first")
-    _, group, rivals = np.unique(anchor, return_inverse=True, return_counts=True)
-    # A segment without a different one under its anchor has nothing to be sorted against.
-    alone, sorted_rows = np.flatnonzero(rivals[group] == 1), np.flatnonzero(rivals[group] > 1)
-    n_windows = np.diff(flat_bytes(batch["bytes"])[1]) - length + 1
-
-    data, bounds = flat_bytes(batch["bytes"].take(sorted_rows))
+    key, first, skip = numbers(batch, "key", "first", "skip")
+    data, bounds = flat_bytes(batch["bytes"])
+    low, high = _contested_windows(data, bounds, skip, length)
+    rows = np.flatnonzero(low < high)
+    sizes = (high - low)[rows] + length - 1
+    strings = gather(data, bounds[rows] + low[rows], sizes)
+    string, opens, closes = _earliest_windows(strings, bounds_of(sizes), length, folder)
+
+    # Before and after its contested windows, a segment has only first uses.
+    every, row = np.arange(len(key)), rows[string]
+    opens = np.concatenate([low[row] + opens, np.zeros_like(low), high])
+    closes = np.concatenate([low[row] + closes, low, np.diff(bounds) - length + 1])
+    row, opens, closes = np.stack([np.r_[row, every, every], opens, closes])[:, opens < closes]
+    return {"key": key[row], "first": first[row] + opens, "count": closes - opens}
+
+
+def _contested_windows(
+    data: np.ndarray, bounds: np.ndarray, skip: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each segment, the range of its windows that may occur in another one.
+
+    The windows at about the same distance from the anchor have most of their bytes in common. If
+    no other segment has that core, they need not be sorted.
+    """
+    n_windows = np.diff(bounds) - length + 1
+    nearest = (skip - n_windows + 1) // WINDOWS_PER_CORE
+    row, step = spread(skip // WINDOWS_PER_CORE - nearest + 1)
+    last = skip[row] - (nearest[row] + step) * WINDOWS_PER_CORE
+    cores = span_hashes(data, bounds[row] + last, np.full(len(row), length - WINDOWS_PER_CORE + 1))
+    shared = pd.Series(cores).duplicated(keep=False).to_numpy()
+    low, high = n_windows.copy(), np.zeros_like(n_windows)
+    np.minimum.at(low, row[shared], last[shared] - WINDOWS_PER_CORE + 1)
+    np.maximum.at(high, row[shared], last[shared] + 1)
+    return low.clip(0), high.clip(low, n_windows)
+
+
+def _earliest_windows(
+    data: np.ndarray, bounds: np.ndarray, length: int, folder: str
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """String, start and end of each run of windows that occur in no earlier place."""
     starts, common = suffix_array(data, bounds, length, folder)
+    earliest = np.minimum.reduceat(starts, np.flatnonzero(common < length))
     is_first = np.zeros(len(data), bool)
-    is_first[np.minimum.reduceat(starts, np.flatnonzero(common < length))] = True
-    stretches = np.stack([n_windows[sorted_rows], np.full(len(sorted_rows), length - 1)], 1)
-    is_first &= np.repeat(np.tile([True, False], len(sorted_rows)), stretches.ravel())
+    is_first[earliest] = True
+    is_first &= np.arange(len(data)) + length <= np.repeat(bounds[1:], np.diff(bounds))
     opens, closes = np.flatnonzero(np.diff(is_first, prepend=False)).reshape(-1, 2).T
     string = np.searchsorted(bounds, opens, "right") - 1
-    return {
-        "key": np.append(key[alone], key[sorted_rows[string]]),
-        "first": np.append(first[alone], first[sorted_rows[string]] + opens - bounds[string]),
-        "count": np.append(n_windows[alone], closes - opens),
-    }
+    return string, opens - bounds[string], closes - bounds[string]
 
 
 def _cut(
