@@ -193,6 +193,7 @@ class Table:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         # Under the usual attempt number, Hadoop would also commit what a killed job left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.partitionBy(*self.partitions).parquet(self.path)
 
     def _rebalance(self, rows: DataFrame) -> DataFrame:

@@ -53,9 +53,9 @@ def _by_type_and_day(time: str = "ts") -> dict[str, Column]:
     return _by_type() | _by_day(time)
 
 
-def _by_type_and_hour() -> dict[str, Column]:
+def _by_hour() -> dict[str, Column]:
     """For tables of which a job reads single hours."""
-    return _by_type_and_day() | {"hour": F.hour("ts")}
+    return _by_day("ts") | {"hour": F.hour("ts")}
 
 
 def _by_type_grain_and_day() -> dict[str, Column]:
@@ -82,8 +82,9 @@ class RecordTable(Table):
     """
 
     def append(self, rows: DataFrame, load: str) -> None:
-        days = rows.select(day_of_label("check_date").alias("own"), filing_day().alias("filed"))
-        for own, filed in days.where("own IS NOT NULL AND NOT own <=> filed").distinct().collect():
+        odd = rows.where("NOT left(check_date, 10) <=> ins_date")
+        days = odd.select(day_of_label("check_date").alias("own"), filing_day())
+        for own, filed in days.where("own IS NOT NULL").distinct().collect():
             self._folder.mark(f"_misfiled/{own}/{filed or 'undated'}")
         super().append(rows, load)
 
@@ -134,7 +135,7 @@ class Warehouse:
     def counted_writes(self, job: str) -> Table:
         """The writes that came in time for ``job``. Of those of a sample, the highest rank wins."""
         schema = f"{SERIES_SCHEMA}, ts timestamp, rank decimal(31,0), value decimal(18,4)"
-        return self._table(f"streams/{job}/counted", schema, _by_type_and_hour())
+        return self._table(f"streams/{job}/counted", schema, _by_hour())
 
     def open_buckets(self, job: str) -> Table:
         """The hours or windows of each device that ``job`` still has to compute."""
@@ -198,7 +199,7 @@ class Warehouse:
     @cached_property
     def export_samples(self) -> Journal:
         """The last exported cell of each series and time."""
-        table = self._table("export_samples", _CELL, _by_type_and_hour())
+        table = self._table("export_samples", _CELL, _by_hour())
         return Journal(table, partial(last_writes, order=write_order()))
 
     @cached_property
@@ -220,7 +221,7 @@ class Warehouse:
     def snapshots(self) -> Table:
         """One map of component to value per time, device and metric."""
         schema = f"{_DEVICE}, metric string, ts timestamp, {_HASH}"
-        return self._table("snapshots", schema, _by_type_and_hour())
+        return self._table("snapshots", schema, _by_hour())
 
     @cached_property
     def series_hashes(self) -> Table:
