@@ -21,28 +21,30 @@ def connected_roots(
 
     ``edges`` join a ``node`` to a lesser ``root`` within the graph that ``scope`` names.
     """
-    key = [*scope, "node"]
+    key, edges = [*scope, "node"], checkpoint(edges)
+    # The steps are many and no step adds edges, so each takes only as many tasks as it can fill.
+    n_tasks = edges.count() // rows_per_key + 1
 
     def summarized(arcs: DataFrame) -> DataFrame:
         least = F.min(F.least("root", "node")).alias("least")
-        return arcs.groupBy(*key).agg(least, F.count("*").alias("n_rows"))
+        return arcs.groupBy(*key).agg(least, F.count("*").alias("n_rows")).coalesce(n_tasks)
 
     def with_least(arcs: DataFrame, salted: bool) -> DataFrame:
         if salted:
             return salted_join(arcs, summarized(arcs), key, rows_per_key)
-        return arcs.join(summarized(arcs), key)
+        return arcs.join(summarized(arcs), key).coalesce(n_tasks)
 
     while True:
-        edges = checkpoint(edges)
-        back = edges.select(*scope, F.col("root").alias("node"), F.col("node").alias("root"))
-        both_ways = edges.unionByName(back)
+        edges = edges.coalesce(n_tasks)
+        turns = F.expr("inline(array(struct(node, root), struct(root AS node, node AS root)))")
+        both_ways = edges.select(*scope, turns)
         # In a star, a node with a lesser neighbour has no other.
         tests = ("any(n_rows > 1 AND least < node)", f"max(n_rows) > {rows_per_key}")
         unfinished, has_hub = summarized(both_ways).selectExpr(*tests).first()
         if not unfinished:
             return edges
         moved = _large_star(with_least(both_ways, has_hub), scope)
-        edges = _small_star(with_least(moved, has_hub), scope)
+        edges = checkpoint(_small_star(with_least(moved, has_hub), scope))
 
 
 def _large_star(arcs: DataFrame, scope: Sequence[str]) -> DataFrame:
