@@ -4,8 +4,8 @@
 2. Documents that agree on a band share a bucket. Buckets are cut into tiles of bounded size. In
    a tile, pairs whose signatures agree well enough have their multiset overlap computed exactly.
    A tile returns only links that join two classes, never all its pairs.
-3. A bucket of several tiles is then mostly one class. Its other members are compared with all of
-   it, unless too many of their shingles are theirs alone for any link to be possible.
+3. A bucket of several tiles is then mostly one class, or documents that only share a template.
+   Its other pairs are compared too, unless the shingles that no other document has rule a link out.
 
 No bucket is capped. A pair at the threshold of 0.8 is missed with a chance below one in a
 million, and a pair under the threshold is never linked.
@@ -32,6 +32,7 @@ from sanmetrics.session import checkpoint
 COMPONENTS_PER_BAND = 4
 _DEVIATIONS = 5.5
 _ROUNDING = 1e-12
+_SUMMED_ROUNDING = 1e-6
 _SIGNED = "key long, bands array<long>"
 
 
@@ -84,10 +85,10 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return classes
 
     texts = fetched.where("tile IS NULL").select("key", "text")
-    crowded = crowded.join(_loners(texts, similarity), "key", "left_anti")
+    crowded = _linkable(crowded, texts, similarity)
     crowded = checkpoint(_relabel(crowded.withColumn("class_id", F.col("key")), roots))
     signed = map_batches(texts, partial(_sign, similarity), _SIGNED)
-    likely = _with_likely_pairs(_tiles_for_outsiders(crowded, similarity), signed, similarity)
+    likely = _with_likely_pairs(tiles_across_classes(crowded, similarity), signed, similarity)
     return _relabel(classes, _roots(likely.join(texts, "key"), similarity))
 
 
@@ -127,43 +128,62 @@ def _tiles_within_buckets(members: DataFrame, similarity: Similarity) -> DataFra
     return members.select(tile, "band", "key", F.expr("key AS class_id"), F.lit(0).alias("side"))
 
 
-def _tiles_for_outsiders(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles that set the members outside a bucket's largest class against all its members."""
-    tile_rows = similarity.tile_rows
-    classes = members.groupBy("bucket", "class_id").count()
-    buckets = classes.groupBy("bucket").agg(
-        F.max_by("class_id", F.struct("count", "class_id")).alias("largest"),
-        F.sum("count").alias("n_rows"),
-        F.sum("count").alias("n_all"),
-        (F.sum("count") - F.max("count")).alias("n_outside"),
-    )
-    members = salted_join(members, buckets.where("n_outside > 0"), ["bucket"])
-
-    def every_block(n_rows: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(n_rows) / tile_rows) - 1))
+def tiles_across_classes(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles that set two members of a bucket on opposite sides if their link could be news.
 
-    outsiders = members.where("class_id != largest").withColumns(
-        {"side": F.lit(-1), "left": _block("n_outside", tile_rows), "right": every_block("n_all")}
+    One of the two must be outside the bucket's largest class, and one must be ``is_core``. So
+    core outsiders meet all members, and other outsiders meet the core of the largest class.
+    """
+    classes = members.groupBy("bucket", "class_id").agg(
+        F.count("*").alias("n"), F.count_if("is_core").alias("n_core")
+    )
+    buckets = classes.groupBy("bucket").agg(
+        F.max(F.struct("n", "class_id", "n_core")).alias("largest"),
+        F.sum("n").alias("n_rows"),
+        F.sum("n").alias("n_all"),
+        F.sum("n_core").alias("n_core"),
     )
-    everyone = members.withColumns(
-        {"side": F.lit(1), "left": every_block("n_outside"), "right": _block("n_all", tile_rows)}
+    members = salted_join(members, buckets.where("n_all > largest.n"), ["bucket"])
+    outside, core = F.expr("class_id != largest.class_id"), F.col("is_core")
+    n_all, n_core_inside = F.col("n_all"), F.col("largest.n_core")
+    n_core_outside = F.col("n_core") - n_core_inside
+    n_other_outside = n_all - F.col("largest.n") - n_core_outside
+
+    def role(grid: int, side: int, n_own: Column, n_facing: Column) -> Column:
+        place = (F.lit(grid).alias("grid"), F.lit(side).alias("side"))
+        return F.struct(*place, n_own.alias("n_own"), n_facing.alias("n_facing"))
+
+    roles = F.array(
+        F.when(outside & core, role(0, -1, n_core_outside, n_all)),
+        role(0, 1, n_all, n_core_outside),
+        F.when(outside & ~core, role(1, -1, n_other_outside, n_core_inside)),
+        F.when(~outside & core, role(1, 1, n_core_inside, n_other_outside)),
     )
-    tile = F.xxhash64("bucket", "left", "right").alias("tile")
-    return outsiders.unionByName(everyone).select(tile, "band", "key", "class_id", "side")
+    own = _block("n_own", similarity.tile_rows)
+    facing = F.sequence(F.lit(0), F.ceil(F.col("n_facing") / similarity.tile_rows) - 1)
+    placed = members.select("*", F.inline(roles)).where("n_facing > 0")
+    placed = placed.withColumns({"own": own, "facing": F.explode(facing)})
+    blocks = F.expr("if(side < 0, array(own, facing), array(facing, own))")
+    tile = F.xxhash64("bucket", "grid", blocks).alias("tile")
+    return placed.select(tile, "band", "key", "class_id", "side")
 
 
-def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that could not reach the threshold even with all that they share with any other.
+def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``members`` that share enough with other ``texts`` for a link, and which ``is_core``.
 
-    This clears the large buckets that a common passage makes of otherwise different documents.
+    At a threshold ``t``, both texts of a link share at least ``t`` of their weight, and the smaller
+    one shares ``2t / (1 + t)``. Texts that share so much with all the others together are core.
+    Pages that fill one template with their own words are not, and need not meet each other.
     """
     shares = partial(_shingle_shares, similarity.shingle_words)
     shingles = map_batches(texts, shares, "key long, shingle long, share double")
     holders = shingles.groupBy("shingle").agg(
         F.count("*").alias("n"), F.min("key").alias("key"), F.min("share").alias("share")
     )
-    private = holders.where("n = 1").groupBy("key").agg(F.sum("share").alias("share"))
-    return private.where(F.col("share") > 1 - similarity.threshold + 1e-6).select("key")
+    private = holders.where("n = 1").groupBy("key").agg(F.sum("share").alias("private"))
+    shared, t = 1 - F.coalesce("private", F.lit(0.0)) + _SUMMED_ROUNDING, similarity.threshold
+    linkable = members.join(private, "key", "left").where(shared >= t)
+    return linkable.withColumn("is_core", shared >= 2 * t / (1 + t)).drop("private")
 
 
 def _shingle_shares(shingle_words: int, batch: pa.RecordBatch) -> Columns:

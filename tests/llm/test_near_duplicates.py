@@ -9,7 +9,12 @@ import numpy as np
 import pytest
 
 from sanmetrics.llm.bag_minhash import Bags, signatures
-from sanmetrics.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
+from sanmetrics.llm.near_duplicates import (
+    Similarity,
+    drop_near_duplicates,
+    duplicate_classes,
+    tiles_across_classes,
+)
 from sanmetrics.llm.texts import bounds_of, mix
 from tests.llm.rows import by_id, numbered, prose, table
 
@@ -91,6 +96,35 @@ def test_buckets_of_many_tiles_lose_no_link(spark):
     assert found_classes(spark, texts, Similarity(tile_rows=4)) == all_pairs_classes(texts)
 
 
+def test_pages_of_one_template_are_linked_through_the_bare_template_alone(spark):
+    linked, unlinked = prose(1, 104), prose(2, 104)
+    texts = [f"{linked} {prose(100 + n, 13 + n % 15)}" for n in range(45)] + [linked]
+    texts += [f"{unlinked} {prose(200 + n, 14)}" for n in range(30)]
+    texts += [f"{unlinked} {prose(300 + n, n)}" for n in (12, 13)]
+    expected = all_pairs_classes(texts)
+    assert sorted(Counter(expected).values())[-3:] == [1, 2, 40]
+    assert found_classes(spark, texts, Similarity(tile_rows=2)) == expected
+
+
+def bucket_of(spark, n_members, class_id, is_core):
+    columns = (f"{class_id} AS class_id", f"{is_core} AS is_core")
+    return spark.range(n_members).selectExpr("7L AS bucket", "0 AS band", "id AS key", *columns)
+
+
+def test_tiles_hold_just_the_pairs_that_could_join_classes(spark):
+    members = bucket_of(spark, 40, "if(id < 15, 0, id)", "id % 3 = 0")
+    tiles = tiles_across_classes(members, Similarity(tile_rows=4)).toPandas()
+    pairs = tiles[tiles.side < 0].merge(tiles[tiles.side > 0], on="tile").query("key_x != key_y")
+    wanted = {(a, b) for a, b in combinations(range(40), 2) if b >= 15 and a * b % 3 == 0}
+    assert {tuple(sorted(pair)) for pair in zip(pairs.key_x, pairs.key_y)} == wanted
+
+
+@pytest.mark.parametrize(("n_core", "n_rows"), [(0, 0), (1, 51_200 + 200)])
+def test_the_tiles_of_a_template_grow_only_with_its_pages(spark, n_core, n_rows):
+    members = bucket_of(spark, 51_200, "id", f"id < {n_core}")
+    assert tiles_across_classes(members, Similarity()).count() == n_rows
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(1, 100)
     rows = [(None, text), (4, text + " more"), (4, text + " more"), (4, "other"), (None, None)]
