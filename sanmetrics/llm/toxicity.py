@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sanmetrics.llm.batches import Columns, limit_batches, lists_of, map_batches, numbers
+from sanmetrics.llm.corpus import is_unique
 from sanmetrics.llm.texts import Words, gram_hashes, span_hashes, unicode_words
 from sanmetrics.session import checkpoint
 
@@ -148,7 +149,10 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     lot = F.pmod(F.xxhash64("digest"), F.lit(2**40)) / 2**40
     sampled = distinct.where(lot * distinct.count() < max_examples)
     chosen = checkpoint(sampled.orderBy("digest").limit(max_examples))
-    return texts.join(F.broadcast(chosen), ["doc_id", "digest"]).select(
+    examples = texts.join(F.broadcast(chosen), ["doc_id", "digest"])
+    if not is_unique(docs, "doc_id"):
+        examples = examples.dropDuplicates(["digest"])
+    return examples.select(
         F.make_valid_utf8("text").alias("text"),
         "toxic",
         (F.pmod("digest", F.lit(_CALIBRATION_FOLDS)) == 0).alias("spare"),
@@ -188,7 +192,7 @@ def _count_features(batch: pa.RecordBatch) -> Columns:
     uses = uses[uses != np.pad(uses, (USES_PER_TEXT, 0), constant_values=-1)[: len(uses)]]
     n_cells = len(_COUNTS) * len(features)
     counts = np.bincount(first_cell[uses >> 32] + (uses & 0xFFFFFFFF), minlength=n_cells)
-    contexts = gram_hashes(np.pad(rows[0], CONTEXT_WORDS).view(np.uint64), 2 * CONTEXT_WORDS + 1)
+    contexts = _contexts(words, rows[0])
     bits, bit = np.zeros(n_cells, np.int64), 1 << (contexts >> 58).view(np.int64)
     np.bitwise_or.at(bits, first_cell[owners] + which, np.tile(bit, len(rows)))
     return {
@@ -198,6 +202,14 @@ def _count_features(batch: pa.RecordBatch) -> Columns:
     }
 
 
+def _contexts(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """A hash of each word with its neighbours. Gaps part the texts, so their order is no input."""
+    starts = np.arange(len(hashes)) + CONTEXT_WORDS * words.owners()
+    spaced = np.zeros(len(hashes) + CONTEXT_WORDS * len(words.bounds), np.uint64)
+    spaced[starts + CONTEXT_WORDS] = hashes.view(np.uint64)
+    return gram_hashes(spaced, 2 * CONTEXT_WORDS + 1)[starts]
+
+
 def _lexicon(counts: DataFrame) -> Lexicon:
     """Score the features whose ``toxic`` and ``clean`` counts differ by more than chance."""
     n_toxic, n_clean, n_features = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
@@ -269,7 +281,7 @@ def _calibrate(trials: pa.Table) -> tuple[Tail, Curve]:
     text = segments.value_parent_indices().to_numpy()
     scores = segments.flatten().field("score").to_numpy()
     # Log-odds decay at the rate 1 in theory. One imagined segment says so where there are few.
-    excess = np.append(scores[~toxic[text]] - MIN_SEGMENT_SCORE, 1.0)
+    excess = np.append(np.sort(scores[~toxic[text]]) - MIN_SEGMENT_SCORE, 1.0)
     decay = min(1 / excess.mean(), 2.0)
     rate = len(excess) * math.exp(decay * MIN_SEGMENT_SCORE) / (n_words[~toxic].sum() + 1000)
     tail = Tail(rate, decay)

@@ -71,6 +71,15 @@ def test_too_few_labels_reject_nothing(spark, labels):
     assert drop_toxic(docs, train_toxicity(docs, table(spark, labels, **LABELS))).count() == 2
 
 
+def test_repeated_and_reordered_rows_give_the_same_model(spark):
+    rows = [(n, ordinary(n, 40) + " vuxxy quözz" * (n % 4 == 0)) for n in range(100)]
+    labels = table(spark, [(n, int(n % 4 == 0)) for n in range(100)], **LABELS)
+    once = train_toxicity(table(spark, rows), labels)
+    repeated = train_toxicity(table(spark, rows + rows[:20] * 50), labels)
+    assert (repeated.tail, repeated.curve) == (once.tail, once.curve)
+    assert repeated.lexicon.log_odds.tolist() == once.lexicon.log_odds.tolist() != []
+
+
 def test_an_empty_table(spark, model):
     assert score_toxicity(table(spark, []), model).count() == 0
 
