@@ -40,8 +40,11 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     Null and empty texts have no words. Repeated rows and null ids pass through. An empty
     benchmark hits nothing.
     """
-    sizes, hits = _hits(keyed(docs.select("doc_id", "text")), items, window)
-    met = hits.select("key", F.explode("item_ids").alias("item_id"))
+    test = _item_prints(items, window)
+    sizes, hits = _hits(keyed(docs.select("doc_id", "text")), test, window)
+    # Many items can share a window, such as a prompt. A document looks them up only once.
+    sources = checkpoint(_extend(test).select(*_WINDOW, "item_id").distinct())
+    met = lookup_join(hits.select("key", *_WINDOW).distinct(), sources, _WINDOW)
     listed = met.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     found = sizes.join(_merged_spans(hits), "key", "left").join(listed, "key", "left")
     return found.select(
@@ -56,27 +59,29 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` in which ``contamination`` finds no word hit, with all their columns."""
     rows = keyed(docs)
-    _, hits = _hits(rows, items, window)
+    _, hits = _hits(rows, _item_prints(items, window), window)
     return unkeyed(without_keys(rows, hits.select("key").distinct()), docs)
 
 
-def _hits(docs: DataFrame, items: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
-    """Each document's number of words, and each occurrence of a window with its ``item_ids``."""
-    text = F.make_valid_utf8("text").alias("text")
-    items = items.select(F.col("item_id").cast("string"), text)
+def _item_prints(items: DataFrame, window: int) -> DataFrame:
+    """The benchmark's fingerprints, each with its ``item_id`` and the passage around it."""
+    items = items.select(F.col("item_id").cast("string"), F.make_valid_utf8("text").alias("text"))
     schema = f"item_id string, n_words long, {_PRINTS}"
-    test = map_batches(items, partial(_fingerprint, window, None, None), schema)
-    test = checkpoint(test.select("item_id", F.inline("prints")))
-    sizes = [row.size for row in test.select("size").distinct().collect()]
+    prints = map_batches(items, partial(_fingerprint, window, None, None), schema)
+    return checkpoint(prints.select("item_id", F.inline("prints")))
+
 
-    texts = docs.select("key", "row.doc_id", text)
+def _hits(docs: DataFrame, test: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's number of words, and each occurrence of a window of the ``test`` prints."""
+    sizes = [row.size for row in test.select("size").distinct().collect()]
+    texts = docs.select("key", "row.doc_id", F.make_valid_utf8("text").alias("text"))
     schema = f"key long, doc_id long, n_words long, {_PRINTS}"
     prints = map_batches(texts, partial(_fingerprint, window, sizes, _sieve(test)), schema)
     prints = checkpoint(prints)
     known = checkpoint(test.select("fingerprint").distinct())
     shared = lookup_join(prints.select("key", F.inline("prints")), known, ["fingerprint"])
-    windows = _extend(test).groupBy(*_WINDOW).agg(F.collect_set("item_id").alias("item_ids"))
-    return prints.drop("prints"), lookup_join(_extend(shared), checkpoint(windows), _WINDOW)
+    windows = checkpoint(_extend(test).select(*_WINDOW).distinct())
+    return prints.drop("prints"), lookup_join(_extend(shared), windows, _WINDOW)
 
 
 def _sieve(test: DataFrame) -> np.ndarray:

@@ -54,6 +54,15 @@ def test_texts_of_two_words_tie_everywhere(spark):
     assert_plain_contamination(spark, texts, items)
 
 
+def test_a_prompt_that_all_items_share_meets_a_text_that_repeats_it(spark):
+    prompt, n_items = prose(1, 11), 60_000
+    items = spark.range(n_items).selectExpr("id AS item_id", f"'{prompt}' AS text")
+    found = by_id(contamination(numbered(spark, [f"{prompt} " * 20_000, "clean"]), items))
+    assert found[0].n_hit == found[0].n_words == 220_000
+    assert found[0].item_ids == sorted(map(str, range(n_items)))
+    assert found[1].item_ids == []
+
+
 def test_clean_rows_stay_whatever_their_ids(spark):
     docs = table(spark, [(1, "a leak"), (1, "clean"), (1, "clean"), (None, "leak"), (None, None)])
     kept = drop_contaminated(docs, table(spark, [(0, "leak")], **ITEMS))
