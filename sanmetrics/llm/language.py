@@ -73,13 +73,15 @@ class LanguageModel(NamedTuple):
 def train_languages(docs: DataFrame, max_languages: int = 128) -> LanguageModel:
     """Count the features of every text whose ``lang`` is not null.
 
-    The model takes 1 MB for each of the ``max_languages`` most frequent labels, whatever the size
-    of the corpus. Without labelled rows it knows no language.
+    The model takes 1 MB for each label, whatever the size of the corpus, and every task gets it.
+    So more than ``max_languages`` labels are an error. Without labelled rows it knows no language.
     """
     labelled = docs.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
     labelled = labelled.dropna()
     frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in frequent.take(max_languages)]
+    languages = [row.lang for row in frequent.take(max_languages + 1)]
+    if len(languages) > max_languages:
+        raise ValueError(f"lang has over {max_languages} values; raise max_languages to learn all")
     label = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     examples = labelled.select(label.alias("label"), "text").where("label >= 0")
     partial_counts = map_partitions(examples, _count_features, "label int, feature int, n long")

@@ -62,6 +62,13 @@ def test_empty_tables(spark, model):
     assert identify_languages(numbered(spark, ["word"]), untrained).first().lang_pred == "und"
 
 
+def test_no_label_is_left_out_in_silence(spark):
+    docs = table(spark, [(0, "word", lang) for lang in LETTERS], **LABELLED)
+    assert train_languages(docs, max_languages=3).languages == list(LETTERS)
+    with pytest.raises(ValueError, match="max_languages"):
+        train_languages(docs, max_languages=2)
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet")
