@@ -5,10 +5,13 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 Every row counts as a document, also with a null or repeated id, and a null text counts as empty.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanmetrics.llm.corpus import read_table
+from sanmetrics.llm.corpus import read_table, write_once
 from sanmetrics.llm.decontamination import drop_contaminated
 from sanmetrics.llm.near_duplicates import drop_near_duplicates
 from sanmetrics.llm.packing import pack
@@ -16,7 +19,7 @@ from sanmetrics.llm.queries import piece_digests, toxicity_model
 from sanmetrics.llm.repeats import remove_repeats
 from sanmetrics.llm.tokenization import Encoder
 from sanmetrics.llm.toxicity import drop_toxic
-from sanmetrics.session import scratch_folder
+from sanmetrics.session import build_session, scratch_folder
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +64,28 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each stage is written as Parquet to ``<output>/<stage>`` and read again, so a lost executor
     costs no earlier stage. ``output`` defaults to a new folder in the session's shared folder.
+    A run into the same ``output`` goes on after the last finished stage, so other input needs
+    another folder.
     """
     docs = read_table(spark, sf_dir, "documents")
     output = output or scratch_folder(spark)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        docs = write_once(spark, f"{output}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed sequences.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the stages; a stopped run goes on there")
+    parser.add_argument("--master", help="Spark master, if not the one given to spark-submit")
+    options = parser.parse_args()
+    spark = build_session(options.master)
+    run(spark, options.data, options.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()

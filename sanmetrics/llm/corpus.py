@@ -1,10 +1,14 @@
 """What the operators share on the Spark side: row keys, exact copies and running totals."""
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sanmetrics.operators.skew import salted_join
 from sanmetrics.session import broadcast_if_small, checkpoint, configure
+from sanmetrics.sources.folders import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,6 +16,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def write_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table at ``path``, which is computed first unless a run has finished it.
+
+    Nothing is removed. A folder with data files but no mark of success is an error.
+    """
+    folder = Folder(spark, path)
+    if not folder.has("_SUCCESS"):
+        if folder.matching("[^_.]*"):
+            raise FileExistsError(f"{folder.uri} holds files of an unfinished or foreign table")
+        # Under the usual attempt number, Hadoop would also commit what a killed job left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        compute().write.mode("append").options(**attempt).parquet(path)
+    return spark.read.parquet(path)
+
+
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is in the quarter that models must not learn from. A null id is not."""
     return (F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4).eqNullSafe(2)
