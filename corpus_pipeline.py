@@ -19,7 +19,7 @@ from sanmetrics.llm.queries import piece_digests, toxicity_model
 from sanmetrics.llm.repeats import remove_repeats
 from sanmetrics.llm.tokenization import Encoder
 from sanmetrics.llm.toxicity import drop_toxic
-from sanmetrics.session import build_session, scratch_folder
+from sanmetrics.session import TEXT_TASK_SIZES, build_session, configure, scratch_folder
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def main() -> None:
     parser.add_argument("output", help="folder for the stages; a stopped run goes on there")
     parser.add_argument("--master", help="Spark master, if not the one given to spark-submit")
     options = parser.parse_args()
-    spark = build_session(options.master)
+    spark = configure(build_session(options.master), TEXT_TASK_SIZES)
     run(spark, options.data, options.output)
     for name, _ in STAGES:
         print(name, spark.read.parquet(f"{options.output}/{name}").count())

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sanmetrics.operators.skew import salted_join
-from sanmetrics.session import broadcast_if_small, checkpoint, configure
+from sanmetrics.session import TEXT_TASK_SIZES, broadcast_if_small, checkpoint, configure
 from sanmetrics.sources.folders import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``."""
-    return configure(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    configure(spark, TEXT_TASK_SIZES)
+    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
 def write_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sanmetrics.functions.times import instant
+from sanmetrics.model import SAMPLE_KEY
 from sanmetrics.operators.raw_table import due_for_purge, is_retained
 from sanmetrics.operators.samples import last_writes
 from sanmetrics.operators.timeline import unexpired
@@ -17,7 +18,7 @@ from sanmetrics.sources.warehouse import Warehouse
 
 def compact_samples(warehouse: Warehouse, today: date) -> None:
     """Drop superseded writes from the closed days that gained rows since they were compacted."""
-    Journal(warehouse.samples, last_writes).compact(today)
+    Journal(warehouse.samples, last_writes, SAMPLE_KEY).compact(today)
 
 
 def compact_journals(warehouse: Warehouse, today: date) -> None:

@@ -12,11 +12,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_ROWS = 100_000
 
-# Counters compress to a few bytes a row, so Spark's usual splits put too many rows in a task.
-SPLIT_SIZES = {
+# A counter takes a few bytes in a file and a few hundred in a sort or a hash table. These sizes
+# give a task some hundred thousand rows, which it handles without spilling.
+COUNTER_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "3m",
+    "spark.sql.files.openCostInBytes": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+TEXT_TASK_SIZES = COUNTER_TASK_SIZES | {
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
 }
 
 SESSION_DEFAULTS = {
@@ -40,14 +47,14 @@ def build_session(
     return configure(builder.getOrCreate())
 
 
-def configure(spark: SparkSession) -> SparkSession:
+def configure(spark: SparkSession, sizes: Mapping[str, str] = COUNTER_TASK_SIZES) -> SparkSession:
     """Prepare an existing session for this library.
 
     Device times carry no zone. The session must be in UTC, or days would shift and the labels
     inside a daylight-saving gap would not exist.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    set_defaults(spark, SPLIT_SIZES)
+    set_defaults(spark, sizes)
     if is_local(spark):
         set_defaults(spark, {SHUFFLE_SETTING: str(spark.sparkContext.defaultParallelism)})
     return spark
@@ -59,10 +66,12 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply those of ``settings`` that the user has not chosen."""
+    """Apply those of ``settings`` that the user has not chosen. Earlier defaults give way."""
     for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
+        applied = f"sanmetrics.default.{name}"
+        if spark.conf.get(name, None) in (None, spark.conf.get(applied, None)):
             spark.conf.set(name, value)
+            spark.conf.set(applied, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -23,12 +23,17 @@ class Journal:
     """A ``table`` whose current rows are those that ``resolve`` picks, such as the last writes.
 
     ``resolve`` must not care about repeated rows, nor combine rows of different partitions.
+    Given the ``time_key`` by which it groups, time first, one shuffle by ranges of that key serves
+    a compaction both to pick the rows and to write them.
     """
 
-    def __init__(self, table: Table, resolve: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, table: Table, resolve: Callable[[DataFrame], DataFrame], time_key: Sequence[str] = ()
+    ):
         self.table = table
         self.columns = table.columns
         self._resolve = resolve
+        self._time_key = time_key
 
     def add(self, rows: DataFrame) -> None:
         """Append ``rows``. Adding them again changes nothing for readers."""
@@ -43,8 +48,11 @@ class Journal:
         stored = self.table.read_for_update()
         due = stored.where((F.col("day") < before) & (F.col(LOAD_ID) != COMPACTION))
         stale = self.table.read_around(due)
-        current = self._resolve(stale.select(*self.table.columns))
-        self.table.replace(stale, from_load(current, COMPACTION))
+        rows = stale.select(*self.table.columns)
+        if self._time_key:
+            rows = rows.repartitionByRange(*self._time_key)
+        current = from_load(self._resolve(rows), COMPACTION)
+        self.table.replace(stale, current, in_time_order=bool(self._time_key))
 
     def compact_daily(self, today: date) -> None:
         """Compact the days before yesterday, unless that was done today."""

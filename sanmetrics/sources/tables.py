@@ -38,7 +38,7 @@ class Table:
     ``partitions`` maps each partition column to the expression that gives its value for rows
     that do not bring it along. Rows may also leave out the ``optional`` columns.
 
-    Appends that come ``in_time_order`` touch few partitions per task, and skip the shuffle.
+    Rows that come ``in_time_order`` touch few partitions per task, and skip the shuffle.
     """
 
     def __init__(
@@ -110,8 +110,7 @@ class Table:
     def add(self, rows: DataFrame) -> None:
         """Append ``rows`` to a table whose readers do not mind if a retry repeats them."""
         self._finish_rewrites()
-        rows = self._conform(rows)
-        self._write(rows if self._in_time_order else self._rebalance(rows), "append")
+        self._write(self._arrange(rows, self._in_time_order), "append")
 
     def next_number(self) -> int:
         """A number that is greater than any that this table gave before."""
@@ -148,30 +147,32 @@ class Table:
                 self._stage_and_publish(combine(self._read_keys(touched), new))
         return self._read_keys(touched)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, in_time_order: bool = False) -> None:
         """Replace the partitions of ``rows``, which must not be computed from those partitions."""
         self._finish_rewrites()
-        self._write(self._rebalance(self._conform(rows)), "overwrite")
+        self._write(self._arrange(rows, in_time_order), "overwrite")
 
-    def replace(self, stale: DataFrame, rows: DataFrame) -> None:
+    def replace(self, stale: DataFrame, rows: DataFrame, in_time_order: bool = False) -> None:
         """Empty the partitions of ``stale`` and overwrite those of ``rows``.
 
         Unlike for :meth:`overwrite`, ``rows`` may be computed from the ``stale`` rows.
         """
         self._finish_rewrites()
         if keys := self._keys_of(stale):
-            self._stage_and_publish(rows, keys)
+            self._stage_and_publish(rows, keys, in_time_order)
         else:
-            self.overwrite(rows)
+            self.overwrite(rows, in_time_order)
 
-    def _stage_and_publish(self, rows: DataFrame, keys: Sequence[str] = ()) -> None:
+    def _stage_and_publish(
+        self, rows: DataFrame, keys: Sequence[str] = (), in_time_order: bool = False
+    ) -> None:
         """An overwrite is not atomic, so rows made from their own target are first saved aside.
 
         An overwrite also skips partitions without rows. Those among ``keys`` therefore get one
         placeholder, a row without a load that :meth:`read` leaves out.
         """
         with self._folder.working_folder("_staged") as staged:
-            self._rebalance(self._conform(rows)).write.parquet(f"{self.path}/{staged}")
+            self._arrange(rows, in_time_order).write.parquet(f"{self.path}/{staged}")
             if keys and (emptied := set(keys) - set(self._keys_of(self._staged_rows(staged)))):
                 placeholders = self._partitions_of(sorted(emptied))
                 placeholders.write.mode("append").parquet(f"{self.path}/{staged}")
@@ -196,6 +197,10 @@ class Table:
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.partitionBy(*self.partitions).parquet(self.path)
 
+    def _arrange(self, rows: DataFrame, in_time_order: bool) -> DataFrame:
+        rows = self._conform(rows)
+        return rows if in_time_order else self._rebalance(rows)
+
     def _rebalance(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions into one file each, and split large ones over many tasks."""
         return rows.hint("rebalance", *self.partitions)

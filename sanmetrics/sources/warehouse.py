@@ -13,6 +13,7 @@ from sanmetrics.model import (
     PORT,
     RAW_SCHEMA,
     RECORD_SCHEMA,
+    SAMPLE_KEY,
     SERIES,
     SERIES_SCHEMA,
     SUMMARY_SCHEMA,
@@ -178,7 +179,7 @@ class Warehouse:
     def current_samples(self) -> Journal:
         """The last write of each series and time."""
         table = self._table("current_samples", WRITE_SCHEMA, _by_type_and_day(), in_time_order=True)
-        return Journal(table, last_writes)
+        return Journal(table, last_writes, SAMPLE_KEY)
 
     @cached_property
     def late_samples(self) -> Table:
@@ -200,7 +201,7 @@ class Warehouse:
     def export_samples(self) -> Journal:
         """The last exported cell of each series and time."""
         table = self._table("export_samples", _CELL, _by_hour())
-        return Journal(table, partial(last_writes, order=write_order()))
+        return Journal(table, partial(last_writes, order=write_order()), SAMPLE_KEY)
 
     @cached_property
     def archive_ledger(self) -> Table:
