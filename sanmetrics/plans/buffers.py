@@ -18,8 +18,12 @@ from sanmetrics.sources.warehouse import Warehouse
 
 
 def store_snapshots(warehouse: Warehouse, writes: DataFrame) -> None:
-    """Pack ``writes`` into snapshots, in place of the stored ones with the same keys."""
-    warehouse.snapshots.upsert(encode_snapshots(_last_texts(writes)), SNAPSHOT_KEY)
+    """Pack ``writes`` into snapshots, in place of the stored ones with the same keys.
+
+    One shuffle by ranges of snapshots serves to pick the last writes, to pack and to write them.
+    """
+    samples = _last_texts(writes.repartitionByRange(*SNAPSHOT_KEY))
+    warehouse.snapshots.upsert(encode_snapshots(samples), SNAPSHOT_KEY, in_time_order=True)
 
 
 def store_series_hashes(warehouse: Warehouse, writes: DataFrame, as_of: datetime) -> None:

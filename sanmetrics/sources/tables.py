@@ -128,19 +128,22 @@ class Table:
                 new = absent_from(offered, self._read_keys(touched), keys)
                 self._write(self._rebalance(new), "append")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], in_time_order: bool = False) -> None:
         """Put ``rows`` in place of all stored rows with their keys: the last write wins."""
-        self.merge(rows, lambda stored, new: upsert(stored, new, keys))
+        self.merge(rows, lambda stored, new: upsert(stored, new, keys), in_time_order)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        in_time_order: bool = False,
     ) -> DataFrame:
         """Replace the partitions of ``rows`` with ``combine(stored, rows)``, and return them.
 
         A table that does not exist yet takes ``rows`` as they are.
         """
         if not self._folder.has():
-            self.overwrite(rows)
+            self.overwrite(rows, in_time_order)
             return self.read()
         with cached(self._conform(rows)) as new:
             if touched := self._keys_of(new):

@@ -87,3 +87,11 @@ def test_counters_and_texts_get_their_own_splits_unless_the_user_chose(one_core,
 def test_compaction_writes_from_the_shuffle_that_picks_the_rows(spark, datasets, reshuffled):
     assert not named_queries()["compact_closed_days"](spark, datasets["awkward"]).isEmpty()
     assert not reshuffled
+
+
+def test_snapshots_are_picked_packed_and_written_in_one_shuffle(spark, datasets, monkeypatch):
+    written = []
+    monkeypatch.setattr(Table, "_write", lambda table, rows, mode: written.append(rows))
+    named_queries()["snapshot_encode"](spark, datasets["awkward"])
+    (snapshots,) = written
+    assert snapshots._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
