@@ -1,5 +1,6 @@
 """Session settings, and the shared folder that holds checkpoints and scratch tables."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+FIRST_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 BROADCAST_ROWS = 100_000
+STORED_BYTES_PER_PARTITION = 4 * 2**20
 
 # A counter takes a few bytes in a file and a few hundred in a sort or a hash table. These sizes
 # give a task some hundred thousand rows, which it handles without spilling.
@@ -74,6 +77,16 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(applied, value)
 
 
+def widen_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Start shuffles with enough partitions for counters that take ``stored_bytes`` in files.
+
+    Adaptive execution merges partitions that turn out small, but never splits an aggregation's.
+    """
+    needed = math.ceil(stored_bytes / STORED_BYTES_PER_PARTITION)
+    if needed > int(spark.conf.get(FIRST_PARTITIONS_SETTING, None) or shuffle_partitions(spark)):
+        set_defaults(spark, {FIRST_PARTITIONS_SETTING: str(needed)})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get(SHUFFLE_SETTING))

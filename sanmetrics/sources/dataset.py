@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from sanmetrics.model import ENTRIES_TYPE, RAW_SCHEMA, RECORD_SCHEMA, SUMMARY_SCHEMA, WRITE_SCHEMA
-from sanmetrics.session import configure
+from sanmetrics.session import configure, widen_shuffles
+from sanmetrics.sources.folders import Folder
 
 _ENTRIES = f"entries {ENTRIES_TYPE}"
 
@@ -45,10 +46,15 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema."""
+        self._prepare_for(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files, those present and those added later."""
+        self._prepare_for(name)
         # A file stream takes a single file only through a pattern, hence the braces.
         reader = file_stream(self.spark, SCHEMAS[name], self.files_per_batch)
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+
+    def _prepare_for(self, name: str) -> None:
+        widen_shuffles(self.spark, Folder(self.spark, self.folder).size(f"{name}.parquet"))

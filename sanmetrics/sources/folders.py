@@ -68,6 +68,10 @@ class Folder:
         status = self._fs.getFileStatus(self._resolve(name))
         return Stamp(status.getModificationTime(), status.getLen())
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder; 0 if there is neither."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength() if self.has(name) else 0
+
     def counter(self, name: str) -> "Counter":
         """A number that is kept in this folder."""
         return Counter(self, f"_{name}-")

@@ -6,6 +6,7 @@ import uuid
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sanmetrics.queries.catalog import named_queries
 from sanmetrics.sources.dataset import SCHEMAS, Dataset
@@ -15,6 +16,9 @@ from tests.builders import arrow_table, write_dataset
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 N_FILES = 5
+SORTING_QUERIES = [
+    "stream_dedupe",
+]
 
 
 @pytest.fixture
@@ -95,3 +99,18 @@ def test_snapshots_are_picked_packed_and_written_in_one_shuffle(spark, datasets,
     named_queries()["snapshot_encode"](spark, datasets["awkward"])
     (snapshots,) = written
     assert snapshots._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", SORTING_QUERIES)
+def test_a_larger_table_takes_more_tasks_and_not_larger_ones(one_core, large_files, name):
+    assert most_tasks(one_core, name, large_files) >= N_FILES
+
+
+@pytest.mark.parametrize("opened", [Dataset.read, Dataset.stream])
+def test_shuffles_widen_with_the_largest_table(one_core, large_files, opened):
+    one_core.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionNum", 100)
+    one_core.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    data = Dataset(one_core, large_files)
+    opened(data, "counter_samples")
+    opened(data, "metric_settings")
+    assert one_core.range(1000).groupBy(F.col("id") % 99).count().rdd.getNumPartitions() == 3
