@@ -18,6 +18,7 @@ SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 N_FILES = 5
 SORTING_QUERIES = [
     "stream_dedupe",
+    "approx_fleet_percentiles",
 ]
 
 
