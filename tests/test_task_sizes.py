@@ -19,6 +19,7 @@ N_FILES = 5
 SORTING_QUERIES = [
     "stream_dedupe",
     "approx_fleet_percentiles",
+    "clipped_baseline",
 ]
 
 
