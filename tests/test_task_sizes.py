@@ -20,6 +20,7 @@ SORTING_QUERIES = [
     "stream_dedupe",
     "approx_fleet_percentiles",
     "clipped_baseline",
+    "collection_gaps",
 ]
 
 
