@@ -21,6 +21,7 @@ SORTING_QUERIES = [
     "approx_fleet_percentiles",
     "clipped_baseline",
     "collection_gaps",
+    "daily_percentiles",
 ]
 
 
