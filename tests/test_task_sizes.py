@@ -22,6 +22,7 @@ SORTING_QUERIES = [
     "clipped_baseline",
     "collection_gaps",
     "daily_percentiles",
+    "series_collect",
 ]
 
 
