@@ -23,6 +23,7 @@ SORTING_QUERIES = [
     "collection_gaps",
     "daily_percentiles",
     "series_collect",
+    "compress_series",
 ]
 
 
