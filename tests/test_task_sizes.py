@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sanmetrics.queries.catalog import named_queries
 from sanmetrics.sources.dataset import SCHEMAS, Dataset
+from sanmetrics.sources.journals import Results
 from sanmetrics.sources.tables import Table
 from tests.awkward import awkward_tables
 from tests.builders import arrow_table, write_dataset
@@ -120,3 +121,17 @@ def test_shuffles_widen_with_the_largest_table(one_core, large_files, opened):
     opened(data, "counter_samples")
     opened(data, "metric_settings")
     assert one_core.range(1000).groupBy(F.col("id") % 99).count().rdd.getNumPartitions() == 3
+
+
+def test_a_feed_is_stored_without_a_shuffle_until_its_hours_close(spark, datasets, reshuffled):
+    assert not named_queries()["stream_rollup"](spark, datasets["awkward"]).isEmpty()
+    assert "rollups" in reshuffled and "counted" not in reshuffled
+
+
+def test_closed_hours_are_rolled_up_in_one_shuffle(spark, datasets, monkeypatch):
+    computed = []
+    monkeypatch.setattr(Results, "revise", lambda results, stale, fresh: computed.append(fresh))
+    named_queries()["stream_rollup"](spark, datasets["awkward"])
+    (rollups,) = computed
+    plan = rollups._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
