@@ -25,6 +25,7 @@ SORTING_QUERIES = [
     "daily_percentiles",
     "series_collect",
     "compress_series",
+    "port_performance_hourly",
 ]
 
 
