@@ -89,32 +89,41 @@ def with_trailing_maxima(
 
 
 def unexpired(
-    writes: DataFrame, keys: Sequence[str], as_of: datetime, ttl: timedelta = SERIES_TTL
+    writes: DataFrame,
+    keys: Sequence[str],
+    as_of: datetime,
+    ttl: timedelta = SERIES_TTL,
+    part: str | None = None,
 ) -> DataFrame:
     """The writes that a key still holds at ``as_of``, with the key's ``expires_at``.
 
     Every write resets the key's clock. A pause longer than ``ttl`` loses all that came before.
+
+    Where there are too many keys to broadcast, a key's writes are spread over tasks by their day,
+    or by the column ``part``. Grouping within a key and ``part`` then takes no further shuffle.
     """
     writes = writes.where(F.col("written_at") <= instant(as_of))
+    spread = [*keys, part or "block"]
     # No pause inside a block as long as the ttl can exceed it, so blocks live or die whole.
     blocked = writes.withColumn("block", floor_time("written_at", min(ttl, DAY)))
-    blocks = blocked.groupBy(*keys, "block").agg(
+    spans = blocked.groupBy(*dict.fromkeys([*spread, "block"])).agg(
         F.count("*").alias("n_rows"),
         F.min("written_at").alias("first_write"),
         F.max("written_at").alias("last_write"),
     )
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("block"))
-    next_write = F.coalesce(F.lag("first_write").over(newest_first), instant(as_of))
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("last_write"))
+    newer = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    next_write = F.coalesce(F.min("first_write").over(newer), instant(as_of))
     expiry = shifted("last_write", ttl)
-    judged = blocks.withColumn("lapsed", next_write > expiry).select(
-        *keys,
-        "block",
-        "n_rows",
-        F.max("lapsed").over(newest_first).alias("lost"),
-        F.max(expiry).over(newest_first).alias("expires_at"),
+    judged = spans.withColumn("lapsed", next_write > expiry).withColumns(
+        {"lost": F.max("lapsed").over(newest_first), "expires_at": F.max(expiry).over(newest_first)}
+    )
+    parts = judged.groupBy(*spread, "expires_at").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.min(F.when(~F.col("lost"), F.col("first_write"))).alias("held_since"),
     )
-    living = judged.where(~F.col("lost")).drop("lost")
-    return salted_join(blocked, living, [*keys, "block"]).drop("block")
+    joined = salted_join(blocked, parts.where(F.col("held_since").isNotNull()), spread)
+    return joined.where(F.col("written_at") >= F.col("held_since")).drop("block", "held_since")
 
 
 def write_spans(writes: DataFrame, keys: Sequence[str], ttl: timedelta = SERIES_TTL) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sanmetrics.functions.numbers import decimals_to_doubles, reading
 from sanmetrics.functions.text import fields_text
-from sanmetrics.functions.times import SECOND_LABEL, compact_day
-from sanmetrics.model import DEVICE, SERIES
+from sanmetrics.functions.times import SECOND_LABEL, compact_day, day_of
+from sanmetrics.model import DEVICE, SAMPLE_KEY, SERIES
 from sanmetrics.operators import audits, series_buffer, snapshots
 from sanmetrics.operators.raw_table import RAW_COLUMNS
 from sanmetrics.operators.samples import last_writes
@@ -65,8 +65,11 @@ def series_encode(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 
 def series_expiry(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The samples that survive when a whole series is dropped two days after its last write."""
-    surviving = unexpired(Dataset(spark, data_dir).read("counter_samples"), SERIES, as_of)
-    samples = last_writes(surviving.drop("written_at"))
+    writes = Dataset(spark, data_dir).read("counter_samples")
+    # All writes of a sample share its day. Unlike the day, its hash is never null in a join.
+    dated = writes.withColumn("day_hash", F.hash(day_of("ts")))
+    surviving = unexpired(dated, SERIES, as_of, part="day_hash")
+    samples = last_writes(surviving.drop("written_at"), keys=[*SAMPLE_KEY, "day_hash"])
     return samples.select(*SERIES, "ts", "value_raw", "expires_at")
 
 

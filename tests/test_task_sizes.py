@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from sanmetrics.operators import skew
 from sanmetrics.queries.catalog import named_queries
 from sanmetrics.sources.dataset import SCHEMAS, Dataset
 from sanmetrics.sources.journals import Results
 from sanmetrics.sources.tables import Table
 from tests.awkward import awkward_tables
-from tests.builders import arrow_table, write_dataset
+from tests.builders import arrow_table, at, numbered, rows_of, write, write_dataset
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 N_FILES = 5
@@ -136,3 +137,22 @@ def test_closed_hours_are_rolled_up_in_one_shuffle(spark, datasets, monkeypatch)
     (rollups,) = computed
     plan = rollups._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_expiry_shuffles_once_with_too_many_series_to_broadcast(one_core, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "broadcast_if_small", lambda rows: rows)
+    one_core.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    old, new = at("10:00", "2024-02-20"), at("10:00", "2024-02-29")
+    writes = [
+        write(old, "lapsed"),
+        write(at("11:00", "2024-02-20"), "lapsed"),
+        write(old, "resent", written_at=at("09:00", "2024-02-29")),
+        write(new, "superseded"),
+        write(new, "corrected", written_at=at("10:00", "2024-03-01")),
+        write(old, "retired", component="P2"),
+    ]
+    folder = write_dataset(tmp_path, {"counter_samples": numbered(writes)})
+    samples = named_queries()["series_expiry"](one_core, folder)
+    assert samples._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(ts") == 0
+    assert rows_of(samples, "ts", "value_raw") == {(old, "resent"): 1, (new, "corrected"): 1}
+    assert rows_of(samples, "expires_at") == {(at("10:00", "2024-03-03"),): 2}
