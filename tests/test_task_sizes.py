@@ -27,6 +27,7 @@ SORTING_QUERIES = [
     "series_collect",
     "compress_series",
     "port_performance_hourly",
+    "busiest_ports",
 ]
 
 
