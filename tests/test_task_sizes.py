@@ -28,6 +28,7 @@ SORTING_QUERIES = [
     "compress_series",
     "port_performance_hourly",
     "busiest_ports",
+    "series_encode",
 ]
 
 
