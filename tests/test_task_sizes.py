@@ -29,6 +29,7 @@ SORTING_QUERIES = [
     "port_performance_hourly",
     "busiest_ports",
     "series_encode",
+    "load_series_buffer",
 ]
 
 
