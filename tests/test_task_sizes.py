@@ -31,6 +31,7 @@ SORTING_QUERIES = [
     "series_encode",
     "load_series_buffer",
     "refresh_day_rollup",
+    "time_range_select",
 ]
 
 
@@ -71,8 +72,8 @@ def reshuffled(monkeypatch):
     return names
 
 
-def most_tasks(session, name, folder):
-    """The number of tasks in the widest stage of a query."""
+def task_counts(session, name, folder):
+    """The numbers of tasks in the stages of a query."""
     context, tracker = session.sparkContext, session.sparkContext.statusTracker()
 
     def next_stage():
@@ -84,8 +85,8 @@ def most_tasks(session, name, folder):
 
     first = next_stage()
     named_queries()[name](session, folder).write.format("noop").mode("overwrite").save()
-    stages = map(tracker.getStageInfo, range(first, next_stage()))
-    return max(stage.numTasks for stage in stages if stage)
+    stages = map(tracker.getStageInfo, range(first + 1, next_stage()))
+    return {stage.numTasks for stage in stages if stage}
 
 
 def test_counters_and_texts_get_their_own_splits_unless_the_user_chose(one_core, tmp_path):
@@ -116,7 +117,7 @@ def test_snapshots_are_picked_packed_and_written_in_one_shuffle(spark, datasets,
 
 @pytest.mark.parametrize("name", SORTING_QUERIES)
 def test_a_larger_table_takes_more_tasks_and_not_larger_ones(one_core, large_files, name):
-    assert most_tasks(one_core, name, large_files) >= N_FILES
+    assert N_FILES in task_counts(one_core, name, large_files)
 
 
 @pytest.mark.parametrize("opened", [Dataset.read, Dataset.stream])
