@@ -122,8 +122,12 @@ def dump_writes(dump: DataFrame) -> DataFrame:
 
 
 def packed_buffer(writes: DataFrame, as_of: datetime, ttl: timedelta = SERIES_TTL) -> DataFrame:
-    """The buffer at ``as_of``: one row of ``hash_key, written_at, fields`` per living key."""
-    living = unexpired(writes, ["hash_key"], as_of, ttl).where(F.col("field").isNotNull())
+    """The buffer at ``as_of``: one row of ``hash_key, written_at, fields`` per living key.
+
+    With too many keys to broadcast, one shuffle by key serves to expire, to pick and to pack.
+    """
+    held = unexpired(writes, ["hash_key"], as_of, ttl, part="hash_key")
+    living = held.where(F.col("field").isNotNull())
     last_value = F.max_by("value_raw", F.struct("written_at", *WRITE_ORDER)).alias("value_raw")
     current = aggregate_by(living, ["hash_key", "field", "expires_at"], last_value)
     fields = F.map_from_entries(F.sort_array(F.collect_list(F.struct("field", "value_raw"))))

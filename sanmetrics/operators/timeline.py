@@ -101,9 +101,10 @@ def unexpired(
 
     Where there are too many keys to broadcast, a key's writes are spread over tasks by their day,
     or by the column ``part``. Grouping within a key and ``part`` then takes no further shuffle.
+    With one of ``keys`` as ``part``, only the keys that are too large for a task are spread.
     """
     writes = writes.where(F.col("written_at") <= instant(as_of))
-    spread = [*keys, part or "block"]
+    spread = list(dict.fromkeys([*keys, part or "block"]))
     # No pause inside a block as long as the ttl can exceed it, so blocks live or die whole.
     blocked = writes.withColumn("block", floor_time("written_at", min(ttl, DAY)))
     spans = blocked.groupBy(*dict.fromkeys([*spread, "block"])).agg(

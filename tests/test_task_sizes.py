@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from sanmetrics.operators import skew
+from sanmetrics.operators.series_buffer import dump_writes, packed_buffer
+from sanmetrics.plans.collect import pack_series_buffer
 from sanmetrics.queries.catalog import named_queries
 from sanmetrics.sources.dataset import SCHEMAS, Dataset
 from sanmetrics.sources.journals import Results
 from sanmetrics.sources.tables import Table
+from sanmetrics.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.builders import arrow_table, at, numbered, rows_of, write, write_dataset
+from tests.builders import arrow_table, at, frame, numbered, rows_of, write, write_dataset
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 N_FILES = 5
@@ -89,6 +92,22 @@ def task_counts(session, name, folder):
     return {stage.numTasks for stage in stages if stage}
 
 
+def last_plan(session):
+    """The physical plan of the session's latest action."""
+    session.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = session._jsparkSession.sharedState().statusStore().executionsList()
+    return executions.last().physicalPlanDescription()
+
+
+def full_hashes(session, n_keys):
+    """A dump in one task, with a thousand fields in each hash."""
+    return session.range(n_keys, numPartitions=1).selectExpr(
+        "string(id) AS hash_key",
+        "TIMESTAMP '2024-01-01 09:00:00' + make_dt_interval(0, 0, 0, id) AS written_at",
+        "transform(sequence(1, 1000), it -> struct(string(it) AS field, '1' AS value_raw)) entries",
+    )
+
+
 def test_counters_and_texts_get_their_own_splits_unless_the_user_chose(one_core, tmp_path):
     corpus = pytest.importorskip("sanmetrics.llm.corpus")
     folder = write_dataset(tmp_path, {})
@@ -161,3 +180,48 @@ def test_expiry_shuffles_once_with_too_many_series_to_broadcast(one_core, tmp_pa
     assert samples._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(ts") == 0
     assert rows_of(samples, "ts", "value_raw") == {(old, "resent"): 1, (new, "corrected"): 1}
     assert rows_of(samples, "expires_at") == {(at("10:00", "2024-03-03"),): 2}
+
+
+def test_unfolded_hashes_are_stored_without_a_sort(spark, warehouse):
+    warehouse.buffer_writes.append(dump_writes(full_hashes(spark, 2)), "dump")
+    plan = last_plan(spark)
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert warehouse.buffer_writes.read().count() == 2000
+
+
+def test_what_one_task_stored_can_be_read_by_several(spark, warehouse, tmp_path):
+    warehouse.buffer_writes.append(dump_writes(full_hashes(spark, 300)), "dump")
+    (stored,) = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    groups = map(stored.row_group, range(stored.num_row_groups))
+    assert [group.num_rows for group in groups] == [250_000, 50_000]
+
+
+def test_packing_widens_shuffles_by_rows_however_well_they_compress(one_core, tmp_path):
+    warehouse = Warehouse(one_core, tmp_path)
+    warehouse.buffer_writes.append(dump_writes(full_hashes(one_core, 501)), "dump")
+    pack_series_buffer(warehouse, at("09:08:20", "2024-01-03"))
+    assert one_core.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "2"
+    assert rows_of(warehouse.series_buffer.read(), "hash_key", F.size("fields")) == {
+        ("500", 1000): 1
+    }
+
+
+def test_packing_shuffles_once_with_too_many_keys_to_broadcast(one_core, warehouse, monkeypatch):
+    monkeypatch.setattr(skew, "broadcast_if_small", lambda rows: rows)
+    one_core.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    writes = [
+        ("kept", at("10:00", "2024-01-01"), "a", "lapsed"),
+        ("kept", at("10:00", "2024-01-05"), "b", "first"),
+        ("kept", at("11:00", "2024-01-05"), "c", "superseded"),
+        ("kept", at("10:00", "2024-01-06"), "c", "corrected"),
+        ("kept", at("10:00", "2024-01-07"), None, None),
+        ("retired", at("10:00", "2024-01-01"), "a", "lapsed"),
+    ]
+    schema = warehouse.buffer_writes.schema.toDDL()
+    rows = frame(one_core, [(*it, 1, 1, 1, 1) for it in writes], schema)
+    packed = packed_buffer(rows, at("12:00", "2024-01-08"))
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.partition("Join")[0]
+    assert list(map(tuple, packed.collect())) == [
+        ("kept", at("10:00", "2024-01-07"), {"b": "first", "c": "corrected"})
+    ]
