exports_to_rollups: shuffle export lines, not their cells

Symptom: Rolling up 11 MB of export files shuffled 506 MB.
Evidence: Every cell carried its series names through one shuffle to drop resent copies (157 MB) and one to be written (165 MB), then was read back for three more to be rolled up (136 MB).
Fix: Whole lines are shuffled by hour, device and metric and unfolded afterwards, in as many tasks as their cells need; an oversized hour is still combined cell by cell first, and samples stored earlier are still merged in.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1564 -> 1207 s, shuffle 7.32 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 2.15 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 269 -> 117 MB; at 6 GB of input CPU 6013 -> 4740 s, shuffle 44.44 -> 11.85 GB, spill 0.00 -> 0.00 GB, read 13.92 -> 18.10 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 772 -> 271 MB; with hot keys, at 1 GB of input CPU 1354 -> 1077 s, shuffle 7.32 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 2.15 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 269 -> 117 MB.

@@ -18,7 +18,7 @@ from sanmetrics.functions.metrics import short_code
 from sanmetrics.functions.numbers import reading, to_number
 from sanmetrics.functions.text import base_name, pad_serial, parent_name, trim, trim_to_null
 from sanmetrics.functions.times import parse_export_time, with_time
-from sanmetrics.model import ARRAY
+from sanmetrics.model import ARRAY, DEVICE
 from sanmetrics.operators.rejects import as_rejects
 from sanmetrics.operators.settings import monitored_metrics, with_monitored
 from sanmetrics.operators.skew import ROWS_PER_KEY, with_blocks
@@ -155,26 +155,32 @@ def table_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def data_lines(files: DataFrame) -> DataFrame:
+    """The lines that give :func:`cells`, each with its ``header`` as text and its ``n_cells``.
+
+    A line names its device, metric and time once, so it is far smaller than its cells.
+    """
+    lines = _timed_lines(files).select(
+        *("file_id", "member_no", "line_no", *DEVICE, "metric", "ts", "line_text"),
+        F.array_join("header", ",").alias("header"),
+        F.size(_components("header")).alias("n_cells"),
+    )
+    return lines.where(F.col("n_cells") > 0)
+
+
 def cells(files: DataFrame) -> DataFrame:
     """One row per component of each data line with a valid time, in files with a serial.
 
     ``value_raw`` is null where a line is too short, and pieces beyond the header are ignored.
     ``short_serial`` and ``short_code`` are the names under which the raw table files the cell.
+    A job that needs neither may give the files as their :func:`data_lines`.
     """
-    named = files.where(_serial().isNotNull()).withColumns(
-        {
-            "device_type": F.lit(ARRAY),
-            "serial": pad_serial(_serial()),
-            "metric": _metric(),
-            "short_serial": _serial(),
-            "short_code": short_code(base_name("file_path"), EXTENSION),
-        }
-    )
-    if "member_no" not in files.columns:
-        named = named.withColumn("member_no", F.lit(1))
-    kept = [*named.drop("file_text").columns, "line_no", "ts"]
-    data = table_lines(named).where(F.col("line_no") > F.col("header_no"))
-    timed = with_time(data, _line_time())
+    if "file_text" in files.columns:
+        timed = _timed_lines(files)
+    else:
+        parts = {"header": F.split("header", ","), "pieces": _pieces(F.col("line_text"))}
+        timed = files.withColumns(parts).drop("n_cells")
+    kept = timed.drop("line_text", "header", "pieces").columns
     pairs = F.arrays_zip(_components("header").alias("name"), _components("pieces").alias("text"))
     paired = timed.select(*kept, F.posexplode(pairs).alias("offset", "cell"))
     return paired.select(
@@ -263,6 +269,23 @@ def component_changes(files: DataFrame, rows_per_key: int = ROWS_PER_KEY) -> Dat
     return changed.select("file_id", component, "change", *source, "previous_file_id")
 
 
+def _timed_lines(files: DataFrame) -> DataFrame:
+    named = files.where(_serial().isNotNull()).withColumns(
+        {
+            "device_type": F.lit(ARRAY),
+            "serial": pad_serial(_serial()),
+            "metric": _metric(),
+            "short_serial": _serial(),
+            "short_code": short_code(base_name("file_path"), EXTENSION),
+        }
+    )
+    if "member_no" not in files.columns:
+        named = named.withColumn("member_no", F.lit(1))
+    kept = [*named.drop("file_text").columns, "line_no", "ts"]
+    data = table_lines(named).where(F.col("line_no") > F.col("header_no"))
+    return with_time(data, _line_time()).select(*kept, "line_text", "header", "pieces")
+
+
 def _line_fault() -> Column:
     names = _components("header")
     width, header_width = F.size("pieces"), F.size("header")

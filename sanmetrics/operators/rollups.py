@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from sanmetrics.functions.metrics import highest, peak_is_minimum
 from sanmetrics.functions.numbers import exact_mean, rounded_ratio
-from sanmetrics.functions.times import floor_time, hour_start
-from sanmetrics.model import DAY, HOUR, SERIES
+from sanmetrics.functions.times import floor_time, hour_start, micros
+from sanmetrics.model import DAY, DEVICE, HOUR, SERIES
 from sanmetrics.operators.samples import without_idle
 
 TEN_MINUTE_GRAIN, HOUR_GRAIN, DAY_GRAIN = "10min", "hour", "day"
@@ -34,6 +34,15 @@ def gather_hours(rows: DataFrame) -> DataFrame:
     return hashed.repartition(SERIES_HOUR)
 
 
+def hour_slot() -> Column:
+    """A ``SERIES_HOUR`` that all components of a device's metric share, and that sorts by hour.
+
+    It is a moment of that hour picked by a hash, so any range holds a fair mix of the devices.
+    """
+    offset = F.pmod(F.xxhash64(*DEVICE, "metric"), F.lit(micros(HOUR)))
+    return (F.unix_micros(floor_time("ts", HOUR)) + offset).alias(SERIES_HOUR)
+
+
 def ten_minute_rollups(samples: DataFrame) -> DataFrame:
     """One row per series and ten minutes with a sample."""
     return _present(_summarize(samples, TEN_MINUTE_GRAIN), time_of_maximum=True)

@@ -35,9 +35,9 @@ class Journal:
         self._resolve = resolve
         self._time_key = time_key
 
-    def add(self, rows: DataFrame) -> None:
+    def add(self, rows: DataFrame, in_time_order: bool = False) -> None:
         """Append ``rows``. Adding them again changes nothing for readers."""
-        self.table.add(rows)
+        self.table.add(rows, in_time_order)
 
     def read(self, days: Iterable[date] | None = None, **wanted: str | int) -> DataFrame:
         """The current rows, of all days or of ``days``, with the ``wanted`` partition values."""

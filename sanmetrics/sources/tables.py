@@ -109,10 +109,10 @@ class Table:
         self.add(rows)
         self._folder.rename(started, done)
 
-    def add(self, rows: DataFrame) -> None:
+    def add(self, rows: DataFrame, in_time_order: bool = False) -> None:
         """Append ``rows`` to a table whose readers do not mind if a retry repeats them."""
         self._finish_rewrites()
-        self._write(self._arrange(rows, self._in_time_order), "append")
+        self._write(self._arrange(rows, in_time_order or self._in_time_order), "append")
 
     def next_number(self) -> int:
         """A number that is greater than any that this table gave before."""

@@ -8,16 +8,27 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sanmetrics.operators import skew
+from sanmetrics.operators import exports, skew
 from sanmetrics.operators.series_buffer import dump_writes, packed_buffer
-from sanmetrics.plans.collect import pack_series_buffer
+from sanmetrics.plans.collect import pack_series_buffer, roll_up_files
 from sanmetrics.queries.catalog import named_queries
 from sanmetrics.sources.dataset import SCHEMAS, Dataset
 from sanmetrics.sources.journals import Results
 from sanmetrics.sources.tables import Table
 from sanmetrics.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.builders import arrow_table, at, frame, numbered, rows_of, write, write_dataset
+from tests.builders import (
+    arrow_table,
+    assert_rows,
+    at,
+    export_text,
+    frame,
+    numbered,
+    rows_of,
+    table_frame,
+    write,
+    write_dataset,
+)
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 N_FILES = 5
@@ -108,6 +119,12 @@ def full_hashes(session, n_keys):
     )
 
 
+def export_files(session, *texts):
+    """Files of one metric, from pairs of an id and a text."""
+    rows = [(file_id, at("12:00"), "Port_dat/Port_IOPS.csv", text) for file_id, text in texts]
+    return table_frame(session, "export_files", rows)
+
+
 def test_counters_and_texts_get_their_own_splits_unless_the_user_chose(one_core, tmp_path):
     corpus = pytest.importorskip("sanmetrics.llm.corpus")
     folder = write_dataset(tmp_path, {})
@@ -163,6 +180,61 @@ def test_closed_hours_are_rolled_up_in_one_shuffle(spark, datasets, monkeypatch)
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_new_export_files_are_shuffled_as_lines_and_never_as_cells(spark, datasets, monkeypatch):
+    plans, complete_write = {}, Table._write
+
+    def note(table, rows, mode):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        plans.setdefault(table.path.rpartition("/")[2], plan)
+        complete_write(table, rows, mode)
+
+    monkeypatch.setattr(Table, "_write", note)
+    named_queries()["exports_to_rollups"](spark, datasets["awkward"])
+    assert plans["export_samples"].count("Exchange") == 1
+    # The second shuffle gathers the finished rollups into their files.
+    assert plans["rollups"].count("Exchange") == 2
+    for name in ("export_samples", "rollups"):
+        assert "posexplode(arrays_zip" in plans[name].rpartition("Exchange")[0]
+
+
+def test_a_much_resent_export_is_combined_before_it_is_shuffled(spark, warehouse, reshuffled):
+    text = export_text(["P1", "P2"], [("2024/01/01 10:00", 1, 2)])
+    roll_up_files(warehouse, export_files(spark, *enumerate([text] * 50)), cells_per_task=99)
+    assert "export_samples" in reshuffled
+    assert_rows(warehouse.export_samples.table.read(), "file_id value", [(49, 1), (49, 2)])
+
+
+def test_data_lines_give_the_cells_of_their_files(spark, datasets):
+    files = Dataset(spark, datasets["awkward"]).read("export_files")
+    lines = exports.data_lines(files)
+    cells = exports.cells(lines)
+    assert rows_of(cells) == rows_of(exports.cells(files), *cells.columns)
+    assert lines.agg(F.sum("n_cells")).first()[0] == cells.count()
+
+
+@pytest.mark.parametrize("limit", [{}, {"cells_per_task": 3}, {"cells_per_task": 1}])
+def test_odd_exports_roll_up_alike_whichever_hours_are_oversized(spark, warehouse, limit):
+    # The damaged files are made up for the test.
+    odd = export_text(["", "P1", "P1"], [("2024/01/01 10:00", 1, 2, 4), ("2024/01/01 10:01",)])
+    plain = export_text(["P1"], [("2024/01/01 11:00", 6), ("2024/01/01 11:10", 8)])
+    bare = export_text([], [("2024/01/01 12:00", 9)])
+    roll_up_files(warehouse, export_files(spark), **limit)
+    first = export_files(spark, (1, odd), (1, odd), (2, plain), (3, bare), (4, None), (5, ""))
+    roll_up_files(warehouse, first, **limit)
+    samples = [("", "1"), ("", None), ("P1", "4"), ("P1", None), ("P1", "6"), ("P1", "8")]
+    assert_rows(warehouse.export_samples.table.read(), "component value_raw", samples)
+    hours = [("", 1, 1), ("P1", 1, 4), ("P1", 2, 7)]
+    assert_rows(warehouse.rollups.read(grain="hour"), "component n avg_value", hours)
+
+    older = export_text(["P1"], [("2024/01/01 11:00", 99), ("2024/01/01 11:20", 1)])
+    newer = export_text(["P1"], [("2024/01/01 10:00", "n/a")])
+    for _ in range(2):
+        roll_up_files(warehouse, export_files(spark, (0, older), (6, newer)), **limit)
+        for grain in ("hour", "day"):
+            stored = warehouse.rollups.read(grain=grain)
+            assert_rows(stored, "component n avg_value", [("", 1, 1), ("P1", 3, 5)])
+
+
 def test_expiry_shuffles_once_with_too_many_series_to_broadcast(one_core, tmp_path, monkeypatch):
     monkeypatch.setattr(skew, "broadcast_if_small", lambda rows: rows)
     one_core.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
