@@ -161,6 +161,36 @@ def test_hours_close_on_the_hosts_clock(spark, warehouse, tmp_path):
     assert_rows(warehouse.open_buckets("sample_rollups").read(), "bucket_start", [(at("15:00"),)])
 
 
+@pytest.mark.parametrize(("written_at", "n_passes"), [("10:05", 2), ("11:06", 3)])
+def test_a_batch_is_read_for_its_summary_and_for_each_table_that_takes_its_rows(
+    spark, warehouse, tmp_path, written_at, n_passes
+):
+    rows = numbered([write("10:00", 1), write("10:01", 2, written_at=at(written_at))])
+    stream = Feed(spark, tmp_path, "counter_samples").add(rows)
+    (query,) = closing.roll_up_samples(warehouse, stream, Schedule(every=timedelta(seconds=0.2)))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(it.numInputRows for it in query.recentProgress) == n_passes * len(rows)
+
+
+def test_late_and_undated_writes_move_the_clock_but_open_no_hour(spark, warehouse, tmp_path):
+    feed, series = Feed(spark, tmp_path, "counter_samples"), write("10:00", 1)[:4]
+
+    def hours_after(*rows):
+        closing.roll_up_samples(warehouse, feed.add(numbered(rows) * 2))
+        return warehouse.rollups.read(grain="hour")
+
+    never_written = (*series, at("14:00"), "7", None)
+    prompt = [write("10:00", 1), write("10:01", None), write("11:00", 3)]
+    assert hours_after(*prompt, never_written).isEmpty()
+    assert_rows(hours_after(write("09:00", 99, written_at=at("11:05"))), "n avg_value", [(1, 1)])
+    assert_rows(hours_after((*series, None, "8", at("12:05"))), "n avg_value", [(1, 1), (1, 3)])
+    assert_rows(warehouse.late_samples.read(), "value_raw", [("99",)] * 2)
+    assert warehouse.open_buckets("sample_rollups").read().isEmpty()
+
+
 def test_a_row_counts_however_long_its_delivery_takes(spark, warehouse, tmp_path):
     feed = Feed(spark, tmp_path, "counter_samples")
     prompt = [write("10:00", 1), write("10:00", 1, component="P2")]
