@@ -24,7 +24,8 @@ class Journal:
 
     ``resolve`` must not care about repeated rows, nor combine rows of different partitions.
     Given the ``time_key`` by which it groups, time first, one shuffle by ranges of that key serves
-    a compaction both to pick the rows and to write them.
+    a compaction both to pick the rows and to write them. It must then keep a row of every key, so
+    that no partition is left empty.
     """
 
     def __init__(
@@ -49,10 +50,10 @@ class Journal:
         due = stored.where((F.col("day") < before) & (F.col(LOAD_ID) != COMPACTION))
         stale = self.table.read_around(due)
         rows = stale.select(*self.table.columns)
-        if self._time_key:
+        if keyed := bool(self._time_key):
             rows = rows.repartitionByRange(*self._time_key)
         current = from_load(self._resolve(rows), COMPACTION)
-        self.table.replace(stale, current, in_time_order=bool(self._time_key))
+        self.table.replace(stale, current, in_time_order=keyed, may_empty=not keyed)
 
     def compact_daily(self, today: date) -> None:
         """Compact the days before yesterday, unless that was done today."""

@@ -3,6 +3,8 @@
 import json
 from datetime import date
 
+import pytest
+
 from sanmetrics.plans import buffers, collect, maintenance, publishing, rollups, summaries
 from sanmetrics.sources.database import ReportingTable
 from tests.builders import (
@@ -142,6 +144,48 @@ def test_compaction_rewrites_only_closed_days_with_new_rows(spark, warehouse, tm
     assert_rows(warehouse.samples.read([FIRST_DAY]), "seq", [(2,)])
 
 
+def test_compaction_scans_for_its_partitions_once(spark, warehouse, monkeypatch):
+    table, scanned = warehouse.samples, []
+    table.append(writes_frame(spark, [write("09:00", 1), write("09:00", 2)]), "given")
+    keys_of = table._keys_of
+
+    def note(rows):
+        scanned.append(rows)
+        return keys_of(rows)
+
+    monkeypatch.setattr(table, "_keys_of", note)
+    maintenance.compact_samples(warehouse, SECOND_DAY)
+    assert len(scanned) == 1
+    assert_rows(table.read(), "seq", [(2,)])
+
+
+def test_compaction_keeps_odd_rows_and_survives_a_stop(spark, warehouse, monkeypatch):
+    table, complete_write = warehouse.samples, warehouse.samples._write
+    maintenance.compact_samples(warehouse, SECOND_DAY)
+    assert table.read().isEmpty()
+    writes = [
+        write("09:00", 1),
+        write("09:00", None),
+        write("09:00", 3, component=None),
+        write("09:00", 4, component=None),
+        write("09:00", 5, device_type=None),
+        write(None, 6),
+    ]
+    for load in ("given", "repeated"):
+        table.append(writes_frame(spark, writes), load)
+
+    def partial_write(rows, mode):
+        monkeypatch.undo()
+        complete_write(rows.where("seq = 2"), mode)
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(table, "_write", partial_write)
+    with pytest.raises(OSError, match="made-up failure"):
+        maintenance.compact_samples(warehouse, SECOND_DAY)
+    maintenance.compact_samples(warehouse, SECOND_DAY)
+    assert_rows(table.read(), "seq value_raw", [(2, None), (4, "4"), (5, "5"), (6, "6"), (6, "6")])
+
+
 def test_a_flush_keeps_what_earlier_flushes_wrote(spark, warehouse):
     def dump(key, *pairs):
         return table_frame(spark, "series_hashes", [(key, at("23:59"), entries(*pairs))])
